@@ -1,0 +1,5 @@
+"""Exact sales analytics on the booked figures of the ticket lines.
+
+Unless a job says otherwise, it covers all stores and dates, leaves out canceled lines and those
+without a status, counts a repeated line once, and keeps currencies apart.
+"""

@@ -1,0 +1 @@
+"""Jobs that tell how far the sources, the ledger and the comparison can be trusted."""

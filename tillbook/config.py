@@ -92,6 +92,10 @@ class ReportConfig:
         """The same parameters under the corrected counting rules."""
         return replace(self, mode=Mode.CORRECTED)
 
+    def as_written(self) -> Self:
+        """The same parameters under the as-written counting rules."""
+        return replace(self, mode=Mode.AS_WRITTEN)
+
     def table_name(self, result: str) -> str:
         """The name a result is stored under, so that both modes can share a warehouse."""
         return f"{result}_corrected" if self.is_corrected else result

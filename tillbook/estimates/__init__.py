@@ -1,0 +1 @@
+"""Figures from mergeable sketches, and a reproducible sample."""

@@ -1,0 +1 @@
+"""Jobs that keep stored tables in order: load, merge, backfill, export and archive."""

@@ -6,6 +6,17 @@ regard to scale. The tests compare each job with its statement.
 
 from tillbook.config import INSTORE_CODES, OUTSTORE_CODES, REPORTED_STORES, SERVICE_ITEMS
 
+
+def money(amount: str) -> str:
+    """The total of an amount, 0 if there is nothing to add."""
+    return f"coalesce(sum({amount}), 0)::DECIMAL(38, 2)"
+
+
+def units(quantity: str) -> str:
+    """The total of a count or a quantity, 0 if there is nothing to add."""
+    return f"coalesce(sum({quantity}), 0)::BIGINT"
+
+
 ALL_LINES = "(SELECT DISTINCT * FROM ticket_line)"
 
 LIVE_LINES = """(

@@ -69,16 +69,22 @@ class Warehouse:
         return StoredTable(self, name, layout)
 
     def split(
-        self, rows: DataFrame, condition: Column, if_true: str, otherwise: str
+        self,
+        rows: DataFrame,
+        condition: Column,
+        if_true: str,
+        otherwise: str,
+        columns: Sequence[str] = ("*",),
     ) -> tuple["StoredTable", "StoredTable"]:
         """Replace two tables with the two sides of a condition, computing `rows` only once."""
+        destination = F.when(condition, if_true).otherwise(otherwise).alias("destination")
         staging = f"_staging/{uuid4().hex}"
-        routed = rows.withColumn("destination", F.when(condition, if_true).otherwise(otherwise))
-        location = self.folder.make_temporary(staging)
-        routed.write.mode("append").partitionBy("destination").parquet(location)
+        rows.select(*columns, destination).write.parquet(
+            self.folder.make_temporary(staging), mode="append", partitionBy="destination"
+        )
         tables = self.table(if_true), self.table(otherwise)
         for table in tables:
-            table.adopt(f"{staging}/destination={table.name}", rows.schema)
+            table.adopt(f"{staging}/destination={table.name}", rows.select(*columns).schema)
         return tables
 
 
@@ -108,6 +114,11 @@ class StoredTable:
         """What the writers recorded together with the rows."""
         return self._current.notes
 
+    def expect_notes(self, **notes: Any) -> None:
+        """Refuse to continue a table that was begun under other notes."""
+        if self.exists and any(self.notes.get(name) != value for name, value in notes.items()):
+            raise ValueError(f"table {self.name} was built with other {' or '.join(notes)}")
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         if not self.exists:
