@@ -76,4 +76,4 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def period_number(time: Column, seconds: int) -> Column:
     """Number the consecutive periods of a fixed length, and give the one that holds `time`."""
     elapsed = F.floor(seconds_between(local_time(datetime(1970, 1, 1)), time))
-    return F.floor(elapsed / seconds)
+    return F.floor(elapsed.cast("bigint") / seconds)

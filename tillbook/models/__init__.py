@@ -1,0 +1 @@
+"""Jobs that learn from the till data: forecasts, imputations, segments and promotion effects."""

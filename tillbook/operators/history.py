@@ -1,35 +1,44 @@
 """Finding the past rows of a few keys in a large table that grows in order of arrival."""
 
-from datetime import datetime, time, timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from tillbook.functions.dates import local_time, week_start
+from tillbook.functions.dates import ColumnOrName, day_of, week_start
 from tillbook.functions.predicates import any_of
 from tillbook.sources import Sources
 
+# A filter on weeks is kept to this many date ranges, by also covering the shortest gaps.
+MAX_RANGES = 16
+
+
+def weeks_of(rows: DataFrame, time: ColumnOrName) -> list[date]:
+    """The Mondays of the weeks in which `rows` fall, in order."""
+    return sorted(week for (week,) in rows.select(week_start(time)).distinct().collect())
+
+
+def covering(time: str, weeks: Iterable[date]) -> Column:
+    """Date ranges that hold at least these weeks, as a filter by which a scan can skip files."""
+    mondays, week = sorted(weeks), timedelta(weeks=1)
+    gaps = [pair for pair in zip(mondays, mondays[1:]) if pair[1] - pair[0] > week]
+    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    firsts = [*mondays[:1], *(after for _, after in gaps)]
+    lasts = [*(before for before, _ in gaps), *mondays[-1:]]
+    return any_of(
+        day_of(time).between(first, min(last, date.max - week) + week)
+        for first, last in zip(firsts, lasts, strict=True)
+    )
+
 
 def rows_of(history: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a wide `history` that match `keys`.
 
     A first pass reads only the key and `loaded_ts`, to learn in which weeks such rows arrived.
-    These weeks become a filter on the scan, so the other columns are read from few files.
+    The other columns are then read from the files of those weeks alone.
     """
     matches = history.join(keys, keys.columns, "left_semi")
-    weeks = sorted(week for (week,) in matches.select(week_start("loaded_ts")).distinct().collect())
-
-    spans: list[list[datetime]] = []
-    for week in weeks:
-        start = datetime.combine(week, time.min)
-        if not spans or spans[-1][1] != start:
-            spans.append([start, start])
-        spans[-1][1] += timedelta(weeks=1)
-
-    loaded = F.col("loaded_ts")
-    return matches.where(
-        any_of((loaded >= local_time(start)) & (loaded < local_time(end)) for start, end in spans)
-    )
+    return matches.where(covering("loaded_ts", weeks_of(matches, "loaded_ts")))
 
 
 def facts_of(sources: Sources, tickets: DataFrame) -> Sources:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import INSTORE, OUTSTORE, ReportConfig
@@ -70,45 +70,60 @@ def match_key(config: ReportConfig) -> list[str]:
     return [name for name in CELL_KEY if config.is_corrected or name != "currency_code"]
 
 
+def period_sums(
+    ledger: DataFrame,
+    calendar: DataFrame,
+    config: ReportConfig,
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """Per `match_key` with ledger rows, their number and sums, as `<name>_n` and `<name>_n_1`."""
+    totals = []
+    for suffix, period in (("n", current), ("n_1", comparable)):
+        totals.append(F.count(period("sale_date")).alias(f"rows_{suffix}"))
+        totals += [F.sum(period(name)).alias(f"{name}_{suffix}") for name in measures]
+    return assign_to_report_days(ledger, calendar, config).groupBy(*match_key(config)).agg(*totals)
+
+
 def sold_cells(
     ledger: DataFrame,
     calendar: DataFrame,
     config: ReportConfig,
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """`<measure>_n` and `<measure>_n_1` per `match_key`, for the cells that have ledger rows.
+    """The `period_sums` as the report shows them.
 
     The as-written rules pair every current row of a cell with every comparable row before they
     add up. That scales each period by the other's number of rows, so the pairs are never formed.
     """
-    totals: dict[str, Column] = {}
-    for suffix, period, other in (("n", current, comparable), ("n_1", comparable, current)):
-        scale = 1 if config.is_corrected else F.greatest(F.count(other("sale_date")), F.lit(1))
-        totals |= {f"{name}_{suffix}": F.sum(period(name)) * scale for name in measures}
-    return (
-        assign_to_report_days(ledger, calendar, config)
-        .groupBy(*match_key(config))
-        .agg(*(total.alias(name) for name, total in totals.items()))
+    sums = period_sums(ledger, calendar, config, measures)
+    if config.is_corrected:
+        return sums
+    return sums.withColumns(
+        {
+            f"{name}_{own}": F.col(f"{name}_{own}") * F.greatest(f"rows_{other}", F.lit(1))
+            for name in measures
+            for own, other in (("n", "n_1"), ("n_1", "n"))
+        }
     )
 
 
+def join_cells(spine: DataFrame, cells: DataFrame, config: ReportConfig) -> DataFrame:
+    """Give each grid row its cell's figures. As written, a null in the key matches nothing."""
+    if config.is_corrected:
+        return join_null_safe(spine, cells, match_key(config), "left")
+    return spine.join(cells, match_key(config), "left")
+
+
 def build_performance(
     spine: DataFrame, ledger: DataFrame, calendar: DataFrame, config: ReportConfig
 ) -> DataFrame:
-    """Every cell of the grid with its five measures for both periods, 0 where nothing sold.
-
-    Under the as-written rules a cell with a null in its key matches nothing and stays at 0.
-    """
-    cells = sold_cells(ledger, calendar, config)
-    if config.is_corrected:
-        filled = join_null_safe(spine, cells, match_key(config), "left")
-    else:
-        filled = spine.join(cells, match_key(config), "left")
+    """Every cell of the grid with its five measures for both periods, 0 where nothing sold."""
     figures = [
         as_measure(name, or_zero(f"{name}_{suffix}")).alias(f"{name}_{suffix}")
         for name in MEASURES
         for suffix in ("n", "n_1")
     ]
+    filled = join_cells(spine, sold_cells(ledger, calendar, config), config)
     return filled.select("year", "month", "week", *CELL_KEY, *figures)
 
 

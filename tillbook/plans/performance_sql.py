@@ -39,6 +39,11 @@ def _belongs(alias: str, equals: str, ignored: tuple[str, ...]) -> str:
     return " AND ".join(f"{alias}.{name} {equals} cell.{name}" for name in columns)
 
 
+def matches_as_written(alias: str) -> str:
+    """A ledger row fits `cell` in all but date and currency, with null equal to nothing."""
+    return _belongs(alias, "=", ("currency_code",))
+
+
 def _figures(current: str, comparable: str) -> str:
     return ", ".join(
         f"coalesce(sum({value.format(name)}), 0)::{measure_type(name)} AS {name}_{suffix}"
@@ -61,9 +66,9 @@ WITH ledger AS MATERIALIZED ({TICKET_LEDGER})
 SELECT {_CELL_COLUMNS}, {_figures("present.{}", "past.{}")}
 FROM ({spine_of("FROM ledger")}) AS cell
 LEFT JOIN ledger AS present
-    ON present.sale_date = cell.sale_date AND {_belongs("present", "=", ("currency_code",))}
+    ON present.sale_date = cell.sale_date AND {matches_as_written("present")}
 LEFT JOIN ledger AS past
-    ON past.sale_date = cell.comparable_date AND {_belongs("past", "=", ("currency_code",))}
+    ON past.sale_date = cell.comparable_date AND {matches_as_written("past")}
 GROUP BY ALL
 """
 

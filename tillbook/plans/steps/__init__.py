@@ -1,0 +1,5 @@
+"""Each step of the cash report as a job of its own, for tracing where a figure comes from.
+
+The steps call the same functions as the report and run over the whole sources. A step that works
+row by row keeps repeated source rows, so that its output lines up with its input.
+"""

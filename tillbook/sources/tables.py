@@ -1,7 +1,7 @@
 """The bundle of source tables that every job starts from."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from tillbook.session import apply_job_settings
 from tillbook.sources.schemas import FACTS, SCHEMAS, conform
 
 Reader = Callable[[str], DataFrame]
+StreamReader = Callable[[str, Mapping[str, str]], DataFrame]
 
 
 def _source(name: str) -> property:
@@ -29,7 +30,7 @@ class Sources:
     tender_type = _source("tender_type")
     calendar = _source("calendar")
 
-    def __init__(self, read: Reader, read_stream: Reader | None = None) -> None:
+    def __init__(self, read: Reader, read_stream: StreamReader | None = None) -> None:
         self._read = read
         self._read_stream = read_stream
         self._opened: dict[str, DataFrame] = {}
@@ -48,10 +49,10 @@ class Sources:
         def read(name: str) -> DataFrame:
             return spark.read.parquet(f"{root}/{name}.parquet")
 
-        def read_stream(name: str) -> DataFrame:
+        def read_stream(name: str, options: Mapping[str, str]) -> DataFrame:
             # A file stream takes a single file only when it is named by a pattern.
-            pattern = "{" + name + ".parquet}"
-            return spark.readStream.schema(SCHEMAS[name]).parquet(f"{root}/{pattern}")
+            pattern = root + "/{" + name + ".parquet}"
+            return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
         return cls(read, read_stream)
 
@@ -60,7 +61,7 @@ class Sources:
         """Sources registered as `<database>.<table>` in the session's catalog."""
         return cls(
             lambda name: spark.table(f"{database}.{name}"),
-            lambda name: spark.readStream.table(f"{database}.{name}"),
+            lambda name, options: spark.readStream.options(**options).table(f"{database}.{name}"),
         )
 
     @classmethod
@@ -79,12 +80,12 @@ class Sources:
         for name in names or SCHEMAS:
             self.table(name)
 
-    def stream(self, name: str) -> DataFrame:
-        """One source as a stream of its present and future files."""
+    def stream(self, name: str, max_files: int) -> DataFrame:
+        """One source as a stream of its present and future files, at most `max_files` a batch."""
         if self._read_stream is None:
             raise ValueError("only sources in a folder or a catalog can be read as streams")
         self.check(name)
-        return conform(name, self._read_stream(name))
+        return conform(name, self._read_stream(name, {"maxFilesPerTrigger": str(max_files)}))
 
     def with_tables(self, **frames: DataFrame) -> "Sources":
         """These sources with some tables exchanged."""

@@ -68,6 +68,10 @@ class Warehouse:
         """The table of that name, which need not exist yet. An existing one knows its layout."""
         return StoredTable(self, name, layout)
 
+    def tables(self) -> list["StoredTable"]:
+        """Every table that has been written to, in order of name."""
+        return [self.table(name) for name in self.folder.children("") if name.isidentifier()]
+
     def split(
         self,
         rows: DataFrame,

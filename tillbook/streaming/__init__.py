@@ -1,0 +1,5 @@
+"""Jobs that keep a stored table current while the facts arrive.
+
+Till rows can be weeks late and none may be lost, so no job here has a watermark. What must be
+remembered for ever is kept in tables, of which a batch reads only the part that concerns it.
+"""
