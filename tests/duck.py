@@ -34,6 +34,12 @@ def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def fetch(folder: Path | str, sql: str) -> list[tuple]:
+    """The rows of a statement over the sources of `folder`."""
+    with connect(folder) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches(result: DataFrame, sql: str, folder: Path | str) -> int:
     """Check columns, types and rows, in any order, and return the number of rows.
 

@@ -1,6 +1,5 @@
 """A forecast of store traffic, as a second yardstick beside the comparable day."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,18 +7,20 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.stores import daily_tickets
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
-from tillbook.functions.measures import or_zero
+from tillbook.functions.measures import or_zero, unit_total
 from tillbook.functions.predicates import is_dated_between
 from tillbook.operators.joins import join_summary
 from tillbook.operators.lines import live_lines
 from tillbook.sources import Source, Sources, materialize
 
 # Each factor starts from this many imaginary tickets that went just as expected, which keeps the
-# factors of small stores and quiet weeks near 1.
+# factors of small stores and quiet seasons near 1.
 PRIOR_TICKETS = 50
 
-# A day this long before the forecast counts half for a store's present level.
-HALF_LIFE_DAYS = 120
+# A day this long before the forecast counts half for the present level. The chain has far more
+# tickets than a store, so its level can be read from a shorter time.
+STORE_HALF_LIFE_DAYS = 120
+CHAIN_HALF_LIFE_DAYS = 30
 
 
 def store_traffic_forecast(
@@ -28,20 +29,23 @@ def store_traffic_forecast(
     """Each store's year-to-date daily tickets beside a forecast made from the two years before.
 
     The forecast is the store's mean times four factors, fitted in turn: the chain's weekday, the
-    chain's week of the year, the store's own weekday, and the store's recent level. `baseline` is
-    the plain daily mean of the last year.
+    chain's half of the month, the store's recent level and the chain's latest growth. Finer
+    factors mostly fit noise. `baseline` is the plain daily mean of the last year.
     """
     new_year = date(config.run_date.year, 1, 1)
     lines = live_lines(Sources.open(spark, source).ticket_line, config, "store_id")
     lines = lines.where(is_dated_between(date(new_year.year - 2, 1, 1), config.run_date))
     days = _store_days(materialize(daily_tickets(lines)), new_year, config.run_date)
 
-    recency = F.pow(0.5, F.datediff(F.lit(new_year), "sale_date") / HALF_LIFE_DAYS)
-    for keys in (["weekday"], ["week"], ["store_id", "weekday"]):
-        days = _apply_factor(days, keys, F.lit(1))
-    days = _apply_factor(days, ["store_id"], recency)
-    return days.where(F.col("sale_date") >= new_year).select(
-        "store_id", "sale_date", "tickets", "baseline", "forecast"
+    age = F.datediff(F.lit(new_year), "sale_date")
+    days = _apply_factor(days, "weekday", F.lit(1))
+    days = _apply_factor(days, "half_month", F.lit(1))
+    days = _apply_factor(days, "store_id", F.pow(0.5, age / STORE_HALF_LIFE_DAYS))
+    (growth,) = days.agg(_known_to_forecast(F.pow(0.5, age / CHAIN_HALF_LIFE_DAYS))).first()
+    return (
+        days.where(F.col("sale_date") >= new_year)
+        .withColumn("forecast", F.col("forecast") * growth)
+        .select("store_id", "sale_date", "tickets", "baseline", "forecast")
     )
 
 
@@ -63,7 +67,7 @@ def _store_days(traded: DataFrame, new_year: date, last_day: date) -> DataFrame:
         .withColumns(
             {
                 "weekday": F.weekday(day),
-                "week": F.least(F.ceil(F.dayofyear(day) / 7), F.lit(52)),
+                "half_month": F.month(day) * 2 + (F.dayofmonth(day) > 15).cast("int"),
                 "baseline": last_years_tickets / (new_year - last_year).days,
                 "forecast": F.avg("known").over(store),
             }
@@ -71,17 +75,16 @@ def _store_days(traded: DataFrame, new_year: date, last_day: date) -> DataFrame:
     )
 
 
-def _apply_factor(days: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    """Scale the forecast by the ratio of known to forecast tickets among days alike in `keys`."""
+def _apply_factor(days: DataFrame, key: str, weight: Column) -> DataFrame:
+    """Scale the forecast so that it fits the known days that are alike in `key`."""
     days = materialize(days)
-    observed, expected = (F.sum(weight * F.col(name)) for name in ("known", "forecast"))
-    factors = (
-        days.where(F.isnotnull("known"))
-        .groupBy(*keys)
-        .agg(((observed + PRIOR_TICKETS) / (expected + PRIOR_TICKETS)).alias("factor"))
-    )
-    return (
-        join_summary(days, factors, keys, "left")
-        .withColumn("forecast", F.col("forecast") * F.coalesce("factor", F.lit(1)))
-        .drop("factor")
-    )
+    factors = days.groupBy(key).agg(_known_to_forecast(weight).alias("factor"))
+    scaled = F.col("forecast") * F.col("factor")
+    return join_summary(days, factors, [key]).withColumn("forecast", scaled).drop("factor")
+
+
+def _known_to_forecast(weight: Column) -> Column:
+    """The smoothed ratio of real to forecast tickets, over the known days only."""
+    weight = F.when(F.isnotnull("known"), weight)
+    real, forecast = (unit_total(weight * F.col(name)) for name in ("known", "forecast"))
+    return (real + PRIOR_TICKETS) / (forecast + PRIOR_TICKETS)
