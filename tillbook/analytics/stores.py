@@ -12,7 +12,7 @@ from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.dates import iso_weekday, sale_date, week_start
 from tillbook.functions.measures import money_total, or_zero
 from tillbook.functions.predicates import is_in_report_window, is_return
-from tillbook.operators.grid import for_each_value
+from tillbook.operators.grid import fill_idle_days, for_each_value
 from tillbook.operators.lines import distinct_lines, live_lines, with_values
 from tillbook.sources import Source, Sources
 
@@ -98,16 +98,7 @@ def unusual_store_days(
     lines = live_lines(Sources.open(spark, source).ticket_line, config, "store_id")
     traded = daily_tickets(lines.where(is_in_report_window(config)))
     in_order = Window.partitionBy("store_id").orderBy("sale_date")
-    until = F.coalesce(F.date_sub(F.lead("sale_date").over(in_order), 1), F.lit(config.run_date))
-    every_day = (
-        traded.withColumn("until", until)
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff("until", "sale_date"))))
-        .select(
-            "store_id",
-            F.date_add("sale_date", "day").alias("sale_date"),
-            F.when(F.col("day") == 0, F.col("tickets")).otherwise(0).alias("tickets"),
-        )
-    )
+    every_day = fill_idle_days(traded, ["store_id"], ["tickets"], until=config.run_date)
     history = F.array(*(F.lag("tickets", 7 * week).over(in_order) for week in range(weeks, 0, -1)))
     usual = F.col("usual")
     return (

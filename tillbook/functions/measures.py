@@ -31,6 +31,12 @@ def money_total(amount: Column | str) -> Column:
     return as_money(or_zero(F.sum(amount)))
 
 
+def smoothed_ratio(observed: Column | str, expected: Column | str, prior: float) -> Column:
+    """The ratio of two totals over the rows that have both, with `prior` added to each."""
+    both = F.when(F.isnotnull(observed) & F.isnotnull(expected), F.array(observed, expected))
+    return (unit_total(both[0]) + prior) / (unit_total(both[1]) + prior)
+
+
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Exact division with the fraction cut off."""
     return F.call_function("div", dividend, divisor)

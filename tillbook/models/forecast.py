@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.stores import daily_tickets
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
-from tillbook.functions.measures import or_zero, unit_total
+from tillbook.functions.measures import smoothed_ratio
 from tillbook.functions.predicates import is_dated_between
+from tillbook.operators.grid import fill_idle_days
 from tillbook.operators.joins import join_summary
 from tillbook.operators.lines import live_lines
 from tillbook.sources import Source, Sources, materialize
@@ -17,10 +18,11 @@ from tillbook.sources import Source, Sources, materialize
 # factors of small stores and quiet seasons near 1.
 PRIOR_TICKETS = 50
 
-# A day this long before the forecast counts half for the present level. The chain has far more
-# tickets than a store, so its level can be read from a shorter time.
-STORE_HALF_LIFE_DAYS = 120
-CHAIN_HALF_LIFE_DAYS = 30
+# A day this long before the forecast counts half for a store's present level.
+HALF_LIFE_DAYS = 120
+
+# The same weekday a year earlier.
+YEAR_DAYS = 364
 
 
 def store_traffic_forecast(
@@ -28,63 +30,45 @@ def store_traffic_forecast(
 ) -> DataFrame:
     """Each store's year-to-date daily tickets beside a forecast made from the two years before.
 
-    The forecast is the store's mean times four factors, fitted in turn: the chain's weekday, the
-    chain's half of the month, the store's recent level and the chain's latest growth. Finer
+    A store is taken to grow like the whole chain does, like for like. Three factors are then
+    fitted in turn: the weekday, the half of the month, and the store's own recent level. Finer
     factors mostly fit noise. `baseline` is the plain daily mean of the last year.
     """
     new_year = date(config.run_date.year, 1, 1)
     lines = live_lines(Sources.open(spark, source).ticket_line, config, "store_id")
     lines = lines.where(is_dated_between(date(new_year.year - 2, 1, 1), config.run_date))
-    days = _store_days(materialize(daily_tickets(lines)), new_year, config.run_date)
+    days = materialize(_store_days(daily_tickets(lines), new_year, config.run_date))
 
-    age = F.datediff(F.lit(new_year), "sale_date")
-    days = _apply_factor(days, "weekday", F.lit(1))
-    days = _apply_factor(days, "half_month", F.lit(1))
-    days = _apply_factor(days, "store_id", F.pow(0.5, age / STORE_HALF_LIFE_DAYS))
-    (growth,) = days.agg(_known_to_forecast(F.pow(0.5, age / CHAIN_HALF_LIFE_DAYS))).first()
-    return (
-        days.where(F.col("sale_date") >= new_year)
-        .withColumn("forecast", F.col("forecast") * growth)
-        .select("store_id", "sale_date", "tickets", "baseline", "forecast")
-    )
+    day, store = F.col("sale_date"), Window.partitionBy("store_id")
+    age = F.datediff(F.lit(new_year), day)
+    (growth,) = days.agg(smoothed_ratio("known", "year_before", PRIOR_TICKETS)).first()
+    trend = F.pow(growth, -age / YEAR_DAYS)
+    level = F.sum("known").over(store) / F.sum(F.when(age > 0, trend)).over(store)
+    days = days.withColumn("forecast", level * trend)
+    days = _apply_factor(days, F.weekday(day), F.lit(1))
+    days = _apply_factor(days, F.month(day) * 2 + (F.dayofmonth(day) > 15).cast("int"), F.lit(1))
+    days = _apply_factor(days, F.col("store_id"), F.pow(0.5, age / HALF_LIFE_DAYS))
+    return days.where(age <= 0).select("store_id", "sale_date", "tickets", "baseline", "forecast")
 
 
 def _store_days(traded: DataFrame, new_year: date, last_day: date) -> DataFrame:
-    """Every day of each store since its first sale. `known` is the tickets before `new_year`."""
+    """Every day of the stores that traded before `new_year`, until when tickets are `known`."""
     day, store = F.col("sale_date"), Window.partitionBy("store_id")
     last_year = date(new_year.year - 1, 1, 1)
     last_years_tickets = F.sum(F.when(day >= last_year, F.col("known"))).over(store)
-    age = F.sequence(F.lit(0), F.datediff(F.lit(last_day), "opened"))
     return (
-        traded.where(day < new_year)
-        .groupBy("store_id")
-        .agg(F.min(day).alias("opened"))
-        .withColumn("age", F.explode(age))
-        .select("store_id", F.date_add("opened", "age").alias("sale_date"))
-        .join(traded, ["store_id", "sale_date"], "left")
-        .withColumn("tickets", or_zero("tickets"))
+        fill_idle_days(traded, ["store_id"], ["tickets"], until=last_day)
         .withColumn("known", F.when(day < new_year, F.col("tickets")))
-        .withColumns(
-            {
-                "weekday": F.weekday(day),
-                "half_month": F.month(day) * 2 + (F.dayofmonth(day) > 15).cast("int"),
-                "baseline": last_years_tickets / (new_year - last_year).days,
-                "forecast": F.avg("known").over(store),
-            }
-        )
+        .withColumn("year_before", F.lag("known", YEAR_DAYS).over(store.orderBy(day)))
+        .withColumn("baseline", last_years_tickets / (new_year - last_year).days)
+        .where(F.isnotnull("baseline"))
     )
 
 
-def _apply_factor(days: DataFrame, key: str, weight: Column) -> DataFrame:
-    """Scale the forecast so that it fits the known days that are alike in `key`."""
-    days = materialize(days)
-    factors = days.groupBy(key).agg(_known_to_forecast(weight).alias("factor"))
+def _apply_factor(days: DataFrame, kind: Column, weight: Column) -> DataFrame:
+    """Scale the forecast so that it fits the known days of each `kind`."""
+    days = materialize(days.withColumn("kind", kind))
+    factor = smoothed_ratio(weight * F.col("known"), weight * F.col("forecast"), PRIOR_TICKETS)
+    factors = days.groupBy("kind").agg(factor.alias("factor"))
     scaled = F.col("forecast") * F.col("factor")
-    return join_summary(days, factors, [key]).withColumn("forecast", scaled).drop("factor")
-
-
-def _known_to_forecast(weight: Column) -> Column:
-    """The smoothed ratio of real to forecast tickets, over the known days only."""
-    weight = F.when(F.isnotnull("known"), weight)
-    real, forecast = (unit_total(weight * F.col(name)) for name in ("known", "forecast"))
-    return (real + PRIOR_TICKETS) / (forecast + PRIOR_TICKETS)
+    return join_summary(days, factors, ["kind"]).withColumn("forecast", scaled).drop("factor")

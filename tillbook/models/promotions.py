@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tillbook.analytics.baskets import sales_by
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.dates import sale_date
-from tillbook.functions.measures import or_zero, unit_total
+from tillbook.functions.measures import or_zero, smoothed_ratio
 from tillbook.functions.predicates import is_in_report_window
-from tillbook.operators.joins import join_summary
+from tillbook.operators.grid import fill_idle_days
 from tillbook.operators.lines import distinct_lines, with_values
 from tillbook.sources import Source, Sources, materialize
 
@@ -55,7 +55,7 @@ def promotion_uplift(
     panel = panel.join(campaign_days(panel), ["family_id", "sale_date"], "left")
     panel = materialize(_with_diverted(_with_expected(panel)))
 
-    expected = F.sum("expected") * _smoothed_ratio("earlier_units", "earlier_expected")
+    expected = F.sum("expected") * smoothed_ratio("earlier_units", "earlier_expected", PRIOR_UNITS)
     campaigns = (
         _with_comparable_days(panel, sources.calendar)
         .groupBy("family_id", "first_date", "last_date", "currency_id")
@@ -81,28 +81,20 @@ def family_days(sources: Sources, config: ReportConfig) -> DataFrame:
     """Sales per family, currency and day, without gaps from a series' first sale to its last."""
     sales = with_values(sales_by(sources, config, "family_id"), "currency_id", "net")
     sales = sales.where(is_in_report_window(config) & (F.col("qty") > 0))
-    sold = materialize(
+    figures = {
+        "lines": F.count("*"),
+        "discounted": F.count_if(F.col("discount") > 0),
+        "units": F.sum("qty"),
+        "net": F.sum("net").cast("double"),
+    }
+    sold = (
         distinct_lines(sales, "sku_id", *_SERIES, sale_date(), "qty", "net", "discount")
         .groupBy(*_SERIES, "sale_date")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(F.col("discount") > 0).alias("discounted"),
-            F.sum("qty").alias("units"),
-            F.sum("net").cast("double").alias("net"),
-        )
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
     universe = F.mode("universe_no", deterministic=True).alias("universe_no")
     families = sources.sku.groupBy("family_id").agg(universe)
-    spans = sold.groupBy(*_SERIES).agg(
-        F.min("sale_date").alias("start"), F.max("sale_date").alias("end")
-    )
-    return (
-        join_summary(spans, families, ["family_id"])
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.datediff("end", "start"))))
-        .select(*_SERIES, "universe_no", F.date_add("start", "age").alias("sale_date"))
-        .join(sold, [*_SERIES, "sale_date"], "left")
-        .fillna(0, ["lines", "discounted", "units", "net"])
-    )
+    return fill_idle_days(sold, _SERIES, list(figures)).join(families, "family_id")
 
 
 def campaign_days(panel: DataFrame) -> DataFrame:
@@ -204,7 +196,3 @@ def _with_comparable_days(panel: DataFrame, calendar: DataFrame) -> DataFrame:
 def _ratio_over(window: WindowSpec, counts: Column, dividend: str, divisor: str) -> Column:
     sums = (F.sum(F.when(counts, F.col(name))).over(window) for name in (dividend, divisor))
     return F.try_divide(*sums)
-
-
-def _smoothed_ratio(observed: str, expected: str) -> Column:
-    return (unit_total(observed) + PRIOR_UNITS) / (unit_total(expected) + PRIOR_UNITS)

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,6 +17,25 @@ def for_each_value(rows: DataFrame, name: str, values: Sequence) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
+def fill_idle_days(
+    days: DataFrame, series: Sequence[str], figures: Sequence[str], until: date | None = None
+) -> DataFrame:
+    """Give each series a row per `sale_date` from its first on, with 0 for an idle day's `figures`.
+
+    A series ends on `until`, or else on its own last day. Each row generates the idle days that
+    follow it, so no calendar is joined and the rows stay partitioned by series.
+    """
+    next_day = F.lead("sale_date").over(Window.partitionBy(*series).orderBy("sale_date"))
+    last_day = F.coalesce(F.date_sub(next_day, 1), F.lit(until), F.col("sale_date"))
+    return (
+        days.withColumn("_idle", F.datediff(last_day, "sale_date"))
+        .withColumn("_idle", F.explode(F.sequence(F.lit(0), "_idle")))
+        .withColumn("sale_date", F.date_add("sale_date", "_idle"))
+        .withColumns({n: F.when(F.col("_idle") == 0, F.col(n)).otherwise(0) for n in figures})
+        .drop("_idle")
+    )
+
+
 def expand(rows: DataFrame, *axes: DataFrame, block_values: int = BLOCK_VALUES) -> DataFrame:
     """Repeat every row for each combination of one row from every axis.
 
