@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, INSTORE, OUTSTORE, ReportConfig
 from tillbook.functions import item_rules
 from tillbook.functions.dates import sale_month, sale_year
-from tillbook.functions.measures import as_money, money_total, unit_total
-from tillbook.functions.predicates import is_reported_tax
+from tillbook.functions.measures import as_measure, as_money, money_total, unit_total
+from tillbook.functions.predicates import any_of, is_reported_tax
 from tillbook.functions.tickets import channel
 from tillbook.operators.grid import for_each_value
 from tillbook.operators.joins import join_summary
@@ -30,32 +30,49 @@ def sales_rollup(
 ) -> DataFrame:
     """Tickets, quantity and turnover per year at every level of the store and product hierarchies.
 
-    Grouping sets would shuffle each line nine times to count distinct tickets. Here the rows are
-    first reduced to one per ticket, store and family and partitioned by ticket, so the ninefold
-    copies are made and counted inside each partition.
+    Grouping sets would shuffle each line nine times to count distinct tickets. Here each ticket
+    instead marks one of its rows in every group that it belongs to. Marks add up like amounts, so
+    all nine levels follow from the totals per store and family.
     """
     sources = Sources.open(spark, source)
     places, products = PLACE_LEVELS["store"], PRODUCT_LEVELS["family"]
-    totals = [
-        unit_total("qty").alias("qty"),
-        money_total("net").alias("net"),
-        money_total("gross").alias("gross"),
-    ]
+    cell, measures = ("year", "currency_id", *places, *products), ("qty", "net", "gross")
+    totals = [as_measure(name, unit_total(name)).alias(name) for name in measures]
     lines = (
         live_lines(sources.ticket_line, config, "ticket_ts")
         .join(sources.store, "store_id", "left")
         .join(sources.sku, "sku_id", "left")
+        .withColumn("year", sale_year())
     )
-    lines = distinct_lines(
-        lines, "sku_id", sale_year(), "currency_id", *places, *products, "qty", "net", "gross"
+    marks = _first_row_marks()
+    cells = (
+        distinct_lines(lines, "sku_id", *cell, *measures)
+        # Leaves even the largest ticket only a row per store and family for the windows.
+        .groupBy("ticket_id", *cell)
+        .agg(*totals)
+        .repartition("ticket_id")
+        .withColumns(marks)
+        .groupBy(*cell)
+        .agg(*totals, *(F.count_if(name).alias(name) for name in marks))
     )
-    finest = lines.groupBy("ticket_id", "year", "currency_id", *places, *products).agg(*totals)
-    levels = _at_every_level(finest.repartition("ticket_id"), "place_level", PLACE_LEVELS)
+    levels = _at_every_level(cells, "place_level", PLACE_LEVELS)
     levels = _at_every_level(levels, "product_level", PRODUCT_LEVELS)
-
+    level = F.concat_ws("_", "place_level", "product_level")
+    tickets = F.coalesce(*(F.when(level == name, F.col(name)) for name in marks))
     group = ("year", "currency_id", "place_level", *places, "product_level", *products)
-    tickets = levels.groupBy("ticket_id", *group).agg(*totals)
-    return tickets.groupBy(*group).agg(F.count("*").alias("tickets"), *totals)
+    return levels.groupBy(*group).agg(F.sum(tickets).alias("tickets"), *totals)
+
+
+def _first_row_marks() -> dict[str, Column]:
+    """For each pair of levels, whether a row is its ticket's first in its group."""
+    products, marks = PRODUCT_LEVELS["family"], {}
+    for place, place_columns in PLACE_LEVELS.items():
+        in_place = Window.partitionBy("ticket_id", "year", "currency_id", *place_columns)
+        before = F.lag(F.struct(*products)).over(in_place.orderBy(*products))
+        for product, columns in PRODUCT_LEVELS.items():
+            is_other = any_of(~before[name].eqNullSafe(F.col(name)) for name in columns)
+            marks[f"{place}_{product}"] = before.isNull() | is_other
+    return marks
 
 
 def _at_every_level(rows: DataFrame, name: str, levels: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -11,7 +11,6 @@ from tillbook.operators.lines import distinct_lines
 from tillbook.plans.lines import (
     ITEM_COLUMNS,
     SALE_COLUMNS,
-    attach_tax_rates,
     channels_by_ticket,
     payments_by_ticket,
     reported_lines,
@@ -86,7 +85,6 @@ def ledger_overcount_bridge(
         .where((channels > 0) & (payments > 0))
     )
     lines = join_summary(reported_lines(sources, config), tickets, ["ticket_id"])
-    lines = attach_tax_rates(lines, sources, config)
     rate_no = F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy("tax_rate"))
     alike = (
         distinct_lines(lines, *_LINE_CONTENT, "is_offline", "channels", "payments")
@@ -120,8 +118,7 @@ def collapsed_lines_audit(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Identical lines of a ticket that the as-written ledger counts once, and what it loses."""
-    sources = Sources.open(spark, source)
-    lines = attach_tax_rates(reported_lines(sources, config), sources, config)
+    lines = reported_lines(Sources.open(spark, source), config)
     lost = F.col("lines") - 1
     return (
         distinct_lines(lines, *_LINE_CONTENT)

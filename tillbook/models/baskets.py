@@ -12,10 +12,14 @@ from tillbook.functions.measures import or_zero
 from tillbook.functions.predicates import is_nonzero, is_online, is_return, is_tagged
 from tillbook.operators.baskets import frequent_pairs, memberships
 from tillbook.operators.grid import expand
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import join_summary, stack
 from tillbook.operators.lines import distinct_lines, live_lines, with_values
 from tillbook.sources import Source, Sources, materialize
 
+# K-means can end in a poor local optimum, so the best of several starts is kept.
+CLUSTERING_STARTS = 3
+ROWS_PER_PROFILE = 10
+
 # A model's own baskets are topped up with this many average ones, so that the suggestions for a
 # rarely sold model lean on the best sellers.
 PRIOR_BASKETS = 50
@@ -47,15 +51,23 @@ def basket_segments(
             *((F.count_if(name) / F.count("*")).alias(name) for name in traits),
         )
     )
-    if tickets.isEmpty():
+    profile = ("log_lines", *traits)
+    profiles = materialize(tickets.groupBy(*profile).count())
+    (mean_count,) = profiles.agg(F.avg("count")).first()
+    if mean_count is None:
         return tickets.withColumn("segment", F.lit(0))
 
-    profile = ("log_lines", *traits)
-    features = array_to_vector(F.array(*profile))
-    profiles = tickets.groupBy(*profile).count().withColumn("features", features)
-    clustering = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=0, tol=1e-3)
-    model = clustering.fit(profiles)
-    return model.transform(tickets.withColumn("features", features)).drop("features")
+    # Seeding ignores weights, so a common profile is split into rows to be drawn more often.
+    copies = F.ceil(F.col("count") / mean_count * ROWS_PER_PROFILE).cast("int")
+    features = array_to_vector(F.array(*profile)).alias("features")
+    weight = F.explode(F.array_repeat(F.col("count") / copies, copies)).alias("weight")
+    clustering = KMeans(k=segments, weightCol="weight", predictionCol="segment", tol=1e-2)
+    fits = (
+        clustering.fit(profiles.select(features, weight), {clustering.seed: seed})
+        for seed in range(CLUSTERING_STARTS)
+    )
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(tickets.select("*", features)).drop("features")
 
 
 def basket_recommendations(
@@ -70,10 +82,9 @@ def basket_recommendations(
     They are ranked by their smoothed chance of being in a basket that holds the model.
     """
     sales = with_values(sales_by(Sources.open(spark, source), config, "model_no"), "ticket_ts")
-    is_past = day_of("ticket_ts") < year_start(F.lit(config.run_date))
-    sales = materialize(sales.select("ticket_id", "model_no", is_past.alias("is_past")))
-    past = sales.join(sales.where("is_past").select("ticket_id"), "ticket_id", "left_semi")
-    members = memberships(past, "ticket_id", "model_no")
+    tickets = sales.groupBy("ticket_id").agg(F.min("ticket_ts").alias("first_ts"))
+    past = tickets.where(day_of("first_ts") < year_start(F.lit(config.run_date)))
+    members = memberships(join_summary(sales, past, ["ticket_id"]), "ticket_id", "model_no")
     all_baskets = members.select("basket").distinct().count()
     popularity = materialize(members.groupBy("item").count().toDF("suggested", "baskets"))
 

@@ -8,6 +8,9 @@ panel, whose size depends on the range and the calendar but not on the number of
 3. A family is expected to sell its own nearby level times that season, corrected by how it fared
    against the same expectation on the comparable days.
 4. What the other families of its universe fall short of their expectation counts as diverted.
+
+In a chain-wide sale only undiscounted services such as bags remain to read the season from. The
+visitors that such a sale draws then count as season, so its uplift is a cautious figure.
 """
 
 import math
@@ -148,7 +151,7 @@ def _with_expected(panel: DataFrame) -> DataFrame:
     nearby = series.orderBy("sale_date").rowsBetween(-NEARBY_DAYS, NEARBY_DAYS)
     is_ordinary, is_calm = F.isnull("first_date"), F.col("is_calm")
     price, usual_price = F.try_divide("net", "units"), F.col("usual_price")
-    is_mistyped = price > IMPLAUSIBLE_PRICE_FACTOR * usual_price
+    repaired = F.when(price > IMPLAUSIBLE_PRICE_FACTOR * usual_price, usual_price * F.col("units"))
     season = _ratio_over(Window.partitionBy("sale_date"), is_calm, "units", "mean_units")
     level = F.coalesce(
         _ratio_over(nearby, is_calm, "units", "season"),
@@ -159,7 +162,7 @@ def _with_expected(panel: DataFrame) -> DataFrame:
     return (
         panel.withColumn("mean_units", F.avg(F.when(is_ordinary, F.col("units"))).over(series))
         .withColumn("usual_price", F.percentile_approx(price, 0.5).over(series))
-        .withColumn("net", F.when(is_mistyped, usual_price * F.col("units")).otherwise(F.col("net")))
+        .withColumn("net", F.coalesce(repaired, "net"))
         .withColumn("usual_price", or_zero(_ratio_over(series, is_ordinary, "net", "units")))
         .withColumn("is_calm", F.bool_and(is_ordinary).over(universe_day))
         .withColumn("season", F.coalesce(season, F.lit(1.0)))

@@ -26,7 +26,7 @@ def is_near_compared_days(calendar: DataFrame, config: ReportConfig) -> Column:
 
 
 def day_roles(days: DataFrame) -> DataFrame:
-    """For each calendar row, the two days whose sales it shows: `day`, `sale_date`, `is_current`."""
+    """Per calendar row, the two days whose sales it shows: `sale_date`, `day`, `is_current`."""
     roles = F.array(
         F.struct(F.col("sale_date").alias("day"), F.lit(True).alias("is_current")),
         F.struct(F.col("comparable_date").alias("day"), F.lit(False).alias("is_current")),

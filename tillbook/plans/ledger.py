@@ -1,8 +1,8 @@
 """The ledger: quantity and amounts per ticket, item, channel, payment and tax rate.
 
-Every join between facts and every grouping here has the ticket id among its keys, so one shuffle
-of the lines by ticket serves them all. Should a ticket be too large for one task, adaptive
-execution splits it and adds the shuffles that this takes.
+The lines are shuffled once by line, to meet their taxes, and once by ticket. That second shuffle
+serves the channels, the payments, the removal of repeats and the final sums alike. Should a ticket
+be too large for one task, adaptive execution splits it and adds the shuffles that this takes.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +19,6 @@ from tillbook.plans.lines import (
     SALE_COLUMNS,
     attach_channels,
     attach_payments,
-    attach_tax_rates,
     reported_lines,
     with_derived_keys,
 )
@@ -51,8 +50,9 @@ def build_ledger(sources: Sources, config: ReportConfig) -> DataFrame:
 
 def line_combinations(sources: Sources, config: ReportConfig) -> DataFrame:
     """Every reported line under each channel and payment of its ticket and each of its rates."""
+    sources.check(*LEDGER_SOURCES)
     lines = attach_channels(reported_lines(sources, config), sources, config)
-    return attach_tax_rates(attach_payments(lines, sources), sources, config)
+    return attach_payments(lines, sources)
 
 
 def collapsed_postings(sources: Sources, config: ReportConfig) -> DataFrame:

@@ -54,11 +54,6 @@ def apply_item_rules(lines: DataFrame, sku: DataFrame, config: ReportConfig) ->
     )
 
 
-def reported_lines(sources: Sources, config: ReportConfig) -> DataFrame:
-    """The lines in scope, valued by the item rules. Repeated source rows are still repeated."""
-    return apply_item_rules(lines_in_scope(sources, config), sources.sku, config)
-
-
 def with_derived_keys(rows: DataFrame) -> DataFrame:
     """Add the columns that follow from the date and the ticket id, once shuffling is over."""
     return rows.withColumns({**date_parts("sale_date"), "store_number": store_number()})
@@ -99,6 +94,16 @@ def attach_tax_rates(lines: DataFrame, sources: Sources, config: ReportConfig) -
     return lines.join(rates_by_line(sources.line_tax, config), list(LINE_KEY), "left")
 
 
+def reported_lines(sources: Sources, config: ReportConfig) -> DataFrame:
+    """The lines in scope under each of their tax rates, valued by the item rules.
+
+    Repeated source rows are still repeated. The rates come first, so that their shuffle does not
+    carry the articles' labels.
+    """
+    rated = attach_tax_rates(lines_in_scope(sources, config), sources, config)
+    return apply_item_rules(rated, sources.sku, config)
+
+
 def scoped_lines(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -130,7 +130,9 @@ DATE_MONTH = _per_line("ticket_ts, month(ticket_ts)::INT AS month")
 DATE_WEEK = _per_line("ticket_ts, week(ticket_ts)::INT AS week")
 CAST_DATE = _per_line("ticket_ts, ticket_ts::DATE AS sale_date")
 DATE_YEAR_START = _per_line("ticket_ts, make_date(year(ticket_ts), 1, 1) AS year_start")
-RUN_CLOCK = _per_line("DATE '2023-03-31' AS run_date, (run_date - ticket_ts::DATE)::INT AS age_days")
+RUN_CLOCK = _per_line(
+    "DATE '2023-03-31' AS run_date, (run_date - ticket_ts::DATE)::INT AS age_days"
+)
 SPLIT_STORE_NUMBER = _per_line("coalesce(string_split(ticket_id, '-')[2], '') AS store_number")
 CAST_BIGINT = _per_line("item_id, try_cast(item_id AS BIGINT) AS item_number")
 FORMAT_TAX_RATE = f"SELECT ticket_id, line_no, tax_pct, {TAX_RATE} AS tax_rate FROM line_tax"

@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split a hot join key even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let a join on ticket and line reuse rows that are already partitioned by ticket.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Keep streaming state on the executors' disks and not on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

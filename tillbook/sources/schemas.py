@@ -18,7 +18,6 @@ from pyspark.sql.types import (
 )
 
 FACTS = ("ticket_line", "delivery", "tender", "line_tax")
-DIMENSIONS = ("sku", "store", "currency", "tender_type", "calendar")
 LINE_KEY = ("ticket_id", "line_no")
 
 _TEXT = StringType()

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +78,9 @@ class Sources:
 
     def check(self, *names: str) -> None:
         """Raise `SchemaError` now for a defect in the named sources, or in any of the nine."""
-        for name in names or SCHEMAS:
-            self.table(name)
+        # Opening a table lists its files and reads a footer, which is mostly waiting.
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.table, names or SCHEMAS))
 
     def stream(self, name: str, max_files: int) -> DataFrame:
         """One source as a stream of its present and future files, at most `max_files` a batch."""

@@ -68,7 +68,7 @@ def consume(
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, number: apply(Batch(rows, number, parameters)))
         .option("checkpointLocation", warehouse.folder / f"{result.name}/stream")
-        .queryName(result.name)
+        .queryName(warehouse.folder / result.name)
         .trigger(**trigger)
         .start()
     )
