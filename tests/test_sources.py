@@ -1,7 +1,9 @@
 """Checking sources, and storing tables so that a stop never shows."""
 
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tillbook import Sources, Warehouse
 from tillbook.plans.lines import ticket_channels
 from tillbook.session import apply_job_settings
 from tillbook.sources import Layout, SchemaError, materialize
-from tillbook.sources.scratch import shared_folder
+from tillbook.sources.scratch import shared_folder, short_lived_scratch
 
 
 @pytest.fixture
@@ -57,6 +59,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in name for name in files)
 
 
+def test_short_lived_scratch_removes_only_its_own_files(spark):
+    [before] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    with short_lived_scratch():
+        [inside] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    [after] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    remaining = [Path(urlparse(name).path).exists() for name in (before, inside, after)]
+    assert remaining == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -103,13 +114,20 @@ def test_keys_are_inserted_replaced_and_deleted(warehouse, rows):
     assert values(table.read()) == expected
 
 
-def test_many_small_writes_are_compacted_with_their_notes(warehouse, rows):
+def test_small_writes_are_compacted_without_rewriting_the_large_one(spark, warehouse):
     table = warehouse.table("t")
-    table.append(rows((0, "first")).coalesce(1), origin="test")
-    for key in range(1, 18):
-        table.append(rows((key, "later")).coalesce(1), last=key)
-    assert len(table.read().inputFiles()) < 17
-    assert (table.read().count(), table.notes) == (18, {"origin": "test", "last": 17})
+    large = spark.range(0, 5000, 1, 1).selectExpr("id AS key", "sha(string(id)) AS value")
+    table.replace(large, origin="test")
+    [large_file] = table.read().inputFiles()
+
+    for number in range(17):
+        table.upsert(spark.sql(f"SELECT {number // 2}L AS key, '{number}' AS value"), ["key"])
+
+    assert large_file in table.read().inputFiles() and len(table.unused_folders()) == 2 * 16
+    assert values(table.read().where("length(value) < 3")) == [
+        (key, str(min(2 * key + 1, 16))) for key in range(9)
+    ]
+    assert (table.read().count(), table.notes) == (5000, {"origin": "test"})
 
 
 def test_a_split_with_an_empty_side_still_gives_two_tables(warehouse, rows):

@@ -82,9 +82,12 @@ def basket_recommendations(
     They are ranked by their smoothed chance of being in a basket that holds the model.
     """
     sales = with_values(sales_by(Sources.open(spark, source), config, "model_no"), "ticket_ts")
-    tickets = sales.groupBy("ticket_id").agg(F.min("ticket_ts").alias("first_ts"))
-    past = tickets.where(day_of("first_ts") < year_start(F.lit(config.run_date)))
-    members = memberships(join_summary(sales, past, ["ticket_id"]), "ticket_id", "model_no")
+    first_ts = F.min("ticket_ts").alias("ticket_ts")
+    bought = materialize(sales.groupBy("ticket_id", "model_no").agg(first_ts))
+    tickets = bought.groupBy("ticket_id").agg(first_ts)
+    past = tickets.where(day_of("ticket_ts") < year_start(F.lit(config.run_date)))
+    past_purchases = join_summary(bought, past, ["ticket_id"], "left_semi")
+    members = memberships(past_purchases, "ticket_id", "model_no")
     all_baskets = members.select("basket").distinct().count()
     popularity = materialize(members.groupBy("item").count().toDF("suggested", "baskets"))
 

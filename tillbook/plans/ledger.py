@@ -51,8 +51,9 @@ def build_ledger(sources: Sources, config: ReportConfig) -> DataFrame:
 def line_combinations(sources: Sources, config: ReportConfig) -> DataFrame:
     """Every reported line under each channel and payment of its ticket and each of its rates."""
     sources.check(*LEDGER_SOURCES)
-    lines = attach_channels(reported_lines(sources, config), sources, config)
-    return attach_payments(lines, sources)
+    # A broadcast would save this one shuffle by ticket, but cost each later grouping its own.
+    lines = reported_lines(sources, config).hint("merge")
+    return attach_payments(attach_channels(lines, sources, config), sources)
 
 
 def collapsed_postings(sources: Sources, config: ReportConfig) -> DataFrame:

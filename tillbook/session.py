@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split a hot join key even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Split sooner than by default: a hot key's rows compress well, and multiply after the join.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Keep streaming state on the executors' disks and not on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,6 +36,8 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording the Python call site of every column triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One report run generates several hundred classes, and the default keeps 100.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -1,8 +1,20 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this run made for itself. No other kind is ever removed by the library."""
+
+    name: str
+    location: str
+    remove: Callable[[], None]
+
+
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 
@@ -52,13 +64,18 @@ class Folder:
         if not self._fs.rename(self._path(name), target):
             raise OSError(f"could not rename {self / name} to {self / new_name}")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when this application ends."""
-        if self.exists(name):
-            raise FileExistsError(self / name)
-        self._fs.mkdirs(self._path(name))
-        self._fs.deleteOnExit(self._path(name))
-        return self / name
+    def make_temporary(self, parent: str) -> "TemporaryFolder":
+        """Create a subfolder of a new, random name. It is removed when this application ends."""
+        name = f"{parent}/{uuid4().hex}"
+        path = self._path(name)
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+
+        def remove() -> None:
+            self._fs.delete(path, True)
+            self._fs.cancelDeleteOnExit(path)
+
+        return TemporaryFolder(name, self / name, remove)
 
     def _path(self, name: str):
         return self._hadoop_path(self / name)

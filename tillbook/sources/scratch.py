@@ -1,12 +1,16 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import Folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`, which every executor can read and write.
@@ -30,6 +34,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     prune columns, and gives the planner a true size to choose joins by.
     """
     spark = rows.sparkSession
-    location = shared_folder(spark).make_temporary(f"tillbook-scratch/{uuid4().hex}")
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = shared_folder(spark).make_temporary("tillbook-scratch")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what `materialize` writes in this block at its end, not only with the application."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -29,9 +29,9 @@ from tillbook.sources.scratch import shared_folder
 
 _WRITE = "write"
 
-# A table is rewritten in one piece once this many changes have together doubled its size. The
-# cost of rewriting thereby stays proportional to the rows that were added.
-_CHANGES_BEFORE_COMPACTION = 16
+# The latest writes are rewritten as one once there are this many, none larger than those after it
+# together. A table thus keeps few folders, and a row is rewritten only as often as they double.
+_WRITES_PER_COMPACTION = 16
 
 
 @dataclass(frozen=True)
@@ -45,13 +45,14 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Version:
+    """A version file. `row_folders` are in the order written, each with its size in bytes."""
+
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     layout: dict[str, Any] = field(default_factory=dict)
-    row_folders: Sequence[str] = ()
+    row_folders: dict[str, int] = field(default_factory=dict)
     key: Sequence[str] = ()
     key_folders: Sequence[str] = ()
-    write_sizes: Sequence[int] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -82,13 +83,13 @@ class Warehouse:
     ) -> tuple["StoredTable", "StoredTable"]:
         """Replace two tables with the two sides of a condition, computing `rows` only once."""
         destination = F.when(condition, if_true).otherwise(otherwise).alias("destination")
-        staging = f"_staging/{uuid4().hex}"
+        staging = self.folder.make_temporary("_staging")
         rows.select(*columns, destination).write.parquet(
-            self.folder.make_temporary(staging), mode="append", partitionBy="destination"
+            staging.location, mode="append", partitionBy="destination"
         )
         tables = self.table(if_true), self.table(otherwise)
         for table in tables:
-            table.adopt(f"{staging}/destination={table.name}", rows.select(*columns).schema)
+            table.adopt(f"{staging.name}/destination={table.name}", rows.select(*columns).schema)
         return tables
 
 
@@ -127,19 +128,11 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned rows."""
         if not self.exists:
             raise FileNotFoundError(f"no table {self.name} in {self._folder.location}")
-        rows = self._scan("rows", self._current.row_folders, self._schema, self._layout)
-        if self._current.key_folders:
-            key = self._current.key
-            key_schema = StructType([self._schema[name] for name in key])
-            keys = self._scan("keys", self._current.key_folders, key_schema, Layout())
-            same_key = [rows[name].eqNullSafe(keys[name]) for name in key]
-            rows = rows.join(keys, [*same_key, keys[_WRITE] > rows[_WRITE]], "left_anti")
-        return rows.to(self._schema)
+        return self._visible_rows(list(self._current.row_folders), self._current.key_folders)
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest `append`, `upsert` or `refresh` brought."""
-        folders = self._current.row_folders[-1:]
-        return self._scan("rows", folders, self._schema, self._layout).to(self._schema)
+        return self._visible_rows(list(self._current.row_folders)[-1:], [])
 
     def publish(self) -> DataFrame:
         """Read the table and let `spark.table` and SQL find it under its name."""
@@ -174,7 +167,7 @@ class StoredTable:
         self._compact_if_due()
         write = self._write_rows(rows, self._new_write())
         keys = self._scan("rows", [write], rows.schema, self._layout).select(*key)
-        self._commit(self._supersede(keys, write), write, rows.schema, notes)
+        self._commit(self._supersede(self._current, keys, write), write, rows.schema, notes)
 
     def refresh(
         self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], **notes: Any
@@ -185,7 +178,7 @@ class StoredTable:
         """
         self._compact_if_due()
         write = self._new_write()
-        base = self._supersede(keys, write)
+        base = self._supersede(self._current, keys, write)
         rows = rebuild(self._scan("keys", [write], keys.schema, Layout()).drop(_WRITE))
         self._commit(base, self._write_rows(rows, write), rows.schema, notes)
 
@@ -198,12 +191,12 @@ class StoredTable:
             "/".join(f"{column}={value}" for column, value in zip(columns, values, strict=True))
             for values in partitions
         }
-        kept = [
-            leaf
+        kept = {
+            leaf: self._size(leaf)
             for folder in self._current.row_folders
             for leaf in self._partition_folders(folder)
             if leaf.partition("/")[2] not in replaced
-        ]
+        }
         write = self._write_rows(rows, self._new_write())
         self._commit(replace(self._current, row_folders=kept), write, rows.schema, notes)
 
@@ -225,6 +218,10 @@ class StoredTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._current.schema)
 
+    @property
+    def _key_schema(self) -> StructType:
+        return StructType([self._schema[name] for name in self._current.key])
+
     def _latest_version(self) -> _Version:
         files = self._folder.children(f"{self.name}/versions")
         if not files:
@@ -250,26 +247,23 @@ class StoredTable:
         )
         return write
 
-    def _supersede(self, keys: DataFrame, write: str) -> _Version:
-        """Store `keys`, and return the current version with their present rows hidden."""
-        current = self._current
-        if current.key and list(current.key) != keys.columns:
-            raise ValueError(f"table {self.name} is keyed by {current.key}, not {keys.columns}")
+    def _supersede(self, base: _Version, keys: DataFrame, write: str) -> _Version:
+        """Store `keys`, and return `base` with their rows hidden."""
+        if base.key and list(base.key) != keys.columns:
+            raise ValueError(f"table {self.name} is keyed by {base.key}, not {keys.columns}")
         keys.write.parquet(self._folder / f"{self.name}/keys/{write}")
-        return replace(current, key=keys.columns, key_folders=[*current.key_folders, write])
+        return replace(base, key=keys.columns, key_folders=[*base.key_folders, write])
 
     def _commit(
         self, base: _Version, write: str | None, schema: StructType, notes: dict[str, Any]
     ) -> None:
-        added = [write] if write else []
-        sizes = [self._folder.size(f"{self.name}/rows/{folder}") for folder in added]
+        added = {write: self._size(write)} if write else {}
         version = replace(
             base,
             number=self.version + 1,
             schema=schema.toNullable().jsonValue(),
             layout=asdict(self._layout),
-            row_folders=[*base.row_folders, *added],
-            write_sizes=[*base.write_sizes, *sizes],
+            row_folders={**base.row_folders, **added},
             notes={**base.notes, **notes},
         )
         draft = f"{self.name}/versions/_{uuid4().hex}"
@@ -277,6 +271,18 @@ class StoredTable:
         self._folder.rename(draft, f"{self.name}/versions/{version.number:010d}.json")
         self._current = version
 
+    def _size(self, folder: str) -> int:
+        return self._folder.size(f"{self.name}/rows/{folder}")
+
+    def _visible_rows(self, row_folders: Sequence[str], key_folders: Sequence[str]) -> DataFrame:
+        schema, key = self._schema, self._current.key
+        rows = self._scan("rows", row_folders, schema, self._layout)
+        if key_folders:
+            keys = self._scan("keys", key_folders, self._key_schema, Layout())
+            same_key = [rows[name].eqNullSafe(keys[name]) for name in key]
+            rows = rows.join(keys, [*same_key, keys[_WRITE] > rows[_WRITE]], "left_anti")
+        return rows.to(schema)
+
     def _scan(
         self, kind: str, folders: Sequence[str], schema: StructType, layout: Layout
     ) -> DataFrame:
@@ -301,6 +307,21 @@ class StoredTable:
         return [leaf for name in children for leaf in self._partition_folders(f"{folder}/{name}")]
 
     def _compact_if_due(self) -> None:
-        first, *changes = self._current.write_sizes or [0]
-        if len(changes) >= _CHANGES_BEFORE_COMPACTION and sum(changes) >= first:
-            self.compact()
+        current, kept = self._current, {}
+        recent = dict(current.row_folders)
+        for folder, size in current.row_folders.items():
+            if 2 * size <= sum(recent.values()):
+                break
+            kept[folder] = recent.pop(folder)
+        if len(recent) < _WRITES_PER_COMPACTION:
+            return
+
+        write = self._new_write()
+        recent_keys = [folder for folder in current.key_folders if folder in recent]
+        kept_keys = [folder for folder in current.key_folders if folder not in recent]
+        base = replace(current, row_folders=kept, key_folders=kept_keys)
+        if kept and recent_keys:
+            keys = self._scan("keys", recent_keys, self._key_schema, Layout())
+            base = self._supersede(base, keys.drop(_WRITE).distinct(), write)
+        rows = self._visible_rows(list(recent), recent_keys)
+        self._commit(base, self._write_rows(rows, write), rows.schema, {})

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tillbook.config import ReportConfig
 from tillbook.operators.history import rows_of
 from tillbook.sources import StoredTable, Warehouse
+from tillbook.sources.scratch import short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -63,10 +64,15 @@ def consume(
     """Pass each batch to `apply`, resuming where the last run stopped, and return `result`."""
     parameters = config.fingerprint()
     result.expect_notes(parameters=parameters)
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            apply(Batch(rows, number, parameters))
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: apply(Batch(rows, number, parameters)))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", warehouse.folder / f"{result.name}/stream")
         .queryName(warehouse.folder / result.name)
         .trigger(**trigger)

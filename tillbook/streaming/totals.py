@@ -111,7 +111,9 @@ def stream_hourly_sales(
         add_to_totals(totals, sums, key, batch)
 
     lines = live_lines(sources.stream("ticket_line", pace.max_files), config)
-    return consume(lines, apply, totals, tables, config, pace)
+    hours = consume(lines, apply, totals, tables, config, pace)
+    set_aside.publish()
+    return hours
 
 
 def stream_return_bursts(
