@@ -6,7 +6,6 @@ Values come from short lists, so that ties, equal lines and boundary times are c
 
 import random
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 
 from tests import builders
 from tests.builders import Row, rows_of
@@ -118,7 +117,7 @@ def _line(ticket: str, sold: datetime, pick: random.Random) -> Row:
         rfid=pick.choice([None, None, "", "hot", f"tag{pick.randrange(400)}"] * 2 + ["HOT"]),
         qty=pick.choice([1, 1, 2, 3, 0, -1, None]),
         qty_initial=pick.choice([1, 5, None]),
-        unit_price=pick.choice([Decimal(9), Decimal(12), None]),
+        unit_price=pick.choice(["9", "9", "9", "12", "12", "12", "0.9", "90", "9" * 15, None]),
         **amounts,
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.dates import month_start, sale_date
-from tillbook.functions.measures import as_money, divide_to_cents, money_total, unit_total
+from tillbook.functions.measures import as_money, divide_to_cents, growth, money_total, unit_total
 from tillbook.functions.predicates import is_year_to_date
 from tillbook.operators.grid import expand
 from tillbook.operators.joins import stack
@@ -54,7 +54,7 @@ def like_for_like_growth(
             money_total(now).alias("net_n"),
             money_total(before).alias("net_n_1"),
         )
-        .withColumn("growth", F.when(before > 0, (now - before).cast("double") / before))
+        .withColumn("growth", growth(now, before))
     )
 
 

@@ -1,6 +1,6 @@
-"""How the comparison report departs from its ledger, and from its own earlier edition.
+"""How the comparison departs from its ledger, its earlier edition and its corrected form.
 
-Both audits work on the cells that have sales. The rest of the grid is zero on every side.
+These audits work on the cells that have sales. The rest of the grid is zero on every side.
 """
 
 from datetime import datetime, time, timedelta
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
-from tillbook.functions.measures import as_measure, unit_total
-from tillbook.functions.predicates import any_of, is_year_to_date
+from tillbook.functions.dates import month_start
+from tillbook.functions.measures import as_measure, growth, money_total, unit_total
+from tillbook.functions.predicates import any_of, is_nonzero, is_year_to_date
 from tillbook.maintenance.incremental import arrived_before
 from tillbook.operators.joins import stack
 from tillbook.operators.lines import with_values
@@ -27,7 +28,7 @@ from tillbook.plans.performance import (
 from tillbook.plans.report import LEDGER, CashReport
 from tillbook.sources import Source, Sources
 
-_RESTATED = ("qty", "gross")
+_AUDITED = ("qty", "gross")
 
 
 def performance_reconciliation(
@@ -52,11 +53,7 @@ def performance_reconciliation(
         .join(F.broadcast(days), "sale_date", "left")
         .select("store_number", "sale_date", "qty", is_unreachable.alias("is_unreachable"))
     )
-    reported = (
-        sold_cells(with_values(ledger, *match_key(config)), calendar, config, ["qty"])
-        .join(observed_stores(ledger), list(STORE_IDENTITY))
-        .select("store_number", "sale_date", "qty_n")
-    )
+    reported = _as_written_cells(ledger, calendar, config)
 
     reachable_qty = F.col("ledger_qty") - F.col("unreachable_qty")
     return (
@@ -80,8 +77,7 @@ def performance_restatement(
 ) -> DataFrame:
     """The cells of the corrected report that rows arriving after the run date have changed."""
     sources, config = Sources.open(spark, source), config.corrected()
-    compared = sources.ticket_line.where(is_near_compared_days(sources.calendar, config))
-    sources = sources.with_tables(ticket_line=compared)
+    sources = _near_compared_days(sources, config)
     published = datetime.combine(config.run_date + timedelta(days=1), time.min)
     editions = {"old": arrived_before(sources, published), "new": sources}
     cells = stack(
@@ -89,7 +85,7 @@ def performance_restatement(
         for edition, facts in editions.items()
     )
 
-    figures = {f"{name}_{period}": name for period in ("n", "n_1") for name in _RESTATED}
+    figures = {f"{name}_{period}": name for period in ("n", "n_1") for name in _AUDITED}
     totals = [
         as_measure(name, unit_total(F.when(F.col("edition") == edition, F.col(figure)))).alias(
             f"{edition}_{figure}"
@@ -101,8 +97,49 @@ def performance_restatement(
     return cells.groupBy(*CELL_KEY).agg(*totals).where(changed)
 
 
+def correction_impact(
+    spark: SparkSession,
+    source: Source,
+    config: ReportConfig = DEFAULT_CONFIG,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Each store's monthly gross and growth under both counting rules, side by side.
+
+    This shows readers beforehand what a switch to the corrected report would change for them.
+    Months that are zero throughout are left out.
+    """
+    sources, as_written = Sources.open(spark, source), config.as_written()
+    ledger = CashReport(spark, sources, as_written, warehouse).stored(LEDGER)
+    cells = {
+        "as_written": _as_written_cells(ledger, sources.calendar, as_written),
+        "corrected": _corrected_cells(_near_compared_days(sources, config), config.corrected()),
+    }
+    periods, figures = ("gross_n", "gross_n_1"), []
+    for mode in cells:
+        now, before = (money_total(F.when(F.col("mode") == mode, F.col(name))) for name in periods)
+        named = {"gross_n": now, "gross_n_1": before, "growth": growth(now, before)}
+        figures += [figure.alias(f"{mode}_{name}") for name, figure in named.items()]
+    return (
+        stack(rows.withColumn("mode", F.lit(mode)) for mode, rows in cells.items())
+        .groupBy("store_number", "currency_code", month_start("sale_date").alias("sale_month"))
+        .agg(*figures)
+        .where(any_of(is_nonzero(f"{mode}_{name}") for mode in cells for name in periods))
+    )
+
+
+def _near_compared_days(sources: Sources, config: ReportConfig) -> Sources:
+    compared = sources.ticket_line.where(is_near_compared_days(sources.calendar, config))
+    return sources.with_tables(ticket_line=compared)
+
+
+def _as_written_cells(ledger: DataFrame, calendar: DataFrame, config: ReportConfig) -> DataFrame:
+    """As written, a cell needs a whole key, and appears under every currency of its store."""
+    cells = sold_cells(with_values(ledger, *match_key(config)), calendar, config, _AUDITED)
+    return cells.join(observed_stores(ledger), list(STORE_IDENTITY))
+
+
 def _corrected_cells(sources: Sources, config: ReportConfig) -> DataFrame:
     """Corrected cells are plain sums of postings, so the item-level ledger can be skipped."""
     columns = ("sale_date", "country_code", "store_name", "currency_code", "universe_label")
-    postings = with_derived_keys(corrected_postings(sources, config, *columns, *_RESTATED))
-    return sold_cells(with_values(postings, "channel"), sources.calendar, config, _RESTATED)
+    postings = with_derived_keys(corrected_postings(sources, config, *columns, *_AUDITED))
+    return sold_cells(with_values(postings, "channel"), sources.calendar, config, _AUDITED)

@@ -43,3 +43,23 @@ FROM ((WITH {_EARLY_FACTS} SELECT *, 'old' AS edition FROM ({COMPARABLE_PERFORMA
 GROUP BY {CELL_LIST}
 HAVING {" OR ".join(f"old_{figure} <> new_{figure}" for figure in _FIGURES)}
 """
+
+
+def _monthly_gross(mode: str, performance: str) -> str:
+    return f"""(
+    SELECT store_number, [currency_code] AS currency,
+           date_trunc('month', sale_date)::DATE AS sale_month,
+           sum(gross_n) AS {mode}_gross_n, sum(gross_n_1) AS {mode}_gross_n_1,
+           if(sum(gross_n_1) > 0, sum(gross_n - gross_n_1)::DOUBLE / sum(gross_n_1), NULL)
+               AS {mode}_growth
+    FROM ({performance}) GROUP BY ALL)"""
+
+
+CORRECTION_IMPACT = f"""
+SELECT store_number, currency[1] AS currency_code, * EXCLUDE (store_number, currency)
+FROM {_monthly_gross("as_written", COMPARABLE_PERFORMANCE)}
+JOIN {_monthly_gross("corrected", COMPARABLE_PERFORMANCE_CORRECTED)}
+USING (store_number, currency, sale_month)
+WHERE as_written_gross_n <> 0 OR as_written_gross_n_1 <> 0
+   OR corrected_gross_n <> 0 OR corrected_gross_n_1 <> 0
+"""

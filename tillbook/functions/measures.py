@@ -31,6 +31,11 @@ def money_total(amount: Column | str) -> Column:
     return as_money(or_zero(F.sum(amount)))
 
 
+def growth(now: Column, before: Column) -> Column:
+    """The relative change, null unless the earlier figure is positive."""
+    return F.when(before > 0, (now - before).cast("double") / before)
+
+
 def smoothed_ratio(observed: Column | str, expected: Column | str, prior: float) -> Column:
     """The ratio of two totals over the rows that have both, with `prior` added to each."""
     both = F.when(F.isnotnull(observed) & F.isnotnull(expected), F.array(observed, expected))

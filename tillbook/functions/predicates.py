@@ -1,7 +1,7 @@
 """Conditions on ticket lines, taxes and days. A condition on a null is not met."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
@@ -22,6 +22,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def names_of_true(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, joined by commas. Empty if none does."""
+    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
 def is_known_and_not_in(column: str, values: Iterable[str]) -> Column:
     """`NOT IN` that rejects a null even when the list is empty."""
     return F.col(column).isNotNull() & ~F.col(column).isin(list(values))

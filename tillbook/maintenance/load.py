@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.predicates import names_of_true
 from tillbook.functions.tickets import has_store_number
 from tillbook.operators.joins import stack
 from tillbook.sources import LINE_KEY, Source, Sources, Warehouse
@@ -26,8 +27,8 @@ def screen_lines(sources: Sources) -> DataFrame:
         known = sources.table(name).select(f"{name}_id", F.lit(True).alias(f"known_{name}"))
         lines = lines.join(known, f"{name}_id", "left")
         defects[f"unknown_{name}"] = F.isnull(f"known_{name}")
-    reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in defects.items()))
-    return lines.groupBy(*columns, reasons.alias("reasons")).agg(F.count("*").alias("copies"))
+    reasons = names_of_true(defects).alias("reasons")
+    return lines.groupBy(*columns, reasons).agg(F.count("*").alias("copies"))
 
 
 def load_ticket_lines(
