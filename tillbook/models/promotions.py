@@ -29,8 +29,9 @@ from tillbook.sources import Source, Sources, materialize
 
 # A campaign is taken to multiply the odds that a line is discounted by about this much.
 CAMPAIGN_ODDS = 4.0
-# The log-likelihood ratio that a run of days needs to count as a campaign.
+# The log-likelihood ratios that it takes to make a campaign, and to join one of the whole chain.
 MIN_EVIDENCE = 7.0
+MIN_EVIDENCE_TO_TAKE_PART = 1.5
 MIN_CAMPAIGN_DAYS = 3
 # A quiet spell shorter than this does not end a campaign.
 BRIDGED_DAYS = 7
@@ -101,21 +102,41 @@ def family_days(sources: Sources, config: ReportConfig) -> DataFrame:
 
 
 def campaign_days(panel: DataFrame) -> DataFrame:
-    """The days of each family's campaigns, with their campaign's `first_date` and `last_date`."""
-    days = panel.groupBy("family_id", "sale_date").agg(
+    """The days of each family's campaigns, with their campaign's `first_date` and `last_date`.
+
+    The whole chain is tested as one more family, with a null id. A small family could never prove
+    a campaign alone, but needs little evidence to show that it took part in the chain's.
+    """
+    key = ("sale_date", "family_id")
+    days = panel.groupingSets([key, key[:1]], *key).agg(
         F.sum("lines").alias("lines"), F.sum("discounted").alias("discounted")
     )
     # Campaigns inflate the usual discount rate, so it is estimated again without those found.
     days = _mark_campaigns(_mark_campaigns(days.withColumn("in_campaign", F.lit(False))))
+
+    in_campaign, is_chain = F.col("in_campaign"), F.isnull("family_id")
+    chain_run = F.max(F.when(is_chain & in_campaign, F.col("run")))
+    own_evidence = F.sum("evidence").over(Window.partitionBy("family_id", "chain_run"))
+    takes_part = F.isnotnull("chain_run") & (own_evidence >= MIN_EVIDENCE_TO_TAKE_PART)
     run = Window.partitionBy("family_id", "run")
-    return days.where("in_campaign").select(
-        "family_id",
-        "sale_date",
-        F.min("sale_date").over(run).alias("first_date"),
-        F.max("sale_date").over(run).alias("last_date"),
+    return (
+        days.withColumn("chain_run", chain_run.over(Window.partitionBy("sale_date")))
+        .withColumn("in_campaign", ~is_chain & (in_campaign | takes_part))
+        .withColumn("run", _run_number(in_campaign))
+        .where(in_campaign)
+        .select(
+            *key,
+            F.min("sale_date").over(run).alias("first_date"),
+            F.max("sale_date").over(run).alias("last_date"),
+        )
     )
 
 
+def _run_number(is_in_run: Column) -> Column:
+    """A number that a family's consecutive days share for as long as the condition holds."""
+    return F.count_if(~is_in_run).over(Window.partitionBy("family_id").orderBy("sale_date"))
+
+
 def _mark_campaigns(days: DataFrame) -> DataFrame:
     """A two-sided CUSUM test, which finds a campaign's first and last day without blurring them.
 
@@ -140,7 +161,7 @@ def _mark_campaigns(days: DataFrame) -> DataFrame:
         days.withColumn("evidence", or_zero(evidence).cast("decimal(24,6)"))
         .withColumn("so_far", F.sum("evidence").over(in_order))
         .withColumn("is_candidate", is_candidate)
-        .withColumn("run", F.count_if(~F.col("is_candidate")).over(in_order))
+        .withColumn("run", _run_number(F.col("is_candidate")))
         .withColumn("in_campaign", F.col("is_candidate") & is_clear)
     )
 
