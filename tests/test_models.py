@@ -118,6 +118,11 @@ def test_universe_imputation_ignores_case_and_outer_spaces(spark, tmp_path):
     assert [row[2] for row in proposals] == [-4, -4, *[2**60 + 1] * 3]
 
 
+def test_universe_imputation_with_one_universe_proposes_that(spark, tmp_path):
+    folder = write_sources(tmp_path, sku=[sku(1, model_label=None), sku(2, universe_no=None)])
+    assert values(universe_imputation(spark, folder)) == [(2, None, 1)]
+
+
 def test_universe_imputation_without_examples_proposes_nothing(spark, tmp_path):
     folder = write_sources(tmp_path, sku=[sku(1, universe_no=None), sku(5)])
     assert values(universe_imputation(spark, folder)) == [(1, None, None), (5, 1, None)]
@@ -131,6 +136,11 @@ def test_basket_segments_describe_every_ticket(spark, tables):
     assert profiles.count() == profiles.drop("segment").distinct().count()
 
 
+def test_a_single_ticket_is_a_segment(spark, tmp_path):
+    folder = write_sources(tmp_path, ticket_line=[line("t")])
+    assert values(basket_segments(spark, folder), "ticket_id", "segment") == [("t", 0)]
+
+
 def test_basket_segments_explain_most_of_the_variance(spark, sample):
     rows = np.array(values(basket_segments(spark, sample).drop("ticket_id")))
     features, segments = rows[:, :-1], rows[:, -1]

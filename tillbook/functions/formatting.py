@@ -1,35 +1,37 @@
 """Numbers as right-aligned text of a fixed width.
 
-Spark's `to_char` neither rounds nor groups digits by spaces, so the masks are built by hand.
+Spark's `to_char` can neither round nor group digits by spaces. `format_number` is slow, and takes
+a half to the even digit where money takes it away from zero. A decimal cast has neither problem.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What is shown, after the sign, for a number with too many integer digits.
-_RATE_OVERFLOW = "##.##"
-_AMOUNT_OVERFLOW = "### ### ###.###"
+# The layouts of a tax rate and of an amount. Each is preceded by one place for the sign.
+RATE_MASK = "##.##"
+AMOUNT_MASK = "### ### ###.###"
 
 
 def format_tax_rate(percentage: Column) -> Column:
     """Six characters with two decimals: 5.555 gives `'  5.56'` and 100 gives `' ##.##'`."""
-    rounded = F.round(percentage, 2)
-    return _fit(rounded, rounded.cast("decimal(38,2)").cast("string"), _RATE_OVERFLOW)
+    return format_with_mask(percentage, RATE_MASK)
 
 
 def format_amount(amount: Column) -> Column:
     """Sixteen characters with three decimals and spaces between thousands: `'1 234.500'`."""
-    # `format_number` would round a half to even, and money rounds it away from zero.
-    rounded = F.round(amount, 3)
-    grouped = F.replace(F.format_number(rounded, 3), F.lit(","), F.lit(" "))
-    return _fit(rounded, grouped, _AMOUNT_OVERFLOW)
-
-
-def _fit(value: Column, text: Column, overflow: str) -> Column:
-    """Pad `text` to the mask's width plus a place for the sign, or show the mask itself."""
-    limit = 10 ** overflow.partition(".")[0].count("#")
-    return (
-        F.when(value >= limit, f" {overflow}")
-        .when(value <= -limit, f"-{overflow}")
-        .otherwise(F.lpad(text, len(overflow) + 1, " "))
+    return format_with_mask(amount, AMOUNT_MASK)
+
+
+def format_with_mask(number: Column, mask: str) -> Column:
+    """Write a number into the `#` places of `mask`. One that does not fit shows the mask itself."""
+    places = mask.replace(" ", "")
+    rounded = number.try_cast(f"decimal({places.count('#')},{len(places.partition('.')[2])})")
+    text = F.coalesce(
+        F.lpad(rounded.cast("string"), len(places) + 1, " "),
+        F.when(number > 0, f" {places}").when(number < 0, f"-{places}"),
     )
+    for position, character in enumerate(mask, start=2):
+        if character == " ":
+            text = F.overlay(text, F.lit(" "), position, 0)
+    # A sign that landed before a group's space moves up to its digits.
+    return F.replace(text, F.lit("- "), F.lit(" -"))

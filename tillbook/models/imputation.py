@@ -55,8 +55,8 @@ def channel_imputation(
         "service": F.col("service_item"),
         "wait": F.struct("is_online", wait_band),
     }
-    is_example = (F.isnotnull("known_channel") & (F.col("first_date") < learn_before))
-    is_example = is_example.eqNullSafe(True)
+    is_early = (F.col("first_date") < learn_before).eqNullSafe(True)
+    is_example = is_early & F.isnotnull("known_channel")
     is_outstore = F.col("known_channel") == OUTSTORE
     classifier = Classifier.fit(tickets.where(is_example), traits, is_outstore)
     scored = classifier.score(tickets.where(~is_example), "outstore_probability")

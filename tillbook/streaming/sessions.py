@@ -15,7 +15,7 @@ from tillbook.functions.dates import day_of, period_number, seconds_between
 from tillbook.operators.history import covering, weeks_of
 from tillbook.operators.joins import stack
 from tillbook.operators.lines import with_values
-from tillbook.sources import Source, Sources, Warehouse, materialize
+from tillbook.sources import Source, Sources, StoredTable, Warehouse, materialize
 from tillbook.streaming.ingest import LINES_BY_MONTH, land_lines, with_landing_columns
 from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume
 
@@ -37,22 +37,11 @@ def stream_cashier_sessions(
     sources, tables = Sources.open(spark, source), Warehouse(spark, warehouse)
     seen = tables.table("cashier_session_lines", LINES_BY_MONTH)
     sessions = tables.table("cashier_sessions")
-    gap = idle_minutes * 60
 
     def apply(batch: Batch) -> None:
-        fresh = land_lines(seen, batch.rows, batch)
-        if not batch.is_new_to(sessions):
-            return
-        spans = _slot_spans(fresh, gap)
-        if not sessions.exists:
-            sessions.replace(_describe(_join_spans(spans, gap), fresh, gap), **batch.notes)
-            return
-        stored = sessions.read().join(spans.select(*CASHIER).distinct(), list(CASHIER), "left_semi")
-        changed = materialize(_with_new_lines(_join_spans(stack([spans, stored]), gap)))
-        absorbed = changed.where(F.isnull("is_new")).select(*CASHIER, "first_ts")
-        days = changed.select(F.explode(F.sequence(day_of("first_ts"), day_of("last_ts"))))
-        nearby = seen.read().where(covering("ticket_ts", weeks_of(days.toDF("day"), "day")))
-        sessions.refresh(absorbed, lambda _: _describe(changed, nearby, gap), **batch.notes)
+        land_lines(seen, batch.rows, batch)
+        if batch.is_new_to(sessions):
+            _update_sessions(sessions, seen, idle_minutes * 60, batch)
 
     lines = with_values(sources.stream("ticket_line", pace.max_files), *CASHIER, "ticket_ts")
     lines = lines.withColumn("is_canceled", F.col("status") == config.canceled_status)
@@ -60,6 +49,21 @@ def stream_cashier_sessions(
     return consume(lines, apply, sessions, tables, config, pace)
 
 
+def _update_sessions(sessions: StoredTable, seen: StoredTable, gap: int, batch: Batch) -> None:
+    """Work the lines last added to `seen` into the stored sessions."""
+    fresh = seen.read_last_write()
+    spans = _slot_spans(fresh, gap)
+    if not sessions.exists:
+        sessions.replace(_describe(_join_spans(spans, gap), fresh, gap), **batch.notes)
+        return
+    stored = _within_reach(sessions.read(), spans, gap)
+    changed = materialize(_with_new_lines(_join_spans(stack([spans, stored]), gap)))
+    absorbed = changed.where(F.isnull("is_new")).select(*CASHIER, "first_ts")
+    days = changed.select(F.explode(F.sequence(day_of("first_ts"), day_of("last_ts"))).alias("day"))
+    nearby = seen.read().where(covering("ticket_ts", weeks_of(days, "day")))
+    sessions.refresh(absorbed, lambda _: _describe(changed, nearby, gap), **batch.notes)
+
+
 def _slot_spans(lines: DataFrame, gap: int) -> DataFrame:
     """The time that each cashier's lines span in each slot."""
     return lines.groupBy(*CASHIER, period_number(F.col("ticket_ts"), gap).alias("slot")).agg(
@@ -69,6 +73,19 @@ def _slot_spans(lines: DataFrame, gap: int) -> DataFrame:
     )
 
 
+def _within_reach(sessions: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """The sessions that are not further than the gap from the time their cashier's spans cover."""
+    covered = spans.groupBy(*CASHIER).agg(
+        F.min("first_ts").alias("from_ts"), F.max("last_ts").alias("until_ts")
+    )
+    return (
+        sessions.join(covered, list(CASHIER))
+        .where(seconds_between(F.col("last_ts"), F.col("from_ts")) <= gap)
+        .where(seconds_between(F.col("until_ts"), F.col("first_ts")) <= gap)
+        .select(*CASHIER, "first_ts", "last_ts")
+    )
+
+
 def _join_spans(spans: DataFrame, gap: int) -> DataFrame:
     """Give each span the `session_ts` at which its session starts. Spans may overlap."""
     in_order = Window.partitionBy(*CASHIER).orderBy("first_ts")
