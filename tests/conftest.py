@@ -11,15 +11,15 @@ from tests.awkward import awkward_tables
 from tests.builders import write_sources
 from tillbook import build_session
 
-# Thousands of tiny Spark jobs never repay the JVM's optimising compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+# The suite makes Spark generate thousands of classes.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -1,34 +1,50 @@
-"""Every batch job that has a plain SQL statement returns exactly what that statement does."""
+"""Every job that has a plain SQL statement returns exactly what that statement does."""
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.duck import assert_matches, statements
 from tillbook.catalog import find_jobs
 
-JOBS = {
-    name: job
-    for name, job in find_jobs().items()
-    if name in statements() and not name.startswith("stream_")
-}
+JOBS = {name: job for name, job in find_jobs().items() if name in statements()}
 
 
-@pytest.fixture(scope="module")
-def warehouse(tables, tmp_path_factory) -> str:
-    """One warehouse per set of tables, so that jobs read the stages that others have stored."""
-    return str(tmp_path_factory.mktemp(f"warehouse-{tables.name}"))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, tables, empty, warehouse, name):
+def compare(spark, name: str, tables: Path, warehouse: Path) -> int:
+    """Run one job, check its rows and its plan, and return the number of rows."""
     job = JOBS[name]
     stores_tables = "warehouse" in inspect.signature(job).parameters
-    result = job(spark, tables, **({"warehouse": warehouse} if stores_tables else {}))
-
+    result = job(spark, tables, **({"warehouse": str(warehouse)} if stores_tables else {}))
     rows = assert_matches(result, statements()[name], tables)
-
-    assert rows > 0 or tables == empty
     plan = result._jdf.queryExecution().executedPlan().toString()
     for operator in ("CartesianProduct", "NestedLoop", "Python"):
         assert operator not in plan
+    return rows
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Start the selected comparisons. Small jobs mostly wait, so packages run side by side.
+
+    The jobs of one package run in turn on one warehouse, and read the stages that others stored.
+    """
+    selected = {
+        item.callspec.params["name"] for item in request.session.items if item.path == request.path
+    }
+    packages = {name: JOBS[name].__module__.rpartition(".")[0] for name in JOBS if name in selected}
+    lanes = {package: ThreadPoolExecutor(max_workers=1) for package in set(packages.values())}
+    warehouses = tmp_path_factory.mktemp("warehouses")
+    yield {
+        name: lanes[package].submit(compare, spark, name, tables, warehouses / package)
+        for name, package in packages.items()
+    }
+    for lane in lanes.values():
+        lane.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_statement(comparisons, tables, empty, name):
+    assert comparisons[name].result() > 0 or tables == empty

@@ -53,13 +53,6 @@ def test_every_stream_is_covered():
     assert {name for name in find_jobs() if name.startswith("stream_")} == set(RESULT_TABLES)
 
 
-@pytest.mark.parametrize("name", RESULT_TABLES)
-@pytest.mark.parametrize("data", ["sample", "empty"])
-def test_in_one_batch(spark, request, data, name):
-    tables = request.getfixturevalue(data)
-    assert_matches(find_jobs()[name](spark, tables), statements()[name], tables)
-
-
 @pytest.mark.parametrize("name", RESULT_TABLES)
 def test_in_shuffled_batches_with_repeats_and_a_stop(spark, tmp_path, name):
     job, rows = find_jobs()[name], awkward_tables()
