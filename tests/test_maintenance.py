@@ -1,6 +1,7 @@
 """What the maintenance jobs leave in the warehouse, also after a stop or a second run."""
 
 import csv
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -53,6 +54,8 @@ def test_each_load_changes_only_the_tickets_it_touches(spark, late_rows, tmp_pat
     assert after(first) == [("early", None, 1), ("taxed late", None, 1)]
     with pytest.raises(ValueError, match="load 2 must be complete"):
         after(third)
+    with pytest.raises(ValueError, match="load 2 must start at 2023-03-01"):
+        after(replace(second, start=datetime(2023, 3, 2)))
     with_tender = [("early", None, 1), ("paid late", None, 2), ("taxed late", None, 1)]
     assert after(second) == after(second) == after(first) == with_tender
     with_tax = [*with_tender[:2], ("taxed late", " 20.00", 3)]

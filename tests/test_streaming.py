@@ -1,6 +1,8 @@
 """Each stream ends with its statement's rows, however they were batched and wherever it stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -16,6 +18,7 @@ from tillbook.sources import FACTS
 from tillbook.streaming.ingest import stream_line_ingest
 from tillbook.streaming.runner import Pace
 from tillbook.streaming.sessions import stream_cashier_sessions
+from tillbook.streaming.tags import stream_tag_state
 from tillbook.streaming.tickets import stream_ticket_ledger
 from tillbook.streaming.totals import stream_hourly_sales, stream_return_bursts
 
@@ -46,7 +49,10 @@ class Feed:
         self._deliveries += 1
         for name in FACTS:
             path = self.folder / f"{name}.parquet" / f"{self._deliveries}.parquet"
-            write_table(path, name, facts.get(name, []))
+            # A running stream must never see a half-written file, and skips hidden ones.
+            draft = path.with_name(f".{path.name}")
+            write_table(draft, name, facts.get(name, []))
+            draft.rename(path)
 
 
 def test_every_stream_is_covered():
@@ -115,8 +121,40 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path):
     assert Warehouse(spark, warehouse).table("cashier_sessions").read_last_write().count() == 1
 
 
+def test_a_running_stream_takes_in_new_files_and_compacts_its_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.warehouse._WRITES_PER_COMPACTION", 2)
+    feed, warehouse = Feed(tmp_path / "feed", awkward_tables()), Warehouse(spark, tmp_path / "live")
+    kinds = ["sale", "sale", "return", "sale", "return"]
+    newest_first = [
+        line(str(age), rfid="tag", line_type=kind, ticket_ts=NOON - timedelta(days=age))
+        for age, kind in enumerate(kinds)
+    ]
+    feed.deliver(ticket_line=newest_first[:1])
+    options = {"warehouse": warehouse.folder.location, "pace": Pace("1 second", max_files=1)}
+
+    with ThreadPoolExecutor() as background:
+        running = background.submit(stream_tag_state, spark, feed.folder, **options)
+        try:
+            for number in range(1, len(kinds) + 1):
+                deadline = time.monotonic() + 120
+                while warehouse.table("tag_states").notes.get("batch") != number - 1:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+                if number < len(kinds):
+                    feed.deliver(ticket_line=newest_first[: number + 1])
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+    assert values(running.result(), "state", "times_sold", "conflicts") == [("sold", 3, 1)]
+    assert warehouse.table("tag_lines").unused_folders()
+
+
 def test_a_stream_is_not_continued_under_other_parameters(spark, tmp_path):
     source, warehouse = write_sources(tmp_path / "source"), str(tmp_path / "warehouse")
     stream_return_bursts(spark, source, warehouse=warehouse)
     with pytest.raises(ValueError, match="other parameters"):
         stream_return_bursts(spark, source, ReportConfig(canceled_status="void"), warehouse)
+    with pytest.raises(ValueError, match="other parameters"):
+        stream_return_bursts(spark, source, warehouse=warehouse, min_returns=5)

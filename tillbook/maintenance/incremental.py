@@ -55,17 +55,19 @@ def merge_load(table: StoredTable, sources: Sources, load: Load, config: ReportC
     A load without an end can still grow, so it is merged again each time it is given.
     """
     table.expect_notes(parameters=config.fingerprint())
-    complete = table.notes.get("complete_loads", 0)
-    if load.number <= complete:
+    cutoffs = table.notes.get("cutoffs", [])
+    if load.number <= len(cutoffs):
         return
-    if load.number > complete + 1:
-        raise ValueError(f"load {complete + 1} must be complete before load {load.number}")
+    if load.number > len(cutoffs) + 1:
+        raise ValueError(f"load {len(cutoffs) + 1} must be complete before load {load.number}")
+    if cutoffs and str(load.start) != cutoffs[-1]:
+        raise ValueError(f"load {load.number} must start at {cutoffs[-1]}, where the last ended")
 
     arrived = arrived_before(sources, load.end)
     notes = {
         "parameters": config.fingerprint(),
         "last_load": load.number,
-        "complete_loads": load.number if load.end else complete,
+        "cutoffs": [*cutoffs, str(load.end)] if load.end else cutoffs,
     }
 
     def ledger_of(facts: Sources) -> DataFrame:
@@ -90,6 +92,9 @@ def ledger_incremental_merge(
 
     A late tender can make a ticket appear and a late tax row can take the place of a null rate,
     so a merge inserts, replaces and deletes. After a stop it resumes with the unfinished load.
+
+    A table keeps its parameters for life, so give one that is to grow a run date far ahead. Each
+    scheduled run then passes the earlier cutoffs and one more.
     """
     sources = Sources.open(spark, source)
     sources.check(*LEDGER_SOURCES)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.config import DEFAULT_CONFIG
 from tillbook.functions.dates import day_of, sale_month
 from tillbook.sources import LINE_KEY, Layout, Source, Sources, StoredTable, Warehouse
 from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume
@@ -50,6 +49,6 @@ def stream_line_ingest(
         land_lines(landed, batch.rows, batch)
 
     lines = lines.withColumn("is_late", day_of("loaded_ts") > day_of("ticket_ts"))
-    return consume(lines, apply, landed, tables, DEFAULT_CONFIG, pace).select(
+    return consume(lines, apply, landed, tables, pace).select(
         *LINE_KEY, "store_id", "gross", "loaded_ts", "sale_month", "is_late"
     )

@@ -11,7 +11,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tillbook.config import ReportConfig
 from tillbook.operators.history import rows_of
 from tillbook.sources import StoredTable, Warehouse
 from tillbook.sources.scratch import short_lived_scratch
@@ -58,11 +57,14 @@ def consume(
     apply: Callable[[Batch], None],
     result: StoredTable,
     warehouse: Warehouse,
-    config: ReportConfig,
     pace: Pace,
+    *settings: str | int,
 ) -> DataFrame:
-    """Pass each batch to `apply`, resuming where the last run stopped, and return `result`."""
-    parameters = config.fingerprint()
+    """Pass each batch to `apply`, resuming where the last run stopped, and return `result`.
+
+    `settings` are the values that shape the result. A stream cannot resume under other ones.
+    """
+    parameters = repr(settings)
     result.expect_notes(parameters=parameters)
 
     def on_batch(rows: DataFrame, number: int) -> None:

@@ -46,7 +46,7 @@ def stream_cashier_sessions(
     lines = with_values(sources.stream("ticket_line", pace.max_files), *CASHIER, "ticket_ts")
     lines = lines.withColumn("is_canceled", F.col("status") == config.canceled_status)
     lines = with_landing_columns(lines, *CASHIER, "is_canceled")
-    return consume(lines, apply, sessions, tables, config, pace)
+    return consume(lines, apply, sessions, tables, pace, config.canceled_status, idle_minutes)
 
 
 def _update_sessions(sessions: StoredTable, seen: StoredTable, gap: int, batch: Batch) -> None:

@@ -47,4 +47,4 @@ def stream_tag_state(
 
     movements = tag_movements(sources.stream("ticket_line", pace.max_files), config)
     movements = with_landing_columns(movements, "rfid", "line_type", "store_id")
-    return consume(movements, apply, states, tables, config, pace)
+    return consume(movements, apply, states, tables, pace, config.canceled_status)

@@ -41,7 +41,7 @@ def stream_ticket_ledger(
     feeds = stack(
         sources.stream(name, pace.max_files).withColumn("fact", F.lit(name)) for name in FACTS
     )
-    return consume(feeds, apply, ledger, tables, config, pace)
+    return consume(feeds, apply, ledger, tables, pace, config.fingerprint())
 
 
 def stream_ticket_settlement(
@@ -77,4 +77,4 @@ def stream_ticket_settlement(
         settlement.upsert(batch.rows, ["ticket_id"], **batch.notes)
 
     changes = tickets.withColumn("state", state)
-    return consume(changes, apply, settlement, tables, DEFAULT_CONFIG, pace)
+    return consume(changes, apply, settlement, tables, pace, max_seconds_apart)

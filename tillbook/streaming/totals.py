@@ -67,7 +67,7 @@ def stream_comparable_performance(
     lines = live_lines(sources.stream("ticket_line", pace.max_files), config)
     lines = lines.where(is_near_compared_days(sources.calendar, config))
     lines = with_landing_columns(lines, "store_id", "currency_id", "qty", "gross")
-    return consume(lines, apply, totals, tables, config, pace)
+    return consume(lines, apply, totals, tables, pace, config.fingerprint())
 
 
 def stream_hourly_sales(
@@ -111,7 +111,7 @@ def stream_hourly_sales(
         add_to_totals(totals, sums, key, batch)
 
     lines = live_lines(sources.stream("ticket_line", pace.max_files), config)
-    hours = consume(lines, apply, totals, tables, config, pace)
+    hours = consume(lines, apply, totals, tables, pace, config.canceled_status, late_hours)
     set_aside.publish()
     return hours
 
@@ -147,4 +147,4 @@ def stream_return_bursts(
     lines = sources.stream("ticket_line", pace.max_files)
     returns = live_lines(lines, config, "store_id", "ticket_ts").where(is_return())
     returns = with_landing_columns(returns, "store_id", "qty")
-    return consume(returns, apply, alerts, tables, config, pace)
+    return consume(returns, apply, alerts, tables, pace, config.canceled_status, min_returns)
