@@ -141,8 +141,9 @@ def test_a_single_ticket_is_a_segment(spark, tmp_path):
     assert values(basket_segments(spark, folder), "ticket_id", "segment") == [("t", 0)]
 
 
-def test_basket_segments_explain_most_of_the_variance(spark, sample):
-    rows = np.array(values(basket_segments(spark, sample).drop("ticket_id")))
+@pytest.mark.parametrize("data", ["sample", "large_sample"])
+def test_basket_segments_explain_most_of_the_variance(spark, request, data):
+    rows = np.array(values(basket_segments(spark, request.getfixturevalue(data)).drop("ticket_id")))
     features, segments = rows[:, :-1], rows[:, -1]
 
     def scatter(points):

@@ -15,7 +15,7 @@ one writer at a time. Earlier versions stay readable until their owner removes t
 import json
 import os
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.sources import formats
-from tillbook.sources.files import Folder
+from tillbook.sources.files import Folder, TemporaryFolder
 from tillbook.sources.scratch import shared_folder
 
 _WRITE = "write"
@@ -55,6 +55,9 @@ class _Version:
     key_folders: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def with_changes(self, **changes: Any) -> "_Version":
+        return _Version(**{**vars(self), **changes})
+
 
 class Warehouse:
     """A folder of named tables. Without a location, a new one is made in the shared folder."""
@@ -89,7 +92,7 @@ class Warehouse:
         )
         tables = self.table(if_true), self.table(otherwise)
         for table in tables:
-            table.adopt(f"{staging.name}/destination={table.name}", rows.select(*columns).schema)
+            table.adopt(staging, f"destination={table.name}", rows.select(*columns).schema)
         return tables
 
 
@@ -145,12 +148,12 @@ class StoredTable:
         write = self._write_rows(rows, self._new_write())
         self._commit(_Version(), write, rows.schema, notes)
 
-    def adopt(self, folder: str, schema: StructType) -> None:
-        """Make a folder just written inside the warehouse the whole table. Absent means empty."""
+    def adopt(self, staging: TemporaryFolder, part: str, schema: StructType) -> None:
+        """Make a part of this run's staging folder the whole table. An absent part is empty."""
         write = None
-        if self._folder.exists(folder):
+        if self._folder.exists(f"{staging.name}/{part}"):
             write = self._new_write()
-            self._folder.rename(folder, f"{self.name}/rows/{write}")
+            self._folder.rename(f"{staging.name}/{part}", f"{self.name}/rows/{write}")
         self._commit(_Version(), write, schema, {})
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -198,7 +201,7 @@ class StoredTable:
             if leaf.partition("/")[2] not in replaced
         }
         write = self._write_rows(rows, self._new_write())
-        self._commit(replace(self._current, row_folders=kept), write, rows.schema, notes)
+        self._commit(self._current.with_changes(row_folders=kept), write, rows.schema, notes)
 
     def compact(self) -> None:
         """Rewrite the table as a single write without its superseded rows."""
@@ -252,14 +255,13 @@ class StoredTable:
         if base.key and list(base.key) != keys.columns:
             raise ValueError(f"table {self.name} is keyed by {base.key}, not {keys.columns}")
         keys.write.parquet(self._folder / f"{self.name}/keys/{write}")
-        return replace(base, key=keys.columns, key_folders=[*base.key_folders, write])
+        return base.with_changes(key=keys.columns, key_folders=[*base.key_folders, write])
 
     def _commit(
         self, base: _Version, write: str | None, schema: StructType, notes: dict[str, Any]
     ) -> None:
         added = {write: self._size(write)} if write else {}
-        version = replace(
-            base,
+        version = base.with_changes(
             number=self.version + 1,
             schema=schema.toNullable().jsonValue(),
             layout=asdict(self._layout),
@@ -319,7 +321,7 @@ class StoredTable:
         write = self._new_write()
         recent_keys = [folder for folder in current.key_folders if folder in recent]
         kept_keys = [folder for folder in current.key_folders if folder not in recent]
-        base = replace(current, row_folders=kept, key_folders=kept_keys)
+        base = current.with_changes(row_folders=kept, key_folders=kept_keys)
         if kept and recent_keys:
             keys = self._scan("keys", recent_keys, self._key_schema, Layout())
             base = self._supersede(base, keys.drop(_WRITE).distinct(), write)
