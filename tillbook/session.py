@@ -1,6 +1,7 @@
 """The Spark settings that the jobs' plans are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,19 @@ def apply_job_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of `settings` that the session lacks, for the length of a block."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def build_session(
     app_name: str = "tillbook",
     master: str | None = None,

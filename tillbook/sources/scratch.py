@@ -1,14 +1,20 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import with_defaults
 from tillbook.sources.files import Folder
 
+# Once a result is stored, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -27,18 +33,45 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, location)
 
 
+class ScratchTable(NamedTuple):
+    """Stored rows, and the means to remove them as soon as nothing reads them any more."""
+
+    rows: DataFrame
+    remove: Callable[[], None]
+
+
+def scratch_table(rows: DataFrame) -> ScratchTable:
+    """Write `rows` to a new folder under the shared one."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark).make_temporary("tillbook-scratch")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    with with_defaults(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder.location)
+    return ScratchTable(spark.read.schema(rows.schema).parquet(folder.location), folder.remove)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from there.
 
     This cuts the lineage as `checkpoint()` does. Being Parquet, the copy also lets each reader
     prune columns, and gives the planner a true size to choose joins by.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark).make_temporary("tillbook-scratch")
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    return scratch_table(rows).rows
+
+
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what a function returns, and remove what it materialized on the way."""
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _cleanup.get()
+        with short_lived_scratch():
+            result = build(*args, **kwargs)
+            _cleanup.set(outer)
+            return materialize(result)
+
+    return run
 
 
 @contextmanager
