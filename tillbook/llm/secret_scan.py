@@ -59,7 +59,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
         found.withColumns({"gap": gaps, "version": F.xxhash64("text")})
         .withColumn("next", F.slice("gap", 2, F.greatest(F.size("gap"), F.lit(0))))
         .select("*", F.posexplode_outer(F.arrays_zip("gap", "match", "next")).alias("number", "at"))
-        .where(F.isnotnull("number"))
+        .where(F.isnotnull("at.match"))
     )
     assignment = F.regexp_extract("at.match", f"^{_ASSIGNMENT}", 0)
     candidates = matches.select(
