@@ -7,10 +7,11 @@ from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.dates import sale_date
 from tillbook.functions.measures import as_money, unit_total
 from tillbook.functions.predicates import is_year_to_date, names_of_true
-from tillbook.operators.joins import join_summary
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.lines import distinct_lines, live_lines, with_values
+from tillbook.operators.ordered import values_at_ranks
 from tillbook.operators.periods import report_days
-from tillbook.sources import Source, Sources
+from tillbook.sources import LINE_KEY, Source, Sources, materialize
 
 # The product levels that the ledger shows, each with its number and label column.
 LABELLED_LEVELS = {
@@ -18,41 +19,76 @@ LABELLED_LEVELS = {
     "family": ("family_id", "family_label"),
 }
 
+# The ranks, among n prices, of a band's ends and its middle. The highest of several is never one.
+_BAND = {
+    "usual_low": lambda n: F.floor((n - 1) / 20) + 1,
+    "usual_price": lambda n: F.floor((n - 1) / 2) + 1,
+    "usual_high": lambda n: F.floor((n - 1) * 19 / 20) + 1,
+}
+
 
 def mistyped_prices(
     spark: SparkSession,
     source: Source,
     config: ReportConfig = DEFAULT_CONFIG,
     factor: int = 10,
-    min_lines: int = 3,
+    min_article_lines: int = 3,
+    min_family_lines: int = 40,
 ) -> DataFrame:
-    """Lines priced at ten times or a tenth of their article's usual price, or further off.
+    """Lines priced at ten times or a tenth of what is usual for them, or further off.
+
+    One slipped digit can outweigh a store's whole month, so every line with a positive price is
+    judged, by the first `yardstick` that it has:
+
+    - `article`: its commonest price, if that is on `min_article_lines`. Gift cards and placeholders
+      are priced freely and have none.
+    - `family`: the middle 90% of its family's prices, if there are `min_family_lines`.
+    - `currency`: the middle 90% of all prices.
 
-    One slipped digit can outweigh a store's whole month. The usual price is the one on most
-    lines, if that is at least `min_lines`. Gift cards and placeholders have no usual price.
+    All three hold within a currency, null being one too. `usual_price` is a band's median.
     """
     sources = Sources.open(spark, source)
-    article, price, usual = ("sku_id", "currency_id"), F.col("unit_price"), F.col("usual_price")
-    lines = live_lines(sources.ticket_line, config, *article).where(price > 0)
-    commonest = F.max(F.struct("count", (-price).alias("negated")))
-    freely_priced = sources.sku.where(
-        (F.col("family_id") == config.unit_price_family)
-        | (F.col("sku_code") == config.placeholder_sku)
+    price, usual = F.col("unit_price"), F.col("usual")
+    is_freely_priced = (F.col("family_id") == config.unit_price_family) | (
+        F.col("sku_code") == config.placeholder_sku
     )
-    usual_prices = (
-        distinct_lines(lines, *article, "unit_price")
-        .groupBy(*article, "unit_price")
-        .count()
-        .where(F.col("count") >= min_lines)
-        .join(freely_priced, "sku_id", "left_anti")
-        .groupBy(*article)
-        .agg((-commonest["negated"]).alias("usual_price"))
+    article = F.when(is_freely_priced, None).otherwise(F.col("sku_id")).alias("article_id")
+    priced = live_lines(sources.ticket_line, config).where(price > 0)
+    priced = priced.join(sources.sku, "sku_id", "left").select("*", article)
+    cell = ("currency_id", "family_id", "article_id", "unit_price")
+    prices = materialize(distinct_lines(priced, *cell).groupBy(*cell).count())
+
+    commonest = -F.max(F.struct("count", (-price).alias("negated")))["negated"]
+    by_article = (
+        with_values(prices, "article_id")
+        .where(F.col("count") >= min_article_lines)
+        .groupBy("currency_id", "article_id")
+        .agg(*(commonest.alias(name) for name in _BAND))
     )
-    far_off = join_summary(lines, usual_prices, article).where(
-        (price >= usual * factor) | (price * factor <= usual)
+    by_family = _price_bands(with_values(prices, "family_id"), "currency_id", "family_id")
+    yardsticks = {
+        "article": (by_article, ["article_id"]),
+        "family": (by_family.where(F.col("lines") >= min_family_lines), ["family_id"]),
+        "currency": (_price_bands(prices, "currency_id"), []),
+    }
+    for name, (bands, key) in yardsticks.items():
+        band = F.struct(F.lit(name).alias("yardstick"), *_BAND).alias(name)
+        key = ["currency_id", *key]
+        prices = join_null_safe(prices, bands.select(*key, band), key, "left")
+
+    # Distinct prices are judged, so only the few that are far off need to find their lines.
+    far_off = prices.select(*cell, F.coalesce(*yardsticks).alias("usual")).where(
+        (price >= usual["usual_high"] * factor) | (price * factor <= usual["usual_low"])
     )
-    excess = as_money(F.col("qty") * (price - usual)).alias("excess_gross")
-    return distinct_lines(far_off, *article, "unit_price", "usual_price", excess)
+    excess = as_money(F.col("qty") * (price - usual["usual_price"])).alias("excess_gross")
+    found = join_null_safe(priced, materialize(far_off), cell)
+    return found.select(*LINE_KEY, "sku_id", "currency_id", price, "usual.*", excess).distinct()
+
+
+def _price_bands(prices: DataFrame, *group: str) -> DataFrame:
+    histogram = prices.groupBy(*group, "unit_price").agg(F.sum("count").alias("count"))
+    lines = F.sum("count").alias("lines")
+    return values_at_ranks(histogram, group, "unit_price", "count", _BAND, [lines])
 
 
 def inconsistent_tickets(spark: SparkSession, source: Source) -> DataFrame:

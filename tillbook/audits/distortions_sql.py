@@ -2,18 +2,33 @@
 
 from tillbook.plans.lines_sql import LIVE_LINES, REPORT_DAYS
 
+_BAND = """[prices[(len(prices) - 1) * twentieths // 20 + 1] FOR twentieths IN [1, 10, 19]]"""
+
 MISTYPED_PRICES = f"""
 WITH priced AS (
-    FROM {LIVE_LINES} ANTI JOIN (FROM sku WHERE family_id = 3398 OR sku_code = 0) USING (sku_id)
-    WHERE unit_price > 0),
-usual AS (
-    SELECT DISTINCT ON (sku_id, currency_id) sku_id, currency_id, unit_price AS usual_price
-    FROM (SELECT sku_id, currency_id, unit_price, count(*) AS lines FROM priced GROUP BY ALL)
-    WHERE lines >= 3 ORDER BY lines DESC, unit_price)
-SELECT ticket_id, line_no, sku_id, currency_id, unit_price, usual_price,
+    SELECT *, [currency_id] AS currency, if(family_id = 3398 OR sku_code = 0, NULL, sku_id) AS article
+    FROM {LIVE_LINES} LEFT JOIN sku USING (sku_id) WHERE unit_price > 0),
+articles AS (
+    SELECT DISTINCT ON (article, currency) article, currency,
+           [unit_price, unit_price, unit_price] AS of_article
+    FROM (SELECT article, currency, unit_price, count(*) AS lines FROM priced GROUP BY ALL)
+    WHERE lines >= 3 ORDER BY lines DESC, unit_price),
+families AS (
+    SELECT family_id, currency, {_BAND} AS of_family
+    FROM (SELECT family_id, currency, list_sort(list(unit_price)) AS prices FROM priced GROUP BY ALL)
+    WHERE len(prices) >= 40),
+currencies AS (
+    SELECT currency, {_BAND} AS of_currency
+    FROM (SELECT currency, list_sort(list(unit_price)) AS prices FROM priced GROUP BY ALL)),
+judged AS (
+    SELECT *, coalesce(of_article, of_family, of_currency) AS band
+    FROM priced LEFT JOIN articles USING (article, currency)
+    LEFT JOIN families USING (family_id, currency) JOIN currencies USING (currency))
+SELECT ticket_id, line_no, sku_id, currency_id, unit_price,
+       if(of_article IS NULL, if(of_family IS NULL, 'currency', 'family'), 'article') AS yardstick,
+       band[1] AS usual_low, band[2] AS usual_price, band[3] AS usual_high,
        (qty * (unit_price - usual_price))::DECIMAL(38, 2) AS excess_gross
-FROM priced JOIN usual USING (sku_id, currency_id)
-WHERE greatest(unit_price, usual_price) >= 10 * least(unit_price, usual_price)
+FROM judged WHERE unit_price >= 10 * usual_high OR 10 * unit_price <= usual_low
 """
 
 INCONSISTENT_TICKETS = """
