@@ -9,8 +9,8 @@ panel, whose size depends on the range and the calendar but not on the number of
    against the same expectation on the comparable days.
 4. What the other families of its universe fall short of their expectation counts as diverted.
 
-In a chain-wide sale only undiscounted services such as bags remain to read the season from. The
-visitors that such a sale draws then count as season, so its uplift is a cautious figure.
+A chain-wide sale leaves no control, because it also lifts undiscounted goods such as bags. Its
+season is taken from the ordinary days around it, and nothing counts as diverted.
 """
 
 import math
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from tillbook.analytics.baskets import sales_by
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.dates import sale_date
-from tillbook.functions.measures import or_zero, smoothed_ratio
-from tillbook.functions.predicates import is_in_report_window
-from tillbook.operators.grid import fill_idle_days
+from tillbook.functions.measures import money_total, or_zero, smoothed_ratio, unit_total
+from tillbook.operators.joins import stack
 from tillbook.operators.lines import distinct_lines, with_values
 from tillbook.sources import Source, Sources, materialize
 
@@ -37,6 +36,8 @@ MIN_CAMPAIGN_DAYS = 3
 BRIDGED_DAYS = 7
 # A family's level is taken from the ordinary days this far before and after.
 NEARBY_DAYS = 56
+# A day has no control once the families with a campaign make up this share of the usual units.
+CHAIN_WIDE_SHARE = 0.5
 # The comparable days' correction starts from this many imaginary units that sold as expected.
 PRIOR_UNITS = 100
 # A day whose average price is this many times the family's usual one holds a typing error.
@@ -52,12 +53,14 @@ def promotion_uplift(
 
     `extra_units` is `units` less `expected_units`, which would have sold anyway at that time of
     year, and less `diverted_units`, which related families lost. The net columns work likewise,
-    so `extra_net` is negative where the discount cost more than it won.
+    so `extra_net` is negative where the discount cost more than it won. `net` is the booked sum of
+    the sale lines. Its part that mistyped prices explain is `outlier_net`, which is not extra.
+    `has_control` is false if the season of some day had to be taken from other days.
     """
     sources = Sources.open(spark, source)
     panel = materialize(family_days(sources, config))
     panel = panel.join(campaign_days(panel), ["family_id", "sale_date"], "left")
-    panel = materialize(_with_diverted(_with_expected(panel)))
+    panel = materialize(_with_diverted(_with_expected(_with_prices(panel))))
 
     expected = F.sum("expected") * smoothed_ratio("earlier_units", "earlier_expected", PRIOR_UNITS)
     campaigns = (
@@ -68,37 +71,52 @@ def promotion_uplift(
             F.sum("units").alias("units"),
             expected.alias("expected_units"),
             F.sum("diverted_units").alias("diverted_units"),
-            F.sum("net").alias("net"),
+            money_total("net").alias("net"),
+            F.sum("outlier_net").alias("outlier_net"),
             (expected * F.max("usual_price")).alias("expected_net"),
             F.sum("diverted_net").alias("diverted_net"),
+            F.bool_and("has_control").alias("has_control"),
         )
+        .where(F.isnotnull("discounted_share"))
     )
+    sold = {"units": F.col("units"), "net": F.col("net") - F.col("outlier_net")}
     return campaigns.withColumns(
         {
-            f"extra_{name}": F.col(name) - F.col(f"expected_{name}") - F.col(f"diverted_{name}")
-            for name in ("units", "net")
+            f"extra_{name}": total - F.col(f"expected_{name}") - F.col(f"diverted_{name}")
+            for name, total in sold.items()
         }
     )
 
 
 def family_days(sources: Sources, config: ReportConfig) -> DataFrame:
-    """Sales per family, currency and day, without gaps from a series' first sale to its last."""
-    sales = with_values(sales_by(sources, config, "family_id"), "currency_id", "net")
-    sales = sales.where(is_in_report_window(config) & (F.col("qty") > 0))
+    """Sales per family and currency, on each day from its first to its last that the chain traded."""
+    sales = with_values(sales_by(sources, config, "family_id"), "currency_id", "ticket_ts")
     figures = {
         "lines": F.count("*"),
         "discounted": F.count_if(F.col("discount") > 0),
         "units": F.sum("qty"),
-        "net": F.sum("net").cast("double"),
+        "net": F.sum("net"),
     }
-    sold = (
+    sold = materialize(
         distinct_lines(sales, "sku_id", *_SERIES, sale_date(), "qty", "net", "discount")
         .groupBy(*_SERIES, "sale_date")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
+    number = F.row_number().over(Window.orderBy("sale_date"))
+    trading_days = sold.select("sale_date").distinct().withColumn("number", number)
+    every_day = (
+        sold.join(trading_days, "sale_date")
+        .groupBy(*_SERIES)
+        .agg(F.explode(F.sequence(F.min("number"), F.max("number"))).alias("number"))
+        .join(trading_days, "number")
+    )
     universe = F.mode("universe_no", deterministic=True).alias("universe_no")
-    families = sources.sku.groupBy("family_id").agg(universe)
-    return fill_idle_days(sold, _SERIES, list(figures)).join(families, "family_id")
+    return (
+        stack([sold, every_day])
+        .groupBy(*_SERIES, "sale_date")
+        .agg(*(unit_total(name).alias(name) for name in figures))
+        .join(sources.sku.groupBy("family_id").agg(universe), "family_id")
+    )
 
 
 def campaign_days(panel: DataFrame) -> DataFrame:
@@ -166,27 +184,40 @@ def _mark_campaigns(days: DataFrame) -> DataFrame:
     )
 
 
-def _with_expected(panel: DataFrame) -> DataFrame:
-    """Add the units `expected` without any campaign and the `usual_price`, and repair `net`."""
+def _with_prices(panel: DataFrame) -> DataFrame:
+    """Add the `usual_price` outside campaigns, and each day's `outlier_net` from typing errors."""
     series = Window.partitionBy(*_SERIES)
-    nearby = series.orderBy("sale_date").rowsBetween(-NEARBY_DAYS, NEARBY_DAYS)
+    price, median = F.try_divide(F.col("net").cast("double"), "units"), F.col("median_price")
+    excess = F.col("net") - median * F.col("units")
+    limit = IMPLAUSIBLE_PRICE_FACTOR * median * F.greatest(F.abs("units"), "lines")
+    usual_price = _ratio_over(series, F.isnull("first_date"), "plausible_net", "units")
+    return (
+        panel.withColumn("median_price", F.median(F.when(price > 0, price)).over(series))
+        .withColumn("outlier_net", F.when(F.abs(excess) > limit, excess).otherwise(0.0))
+        .withColumn("plausible_net", F.col("net") - F.col("outlier_net"))
+        .withColumn("usual_price", or_zero(usual_price))
+    )
+
+
+def _with_expected(panel: DataFrame) -> DataFrame:
+    """Add the units `expected` without any campaign, and whether the day `has_control`."""
+    series, day = Window.partitionBy(*_SERIES), Window.partitionBy("sale_date")
+    nearby = series.orderBy(F.unix_date("sale_date")).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
     is_ordinary, is_calm = F.isnull("first_date"), F.col("is_calm")
-    price, usual_price = F.try_divide("net", "units"), F.col("usual_price")
-    repaired = F.when(price > IMPLAUSIBLE_PRICE_FACTOR * usual_price, usual_price * F.col("units"))
-    season = _ratio_over(Window.partitionBy("sale_date"), is_calm, "units", "mean_units")
+    promoted = or_zero(F.sum(F.when(~is_ordinary, F.col("mean_units"))).over(day))
+    is_chain_wide = promoted >= CHAIN_WIDE_SHARE * F.sum("mean_units").over(day)
+    in_calm_universe = F.bool_and(is_ordinary).over(Window.partitionBy("sale_date", "universe_no"))
     level = F.coalesce(
         _ratio_over(nearby, is_calm, "units", "season"),
         _ratio_over(series, is_ordinary, "units", "season"),
         F.lit(0.0),
     )
-    universe_day = Window.partitionBy("sale_date", "universe_no")
     return (
         panel.withColumn("mean_units", F.avg(F.when(is_ordinary, F.col("units"))).over(series))
-        .withColumn("usual_price", F.percentile_approx(price, 0.5).over(series))
-        .withColumn("net", F.coalesce(repaired, "net"))
-        .withColumn("usual_price", or_zero(_ratio_over(series, is_ordinary, "net", "units")))
-        .withColumn("is_calm", F.bool_and(is_ordinary).over(universe_day))
-        .withColumn("season", F.coalesce(season, F.lit(1.0)))
+        .withColumn("is_calm", in_calm_universe & ~is_chain_wide)
+        .withColumn("season", _ratio_over(day, is_calm, "units", "mean_units"))
+        .withColumn("has_control", F.isnotnull("season"))
+        .withColumn("season", F.coalesce("season", F.avg("season").over(nearby), F.lit(1.0)))
         .withColumn("expected", F.col("season") * level)
     )
 
@@ -195,7 +226,7 @@ def _with_diverted(panel: DataFrame) -> DataFrame:
     """Share each day's shortfall of a universe's other families among its campaigns, by units."""
     peers = Window.partitionBy("universe_no", "currency_id", "sale_date")
     is_ordinary, missing = F.isnull("first_date"), F.col("expected") - F.col("units")
-    claim = F.when(~is_ordinary, F.col("expected"))
+    claim = F.when(~is_ordinary & F.col("has_control"), F.col("expected"))
     share = F.try_divide(claim, F.sum(claim).over(peers))
     shortfalls = {"diverted_units": missing, "diverted_net": missing * F.col("usual_price")}
     return panel.withColumns(
