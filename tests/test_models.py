@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import line, sku, values, write_sources
 from tests.duck import assert_matches, fetch
+from tests.work import counted_work
 from tillbook import Sources
 from tillbook.models import observed_sql
 from tillbook.models.baskets import basket_recommendations, basket_segments
@@ -93,6 +94,14 @@ def test_channel_imputation_separates_the_channels_of_later_tickets(spark, large
     assert brute_force.area_under_curve(*zip(*cases)) >= 0.9
 
 
+def test_channel_imputation_does_not_see_the_deliveries_of_the_tickets_it_scores(spark, sample):
+    sources = Sources.from_folder(spark, sample)
+    scored = channel_imputation(spark, sources)
+    unaware = sources.with_tables(delivery=sources.delivery.join(scored, "ticket_id", "left_anti"))
+    blind = channel_imputation(spark, unaware)
+    assert_same_scores(scored, blind, "ticket_id", "outstore_probability")
+
+
 def test_channel_imputation_with_one_channel_only_gives_a_constant(spark, sample):
     sources = Sources.from_folder(spark, sample)
     in_store = sources.with_tables(delivery=sources.delivery.where("delivery_code = 0"))
@@ -183,11 +192,36 @@ def test_recommendations_beat_the_best_sellers_on_later_baskets(spark, request,
     assert hits(suggested) >= 1.1 * hits(baseline)
 
 
+def test_recommendations_do_not_see_later_baskets(spark, sample):
+    sources = Sources.from_folder(spark, sample)
+    begun = sources.ticket_line.where("year(ticket_ts) < 2023").select("ticket_id")
+    past = sources.with_tables(ticket_line=sources.ticket_line.join(begun, "ticket_id", "left_semi"))
+    assert values(basket_recommendations(spark, past)) == values(basket_recommendations(spark, sample))
+
+
+def test_recommendations_for_two_giant_baskets_cost_linear_work(spark, tmp_path):
+    def rows_shuffled(models: int) -> int:
+        folder = write_sources(
+            tmp_path / str(models),
+            sku=[sku(n, family_id=n % 5) for n in range(models)],
+            ticket_line=[
+                line(ticket, n, sku_id=n, ticket_ts=datetime(2022, 5, 5))
+                for ticket in "ab"
+                for n in range(models)
+            ],
+        )
+        with counted_work(spark) as work:
+            assert len(basket_recommendations(spark, folder).collect()) == 5 * models
+        return work.rows_shuffled
+
+    assert rows_shuffled(3000) <= 11 * rows_shuffled(300)
+
+
 def test_promotion_uplift_recovers_a_planted_campaign(spark, tmp_path):
     """Tents are 20% off for two weeks of a July in which all trade doubles anyway.
 
     Of their 40 daily units, 20 would have sold in any case and 5 are taken from sleeping bags.
-    One price is mistyped on purpose.
+    Two prices are mistyped on purpose, one of them in the campaign.
     """
     tents, bags, bikes = 1, 2, 3
     first, last = date(2022, 7, 4), date(2022, 7, 17)
@@ -203,19 +237,41 @@ def test_promotion_uplift_recovers_a_planted_campaign(spark, tmp_path):
                 sale = {"sku_id": article, "ticket_ts": datetime.combine(day, time(12))}
                 lines.append(line(f"{day}-{article}", number, **sale, **figures))
     lines[0]["net"] = 2_000_000_000
+    next(row for row in lines if row["net"] == 8)["net"] += 3_000_000_000
     skus = [sku(number, family_id=number, universe_no=number // 3) for number in (1, 2, 3)]
     folder = write_sources(tmp_path, ticket_line=lines, sku=skus)
 
     [found] = promotion_uplift(spark, folder).collect()
 
     assert (found.family_id, found.first_date, found.last_date) == (tents, first, last)
-    assert found.units == 14 * 40
+    assert (found.units, found.net, found.has_control) == (14 * 40, 3_000_000_000 + 14 * 320, True)
+    assert found.outlier_net == pytest.approx(3_000_000_000)
     assert found.expected_units == pytest.approx(14 * 20, rel=0.05)
     assert found.diverted_units == pytest.approx(14 * 5, rel=0.2)
     assert found.extra_units == pytest.approx(14 * 15, rel=0.1)
     assert found.extra_net == pytest.approx(14 * (40 * 8 - 25 * 10), rel=0.25)
 
 
+def test_promotion_uplift_recovers_a_chain_wide_sale_after_the_run_date(spark, tmp_path):
+    """For two weeks three families are discounted and sell double, and so do undiscounted bags."""
+    bags, first, last = 4, date(2023, 5, 8), date(2023, 5, 21)
+    lines = [line("reset clock", ticket_ts=datetime(2000, 1, 1))]
+    for day in (date(2023, 2, 1) + timedelta(days=number) for number in range(200)):
+        in_sale = first <= day <= last
+        for article in (1, 2, 3, bags):
+            for number in range(20 if in_sale else 10):
+                discount = int(article != bags and (in_sale or number == 0))
+                sale = {"sku_id": article, "ticket_ts": datetime.combine(day, time(12))}
+                lines.append(line(f"{day}-{article}", number, discount=discount, **sale))
+    skus = [sku(number, family_id=number, universe_no=number // 2) for number in (1, 2, 3, bags)]
+
+    found = promotion_uplift(spark, write_sources(tmp_path, ticket_line=lines, sku=skus))
+
+    assert values(found, "family_id", "first_date", "last_date", "has_control", "extra_units") == [
+        (family, first, last, False, pytest.approx(14 * 10, rel=0.05)) for family in (1, 2, 3)
+    ]
+
+
 def test_promotion_uplift_finds_the_winter_sale_of_most_families(spark, large_sample):
     campaigns = promotion_uplift(spark, large_sample).collect()
     winter = [row for row in campaigns if row.first_date <= date(2022, 1, 22) <= row.last_date]

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import sales_by
@@ -10,7 +10,6 @@ from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.dates import day_of, year_start
 from tillbook.functions.measures import or_zero
 from tillbook.functions.predicates import is_nonzero, is_online, is_return, is_tagged
-from tillbook.operators.baskets import frequent_pairs, memberships
 from tillbook.operators.grid import expand
 from tillbook.operators.joins import join_summary, stack
 from tillbook.operators.lines import distinct_lines, live_lines, with_values
@@ -20,8 +19,8 @@ from tillbook.sources import Source, Sources, materialize
 CLUSTERING_STARTS = 3
 ROWS_PER_PROFILE = 10
 
-# A model's own baskets are topped up with this many average ones, so that the suggestions for a
-# rarely sold model lean on the best sellers.
+# A model's own baskets are topped up with this many of its family, and a family's with this many
+# average ones, so that the suggestions for a rarely sold model lean on what else is known.
 PRIOR_BASKETS = 50
 
 
@@ -78,35 +77,64 @@ def basket_recommendations(
 ) -> DataFrame:
     """Five add-on suggestions for every model, learned from the baskets before the run date's year.
 
-    Candidates are the models it was bought with more than once, and the overall best sellers.
-    They are ranked by their smoothed chance of being in a basket that holds the model.
+    A candidate's merit is how many models of its family come along with the given model, times its
+    own share of that family's sales. Only each family's best sellers can win. Models are counted
+    against families and never against each other, so the work is linear in a basket's size.
     """
-    sales = with_values(sales_by(Sources.open(spark, source), config, "model_no"), "ticket_ts")
-    first_ts = F.min("ticket_ts").alias("ticket_ts")
-    bought = materialize(sales.groupBy("ticket_id", "model_no").agg(first_ts))
-    tickets = bought.groupBy("ticket_id").agg(first_ts)
-    past = tickets.where(day_of("ticket_ts") < year_start(F.lit(config.run_date)))
-    past_purchases = join_summary(bought, past, ["ticket_id"], "left_semi")
-    members = memberships(past_purchases, "ticket_id", "model_no")
-    all_baskets = members.select("basket").distinct().count()
-    popularity = materialize(members.groupBy("item").count().toDF("suggested", "baskets"))
-
-    pairs = frequent_pairs(members, min_together=2)
-    both_ways = F.create_map("item_a", "item_b", "item_b", "item_a")
-    best_sellers = popularity.orderBy(F.desc("baskets"), "suggested").limit(places + 1)
-    candidates = [
-        pairs.select(F.explode(both_ways).alias("model_no", "suggested"), "together"),
-        expand(popularity.select("suggested").toDF("model_no"), best_sellers.select("suggested")),
-    ]
-    merit = F.col("together") + F.col("baskets") * (PRIOR_BASKETS / max(all_baskets, 1))
+    sources = Sources.open(spark, source)
+    family = F.struct(F.mode("family_id", deterministic=True).alias("id")).alias("family")
+    families = sources.sku.groupBy("model_no").agg(family)
+    members = materialize(join_summary(_past_purchases(sources, config), families, ["model_no"]))
+    models = materialize(members.groupBy("model_no", "family").agg(F.count("*").alias("baskets")))
+
+    in_family = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("sold"), "suggested"))
+    leaders = models.toDF("suggested", "other", "sold").withColumn("rank", in_family)
+    own = F.when(F.col("family") == F.col("other"), F.col("baskets")).otherwise(0)
+    merit = F.col("affinity") * F.try_divide("sold", F.col("other_baskets") - own)
     best_first = Window.partitionBy("model_no").orderBy(merit.desc(), "suggested")
     return (
-        stack(candidates)
+        _family_affinities(members, models)
+        .join(materialize(leaders.where(F.col("rank") <= places + 1)), "other")
         .where(F.col("model_no") != F.col("suggested"))
-        .groupBy("model_no", "suggested")
-        .agg(or_zero(F.max("together")).alias("together"))
-        .join(popularity, "suggested")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("model_no", "place", F.col("suggested").alias("suggested_model_no"))
     )
+
+
+def _past_purchases(sources: Sources, config: ReportConfig) -> DataFrame:
+    """The distinct models of each ticket that began before the run date's year."""
+    sales = with_values(sales_by(sources, config, "model_no"), "ticket_ts")
+    first_ts = F.min("ticket_ts").alias("ticket_ts")
+    bought = materialize(sales.groupBy("ticket_id", "model_no").agg(first_ts))
+    tickets = bought.groupBy("ticket_id").agg(first_ts)
+    past = tickets.where(day_of("ticket_ts") < year_start(F.lit(config.run_date)))
+    return join_summary(bought, past, ["ticket_id"], "left_semi").drop("ticket_ts")
+
+
+def _family_affinities(members: DataFrame, models: DataFrame) -> DataFrame:
+    """For each model and every `other` family, the smoothed number of its models bought along."""
+    contents = members.groupBy("ticket_id", F.col("family").alias("other")).count()
+    besides_itself = F.col("count") - (F.col("family") == F.col("other")).cast("int")
+    along = materialize(
+        join_summary(members, contents, ["ticket_id"])
+        .groupBy("model_no", "family", "other")
+        .agg(F.sum(besides_itself).alias("along"))
+    )
+    sizes = materialize(models.groupBy("family").agg(F.sum("baskets").alias("family_baskets")))
+    all_baskets = max(members.select("ticket_id").distinct().count(), 1)
+
+    def smoothed(baskets: str, prior: Column) -> Column:
+        return (or_zero("along") + PRIOR_BASKETS * prior) / (F.col(baskets) + PRIOR_BASKETS)
+
+    pair = ["family", "other"]
+    of_families = (
+        expand(sizes, sizes.toDF("other", "other_baskets"))
+        .join(along.groupBy(pair).agg(F.sum("along").alias("along")), pair, "left")
+        .withColumn("affinity", smoothed("family_baskets", F.col("other_baskets") / all_baskets))
+    )
+    return (
+        models.join(materialize(of_families.drop("along")), "family")
+        .join(along, ["model_no", *pair], "left")
+        .withColumn("affinity", smoothed("baskets", F.col("affinity")))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero
 from tillbook.operators.joins import join_summary, stack
+from tillbook.operators.ordered import look_back, total
 from tillbook.sources import materialize
 
 # About this many items of one basket look for their partners under one join key.
@@ -66,28 +67,36 @@ def frequent_pairs(members: DataFrame, min_together: int) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """`item` and `neighbours`, the number of other items it shares a basket with, if any.
 
-    An item's largest basket, its home, counts by its size alone. Its other baskets are united as
-    bitmaps of 64 items per word, from which the items of the home are then taken away.
+    An item's largest basket, its home, counts by its size alone. Of its other baskets only what
+    lies outside that home matters, which is worked out once for all items that share the two. The
+    remainders are united as bitmaps of 64 items per word. For these the items are numbered without
+    gaps, home by home, so the work does not depend on their ids.
     """
     shared = members.where(F.col("size") > 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("item", 64).cast("int"))
-    bitmaps = materialize(
-        shared.groupBy("basket", "size", F.shiftright("item", 6).alias("word")).agg(
-            F.bit_or(bit).alias("bits")
-        )
-    )
     largest = shared.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    homes = materialize(largest.select("item", "largest.*").toDF("item", "home_size", "home"))
-
-    away = shared.join(homes, "item").where(F.col("basket") != F.col("home"))
-    met = _within_baskets(away, bitmaps).groupBy("item", "home", "word")
+    homes = largest.select("item", "largest.*").toDF("item", "home_size", "home")
+    homes = homes.withColumn("all", F.lit(0))
+    homes = materialize(look_back(homes, ["all"], ["home", "item"], number=total(F.lit(1))))
+    placed = materialize(shared.join(homes.select("item", "home", "number"), "item"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("number", 64).cast("int"))
+    words = placed.groupBy("basket", "size", F.shiftright("number", 6).alias("word"))
+    bitmaps = materialize(words.agg(F.bit_or(bit).alias("bits")))
+
+    away = placed.where(F.col("basket") != F.col("home"))
+    visits = away.select("basket", "size", F.col("home").alias("item")).distinct()
     at_home = bitmaps.select("basket", "word", "bits").toDF("home", "word", "home_bits")
-    only_away = F.col("bits").bitwiseAND(F.bitwise_not(or_zero("home_bits")))
+    remainders = materialize(
+        _within_baskets(visits, bitmaps)
+        .withColumnRenamed("item", "home")
+        .join(at_home, ["home", "word"], "left")
+        .withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(or_zero("home_bits"))))
+        .where(F.col("bits") != 0)
+        .select("basket", "size", "home", "word", "bits")
+    )
+    met = _within_baskets(away, remainders, "home").groupBy("item", "word")
     counts = [
         homes.select("item", (F.col("home_size") - 1).alias("neighbours")),
-        met.agg(F.bit_or("bits").alias("bits"))
-        .join(at_home, ["home", "word"], "left")
-        .select("item", F.bit_count(only_away).alias("neighbours")),
+        met.agg(F.bit_count(F.bit_or("bits")).alias("neighbours")),
     ]
     return stack(counts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
@@ -96,7 +105,7 @@ def _position(limit: str, item: str) -> Column:
     return F.struct(F.col(limit).alias("limit"), F.col(item).alias("item"))
 
 
-def _within_baskets(items: DataFrame, others: DataFrame) -> DataFrame:
+def _within_baskets(items: DataFrame, others: DataFrame, *also_equal: str) -> DataFrame:
     """Join each item to the `others` of its basket, with large baskets salted into lanes.
 
     The work lies in the join's output, which adaptive execution cannot foresee from the small
@@ -106,7 +115,7 @@ def _within_baskets(items: DataFrame, others: DataFrame) -> DataFrame:
     lanes = F.ceil(F.col("size") / LANE_ITEMS)
     one_lane = items.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
     every_lane = others.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("size")
-    key = ["basket", "lane"]
+    key = ["basket", "lane", *also_equal]
     return one_lane.repartition(partitions, *key).join(
         every_lane.repartition(partitions, *key).hint("merge"), key
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_summary
-from tillbook.sources import materialize
+from tillbook.sources.scratch import scratch_table
 
 
 def basket_pagerank(
@@ -24,11 +24,12 @@ def basket_pagerank(
     Ends when each item's equation holds to within `tolerance` times its score.
     """
     shared = members.where(F.col("size") > 1)
-    items = materialize(
+    stored = scratch_table(
         shared.groupBy("item").agg(
             F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets")
         )
     )
+    items = stored.rows
     count, total_strength = items.agg(F.count("*"), F.sum("strength")).first()
     if count == 0:
         return items.select("item", "strength", F.lit(0.0).alias("score"))
@@ -53,7 +54,10 @@ def basket_pagerank(
 
     step, last_energy = 1.0, float("inf")
     for _ in range(max_passes):
-        state = materialize(_with_effect(state.withColumn("y", correction), shared, damping))
+        state = _with_effect(state.withColumn("y", correction), shared, damping)
+        earlier, stored = stored, scratch_table(state)
+        earlier.remove()
+        state = stored.rows
         error, energy, curvature = state.agg(*measures).first()
         if error <= tolerance:
             return state.select("item", "strength", "score")
