@@ -1,5 +1,6 @@
 """The sketches stay close to the exact figures."""
 
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -48,6 +49,13 @@ def test_basket_quantiles(spark, tables):
         assert min(abs(rank - baskets * percent / 100) for rank in ranks) <= 0.001 * baskets + 1
 
 
+def test_basket_quantiles_keep_every_cent_of_the_largest_amounts(spark, tmp_path):
+    amounts = [Decimal("1234567890123456.00") + Decimal(cents) / 100 for cents in range(1, 101)]
+    folder = write_sources(tmp_path, ticket_line=[line(str(a), gross=a) for a in amounts])
+    found = values(sketches.approx_basket_quantiles(spark, folder), "pct", "basket_value")
+    assert found == [(percent, amounts[percent - 1]) for percent in sketches.BASKET_PERCENTILES]
+
+
 def test_assortment_overlap(spark, tables):
     sold = {store: set(skus) for store, skus in fetch(tables, sketches_sql.STORE_ASSORTMENTS)}
     assert values(sketches.approx_assortment_overlap(spark, tables)) == [

@@ -9,6 +9,7 @@ from tillbook.functions.measures import money_total
 from tillbook.operators.grid import expand
 from tillbook.operators.joins import join_summary, stack
 from tillbook.operators.lines import distinct_lines, live_lines, sale_lines
+from tillbook.operators.ordered import values_at_ranks
 from tillbook.sources import FACTS, Source, Sources, materialize
 
 # Sketches have 2 ** 13 entries, for a standard error of about one percent.
@@ -53,22 +54,23 @@ def approx_basket_quantiles(
 ) -> DataFrame:
     """The quartiles and the upper tail of basket value per currency and year.
 
-    Each is the value of a real basket, whose rank is off by 0.01% of the baskets at most.
+    Each is the value of a real basket at the exact rank. Spark's quantile sketch rounds amounts to
+    doubles, and the baskets shrink to a histogram of their values at little more cost.
     """
     lines = Sources.open(spark, source).ticket_line
     lines = sale_lines(lines, config, "currency_id", "ticket_ts", "gross")
-    fractions = [percent / 100 for percent in BASKET_PERCENTILES]
-    groups = (
+    group = ("currency_id", "year")
+    histogram = materialize(
         distinct_lines(lines, "currency_id", sale_year(), "gross")
-        .groupBy("currency_id", "year", "ticket_id")
+        .groupBy(*group, "ticket_id")
         .agg(money_total("gross").alias("value"))
-        .groupBy("currency_id", "year")
-        .agg(
-            F.count("*").alias("baskets"),
-            F.percentile_approx("value", fractions, accuracy=10_000).alias("values"),
-        )
+        .groupBy(*group, "value")
+        .count()
     )
-    by_percent = F.map_from_arrays(F.lit(list(BASKET_PERCENTILES)), "values")
+    ranks = {f"p{pct}": lambda n, pct=pct: F.ceil(n * pct / 100) for pct in BASKET_PERCENTILES}
+    baskets = F.sum("count").alias("baskets")
+    groups = values_at_ranks(histogram, group, "value", "count", ranks, [baskets])
+    by_percent = F.map_from_arrays(F.lit(list(BASKET_PERCENTILES)), F.array(*ranks))
     return groups.select("*", F.explode(by_percent).alias("pct", "basket_value")).select(
         "currency_id", "year", "pct", "baskets", "basket_value"
     )
