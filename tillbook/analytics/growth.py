@@ -8,6 +8,7 @@ from tillbook.functions.dates import month_start, sale_date
 from tillbook.functions.measures import as_money, divide_to_cents, growth, money_total, unit_total
 from tillbook.functions.predicates import is_year_to_date
 from tillbook.operators.grid import expand
+from tillbook.operators.history import covering, weeks_of
 from tillbook.operators.joins import stack
 from tillbook.operators.lines import distinct_lines, live_lines, sale_lines
 from tillbook.operators.periods import (
@@ -170,9 +171,11 @@ def multi_year_comparables(
 ) -> DataFrame:
     """Each store's year-to-date days beside N-1, N-2 and every earlier period that it traded in."""
     sources = Sources.open(spark, source)
-    daily = daily_totals(live_lines(sources.ticket_line, config, "ticket_ts"))
+    chains = comparable_chains(sources.calendar, config)
+    is_reached = covering("ticket_ts", weeks_of(chains, "compared_date"))
+    daily = daily_totals(live_lines(sources.ticket_line, config).where(is_reached))
     return (
         daily.withColumnRenamed("sale_date", "compared_date")
-        .join(comparable_chains(sources.calendar, config), "compared_date")
+        .join(chains, "compared_date")
         .select("sale_date", "steps_back", "store_id", "currency_id", "compared_date", "qty", "net")
     )

@@ -18,9 +18,12 @@ def return_matching(
 ) -> DataFrame:
     """Match every returned tagged item to its latest earlier sale.
 
-    The outcome is `matched`, `no_sale`, or `repeat` for an item that had already come back.
+    The outcome is `matched`, `no_sale`, or `repeat` for an item that had already come back. Most
+    tags never come back, so only the lines of those that did are put in order.
     """
     movements = tag_movements(Sources.open(spark, source).ticket_line, config)
+    returned = movements.where(is_return()).select("rfid").distinct()
+    movements = join_summary(movements, returned, ["rfid"], "left_semi")
     history = look_back(
         distinct_lines(movements, "rfid", "ticket_ts", "line_type", "store_id"),
         ["rfid"],
