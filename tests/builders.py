@@ -77,17 +77,21 @@ def write_table(path: Path, table: str, rows: list[Row]) -> None:
     pq.write_table(pa.Table.from_pylist(exact, schema), path)
 
 
-def write_sources(folder: Path, **tables: list[Row]) -> Path:
-    """Write all nine sources. Facts that are not given are empty, and dimensions are plain."""
-    defaults = {
+def plain_dimensions() -> dict[str, list[Row]]:
+    return {
         "sku": [sku(1)],
         "store": rows_of("store", (1, 440, 7, "Lyon", "FR")),
         "currency": rows_of("currency", (EUR, "EUR"), (CHF, "CHF")),
         "tender_type": rows_of("tender_type", (DEBIT, "CARD", "DEBIT"), (CASH, "CASH", "CASH")),
         "calendar": plain_calendar(),
     }
+
+
+def write_sources(folder: Path, **tables: list[Row]) -> Path:
+    """Write all nine sources. Facts that are not given are empty, and dimensions are plain."""
+    tables = plain_dimensions() | tables
     for name in SCHEMAS:
-        write_table(folder / f"{name}.parquet", name, {**defaults, **tables}.get(name, []))
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return folder
 
 

@@ -1,15 +1,13 @@
 """Comparing a job's result with its plain SQL statement, run by DuckDB on the same files."""
 
-import importlib
 import math
-import pkgutil
 from functools import cache
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-import tillbook
+from tillbook.catalog import job_modules
 from tillbook.sources.schemas import SCHEMAS
 
 
@@ -17,10 +15,9 @@ from tillbook.sources.schemas import SCHEMAS
 def statements() -> dict[str, str]:
     """The constants of all `_sql` modules, under the names of the jobs that they would state."""
     found = {}
-    for module in pkgutil.walk_packages(tillbook.__path__, "tillbook."):
-        if module.name.endswith("_sql"):
-            constants = vars(importlib.import_module(module.name)).items()
-            found |= {name.lower(): sql for name, sql in constants if name.isupper()}
+    for module in job_modules():
+        if module.__name__.endswith("_sql"):
+            found |= {name.lower(): sql for name, sql in vars(module).items() if name.isupper()}
     return found
 
 

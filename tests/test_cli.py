@@ -33,8 +33,8 @@ def test_run_passes_its_options_on(spark, source, tmp_path, capsys):
 
     capsys.readouterr()
     main(["unused", warehouse])
-    [folder] = capsys.readouterr().out.splitlines()
-    assert folder.startswith(f"{warehouse}/ticket_ledger_corrected/rows/write=0000000001")
+    superseded, _without_rows = capsys.readouterr().out.splitlines()
+    assert superseded.startswith(f"{warehouse}/ticket_ledger_corrected/rows/write=0000000001")
 
 
 @pytest.mark.usefixtures("spark")
@@ -42,3 +42,16 @@ def test_an_option_that_a_job_would_ignore_is_refused(source, capsys):
     with pytest.raises(SystemExit):
         main(["run", "ticket_payments", "--source", source, "--every", "1 minute"])
     assert "takes no pace" in capsys.readouterr().err
+
+
+def test_a_job_that_stores_tables_needs_a_warehouse(source, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "ticket_ledger", "--source", source])
+    assert "needs --warehouse" in capsys.readouterr().err
+
+
+def test_each_run_rolls_the_report_to_its_own_run_date(spark, source, tmp_path):
+    command = ["run", "report_roll_forward", "--source", source, "--warehouse", str(tmp_path / "w")]
+    for day in ("2023-02-28", "2023-03-01"):
+        main([*command, "--run-date", day])
+    assert [str(row.run_date) for row in spark.table("report_runs").collect()] == ["2023-03-01"]

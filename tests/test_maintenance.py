@@ -1,10 +1,12 @@
 """What the maintenance jobs leave in the warehouse, also after a stop or a second run."""
 
 import csv
+import json
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import delivery, line, tax, tender, values, write_sources
 from tests.duck import assert_matches
@@ -12,8 +14,8 @@ from tests.stops import stopped_before
 from tillbook import ReportConfig, Sources, Warehouse
 from tillbook.config import DEFAULT_CONFIG
 from tillbook.maintenance import maintenance_sql
-from tillbook.maintenance.backfill import LEDGER_HISTORY, Backfill
-from tillbook.maintenance.export import export_by_store
+from tillbook.maintenance.backfill import LEDGER_HISTORY, Backfill, ledger_backfill
+from tillbook.maintenance.export import display_export, export_by_store
 from tillbook.maintenance.incremental import (
     LOAD_CUTOFFS,
     MERGED_LEDGER,
@@ -22,8 +24,18 @@ from tillbook.maintenance.incremental import (
     merge_load,
 )
 from tillbook.maintenance.load import ACCEPTED, QUARANTINE, load_ticket_lines
+from tillbook.maintenance.receipts import nest_receipts, receipt_archive
 from tillbook.maintenance.retention import fact_retention
+from tillbook.maintenance.rolling import (
+    ROLLING_COMPARISON,
+    ROLLING_LEDGER,
+    RUN_DATES,
+    report_roll_forward,
+)
+from tillbook.plans.journal import check_balance, sales_journal
 from tillbook.plans.ledger_sql import TICKET_LEDGER
+from tillbook.plans.lines_sql import on_run_date
+from tillbook.plans.performance_sql import COMPARABLE_PERFORMANCE
 from tillbook.sources import FACTS, SchemaError
 
 FEBRUARY, MARCH, APRIL = (datetime(2023, month, 1) for month in (2, 3, 4))
@@ -44,12 +56,12 @@ def late_rows(tmp_path_factory):
 
 def test_each_load_changes_only_the_tickets_it_touches(spark, late_rows, tmp_path):
     sources = Sources.from_folder(spark, late_rows)
-    table = Warehouse(spark, tmp_path).table(MERGED_LEDGER)
+    warehouse = Warehouse(spark, tmp_path)
     first, second, third = loads_between(LOAD_CUTOFFS)
 
     def after(load):
-        merge_load(table, sources, load, DEFAULT_CONFIG)
-        return values(table.read(), "ticket_id", "tax_rate", "last_load")
+        merge_load(warehouse, sources, load, DEFAULT_CONFIG)
+        return values(warehouse.table(MERGED_LEDGER).read(), "ticket_id", "tax_rate", "last_load")
 
     assert after(first) == [("early", None, 1), ("taxed late", None, 1)]
     with pytest.raises(ValueError, match="load 2 must be complete"):
@@ -60,7 +72,12 @@ def test_each_load_changes_only_the_tickets_it_touches(spark, late_rows, tmp_pat
     assert after(second) == after(second) == after(first) == with_tender
     with_tax = [*with_tender[:2], ("taxed late", " 20.00", 3)]
     assert after(third) == after(third) == with_tax
-    assert table.read_last_write().count() == 1
+
+
+def test_a_load_rewrites_only_the_weeks_of_its_tickets(spark, sample):
+    merged = ledger_incremental_merge(spark, sample, cutoffs=[MARCH])
+    rewritten = merged.where(~F.input_file_name().contains("write=0000000001"))
+    assert 0 < rewritten.count() < merged.count() / 5
 
 
 def test_a_stopped_merge_resumes_with_the_unfinished_load(spark, late_rows, tmp_path):
@@ -72,7 +89,7 @@ def test_a_stopped_merge_resumes_with_the_unfinished_load(spark, late_rows, tmp_
 
     assert Warehouse(spark, tmp_path).table(MERGED_LEDGER).version == 3
     assert_matches(merged, maintenance_sql.LEDGER_INCREMENTAL_MERGE, late_rows)
-    with pytest.raises(ValueError, match="other parameters"):
+    with pytest.raises(ValueError, match="other rules"):
         ledger_incremental_merge(spark, late_rows, ReportConfig(stores=(1,)), str(tmp_path))
 
 
@@ -101,6 +118,74 @@ def test_a_backfill_resumes_and_rebuilds_single_months(spark, awkward, empty, tm
     assert files() == complete - changed
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (ledger_incremental_merge, maintenance_sql.LEDGER_INCREMENTAL_MERGE),
+        (ledger_backfill, maintenance_sql.LEDGER_BACKFILL),
+    ],
+    ids=["merge", "backfill"],
+)
+def test_a_later_run_date_gives_what_a_rebuild_would(spark, sample, tmp_path, job, statement):
+    earlier, later = (ReportConfig(run_date=day) for day in (date(2023, 2, 10), date(2023, 4, 5)))
+    job(spark, sample, earlier, str(tmp_path))
+
+    moved = job(spark, sample, replace(later, preview_rows=5), str(tmp_path))
+
+    assert assert_matches(moved, on_run_date(later.run_date, statement), sample)
+    with pytest.raises(ValueError, match="already at run date 2023-04-05"):
+        job(spark, sample, earlier, str(tmp_path))
+
+
+def test_a_stopped_roll_resumes_and_a_repeated_one_changes_nothing(spark, sample, tmp_path):
+    with stopped_before(ROLLING_COMPARISON, version=3):
+        report_roll_forward(spark, sample, warehouse=str(tmp_path))
+    report_roll_forward(spark, sample, warehouse=str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+
+    log = report_roll_forward(spark, sample, warehouse=str(tmp_path), run_dates=RUN_DATES[-1:])
+
+    assert set(tmp_path.rglob("*")) == files
+    assert_matches(log, maintenance_sql.REPORT_ROLL_FORWARD, sample)
+    for name, sql in {ROLLING_LEDGER: TICKET_LEDGER, ROLLING_COMPARISON: COMPARABLE_PERFORMANCE}.items():
+        assert_matches(spark.table(name), maintenance_sql.as_loaded_on(RUN_DATES[-1], sql), sample)
+
+
+def test_the_archive_holds_every_source_row_once_after_two_runs(spark, awkward, tmp_path):
+    for _ in range(2):
+        tickets = values(receipt_archive(spark, awkward, str(tmp_path)), "ticket_id")
+    texts = b"".join(path.read_bytes() for path in tmp_path.glob("receipt_archive/**/*.json"))
+    assert sorted((json.loads(text)["ticket_id"],) for text in texts.splitlines()) == tickets
+
+    nested = nest_receipts(Sources.open(spark, awkward))
+    receipts = Warehouse(spark, tmp_path).export("copy", nested, "json")
+    taxes = F.concat(F.flatten("lines.taxes"), "loose_taxes")
+    parts = {"ticket_line": "lines", "line_tax": taxes, "tender": "tenders", "delivery": "deliveries"}
+    for name, entries in parts.items():
+        rows = receipts.select("ticket_id", F.inline(entries)).drop("taxes")
+        assert_matches(rows, f"SELECT {'DISTINCT' * (name == 'ticket_line')} * FROM {name}", awkward)
+
+
+def test_the_journal_posts_a_split_payment_once_and_must_balance(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        ticket_line=[line("split"), line("split"), line("unpaid", gross=13)],
+        tender=[tender("split", 1), tender("split", 2)],
+        line_tax=[tax("split"), tax("split", tax_name="ECO", tax_pct=1)],
+    )
+    journal = sales_journal(spark, folder)
+    assert values(journal, "account", "detail", "debit", "credit") == [
+        ("clearing", "DIFFERENCE", 0, 1),
+        ("revenue", "Hiking", 0, 20),
+        ("takings", "NONE", 13, 0),
+        ("takings", "SEVERAL", 12, 0),
+        ("tax", " 20.00", 0, 2),
+        ("tax", None, 0, 2),
+    ]
+    with pytest.raises(ArithmeticError, match="does not balance"):
+        check_balance(journal.where("account <> 'clearing'"))
+
+
 def test_a_second_load_leaves_every_line_stored_once(spark, awkward, tmp_path):
     for _ in range(2):
         load_ticket_lines(spark, awkward, str(tmp_path))
@@ -136,10 +221,23 @@ def test_an_export_is_plain_csv_with_one_folder_per_store(spark, tmp_path):
 
     export(("0440", ' say "hi",\nthen go '), ("440", ""), ("", None), ("a/b", "x"))
 
-    folders = sorted(path.name[:12] for path in tmp_path.glob("export/rows/*/store=*"))
+    folders = sorted(path.name[:12] for path in tmp_path.glob("export/store=*"))
     assert folders == ["store=0440", "store=440", "store=none", "store=other-"]
-    [path] = tmp_path.glob("export/rows/*/store=0440/*.csv")
+    [path] = tmp_path.glob("export/store=0440/*.csv")
     with path.open(newline="", encoding="utf-8") as text:
         [row] = csv.DictReader(text)
     assert row == {"store_number": "0440", "label": ' say "hi",\nthen go '}
-    assert values(export(("441", "y")).read().drop("store")) == [("441", "y")]
+    assert values(export(("441", "y"))) == [("441", "y")]
+    assert [path.name for path in tmp_path.glob("export/store=*")] == ["store=441"]
+    assert len(Warehouse(spark, tmp_path).unused_folders()) == 1
+
+
+def test_any_reader_finds_each_exported_row_once_after_two_runs(spark, awkward, tmp_path):
+    for _ in range(2):
+        exported = display_export(spark, awkward, warehouse=str(tmp_path))
+    found = []
+    for path in tmp_path.glob("display_export/**/*.csv"):
+        with path.open(newline="", encoding="utf-8") as text:
+            found += [(row["ticket_id"], row["store_number"]) for row in csv.DictReader(text)]
+    assert sorted(found) == values(exported, "ticket_id", "store_number")
+    assert len(list(tmp_path.glob("display_export/store=*"))) == len({row[1] for row in found})

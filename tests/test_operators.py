@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import values
+from tests.work import counted_work
 from tillbook.operators import baskets, history
 from tillbook.operators.components import connected_groups, link_through
 from tillbook.operators.grid import expand
 from tillbook.operators.ordered import latest, look_back, total, values_at_ranks
 from tillbook.operators.pagerank import basket_pagerank
+from tillbook.sources.scratch import shared_folder
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -56,21 +58,25 @@ def test_values_at_ranks_are_exact(spark):
     assert result.count() == 3
 
 
-@pytest.mark.parametrize("block_values", [2, 100], ids=["in blocks", "inlined"])
-def test_a_grid_has_every_combination_once(spark, block_values):
+def test_a_grid_has_every_combination_once(spark):
     stores, labels = [1, 2, None], [None, "", 'a "b"\n', "été 🏕"]
     days = [(date(2023, 1, day), None if day == 2 else date(2022, 1, day)) for day in range(1, 6)]
     grid = expand(
         spark.createDataFrame([(store,) for store in stores], "store long"),
         spark.createDataFrame(days, "day date, earlier date"),
         spark.createDataFrame([(label,) for label in labels], "label string"),
-        block_values=block_values,
     )
     expected = {(store, *day, label) for store, day, label in product(stores, days, labels)}
     found = values(grid)
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_a_grid_is_made_by_all_cores(spark):
+    grid = expand(spark.range(0, 500, 1, 1), spark.range(0, 90, 1, 1).toDF("day"))
+    tasks = grid.groupBy(F.spark_partition_id()).count()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_grid_with_an_empty_axis_is_empty(spark):
     assert expand(spark.range(3), spark.range(0).toDF("other")).isEmpty()
 
@@ -132,6 +138,23 @@ def test_a_basket_with_twenty_billion_pairs_is_not_expanded(spark):
     ]
 
 
+def test_two_giant_baskets_cost_linear_work_however_sparse_their_ids(spark):
+    def rows_shuffled(spacing: int) -> int:
+        sales = spark.range(40_000).selectExpr("id % 2 AS ticket", f"id div 2 * {spacing} AS model")
+        members = baskets.memberships(sales, "ticket", "model")
+        with counted_work(spark) as work:
+            assert set(values(baskets.neighbour_counts(members), "neighbours")) == {(19_999,)}
+        return work.rows_shuffled
+
+    assert rows_shuffled(1_000_003) <= 1.1 * rows_shuffled(1) < 10 * 40_000
+
+
+def test_pagerank_keeps_only_the_table_of_its_last_pass(spark, shopping):
+    before = set(shared_folder(spark).children("tillbook-scratch"))
+    basket_pagerank(shopping[1], tolerance=1e-2)
+    assert len(set(shared_folder(spark).children("tillbook-scratch")) - before) == 1
+
+
 def test_a_filter_on_many_weeks_covers_them_all_and_skips_the_long_gaps(spark):
     first = date(2021, 1, 4)
     weeks = [first + timedelta(weeks=number) for number in [*range(0, 120, 3), 200, 201]]

@@ -6,17 +6,22 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import values
 from tests.duck import assert_matches
+from tests.work import counted_work
 from tillbook import Mode, ReportConfig, Sources
-from tillbook.analytics.growth import price_volume_bridge
+from tillbook.analytics.growth import multi_year_comparables, price_volume_bridge
 from tillbook.analytics.products import top_models
+from tillbook.analytics.returns import return_matching
 from tillbook.analytics.turnover import payment_mix, sales_rollup
 from tillbook.analytics.turnover_sql import PAYMENT_MIX
 from tillbook.config import DEFAULT_CONFIG
-from tillbook.operators.history import rows_of
 from tillbook.plans.ledger import build_ledger
 from tillbook.plans.ledger_sql import TICKET_LEDGER
 from tillbook.plans.lines import scoped_lines
+from tillbook.plans.performance import SPINE_ORDER, period_sums
+from tillbook.plans.report import reporting_spine, ticket_ledger
+from tillbook.plans.steps.grouping import sort_multi_key
 from tillbook.sources.schemas import SCHEMAS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -58,11 +63,31 @@ def test_a_comparison_skips_the_history_between_its_two_periods(spark, sample):
     assert "GreaterThanOrEqual(ticket_ts,2023-01-01T00:00)" in filters
 
 
-def test_the_past_rows_of_a_ticket_are_read_from_their_own_weeks(spark, sample):
-    lines = Sources.open(spark, sample).ticket_line
-    keys = spark.range(1).select(F.lit(lines.first().ticket_id).alias("ticket_id"))
-    filters, _ = line_scan(rows_of(lines, keys))
-    assert "GreaterThanOrEqual(loaded_ts," in filters and "LessThan(loaded_ts," in filters
+def test_the_comparison_reads_only_the_ledgers_compared_months(spark, sample):
+    ledger, calendar = ticket_ledger(spark, sample), Sources.open(spark, sample).calendar
+    sums = period_sums(ledger, calendar, DEFAULT_CONFIG)
+    with counted_work(spark) as work:
+        sums.collect()
+    compared = ledger.where("year = 2023 OR year = 2022 AND month <= 4").count()
+    assert compared <= work.rows_read <= compared + calendar.count() < ledger.count() / 2
+
+
+def test_earlier_periods_are_picked_at_the_scan(spark, sample):
+    filters, _ = line_scan(multi_year_comparables(spark, sample))
+    assert re.search(r"LessThan\(ticket_ts,2022-04-\d\dT00:00\)", filters)
+    assert re.search(r"GreaterThanOrEqual\(ticket_ts,2022-12-\d\dT00:00\)", filters)
+
+
+def test_tags_that_never_came_back_are_not_put_in_order(spark, sample):
+    ordered = spark.read.parquet(*return_matching(spark, sample).inputFiles())
+    returned = ordered.where("line_type = 'return'")
+    assert not returned.isEmpty() and ordered.join(returned, "rfid", "left_anti").isEmpty()
+
+
+@pytest.mark.parametrize("job", [reporting_spine, sort_multi_key])
+def test_the_grid_comes_in_report_order(spark, awkward, job):
+    grid = job(spark, awkward).select(*SPINE_ORDER)
+    assert [tuple(row) for row in grid.collect()] == values(grid)
 
 
 @pytest.mark.parametrize("mode", Mode)
@@ -85,10 +110,11 @@ def test_the_rollup_makes_its_nine_copies_only_of_totals(spark, sample):
 
 @pytest.fixture(scope="module")
 def one_hot_ticket(spark, sample, tmp_path_factory):
-    """The sample in eight files per table, with a third of its lines moved onto one ticket."""
+    """The sample in eight files per table, with a third of its lines on one ticket and one SKU."""
     folder, sources = tmp_path_factory.mktemp("hot"), Sources.open(spark, sample)
     paid = sources.tender.join(sources.tender_type, "tender_type_id")
     (hot,) = paid.join(sources.delivery, "ticket_id").agg(F.min("ticket_id")).first()
+    (hot_sku,) = sources.sku.agg(F.max("sku_id")).first()
     is_moved = F.pmod(F.hash("ticket_id"), 3) == 0
     own_number = F.shiftright(F.xxhash64("ticket_id"), 1) + F.col("line_no")
     moved = {
@@ -97,6 +123,8 @@ def one_hot_ticket(spark, sample, tmp_path_factory):
     }
     for name in SCHEMAS:
         table = sources.table(name)
+        if name == "ticket_line":
+            table = table.withColumn("sku_id", F.when(is_moved, hot_sku).otherwise(F.col("sku_id")))
         table = table.withColumns(moved) if "line_no" in table.columns else table
         table.repartition(8).write.parquet(str(folder / f"{name}.parquet"))
     return folder
@@ -112,3 +140,10 @@ def test_a_hot_ticket_is_split_and_still_counted_right(spark, one_hot_ticket, se
         assert_matches(result, statement, one_hot_ticket)
         joins = re.findall(r"SortMergeJoin(\S*) \[ticket_id#\d+\],", plan_of(result))
         assert set(joins) == {"(skew=true)"}
+
+
+def test_a_hot_sku_is_split_and_still_counted_right(spark, one_hot_ticket, set_conf):
+    set_conf(NO_BROADCAST | TINY_PARTITIONS)
+    ledger = build_ledger(Sources.open(spark, one_hot_ticket), DEFAULT_CONFIG)
+    assert_matches(ledger, TICKET_LEDGER, one_hot_ticket)
+    assert re.findall(r"SortMergeJoin(\S*) \[sku_id#", plan_of(ledger)) == ["(skew=true)"]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.builders import values
 from tests.stops import stopped_before
 from tillbook import Sources, Warehouse
+from tillbook.operators.history import exchange_rows
 from tillbook.plans.lines import ticket_channels
 from tillbook.session import apply_job_settings
 from tillbook.sources import Layout, SchemaError, materialize
-from tillbook.sources.scratch import shared_folder, short_lived_scratch
+from tillbook.sources.scratch import keeps_only_result, shared_folder, short_lived_scratch
 
 
 @pytest.fixture
@@ -68,6 +69,19 @@ def test_short_lived_scratch_removes_only_its_own_files(spark):
     assert remaining == [True, False, True]
 
 
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    @keeps_only_result
+    def doubled(rows):
+        step = materialize(rows)
+        steps.extend(step.inputFiles())
+        return step.union(step)
+
+    assert doubled(spark.range(3)).count() == 6
+    assert steps and not any(Path(urlparse(name).path).exists() for name in steps)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -101,33 +115,20 @@ def test_of_two_writers_the_later_one_fails(warehouse, rows):
     assert values(warehouse.table("t").read()) == [(1, "a")]
 
 
-def test_keys_are_inserted_replaced_and_deleted(warehouse, rows):
-    table = warehouse.table("t")
-    table.upsert(rows((1, "a"), (2, "b"), (2, "bb"), (None, "c")), ["key"])
-    table.upsert(rows((None, "d"), (3, "e")), ["key"])
-    table.refresh(rows((2, ""), (3, ""), (4, "")).select("key"), lambda _: rows((3, "f"), (4, "g")))
-
-    expected = [(1, "a"), (3, "f"), (4, "g"), (None, "d")]
-    assert values(warehouse.table("t").read()) == expected
-    assert values(table.read_last_write()) == [(3, "f"), (4, "g")]
-    table.compact()
-    assert values(table.read()) == expected
+def test_keys_are_inserted_replaced_and_deleted_in_their_own_partitions(warehouse, rows):
+    def filed(*pairs):
+        return rows(*pairs).withColumn("tens", F.floor(F.col("key") / 10))
 
+    table = warehouse.table("t", Layout(partition_by=("tens",)))
+    table.replace(filed((1, "a"), (11, "b"), (11, "bb"), (12, "c"), (20, "d"), (100, "e"), (None, "f")))
+    before = set(table.read().inputFiles())
 
-def test_small_writes_are_compacted_without_rewriting_the_large_one(spark, warehouse):
-    table = warehouse.table("t")
-    large = spark.range(0, 5000, 1, 1).selectExpr("id AS key", "sha(string(id)) AS value")
-    table.replace(large, origin="test")
-    [large_file] = table.read().inputFiles()
-
-    for number in range(17):
-        table.upsert(spark.sql(f"SELECT {number // 2}L AS key, '{number}' AS value"), ["key"])
+    exchange_rows(table, filed((11, ""), (20, ""), (30, "")), ["key"], filed((11, "g"), (30, "h")))
 
-    assert large_file in table.read().inputFiles() and len(table.unused_folders()) == 2 * 16
-    assert values(table.read().where("length(value) < 3")) == [
-        (key, str(min(2 * key + 1, 16))) for key in range(9)
-    ]
-    assert (table.read().count(), table.notes) == (5000, {"origin": "test"})
+    stored = warehouse.table("t")
+    assert "".join(value for _, value, _ in values(stored.read())) == "agchef"
+    assert len(before & set(stored.read().inputFiles())) == 3
+    assert values(stored.read([(1,), (None,)]), "key") == [(11,), (12,), (None,)]
 
 
 def test_a_split_with_an_empty_side_still_gives_two_tables(warehouse, rows):
@@ -136,10 +137,10 @@ def test_a_split_with_an_empty_side_still_gives_two_tables(warehouse, rows):
     assert (values(large.read()), large.read().columns) == ([], ["key", "value"])
 
 
-def test_every_short_text_of_awkward_characters_survives_csv(spark, warehouse):
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_every_short_text_of_awkward_characters_survives_export(spark, warehouse, file_format):
     characters = '",\\\r\n\t\x00\ufeff #a🏕'
     texts = [None, *("".join(text) for n in range(5) for text in product(characters, repeat=n))]
     written = [(number, text, text) for number, text in enumerate(texts)]
-    table = warehouse.table("t", Layout(file_format="csv"))
-    table.replace(spark.createDataFrame(written, "number long, inner string, last string"))
-    assert values(table.read()) == written
+    given = spark.createDataFrame(written, "number long, inner string, last string")
+    assert values(warehouse.export("t", given, file_format)) == written

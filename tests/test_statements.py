@@ -1,27 +1,43 @@
 """Every job that has a plain SQL statement returns exactly what that statement does."""
 
 import inspect
+import threading
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.duck import assert_matches, statements
 from tillbook.catalog import find_jobs
 
 JOBS = {name: job for name, job in find_jobs().items() if name in statements()}
 
+# The plans of what the job on this thread has written: stored tables and intermediate results.
+written = threading.local()
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def writer_that_records(rows: DataFrame) -> DataFrameWriter:
+    getattr(written, "plans", []).append(plan_of(rows))
+    return DataFrameWriter(rows)
+
 
 def compare(spark, name: str, tables: Path, warehouse: Path) -> int:
-    """Run one job, check its rows and its plan, and return the number of rows."""
-    job = JOBS[name]
+    """Run one job, check its rows and all its plans, and return the number of rows."""
+    job, written.plans = JOBS[name], []
     stores_tables = "warehouse" in inspect.signature(job).parameters
     result = job(spark, tables, **({"warehouse": str(warehouse)} if stores_tables else {}))
     rows = assert_matches(result, statements()[name], tables)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for operator in ("CartesianProduct", "NestedLoop", "Python"):
-        assert operator not in plan
+    for plan in (*written.plans, plan_of(result)):
+        # The only products are those of `expand`, each of which is first spread over all cores.
+        products = plan.count("CartesianProduct") + plan.count("NestedLoop")
+        assert "Python" not in plan and products == plan.count("RoundRobinPartitioning")
     return rows
 
 
@@ -37,12 +53,13 @@ def comparisons(request, spark, tables, tmp_path_factory) -> Iterator[dict[str,
     packages = {name: JOBS[name].__module__.rpartition(".")[0] for name in JOBS if name in selected}
     lanes = {package: ThreadPoolExecutor(max_workers=1) for package in set(packages.values())}
     warehouses = tmp_path_factory.mktemp("warehouses")
-    yield {
-        name: lanes[package].submit(compare, spark, name, tables, warehouses / package)
-        for name, package in packages.items()
-    }
-    for lane in lanes.values():
-        lane.shutdown(cancel_futures=True)
+    with patch.object(type(spark.range(0)), "write", property(writer_that_records)):
+        yield {
+            name: lanes[package].submit(compare, spark, name, tables, warehouses / package)
+            for name, package in packages.items()
+        }
+        for lane in lanes.values():
+            lane.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -3,17 +3,29 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import NOON, delivery, line, tax, tender, values, write_sources, write_table
+from tests.builders import (
+    NOON,
+    delivery,
+    line,
+    plain_dimensions,
+    tax,
+    tender,
+    values,
+    write_sources,
+    write_table,
+)
 from tests.duck import assert_matches, statements
 from tests.stops import stopped_before
+from tests.work import counted_work
 from tillbook import ReportConfig, Warehouse
 from tillbook.catalog import find_jobs
 from tillbook.plans.lines_sql import LIVE_LINES
+from tillbook.session import STREAM_SETTINGS
 from tillbook.sources import FACTS
 from tillbook.streaming.ingest import stream_line_ingest
 from tillbook.streaming.runner import Pace
@@ -82,7 +94,7 @@ def test_in_shuffled_batches_with_repeats_and_a_stop(spark, tmp_path, name):
 def test_late_lines_are_set_aside_whole_and_once(spark, awkward, tmp_path):
     stream_hourly_sales(spark, awkward, warehouse=str(tmp_path))
     late = f"""
-    SELECT * EXCLUDE (sold_on) FROM {LIVE_LINES}
+    SELECT * EXCLUDE (sold_on), loaded_ts::DATE AS load_date FROM {LIVE_LINES}
     WHERE ticket_ts IS NULL OR loaded_ts > ticket_ts + INTERVAL 24 HOUR
     """
     assert assert_matches(Warehouse(spark, tmp_path).table("set_aside_lines").read(), late, awkward)
@@ -90,7 +102,7 @@ def test_late_lines_are_set_aside_whole_and_once(spark, awkward, tmp_path):
 
 def test_landed_lines_keep_all_their_columns_in_month_folders(spark, awkward, tmp_path):
     stream_line_ingest(spark, awkward, warehouse=str(tmp_path))
-    stored = spark.table("landed_lines").drop("sale_month", "is_late")
+    stored = spark.table("landed_lines").drop("sale_month", "load_date", "is_late")
     assert_matches(stored, "SELECT DISTINCT * FROM ticket_line", awkward)
     assert list(tmp_path.glob("landed_lines/rows/*/sale_month=2023-03-01/*.parquet"))
 
@@ -118,15 +130,16 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path):
 
     assert sessions_after(0, 60, 200) == [(1, 1), (1, 1), (1, 1)]
     assert sessions_after(30, 60) == [(1, 1), (3, 1)]
-    assert Warehouse(spark, warehouse).table("cashier_sessions").read_last_write().count() == 1
+    over_two_weeks = range(230, 20_000, 30)
+    assert sessions_after(*over_two_weeks) == [(3, 1), (len(over_two_weeks) + 1, 1)]
+    assert sessions_after(20_000) == [(3, 1), (len(over_two_weeks) + 2, 1)]
 
 
-def test_a_running_stream_takes_in_new_files_and_compacts_its_tables(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillbook.sources.warehouse._WRITES_PER_COMPACTION", 2)
+def test_a_running_stream_takes_in_new_files(spark, tmp_path):
     feed, warehouse = Feed(tmp_path / "feed", awkward_tables()), Warehouse(spark, tmp_path / "live")
     kinds = ["sale", "sale", "return", "sale", "return"]
     newest_first = [
-        line(str(age), rfid="tag", line_type=kind, ticket_ts=NOON - timedelta(days=age))
+        line(str(age), rfid="tag", line_type=kind, ticket_ts=NOON - timedelta(days=20 * age))
         for age, kind in enumerate(kinds)
     ]
     feed.deliver(ticket_line=newest_first[:1])
@@ -148,7 +161,44 @@ def test_a_running_stream_takes_in_new_files_and_compacts_its_tables(spark, tmp_
                 query.stop()
 
     assert values(running.result(), "state", "times_sold", "conflicts") == [("sold", 3, 1)]
-    assert warehouse.table("tag_lines").unused_folders()
+    assert all(spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
+
+
+def trading_days(first: int, last: int) -> dict[str, list]:
+    """Six tagged returns on each of these days, counted back from `NOON`, with rising numbers."""
+    facts = {name: [] for name in FACTS}
+    for age in range(first, last - 1, -1):
+        for number in range(6):
+            ticket, moment = f"7-440-1-{10_000 - 6 * age + number}", NOON - timedelta(days=age)
+            times = {"ticket_ts": moment, "loaded_ts": moment}
+            facts["ticket_line"].append(line(ticket, rfid=ticket, line_type="return", **times))
+            facts["delivery"].append(delivery(ticket, loaded_ts=moment))
+            facts["tender"].append(tender(ticket, loaded_ts=moment))
+            facts["line_tax"].append(tax(ticket, loaded_ts=moment))
+    return facts
+
+
+@pytest.mark.parametrize("name", RESULT_TABLES)
+def test_a_days_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, name):
+    def rows_read_for_one_day(history_days: int) -> int:
+        folder = tmp_path / str(history_days)
+        feed = Feed(folder / "feed", plain_dimensions())
+        feed.deliver(**trading_days(history_days, 1))
+        find_jobs()[name](spark, feed.folder, warehouse=str(folder / "tables"))
+        feed.deliver(**trading_days(0, 0))
+        with counted_work(spark) as work:
+            find_jobs()[name](spark, feed.folder, warehouse=str(folder / "tables"))
+        return work.rows_read
+
+    assert 0 < rows_read_for_one_day(200) <= 1.5 * rows_read_for_one_day(20)
+
+
+@pytest.mark.parametrize("name", ["stream_comparable_performance", "stream_ticket_ledger"])
+def test_a_report_stream_resumes_under_a_later_run_date(spark, awkward, tmp_path, name):
+    job = find_jobs()[name]
+    earlier = job(spark, awkward, ReportConfig(run_date=date(2022, 12, 20)), str(tmp_path)).count()
+    resumed = job(spark, awkward, warehouse=str(tmp_path))
+    assert assert_matches(resumed, statements()[name], awkward) != earlier
 
 
 def test_a_stream_is_not_continued_under_other_parameters(spark, tmp_path):

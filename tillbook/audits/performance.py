@@ -16,7 +16,7 @@ from tillbook.maintenance.incremental import arrived_before
 from tillbook.operators.joins import stack
 from tillbook.operators.lines import with_values
 from tillbook.operators.periods import is_near_compared_days, report_days
-from tillbook.plans.ledger import corrected_postings
+from tillbook.plans.ledger import LEDGER_BY_MONTH, build_ledger, corrected_postings
 from tillbook.plans.lines import with_derived_keys
 from tillbook.plans.performance import (
     CELL_KEY,
@@ -26,7 +26,7 @@ from tillbook.plans.performance import (
     sold_cells,
 )
 from tillbook.plans.report import LEDGER, CashReport
-from tillbook.sources import Source, Sources
+from tillbook.sources import Source, Sources, materialize
 
 _AUDITED = ("qty", "gross")
 
@@ -98,18 +98,16 @@ def performance_restatement(
 
 
 def correction_impact(
-    spark: SparkSession,
-    source: Source,
-    config: ReportConfig = DEFAULT_CONFIG,
-    warehouse: str | None = None,
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each store's monthly gross and growth under both counting rules, side by side.
 
     This shows readers beforehand what a switch to the corrected report would change for them.
-    Months that are zero throughout are left out.
+    Both sides come from the same facts. Months that are zero throughout are left out.
     """
     sources, as_written = Sources.open(spark, source), config.as_written()
-    ledger = CashReport(spark, sources, as_written, warehouse).stored(LEDGER)
+    ledger = build_ledger(sources, as_written).select("year", "month", *CELL_KEY, *_AUDITED)
+    ledger = materialize(LEDGER_BY_MONTH.arrange(ledger), LEDGER_BY_MONTH.partition_by)
     cells = {
         "as_written": _as_written_cells(ledger, sources.calendar, as_written),
         "corrected": _corrected_cells(_near_compared_days(sources, config), config.corrected()),

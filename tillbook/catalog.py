@@ -6,7 +6,8 @@ A job is any public function whose first two parameters are `spark` and `source`
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,15 +16,18 @@ JOB_PACKAGES = ("plans", "maintenance", "audits", "analytics", "estimates", "mod
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every job under its function name, grouped by package."""
-    jobs = {}
+def job_modules() -> Iterator[ModuleType]:
+    """Every module of the `JOB_PACKAGES`."""
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"tillbook.{name}")
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name)).values()
-            jobs |= {job.__name__: job for job in members if _is_job(job)}
-    return jobs
+            yield importlib.import_module(found.name)
+
+
+def find_jobs() -> dict[str, Job]:
+    """Every job under its function name, grouped by package."""
+    members = (member for module in job_modules() for member in vars(module).values())
+    return {job.__name__: job for job in members if _is_job(job)}
 
 
 def purpose(job: Job) -> str:

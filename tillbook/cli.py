@@ -28,17 +28,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:34}{purpose(job)}")
     elif options.command == "unused":
-        for table in Warehouse(build_session(), options.warehouse).tables():
-            for folder in table.unused_folders():
-                print(folder)
+        for folder in Warehouse(build_session(), options.warehouse).unused_folders():
+            print(folder)
     else:
         _run(jobs[options.job], options, parser)
 
 
 def _run(job: Job, options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    accepted = inspect.signature(job).parameters.keys()
+    if "warehouse" in accepted and not options.warehouse:
+        parser.error(f"{options.job} stores tables, so it needs --warehouse")
     spark = build_session(f"tillbook {options.job}")
     parameters = _job_parameters(spark, options)
-    if unused := parameters.keys() - inspect.signature(job).parameters.keys():
+    if "run_dates" in accepted and options.run_date:
+        parameters["run_dates"] = [parameters["config"].run_date]
+    if unused := parameters.keys() - accepted:
         parser.error(f"{options.job} takes no {' or '.join(sorted(unused))} options")
     source = options.source or Sources.from_catalog(spark, options.database)
     result = job(spark, source, **parameters)

@@ -40,8 +40,8 @@ SERVICE_ITEMS = (
 class Mode(StrEnum):
     """Which counting rules the report follows.
 
-    `AS_WRITTEN` gives the figures that the business has always published, known double counts
-    included. `CORRECTED` removes those double counts. The README lists the differences.
+    `AS_WRITTEN` counts some sales more than once, and `CORRECTED` removes those double counts. The
+    README lists the differences.
     """
 
     AS_WRITTEN = "as_written"
@@ -104,5 +104,9 @@ class ReportConfig:
         """A digest, stored with each table, that tells which parameters built it."""
         return hashlib.sha256(repr(self).encode()).hexdigest()[:16]
 
+    def rules_fingerprint(self) -> str:
+        """The same for tables that follow the clock, and so must outlast a change of run date."""
+        return replace(self, run_date=date.max, preview_rows=0).fingerprint()
+
 
 DEFAULT_CONFIG = ReportConfig()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.measures import unit_total
 from tillbook.functions.predicates import any_of, is_dated_between
-from tillbook.plans.ledger import build_ledger
-from tillbook.sources import Layout, Source, Sources, Warehouse
+from tillbook.maintenance.growing import clock_notes, last_run_date
+from tillbook.plans.ledger import LEDGER_BY_MONTH, build_ledger
+from tillbook.sources import Source, Sources, Warehouse
 
 LEDGER_HISTORY = "ledger_history"
 
@@ -22,17 +23,20 @@ class Backfill:
     """A ledger table split by year and month, which knows the months that are finished.
 
     A month is recorded as finished in the same commit as its rows. A half-written month is thus
-    invisible, and still pending at the next start.
+    invisible, and still pending at the next start. A later run date reopens the last month.
     """
 
     def __init__(self, warehouse: Warehouse, sources: Sources, config: ReportConfig) -> None:
-        self.table = warehouse.table(config.table_name(LEDGER_HISTORY), Layout(("year", "month")))
-        self.table.expect_notes(parameters=config.fingerprint())
+        self.table = warehouse.table(config.table_name(LEDGER_HISTORY), LEDGER_BY_MONTH)
         self._sources = sources
         self._config = config
 
     def finished(self) -> set[Month]:
-        return {(year, month) for year, month in self.table.notes.get("finished", [])}
+        months = {(year, month) for year, month in self.table.notes.get("finished", [])}
+        reached = last_run_date(self.table, self._config)
+        if reached < self._config.run_date:
+            months.discard((reached.year, reached.month))
+        return months
 
     def pending(self) -> list[Month]:
         """The months from the start date to the run date that are not finished, oldest first."""
@@ -60,8 +64,8 @@ class Backfill:
         self.table.replace_partitions(
             build_ledger(sources, self._config),
             months,
-            parameters=self._config.fingerprint(),
             finished=sorted(self.finished() | set(months)),
+            **clock_notes(self._config),
         )
 
 

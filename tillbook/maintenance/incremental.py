@@ -1,8 +1,4 @@
-"""Keeping a stored ledger current without rebuilding it.
-
-A ledger row depends only on the fact rows of its own ticket. It is therefore enough to recompute
-the tickets that a load touches, from all that has arrived for them so far.
-"""
+"""Keeping a stored ledger current, load by load."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.dates import local_time
-from tillbook.operators.history import facts_of
-from tillbook.operators.joins import stack
+from tillbook.maintenance.growing import GrowingLedger
+from tillbook.operators.joins import join_summary, stack
 from tillbook.plans.ledger import LEDGER_SOURCES, build_ledger
-from tillbook.sources import FACTS, Source, Sources, StoredTable, Warehouse
+from tillbook.sources import FACTS, Source, Sources, Warehouse
 
 MERGED_LEDGER = "merged_ledger"
 
@@ -49,13 +45,32 @@ def arrived_before(sources: Sources, moment: datetime | None) -> Sources:
     return sources.map_facts(lambda fact: fact.where(F.col("loaded_ts") < local_time(moment)))
 
 
-def merge_load(table: StoredTable, sources: Sources, load: Load, config: ReportConfig) -> None:
-    """Bring `table` up to the end of `load`, unless it is there already.
+def arrivals_since(sources: Sources, moment: datetime | None) -> DataFrame:
+    """`ticket_id` and `loaded_ts` of the fact rows from `moment` on, or of all if that is None."""
+    arrivals = stack(sources.table(name).select("ticket_id", "loaded_ts") for name in FACTS)
+    return arrivals if moment is None else arrivals.where(F.col("loaded_ts") >= local_time(moment))
+
+
+def merge_load(warehouse: Warehouse, sources: Sources, load: Load, config: ReportConfig) -> None:
+    """Bring the merged ledger up to the end of `load`, unless it is there already.
 
     A load without an end can still grow, so it is merged again each time it is given.
     """
-    table.expect_notes(parameters=config.fingerprint())
-    cutoffs = table.notes.get("cutoffs", [])
+
+    def with_last_load(facts: Sources, config: ReportConfig) -> DataFrame:
+        rows = build_ledger(facts, config)
+        if not cutoffs:
+            return rows.withColumn("last_load", F.lit(1))
+        starts = F.lit(cutoffs).cast("array<timestamp_ntz>")
+        last_load = F.size(F.filter(starts, lambda start: start <= F.col("last_ts"))) + 1
+        tickets = arrivals_since(facts, None).groupBy("ticket_id")
+        loads = tickets.agg(F.max("loaded_ts").alias("last_ts"))
+        return join_summary(rows, loads, ["ticket_id"]).select(
+            *rows.columns, last_load.alias("last_load")
+        )
+
+    ledger = GrowingLedger(warehouse, config.table_name(MERGED_LEDGER), config, with_last_load)
+    cutoffs = ledger.table.notes.get("cutoffs", [])
     if load.number <= len(cutoffs):
         return
     if load.number > len(cutoffs) + 1:
@@ -64,21 +79,12 @@ def merge_load(table: StoredTable, sources: Sources, load: Load, config: ReportC
         raise ValueError(f"load {load.number} must start at {cutoffs[-1]}, where the last ended")
 
     arrived = arrived_before(sources, load.end)
-    notes = {
-        "parameters": config.fingerprint(),
-        "last_load": load.number,
-        "cutoffs": [*cutoffs, str(load.end)] if load.end else cutoffs,
-    }
-
-    def ledger_of(facts: Sources) -> DataFrame:
-        return build_ledger(facts, config).withColumn("last_load", F.lit(load.number))
-
-    if load.start is None:
-        table.replace(ledger_of(arrived), **notes)
-        return
-    arrivals = stack(arrived.table(name).select("ticket_id", "loaded_ts") for name in FACTS)
-    touched = arrivals.where(F.col("loaded_ts") >= local_time(load.start)).select("ticket_id")
-    table.refresh(touched.distinct(), lambda keys: ledger_of(facts_of(arrived, keys)), **notes)
+    ledger.merge(
+        arrivals_since(arrived, load.start),
+        arrived,
+        last_load=load.number,
+        cutoffs=[*cutoffs, str(load.end)] if load.end else cutoffs,
+    )
 
 
 def ledger_incremental_merge(
@@ -93,12 +99,10 @@ def ledger_incremental_merge(
     A late tender can make a ticket appear and a late tax row can take the place of a null rate,
     so a merge inserts, replaces and deletes. After a stop it resumes with the unfinished load.
 
-    A table keeps its parameters for life, so give one that is to grow a run date far ahead. Each
-    scheduled run then passes the earlier cutoffs and one more.
+    Each scheduled run passes the earlier cutoffs and one more, and may move the run date forward.
     """
-    sources = Sources.open(spark, source)
+    sources, tables = Sources.open(spark, source), Warehouse(spark, warehouse)
     sources.check(*LEDGER_SOURCES)
-    table = Warehouse(spark, warehouse).table(config.table_name(MERGED_LEDGER))
     for load in loads_between(cutoffs):
-        merge_load(table, sources, load, config)
-    return table.publish()
+        merge_load(tables, sources, load, config)
+    return tables.table(config.table_name(MERGED_LEDGER)).publish()

@@ -1,6 +1,11 @@
 """What the maintenance jobs return, in plain DuckDB SQL, under the default parameters."""
 
+from datetime import date
+
+from tillbook.maintenance.rolling import RUN_DATES
 from tillbook.plans.ledger_sql import LEDGER_DISPLAY, TICKET_LEDGER
+from tillbook.plans.lines_sql import ALL_LINES, money, on_run_date, units
+from tillbook.plans.performance_sql import COMPARABLE_PERFORMANCE
 from tillbook.sources import FACTS
 
 ARRIVALS = " UNION ALL ".join(f"SELECT ticket_id, loaded_ts FROM {name}" for name in FACTS)
@@ -48,3 +53,41 @@ WITH expired AS (
     """
     for name in FACTS
 )
+
+RECEIPT_ARCHIVE = f"""
+SELECT ticket_id, count(*) FILTER (kind = 'line') AS lines,
+       count(*) FILTER (kind = 'line tax') AS line_taxes,
+       count(*) FILTER (kind = 'loose tax') AS loose_taxes,
+       count(*) FILTER (kind = 'tender') AS tenders,
+       count(*) FILTER (kind = 'delivery') AS deliveries,
+       {money("gross")} AS gross, min(ticket_ts) AS first_ticket_ts,
+       max(loaded_ts) AS last_loaded_ts
+FROM (SELECT *, 'line' AS kind FROM {ALL_LINES}
+      UNION ALL BY NAME SELECT *, 'tender' AS kind FROM tender
+      UNION ALL BY NAME SELECT *, 'delivery' AS kind FROM delivery
+      UNION ALL BY NAME SELECT *, 'line tax' AS kind
+          FROM line_tax SEMI JOIN ticket_line USING (ticket_id, line_no)
+      UNION ALL BY NAME SELECT *, 'loose tax' AS kind
+          FROM line_tax ANTI JOIN ticket_line USING (ticket_id, line_no))
+GROUP BY ticket_id
+"""
+
+
+def as_loaded_on(day: date, statement: str) -> str:
+    """A statement under another run date, over the fact rows that were loaded by then."""
+    facts = (f"{name} AS (FROM main.{name} WHERE loaded_ts::DATE <= '{day}')" for name in FACTS)
+    return f"WITH {', '.join(facts)} FROM ({on_run_date(day, statement)})"
+
+
+REPORT_ROLL_FORWARD = " UNION ALL ".join(
+    f"""
+    SELECT DATE '{day}' AS run_date, store_number, currency_code, count(ticket_id) AS ledger_rows,
+           {units("qty")} AS ledger_qty, count(*) - count(ticket_id) AS cells,
+           {units("qty_n")} AS qty_n, {units("qty_n_1")} AS qty_n_1,
+           {money("gross_n")} AS gross_n, {money("gross_n_1")} AS gross_n_1
+    FROM (({as_loaded_on(day, TICKET_LEDGER)})
+          UNION ALL BY NAME ({as_loaded_on(day, COMPARABLE_PERFORMANCE)}))
+    GROUP BY store_number, currency_code
+    """
+    for day in RUN_DATES
+)

@@ -1,15 +1,10 @@
 """Dense grids, for reports that show a row even where nothing was sold."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-# The most axis values that are held in one array.
-BLOCK_VALUES = 2048
 
 
 def for_each_value(rows: DataFrame, name: str, values: Sequence) -> DataFrame:
@@ -36,35 +31,14 @@ def fill_idle_days(
     )
 
 
-def expand(rows: DataFrame, *axes: DataFrame, block_values: int = BLOCK_VALUES) -> DataFrame:
+def expand(rows: DataFrame, *axes: DataFrame) -> DataFrame:
     """Repeat every row for each combination of one row from every axis.
 
-    Grid rows are generated where they are used. Only the product with the first axis is
-    shuffled, to give every core a part of it, so the longest axis should come first.
+    This is for results that are a product by definition, of distinct values and never of facts.
+    The grid so far is spread over all cores before each axis multiplies it. The last product is
+    thus never shuffled, so the longest axis should come last.
     """
-    first, *others = axes
-    grid = _along(rows, first, block_values)
-    if others:
-        grid = grid.repartition(rows.sparkSession.sparkContext.defaultParallelism, *grid.columns)
-    for axis in others:
-        grid = _along(grid, axis, block_values)
-    return grid
-
-
-def _along(rows: DataFrame, axis: DataFrame, block_values: int) -> DataFrame:
-    """An axis found to be short becomes a constant of the plan. A longer one stays distributed."""
-    head = axis.select(F.to_json(F.struct("*"))).head(block_values + 1)
-    if len(head) > block_values:
-        return _along_blocks(rows, axis, math.ceil(axis.count() / block_values))
-    values = "[" + ",".join(value for (value,) in head) + "]"
-    return rows.select("*", F.inline(F.from_json(F.lit(values), ArrayType(axis.schema))))
-
-
-def _along_blocks(rows: DataFrame, axis: DataFrame, blocks: int) -> DataFrame:
-    block = F.pmod(F.xxhash64(*axis.columns), F.lit(blocks)).alias("_block")
-    packed = axis.groupBy(block).agg(F.collect_list(F.struct(*axis.columns)).alias("_values"))
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(packed, "_block")
-        .select(*rows.columns, F.inline("_values"))
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    for axis in axes:
+        rows = rows.repartition(cores).crossJoin(axis)
+    return rows

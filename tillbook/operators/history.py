@@ -1,17 +1,27 @@
-"""Finding the past rows of a few keys in a large table that grows in order of arrival."""
+"""Reading and changing the few weeks of a long history that new rows concern."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
 from tillbook.functions.dates import ColumnOrName, day_of, week_start
 from tillbook.functions.predicates import any_of
-from tillbook.sources import Sources
+from tillbook.operators.joins import join_summary
+from tillbook.sources import Layout, StoredTable
 
 # A filter on weeks is kept to this many date ranges, by also covering the shortest gaps.
 MAX_RANGES = 16
 
+WEEK = "week_start"
+BY_WEEK = Layout(partition_by=(WEEK,))
+
+
+def with_week(rows: DataFrame, time: ColumnOrName) -> DataFrame:
+    """Add the column that files each row of a `BY_WEEK` table under the week of `time`."""
+    return rows.withColumn(WEEK, week_start(time))
+
 
 def weeks_of(rows: DataFrame, time: ColumnOrName) -> list[date]:
     """The Mondays of the weeks in which `rows` fall, in order."""
@@ -31,17 +41,17 @@ def covering(time: str, weeks: Iterable[date]) -> Column:
     )
 
 
-def rows_of(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a wide `history` that match `keys`.
+def exchange_rows(
+    table: StoredTable, places: DataFrame, key: Sequence[str], rows: DataFrame, **notes: Any
+) -> None:
+    """Put `rows` in place of the stored rows of some keys: insert, replace and delete at once.
 
-    A first pass reads only the key and `loaded_ts`, to learn in which weeks such rows arrived.
-    The other columns are then read from the files of those weeks alone.
+    `places` has each such `key` with every partition that it may be stored in. Only those
+    partitions are read and written anew.
     """
-    matches = history.join(keys, keys.columns, "left_semi")
-    return matches.where(covering("loaded_ts", weeks_of(matches, "loaded_ts")))
-
-
-def facts_of(sources: Sources, tickets: DataFrame) -> Sources:
-    """The sources with the four facts reduced to all rows of the given `ticket_id` values."""
-    reduced = sources.map_facts(lambda fact: fact.join(tickets, "ticket_id", "left_semi"))
-    return reduced.with_tables(ticket_line=rows_of(sources.ticket_line, tickets))
+    if not table.exists:
+        table.replace(rows, **notes)
+        return
+    partitions = table.partitions_of(places)
+    others = join_summary(table.read(partitions), places.select(*key).distinct(), key, "left_anti")
+    table.replace_partitions(rows.unionByName(others), partitions, **notes)

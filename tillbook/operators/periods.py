@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import ReportConfig
-from tillbook.functions.dates import day_of
+from tillbook.functions.dates import day_of, month_start
 from tillbook.functions.predicates import is_dated_between, is_year_to_date
 
 
@@ -25,6 +25,13 @@ def is_near_compared_days(calendar: DataFrame, config: ReportConfig) -> Column:
     return current | is_dated_between(min(comparable), max(comparable)) if comparable else current
 
 
+def is_in_compared_months(calendar: DataFrame, config: ReportConfig) -> Column:
+    """The `year` and `month` hold a report day or a comparable day, which prunes a stored ledger."""
+    days = day_roles(report_days(calendar, config))
+    months = {month for (month,) in days.select(month_start("day")).dropna().collect()}
+    return F.make_date("year", "month", F.lit(1)).isin(sorted(months))
+
+
 def day_roles(days: DataFrame) -> DataFrame:
     """Per calendar row, the two days whose sales it shows: `sale_date`, `day`, `is_current`."""
     roles = F.array(

@@ -22,9 +22,10 @@ from tillbook.plans.lines import (
     reported_lines,
     with_derived_keys,
 )
-from tillbook.sources import FACTS, LINE_KEY, Source, Sources
+from tillbook.sources import FACTS, LINE_KEY, Layout, Source, Sources
 
 LEDGER_SOURCES = (*FACTS, "sku", "store", "currency", "tender_type")
+LEDGER_BY_MONTH = Layout(partition_by=("year", "month"))
 
 LEDGER_COLUMNS = (
     "year", "month", "week", "ticket_id", "cashier_id", "country_code", "store_name",

@@ -71,10 +71,15 @@ def payments_by_ticket(tender: DataFrame, tender_type: DataFrame) -> DataFrame:
     return by_payment.agg(F.count("*").alias("tender_rows"))
 
 
+def reported_rates(line_tax: DataFrame, config: ReportConfig) -> DataFrame:
+    """The line and the rate, as text, of every tax row that the report does not ignore."""
+    rate = format_tax_rate(F.col("tax_pct")).alias("tax_rate")
+    return line_tax.where(predicates.is_reported_tax(config)).select(*LINE_KEY, rate)
+
+
 def rates_by_line(line_tax: DataFrame, config: ReportConfig) -> DataFrame:
     """Each taxed line's distinct rates as text. Percentages that read the same are one rate."""
-    rate = format_tax_rate(F.col("tax_pct")).alias("tax_rate")
-    return line_tax.where(predicates.is_reported_tax(config)).select(*LINE_KEY, rate).distinct()
+    return reported_rates(line_tax, config).distinct()
 
 
 def attach_channels(lines: DataFrame, sources: Sources, config: ReportConfig) -> DataFrame:

@@ -4,6 +4,9 @@ Like every `_sql` module, this states what its jobs return as directly as possib
 regard to scale. The tests compare each job with its statement.
 """
 
+import re
+from datetime import date
+
 from tillbook.config import INSTORE_CODES, OUTSTORE_CODES, REPORTED_STORES, SERVICE_ITEMS
 
 
@@ -17,6 +20,12 @@ def units(quantity: str) -> str:
     return f"coalesce(sum({quantity}), 0)::BIGINT"
 
 
+def on_run_date(day: date, statement: str) -> str:
+    """A statement with another run date, and that year's first day, in place of the default."""
+    dates = {"'2023-03-31'": day, "'2023-01-01'": day.replace(month=1, day=1)}
+    return re.sub("|".join(dates), lambda found: f"'{dates[found[0]]}'", statement)
+
+
 ALL_LINES = "(SELECT DISTINCT * FROM ticket_line)"
 
 LIVE_LINES = """(

@@ -11,7 +11,13 @@ from tillbook.functions.measures import MEASURES, as_measure, or_zero
 from tillbook.functions.predicates import is_nonzero
 from tillbook.operators.grid import expand, for_each_value
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.periods import assign_to_report_days, comparable, current, report_days
+from tillbook.operators.periods import (
+    assign_to_report_days,
+    comparable,
+    current,
+    is_in_compared_months,
+    report_days,
+)
 from tillbook.sources import materialize
 
 STORE_IDENTITY = ("country_code", "store_name", "store_number")
@@ -53,9 +59,9 @@ def build_spine(ledger: DataFrame, calendar: DataFrame, config: ReportConfig) ->
     seen = materialize(ledger.select(*STORE_COLUMNS, "payment_method", "universe_label").distinct())
     grid = expand(
         in_both_channels(observed_stores(seen)),
-        report_days(calendar, config).withColumns(date_parts("sale_date")),
         observed_values(seen, "payment_method"),
         observed_values(seen, "universe_label"),
+        report_days(calendar, config).withColumns(date_parts("sale_date")),
     )
     return grid.select(*SPINE_COLUMNS)
 
@@ -81,6 +87,7 @@ def period_sums(
     for suffix, period in (("n", current), ("n_1", comparable)):
         totals.append(F.count(period("sale_date")).alias(f"rows_{suffix}"))
         totals += [F.sum(period(name)).alias(f"{name}_{suffix}") for name in measures]
+    ledger = ledger.where(is_in_compared_months(calendar, config))
     return assign_to_report_days(ledger, calendar, config).groupBy(*match_key(config)).agg(*totals)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.measures import unit_total
 from tillbook.operators.joins import stack
-from tillbook.plans.ledger import build_display, build_ledger
+from tillbook.plans.ledger import LEDGER_BY_MONTH, build_display, build_ledger
 from tillbook.plans.performance import (
     build_performance,
     build_preview,
@@ -28,6 +28,7 @@ PREVIEW = "active_payment_methods"
 
 # The stages in the order they run, each with the quantity column that the manifest totals.
 STAGES = {LEDGER: "qty", DISPLAY: "qty", SPINE: None, PERFORMANCE: "qty_n", PREVIEW: None}
+LAYOUTS = {LEDGER: LEDGER_BY_MONTH}
 
 
 class CashReport:
@@ -43,7 +44,9 @@ class CashReport:
         self._sources = Sources.open(spark, source)
         self._config = config
         tables = Warehouse(spark, warehouse)
-        self._tables = {stage: tables.table(config.table_name(stage)) for stage in STAGES}
+        self._tables = {
+            stage: tables.table(config.table_name(stage), LAYOUTS.get(stage)) for stage in STAGES
+        }
 
     def rebuild(self, stage: str) -> DataFrame:
         """Compute a stage from the stored stages before it, and replace its table in full."""

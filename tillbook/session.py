@@ -11,7 +11,11 @@ JOB_SETTINGS = {
     # Split sooner than by default: a hot key's rows compress well, and multiply after the join.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Keep streaming state on the executors' disks and not on their heaps.
+}
+
+# Keep streaming state on the executors' disks and not on their heaps. These settings hold only
+# while one of the library's own streams starts.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -19,9 +23,9 @@ JOB_SETTINGS = {
 }
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Fill in `JOB_SETTINGS`. A value that the deployment has chosen is left alone."""
-    for key, value in JOB_SETTINGS.items():
+def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> None:
+    """Fill in `settings`. A value that the deployment has chosen is left alone."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

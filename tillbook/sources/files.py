@@ -36,9 +36,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """The bytes stored under a subfolder."""
-        return self._fs.getContentSummary(self._path(name)).getLength()
+    def find(self, name: str, pattern: str) -> list[str]:
+        """The sorted paths under a subfolder that match a glob pattern, relative to it."""
+        found = self._fs.globStatus(self._path(f"{name}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(str(status.getPath()).split("/")[-depth:]) for status in found)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))

@@ -1,33 +1,36 @@
-"""Reader and writer options of the file formats that results are stored in."""
+"""Reader and writer options of the text formats that results are exported in."""
 
 from uuid import uuid4
 
-# RFC 4180 quoting. A null is an empty field and an empty text is a pair of quotes.
-_CSV_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+_DIALECTS = {
+    # RFC 4180 quoting. A null is an empty field and an empty text is a pair of quotes.
+    "csv": {
+        "header": "true",
+        "encoding": "UTF-8",
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+    # One document per line. The default format would cut times to milliseconds.
+    "json": {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
 # A CSV file with line breaks inside fields is read by a single task, so files are kept short.
-_CSV_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_options(file_format: str) -> dict[str, str]:
     """Options under which every value is written exactly as it is."""
-    if file_format != "csv":
-        return {}
-    return {**_CSV_DIALECT, "maxRecordsPerFile": str(_CSV_ROWS_PER_FILE)}
+    return {**_DIALECTS[file_format], "maxRecordsPerFile": str(_ROWS_PER_FILE)}
 
 
 def read_options(file_format: str) -> dict[str, str]:
     """Options that give back what `write_options` wrote."""
+    options = {**_DIALECTS[file_format], "mode": "FAILFAST"}
     if file_format != "csv":
-        return {}
+        return options
     # Spark reads any field equal to the null marker as null, even a quoted one. Under a marker
     # that no text equals, only the bare empty field is null.
-    return {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex}
+    return {**options, "multiLine": "true", "nullValue": uuid4().hex}

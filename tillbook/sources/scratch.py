@@ -1,7 +1,7 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -40,24 +40,24 @@ class ScratchTable(NamedTuple):
     remove: Callable[[], None]
 
 
-def scratch_table(rows: DataFrame) -> ScratchTable:
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> ScratchTable:
     """Write `rows` to a new folder under the shared one."""
     spark = rows.sparkSession
     folder = shared_folder(spark).make_temporary("tillbook-scratch")
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
     with with_defaults(spark, _FREE_SHUFFLES):
-        rows.write.mode("append").parquet(folder.location)
+        rows.write.parquet(folder.location, mode="append", partitionBy=list(partition_by))
     return ScratchTable(spark.read.schema(rows.schema).parquet(folder.location), folder.remove)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from there.
 
     This cuts the lineage as `checkpoint()` does. Being Parquet, the copy also lets each reader
     prune columns, and gives the planner a true size to choose joins by.
     """
-    return scratch_table(rows).rows
+    return scratch_table(rows, partition_by).rows
 
 
 def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -1,11 +1,10 @@
 """Named result tables that change all at once or not at all.
 
 Spark's own overwrite deletes a table before it writes the new one, so a stop in between loses
-both. Here each write goes to a new folder, and takes effect only when a small version file that
-lists the table's folders is renamed into place:
+both. Here each write goes to a new folder of plain Parquet, and takes effect only when a small
+version file that lists the table's folders is renamed into place:
 
     <warehouse>/<table>/rows/write=<id>/...     the rows of one write
-    <warehouse>/<table>/keys/write=<id>/...     keys whose earlier rows that write superseded
     <warehouse>/<table>/versions/<n>.json       the folders in force, and the writer's notes
 
 A job records its progress in the notes, so progress and data can never disagree. Each table has
@@ -14,24 +13,24 @@ one writer at a time. Earlier versions stay readable until their owner removes t
 
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillbook.sources import formats
 from tillbook.sources.files import Folder, TemporaryFolder
 from tillbook.sources.scratch import shared_folder
 
-_WRITE = "write"
+_SUPERSEDED_EXPORTS = "_superseded"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# The latest writes are rewritten as one once there are this many, none larger than those after it
-# together. A table thus keeps few folders, and a row is rewritten only as often as they double.
-_WRITES_PER_COMPACTION = 16
+# The values of a table's first partition columns: numbers, dates or plain words.
+Partition = Sequence[Any]
 
 
 @dataclass(frozen=True)
@@ -40,23 +39,28 @@ class Layout:
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    file_format: str = "parquet"
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by:
+            # Gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows
 
 
 @dataclass(frozen=True)
 class _Version:
-    """A version file. `row_folders` are in the order written, each with its size in bytes."""
-
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     layout: dict[str, Any] = field(default_factory=dict)
-    row_folders: dict[str, int] = field(default_factory=dict)
-    key: Sequence[str] = ()
-    key_folders: Sequence[str] = ()
+    kept_folders: Sequence[str] = ()
+    new_folders: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def with_changes(self, **changes: Any) -> "_Version":
-        return _Version(**{**vars(self), **changes})
+    @property
+    def folders(self) -> list[str]:
+        return [*self.kept_folders, *self.new_folders]
 
 
 class Warehouse:
@@ -72,9 +76,14 @@ class Warehouse:
         """The table of that name, which need not exist yet. An existing one knows its layout."""
         return StoredTable(self, name, layout)
 
-    def tables(self) -> list["StoredTable"]:
-        """Every table that has been written to, in order of name."""
-        return [self.table(name) for name in self.folder.children("") if name.isidentifier()]
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or unfinished writes, which the warehouse's owner may remove."""
+        tables = [self.table(name) for name in self.folder.children("") if name.isidentifier()]
+        exports = self.folder.children(_SUPERSEDED_EXPORTS)
+        return [
+            *(folder for table in tables for folder in table.unused_folders()),
+            *(self.folder / f"{_SUPERSEDED_EXPORTS}/{name}" for name in exports),
+        ]
 
     def split(
         self,
@@ -95,6 +104,26 @@ class Warehouse:
             table.adopt(staging, f"destination={table.name}", rows.select(*columns).schema)
         return tables
 
+    def export(
+        self, name: str, rows: DataFrame, file_format: str, layout: Layout = Layout()
+    ) -> DataFrame:
+        """Make `rows` all that `<warehouse>/<name>` holds, for any program, and read them back.
+
+        The files are complete before they get that name. An earlier export is kept aside.
+        """
+        staging = self.folder.make_temporary("_staging")
+        layout.arrange(rows).write.save(
+            f"{staging.location}/{name}",
+            format=file_format,
+            partitionBy=list(layout.partition_by),
+            **formats.write_options(file_format),
+        )
+        if self.folder.exists(name):
+            self.folder.rename(name, f"{_SUPERSEDED_EXPORTS}/{name}-{uuid4().hex}")
+        self.folder.rename(f"{staging.name}/{name}", name)
+        options = formats.read_options(file_format)
+        return self.spark.read.load(self.folder / name, file_format, rows.schema, **options)
+
 
 class StoredTable:
     """One table of a warehouse. Keyword arguments of the writing methods become its notes."""
@@ -127,15 +156,20 @@ class StoredTable:
         if self.exists and any(self.notes.get(name) != value for name, value in notes.items()):
             raise ValueError(f"table {self.name} was built with other {' or '.join(notes)}")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions of this table that `rows` would fall in."""
+        values = (F.col(name).cast("string") for name in self._layout.partition_by)
+        return rows.select(*values).distinct().collect()
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The table as it is now, or some partitions of it. Later writes do not change the rows."""
         if not self.exists:
             raise FileNotFoundError(f"no table {self.name} in {self._folder.location}")
-        return self._visible_rows(list(self._current.row_folders), self._current.key_folders)
+        return self._scan(self._current.folders if partitions is None else self._within(partitions))
 
     def read_last_write(self) -> DataFrame:
-        """The rows that the latest `append`, `upsert` or `refresh` brought."""
-        return self._visible_rows(list(self._current.row_folders)[-1:], [])
+        """The rows that the latest write brought."""
+        return self._scan(self._current.new_folders)
 
     def publish(self) -> DataFrame:
         """Read the table and let `spark.table` and SQL find it under its name."""
@@ -145,85 +179,33 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table, whether or not it exists."""
-        write = self._write_rows(rows, self._new_write())
-        self._commit(_Version(), write, rows.schema, notes)
+        self._commit([], self._write(rows), rows.schema, notes)
 
     def adopt(self, staging: TemporaryFolder, part: str, schema: StructType) -> None:
         """Make a part of this run's staging folder the whole table. An absent part is empty."""
-        write = None
+        written = []
         if self._folder.exists(f"{staging.name}/{part}"):
-            write = self._new_write()
-            self._folder.rename(f"{staging.name}/{part}", f"{self.name}/rows/{write}")
-        self._commit(_Version(), write, schema, {})
+            written = [self._new_write()]
+            self._folder.rename(f"{staging.name}/{part}", f"{self.name}/rows/{written[0]}")
+        self._commit([], written, schema, {})
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add `rows` to the table."""
-        self._compact_if_due()
-        write = self._write_rows(rows, self._new_write())
-        self._commit(self._current, write, rows.schema, notes)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
-        """Add `rows`, each taking the place of the stored rows with the same key."""
-        if not self.exists:
-            self.replace(rows, **notes)
-            return
-        self._compact_if_due()
-        write = self._write_rows(rows, self._new_write())
-        keys = self._scan("rows", [write], rows.schema, self._layout).select(*key)
-        self._commit(self._supersede(self._current, keys, write), write, rows.schema, notes)
-
-    def refresh(
-        self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> None:
-        """Exchange all rows of `keys` for `rebuild(keys)`: insert, replace and delete at once.
-
-        Only the keys and their new rows are written, however large the table is.
-        """
-        self._compact_if_due()
-        write = self._new_write()
-        base = self._supersede(self._current, keys, write)
-        rows = rebuild(self._scan("keys", [write], keys.schema, Layout()).drop(_WRITE))
-        self._commit(base, self._write_rows(rows, write), rows.schema, notes)
+        self.replace_partitions(rows, [], **notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Sequence[int]], **notes: Any
+        self, rows: DataFrame, partitions: Iterable[Partition], **notes: Any
     ) -> None:
         """Exchange the listed partitions for `rows`. The files of the others stay as they are."""
-        columns = self._layout.partition_by
-        replaced = {
-            "/".join(f"{column}={value}" for column, value in zip(columns, values, strict=True))
-            for values in partitions
-        }
-        kept = {
-            leaf: self._size(leaf)
-            for folder in self._current.row_folders
-            for leaf in self._partition_folders(folder)
-            if leaf.partition("/")[2] not in replaced
-        }
-        write = self._write_rows(rows, self._new_write())
-        self._commit(self._current.with_changes(row_folders=kept), write, rows.schema, notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single write without its superseded rows."""
-        self.replace(self.read(), **self.notes)
+        replaced = set(self._within(partitions))
+        kept = [folder for folder in self._current.folders if folder not in replaced]
+        self._commit(kept, self._write(rows), rows.schema, notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which the warehouse's owner may remove."""
-        in_force = {"rows": self._current.row_folders, "keys": self._current.key_folders}
-        return [
-            self._folder / f"{self.name}/{kind}/{write}"
-            for kind, folders in in_force.items()
-            for write in self._folder.children(f"{self.name}/{kind}")
-            if write not in {folder.partition("/")[0] for folder in folders}
-        ]
-
-    @property
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._current.schema)
-
-    @property
-    def _key_schema(self) -> StructType:
-        return StructType([self._schema[name] for name in self._current.key])
+        """The folders of writes that have no part in the table."""
+        in_force = {folder.partition("/")[0] for folder in self._current.folders}
+        unused = set(self._folder.children(f"{self.name}/rows")) - in_force
+        return [self._folder / f"{self.name}/rows/{write}" for write in sorted(unused)]
 
     def _latest_version(self) -> _Version:
         files = self._folder.children(f"{self.name}/versions")
@@ -233,97 +215,48 @@ class StoredTable:
 
     def _new_write(self) -> str:
         """A folder name that sorts after those of earlier writes and no failed attempt holds."""
-        return f"{_WRITE}={self.version + 1:010d}-{uuid4().hex[:8]}"
-
-    def _write_rows(self, rows: DataFrame, write: str) -> str:
-        layout = self._layout
-        if layout.partition_by:
-            # Gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *layout.partition_by)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        rows.write.save(
-            self._folder / f"{self.name}/rows/{write}",
-            format=layout.file_format,
-            partitionBy=list(layout.partition_by),
-            **formats.write_options(layout.file_format),
-        )
-        return write
+        return f"write={self.version + 1:010d}-{uuid4().hex[:8]}"
 
-    def _supersede(self, base: _Version, keys: DataFrame, write: str) -> _Version:
-        """Store `keys`, and return `base` with their rows hidden."""
-        if base.key and list(base.key) != keys.columns:
-            raise ValueError(f"table {self.name} is keyed by {base.key}, not {keys.columns}")
-        keys.write.parquet(self._folder / f"{self.name}/keys/{write}")
-        return base.with_changes(key=keys.columns, key_folders=[*base.key_folders, write])
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write `rows`, and return the folder of each partition that they fell in."""
+        base, write, columns = f"{self.name}/rows", self._new_write(), self._layout.partition_by
+        writer = self._layout.arrange(rows).write
+        writer.parquet(self._folder / f"{base}/{write}", partitionBy=list(columns))
+        return self._folder.find(base, "/".join([write, *(f"{name}=*" for name in columns)]))
 
     def _commit(
-        self, base: _Version, write: str | None, schema: StructType, notes: dict[str, Any]
+        self, kept: list[str], written: list[str], schema: StructType, notes: dict[str, Any]
     ) -> None:
-        added = {write: self._size(write)} if write else {}
-        version = base.with_changes(
+        version = _Version(
             number=self.version + 1,
             schema=schema.toNullable().jsonValue(),
             layout=asdict(self._layout),
-            row_folders={**base.row_folders, **added},
-            notes={**base.notes, **notes},
+            kept_folders=kept,
+            new_folders=written,
+            notes={**self.notes, **notes},
         )
         draft = f"{self.name}/versions/_{uuid4().hex}"
         self._folder.write_text(draft, json.dumps(asdict(version)))
         self._folder.rename(draft, f"{self.name}/versions/{version.number:010d}.json")
         self._current = version
 
-    def _size(self, folder: str) -> int:
-        return self._folder.size(f"{self.name}/rows/{folder}")
-
-    def _visible_rows(self, row_folders: Sequence[str], key_folders: Sequence[str]) -> DataFrame:
-        schema, key = self._schema, self._current.key
-        rows = self._scan("rows", row_folders, schema, self._layout)
-        if key_folders:
-            keys = self._scan("keys", key_folders, self._key_schema, Layout())
-            same_key = [rows[name].eqNullSafe(keys[name]) for name in key]
-            rows = rows.join(keys, [*same_key, keys[_WRITE] > rows[_WRITE]], "left_anti")
-        return rows.to(schema)
+    def _within(self, partitions: Iterable[Partition]) -> list[str]:
+        prefixes = tuple(
+            "".join(
+                f"{column}={_NULL_PARTITION if value is None else value}/"
+                for column, value in zip(self._layout.partition_by, values)
+            )
+            for values in partitions
+        )
+        folders = self._current.folders
+        return [name for name in folders if f"{name.partition('/')[2]}/".startswith(prefixes)]
 
-    def _scan(
-        self, kind: str, folders: Sequence[str], schema: StructType, layout: Layout
-    ) -> DataFrame:
-        schema = StructType([*schema, StructField(_WRITE, StringType())])
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._current.schema)
         if not folders:
             return self._spark.range(0).select(
                 *(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             )
-        base = self._folder / f"{self.name}/{kind}"
-        return self._spark.read.load(
-            [f"{base}/{folder}" for folder in folders],
-            format=layout.file_format,
-            schema=schema,
-            basePath=base,
-            **formats.read_options(layout.file_format),
-        )
-
-    def _partition_folders(self, folder: str) -> list[str]:
-        if folder.count("/") == len(self._layout.partition_by):
-            return [folder]
-        children = self._folder.children(f"{self.name}/rows/{folder}")
-        return [leaf for name in children for leaf in self._partition_folders(f"{folder}/{name}")]
-
-    def _compact_if_due(self) -> None:
-        current, kept = self._current, {}
-        recent = dict(current.row_folders)
-        for folder, size in current.row_folders.items():
-            if 2 * size <= sum(recent.values()):
-                break
-            kept[folder] = recent.pop(folder)
-        if len(recent) < _WRITES_PER_COMPACTION:
-            return
-
-        write = self._new_write()
-        recent_keys = [folder for folder in current.key_folders if folder in recent]
-        kept_keys = [folder for folder in current.key_folders if folder not in recent]
-        base = current.with_changes(row_folders=kept, key_folders=kept_keys)
-        if kept and recent_keys:
-            keys = self._scan("keys", recent_keys, self._key_schema, Layout())
-            base = self._supersede(base, keys.drop(_WRITE).distinct(), write)
-        rows = self._visible_rows(list(recent), recent_keys)
-        self._commit(base, self._write_rows(rows, write), rows.schema, {})
+        base = self._folder / f"{self.name}/rows"
+        reader = self._spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).to(schema)

@@ -1,13 +1,14 @@
 """Landing a stream of ticket lines so that each line is stored once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, sale_month
 from tillbook.sources import LINE_KEY, Layout, Source, Sources, StoredTable, Warehouse
 from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume
 
-LINES_BY_MONTH = Layout(partition_by=("sale_month",), sort_by=("loaded_ts",))
+# Spark skips Parquet files by a date column, but not by a time without a zone.
+LINES_BY_MONTH = Layout(partition_by=("sale_month",), sort_by=("load_date",))
 
 
 def with_landing_columns(lines: DataFrame, *columns: str) -> DataFrame:
@@ -23,18 +24,18 @@ def land_lines(table: StoredTable, lines: DataFrame, batch: Batch) -> DataFrame:
     while files come in order, stays exact when they do not, and keeps no growing state.
     """
     if batch.is_new_to(table):
-        lines = lines.select("*", sale_month())
+        lines = lines.select("*", sale_month(), day_of("loaded_ts").alias("load_date"))
         if table.exists:
-            twins = table.read().where(_may_be_repeated_by(lines)).select(*LINE_KEY)
+            twins = _possible_twins(table, lines).select(*LINE_KEY)
             lines = lines.join(twins, list(LINE_KEY), "left_anti")
         table.append(lines.distinct(), **batch.notes)
     return table.read_last_write()
 
 
-def _may_be_repeated_by(lines: DataFrame) -> Column:
-    month, loaded = F.col("sale_month"), day_of("loaded_ts")
+def _possible_twins(table: StoredTable, lines: DataFrame) -> DataFrame:
+    month, loaded = F.struct("sale_month"), F.col("load_date")
     months, first, last = lines.agg(F.collect_set(month), F.min(loaded), F.max(loaded)).first()
-    return (month.isin(months) | month.isNull()) & loaded.between(first, last)
+    return table.read(months).where(loaded.between(first, last))
 
 
 def stream_line_ingest(

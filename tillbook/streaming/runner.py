@@ -11,7 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.history import rows_of
+from tillbook.operators.history import WEEK
+from tillbook.session import STREAM_SETTINGS, with_defaults
 from tillbook.sources import StoredTable, Warehouse
 from tillbook.sources.scratch import short_lived_scratch
 
@@ -72,33 +73,17 @@ def consume(
             apply(Batch(rows, number, parameters))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", warehouse.folder / f"{result.name}/stream")
         .queryName(warehouse.folder / result.name)
         .trigger(**trigger)
-        .start()
     )
+    with with_defaults(warehouse.spark, STREAM_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return result.publish()
-
-
-def recompute_touched(
-    result: StoredTable,
-    history: StoredTable,
-    key: str,
-    compute: Callable[[DataFrame], DataFrame],
-    batch: Batch,
-) -> None:
-    """Compute `result` anew, from all their `history`, for the keys in the batch just appended."""
-    if not batch.is_new_to(result):
-        return
-    if not result.exists:
-        result.replace(compute(history.read()), **batch.notes)
-        return
-    touched = history.read_last_write().select(key).distinct()
-    result.refresh(touched, lambda keys: compute(rows_of(history.read(), keys)), **batch.notes)
+    return result.publish().drop(WEEK)

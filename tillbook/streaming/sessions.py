@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
-from tillbook.functions.dates import day_of, period_number, seconds_between
-from tillbook.operators.history import covering, weeks_of
+from tillbook.functions.dates import day_of, month_start, period_number, seconds_between
+from tillbook.operators.history import BY_WEEK, WEEK, covering, exchange_rows, weeks_of, with_week
 from tillbook.operators.joins import stack
 from tillbook.operators.lines import with_values
 from tillbook.sources import Source, Sources, StoredTable, Warehouse, materialize
@@ -21,6 +21,8 @@ from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume
 
 CASHIER = ("store_id", "cashier_id")
 
+_SECONDS_A_DAY = 24 * 3600
+
 
 def stream_cashier_sessions(
     spark: SparkSession,
@@ -32,11 +34,12 @@ def stream_cashier_sessions(
 ) -> DataFrame:
     """Keep each cashier's till sessions, which more than 30 idle minutes separate.
 
-    A batch replaces only the sessions that its lines start, extend or join.
+    A batch computes only the sessions that its lines start, extend or join, and rewrites the weeks
+    in which those begin.
     """
     sources, tables = Sources.open(spark, source), Warehouse(spark, warehouse)
     seen = tables.table("cashier_session_lines", LINES_BY_MONTH)
-    sessions = tables.table("cashier_sessions")
+    sessions = tables.table("cashier_sessions", BY_WEEK)
 
     def apply(batch: Batch) -> None:
         land_lines(seen, batch.rows, batch)
@@ -50,18 +53,34 @@ def stream_cashier_sessions(
 
 
 def _update_sessions(sessions: StoredTable, seen: StoredTable, gap: int, batch: Batch) -> None:
-    """Work the lines last added to `seen` into the stored sessions."""
-    fresh = seen.read_last_write()
+    """Work the lines last added to `seen` into the stored sessions.
+
+    The table notes the days that its longest session spans. A session that a new line can reach
+    began no earlier than that.
+    """
+    fresh, longest = seen.read_last_write(), sessions.notes.get("longest_days", 0)
     spans = _slot_spans(fresh, gap)
-    if not sessions.exists:
-        sessions.replace(_describe(_join_spans(spans, gap), fresh, gap), **batch.notes)
-        return
-    stored = _within_reach(sessions.read(), spans, gap)
-    changed = materialize(_with_new_lines(_join_spans(stack([spans, stored]), gap)))
-    absorbed = changed.where(F.isnull("is_new")).select(*CASHIER, "first_ts")
-    days = changed.select(F.explode(F.sequence(day_of("first_ts"), day_of("last_ts"))).alias("day"))
-    nearby = seen.read().where(covering("ticket_ts", weeks_of(days, "day")))
-    sessions.refresh(absorbed, lambda _: _describe(changed, nearby, gap), **batch.notes)
+    if sessions.exists:
+        margin = gap // _SECONDS_A_DAY + 1
+        weeks = sessions.partitions_of(with_week(_days(spans, longest + margin, margin), "day"))
+        stored = _within_reach(sessions.read(weeks), spans, gap)
+        changed = materialize(_with_new_lines(_join_spans(stack([spans, stored]), gap)))
+        days = _days(changed).withColumn("sale_month", month_start("day"))
+        lines = seen.read(seen.partitions_of(days))
+        lines = lines.where(covering("ticket_ts", weeks_of(days, "day")))
+    else:
+        changed, lines = _join_spans(spans, gap), fresh
+
+    rows = materialize(with_week(_describe(changed, lines, gap), "first_ts"))
+    (spanned,) = rows.agg(F.max(F.datediff(day_of("last_ts"), day_of("first_ts")))).first()
+    key, notes = [*CASHIER, "first_ts"], {"longest_days": max(longest, spanned or 0), **batch.notes}
+    exchange_rows(sessions, with_week(changed, "first_ts").select(*key, WEEK), key, rows, **notes)
+
+
+def _days(spans: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """Each `day` of the spans, and so many days before and after them."""
+    first, last = F.date_sub(day_of("first_ts"), before), F.date_add(day_of("last_ts"), after)
+    return spans.select(F.explode(F.sequence(first, last)).alias("day"))
 
 
 def _slot_spans(lines: DataFrame, gap: int) -> DataFrame:

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
+from tillbook.functions.dates import month_start, sale_month
 from tillbook.functions.predicates import is_return, is_sale
+from tillbook.operators.history import exchange_rows
+from tillbook.operators.joins import stack
 from tillbook.operators.lines import TAG_HISTORY_ORDER, tag_movements
 from tillbook.operators.ordered import latest, look_back
-from tillbook.sources import Source, Sources, Warehouse
+from tillbook.sources import Layout, Source, Sources, Warehouse, materialize
 from tillbook.streaming.ingest import LINES_BY_MONTH, land_lines, with_landing_columns
-from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume, recompute_touched
+from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume
+
+STATES_BY_MONTH = Layout(partition_by=("last_month",))
 
 
 def tag_states(movements: DataFrame) -> DataFrame:
@@ -36,15 +41,26 @@ def stream_tag_state(
     """Keep each tag's state, and count the times it was sold or returned twice in a row.
 
     A late line can fall anywhere in a tag's history and make or resolve a conflict there, so a
-    touched tag is computed anew from all its lines.
+    touched tag is computed anew from all its lines. The stream's state holds the months in which
+    each tag moved. Only those are read, and only those rewritten in the table of states.
     """
     sources, tables = Sources.open(spark, source), Warehouse(spark, warehouse)
-    seen, states = tables.table("tag_lines", LINES_BY_MONTH), tables.table("tag_states")
+    seen = tables.table("tag_lines", LINES_BY_MONTH)
+    states = tables.table("tag_states", STATES_BY_MONTH)
 
     def apply(batch: Batch) -> None:
-        land_lines(seen, batch.rows, batch)
-        recompute_touched(states, seen, "rfid", tag_states, batch)
+        # Reading a batch saves its state, so even a repeated one is read, and only once.
+        rows = materialize(batch.rows)
+        land_lines(seen, rows.where(F.isnull("months")).drop("months"), batch)
+        if batch.is_new_to(states):
+            tags = rows.where(F.isnotnull("months"))
+            places = tags.select("rfid", F.explode("months").alias("last_month"))
+            history = seen.read(states.partitions_of(places)).join(tags, "rfid", "left_semi")
+            changed = tag_states(history).withColumn("last_month", month_start("last_ts"))
+            exchange_rows(states, places, ["rfid"], changed, **batch.notes)
 
     movements = tag_movements(sources.stream("ticket_line", pace.max_files), config)
     movements = with_landing_columns(movements, "rfid", "line_type", "store_id")
-    return consume(movements, apply, states, tables, pace, config.canceled_status)
+    months = movements.groupBy("rfid").agg(F.collect_set(sale_month()).alias("months"))
+    stream = stack([movements, months])
+    return consume(stream, apply, states, tables, pace, config.canceled_status).drop("last_month")

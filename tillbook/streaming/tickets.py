@@ -1,14 +1,21 @@
 """Tickets put together from feeds that deliver their parts at different times."""
 
+from datetime import date
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
-from tillbook.functions.dates import seconds_between
+from tillbook.functions.dates import seconds_between, week_start
+from tillbook.maintenance.growing import GrowingLedger
+from tillbook.operators.history import BY_WEEK, WEEK, exchange_rows, with_week
 from tillbook.operators.joins import stack
-from tillbook.plans.ledger import LEDGER_SOURCES, build_ledger
-from tillbook.sources import FACTS, Source, Sources, Warehouse
-from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume, recompute_touched
+from tillbook.plans.ledger import LEDGER_SOURCES
+from tillbook.sources import FACTS, Layout, Source, Sources, Warehouse, materialize
+from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume
+
+FACTS_BY_ARRIVAL = Layout(partition_by=(WEEK, "fact"))
 
 
 def stream_ticket_ledger(
@@ -22,26 +29,35 @@ def stream_ticket_ledger(
 
     A join of streams cannot take back a row, yet a late tax row must remove the null rate shown
     before it. So each batch is stored, and the tickets that it touches are computed anew from
-    all their rows, by the same code as the batch ledger.
+    all their rows, by the same code as the batch ledger. It can resume under a later run date.
     """
     sources, tables = Sources.open(spark, source), Warehouse(spark, warehouse)
     sources.check(*LEDGER_SOURCES)
     config = config.corrected()
-    arrived, ledger = tables.table("live_ledger_facts"), tables.table("live_ledger")
+    arrived = tables.table("live_ledger_facts", FACTS_BY_ARRIVAL)
+    ledger = GrowingLedger(tables, "live_ledger", config)
+
+    def as_facts(rows: DataFrame) -> Sources:
+        return sources.with_tables(**{name: rows.where(F.col("fact") == name) for name in FACTS})
 
-    def ledger_of(rows: DataFrame) -> DataFrame:
-        facts = {name: rows.where(F.col("fact") == name) for name in FACTS}
-        return build_ledger(sources.with_tables(**facts), config)
+    def facts_in(weeks: list[date]) -> Sources:
+        return as_facts(arrived.read([week] for week in weeks))
+
+    def merge(arrivals: DataFrame, **notes: Any) -> None:
+        ledger.merge(arrivals, as_facts(arrived.read()), facts_in, **notes)
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(arrived):
-            arrived.append(batch.rows, **batch.notes)
-        recompute_touched(ledger, arrived, "ticket_id", ledger_of, batch)
+            arrived.append(with_week(batch.rows, "loaded_ts"), **batch.notes)
+        if batch.is_new_to(ledger.table):
+            merge(arrived.read_last_write(), **batch.notes)
 
+    if ledger.is_behind_the_clock:
+        merge(arrived.read(partitions=[]))
     feeds = stack(
         sources.stream(name, pace.max_files).withColumn("fact", F.lit(name)) for name in FACTS
     )
-    return consume(feeds, apply, ledger, tables, pace, config.fingerprint())
+    return consume(feeds, apply, ledger.table, tables, pace, config.rules_fingerprint())
 
 
 def stream_ticket_settlement(
@@ -54,10 +70,11 @@ def stream_ticket_settlement(
     """Keep each ticket's state as `settled`, `delayed`, `unpaid` or `no_lines`.
 
     A ticket is settled if its first line and its first tender arrived within an hour of each
-    other. The two feeds are aggregated and not joined, so the state is two times per ticket.
+    other. The two feeds are aggregated and not joined, so the state per ticket is two times and
+    the weeks in which its rows arrived. It is stored under the first of those weeks.
     """
     sources, tables = Sources.open(spark, source), Warehouse(spark, warehouse)
-    settlement = tables.table("ticket_settlement")
+    settlement = tables.table("ticket_settlement", BY_WEEK)
     firsts = {"ticket_line": "first_line_ts", "tender": "first_tender_ts"}
     arrivals = stack(
         sources.stream(fact, pace.max_files).select("ticket_id", F.col("loaded_ts").alias(name))
@@ -70,11 +87,19 @@ def stream_ticket_settlement(
         .when(F.abs(seconds_between(line_ts, tender_ts)) <= max_seconds_apart, "settled")
         .otherwise("delayed")
     )
-    tickets = arrivals.groupBy("ticket_id").agg(*(F.min(ts).alias(ts) for ts in firsts.values()))
+    arrived = F.least(*firsts.values())
+    tickets = arrivals.groupBy("ticket_id").agg(
+        *(F.min(ts).alias(ts) for ts in firsts.values()),
+        F.collect_set(week_start(arrived)).alias("weeks"),
+    )
 
     def apply(batch: Batch) -> None:
-        # A repeated batch is written again: that changes nothing, and reading it saves the state.
-        settlement.upsert(batch.rows, ["ticket_id"], **batch.notes)
+        # Reading a batch saves its state, so even a repeated one is read, and only once.
+        rows = materialize(batch.rows)
+        if batch.is_new_to(settlement):
+            places = rows.select("ticket_id", F.explode("weeks").alias(WEEK))
+            changed = with_week(rows.drop("weeks"), arrived)
+            exchange_rows(settlement, places, ["ticket_id"], changed, **batch.notes)
 
     changes = tickets.withColumn("state", state)
     return consume(changes, apply, settlement, tables, pace, max_seconds_apart)

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.dates import hour_start, sale_date, seconds_between
-from tillbook.functions.measures import money_total, or_zero, unit_total
+from tillbook.functions.measures import money_total, unit_total
 from tillbook.functions.predicates import is_return
-from tillbook.operators.joins import join_null_safe
+from tillbook.maintenance.growing import clock_notes, last_run_date
+from tillbook.operators.history import BY_WEEK, WEEK, with_week
 from tillbook.operators.lines import live_lines
 from tillbook.operators.periods import (
     assign_to_report_days,
     comparable,
     current,
-    is_near_compared_days,
+    day_roles,
+    report_days,
 )
 from tillbook.sources import Source, Sources, StoredTable, Warehouse
 from tillbook.streaming.ingest import LINES_BY_MONTH, land_lines, with_landing_columns
@@ -23,18 +25,19 @@ from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume
 
 
 def add_to_totals(table: StoredTable, sums: DataFrame, key: Sequence[str], batch: Batch) -> None:
-    """Add a batch's `sums` to the stored ones. Only the rows that change are written."""
+    """Add a batch's `sums` to a `BY_WEEK` table, whose `key` starts with the time that they cover.
+
+    Only the weeks that change are read and written.
+    """
     if not batch.is_new_to(table):
         return
+    totals = [F.sum(name).cast(kind).alias(name) for name, kind in sums.dtypes if name not in key]
+    sums, weeks = with_week(sums, key[0]), []
     if table.exists:
-        figures = {name: kind for name, kind in sums.dtypes if name not in key}
-        stored = table.read().select(*key, F.struct(*figures).alias("stored"))
-        totals = [
-            (F.col(name) + or_zero(f"stored.{name}")).cast(kind).alias(name)
-            for name, kind in figures.items()
-        ]
-        sums = join_null_safe(sums, stored, key, "left").select(*key, *totals)
-    table.upsert(sums, key, **batch.notes)
+        weeks = table.partitions_of(sums)
+        added = sums.unionByName(table.read(weeks)).groupBy(*key, WEEK).agg(*totals)
+        sums = added.select(sums.columns)
+    table.replace_partitions(sums, weeks, **batch.notes)
 
 
 def stream_comparable_performance(
@@ -44,17 +47,21 @@ def stream_comparable_performance(
     warehouse: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep each store's year-to-date days beside their comparable days as lines arrive."""
+    """Keep each store's year-to-date days beside their comparable days as lines arrive.
+
+    Daily totals are kept for all days, so the stream can resume under a later run date.
+    """
     sources, tables = Sources.open(spark, source), Warehouse(spark, warehouse)
+    calendar, clock = sources.calendar, clock_notes(config)
     seen = tables.table("live_comparison_lines", LINES_BY_MONTH)
-    totals = tables.table("live_comparison")
-    key = ("store_id", "currency_id", "sale_date")
-
-    def apply(batch: Batch) -> None:
-        fresh = land_lines(seen, batch.rows, batch).select("*", sale_date())
-        sums = (
-            assign_to_report_days(fresh, sources.calendar, config)
-            .groupBy(*key)
+    daily, comparison = (tables.table(name, BY_WEEK) for name in ("live_days", "live_comparison"))
+    series = ("store_id", "currency_id")
+
+    def compared(days: DataFrame) -> DataFrame:
+        shown = daily.read(daily.partitions_of(with_week(day_roles(days), "day")))
+        figures = (
+            assign_to_report_days(shown, days, config)
+            .groupBy(*series, "sale_date")
             .agg(
                 unit_total(current("qty")).alias("qty_n"),
                 unit_total(comparable("qty")).alias("qty_n_1"),
@@ -62,12 +69,25 @@ def stream_comparable_performance(
                 money_total(comparable("gross")).alias("gross_n_1"),
             )
         )
-        add_to_totals(totals, sums, key, batch)
+        return with_week(figures, "sale_date")
 
-    lines = live_lines(sources.stream("ticket_line", pace.max_files), config)
-    lines = lines.where(is_near_compared_days(sources.calendar, config))
-    lines = with_landing_columns(lines, "store_id", "currency_id", "qty", "gross")
-    return consume(lines, apply, totals, tables, pace, config.fingerprint())
+    def apply(batch: Batch) -> None:
+        fresh = land_lines(seen, batch.rows, batch).select("*", sale_date())
+        figures = unit_total("qty").alias("qty"), money_total("gross").alias("gross")
+        key = ("sale_date", *series)
+        add_to_totals(daily, fresh.groupBy(*key).agg(*figures), key, batch)
+        if batch.is_new_to(comparison):
+            changed = with_week(assign_to_report_days(fresh, calendar, config), "sale_date")
+            weeks = comparison.partitions_of(changed)
+            days = with_week(report_days(calendar, config), "sale_date")
+            days = days.where(F.col(WEEK).cast("string").isin([week for (week,) in weeks]))
+            comparison.replace_partitions(compared(days), weeks, **clock, **batch.notes)
+
+    if last_run_date(comparison, config) < config.run_date:
+        comparison.replace(compared(report_days(calendar, config)), **clock)
+    lines = live_lines(sources.stream("ticket_line", pace.max_files), config, "ticket_ts")
+    lines = with_landing_columns(lines, *series, "qty", "gross")
+    return consume(lines, apply, comparison, tables, pace, config.canceled_status)
 
 
 def stream_hourly_sales(
@@ -87,7 +107,7 @@ def stream_hourly_sales(
     sku = sources.sku
     seen = tables.table("hourly_sales_lines", LINES_BY_MONTH)
     set_aside = tables.table("set_aside_lines", LINES_BY_MONTH)
-    totals = tables.table("hourly_sales")
+    totals = tables.table("hourly_sales", BY_WEEK)
     key = ("hour_start", "store_id", "currency_id", "universe_label")
     delay = seconds_between(F.col("ticket_ts"), F.col("loaded_ts"))
     is_on_time = (delay <= late_hours * 3600).eqNullSafe(True)
@@ -127,8 +147,8 @@ def stream_return_bursts(
     """Keep an alert for each sliding hour in which a store took three or more returns."""
     sources, tables = Sources.open(spark, source), Warehouse(spark, warehouse)
     seen = tables.table("return_burst_lines", LINES_BY_MONTH)
-    windows, alerts = tables.table("return_windows"), tables.table("return_bursts")
-    key = ("store_id", "window_start", "window_end")
+    windows, alerts = (tables.table(name, BY_WEEK) for name in ("return_windows", "return_bursts"))
+    key = ("window_start", "window_end", "store_id")
 
     def apply(batch: Batch) -> None:
         sums = (
@@ -140,9 +160,9 @@ def stream_return_bursts(
         )
         add_to_totals(windows, sums, key, batch)
         if batch.is_new_to(alerts):
-            # Counts only grow, so an alert is updated but never withdrawn.
+            # Counts only grow, so a rewritten week holds all the alerts that it had before.
             raised = windows.read_last_write().where(F.col("return_lines") >= min_returns)
-            alerts.upsert(raised, key, **batch.notes)
+            alerts.replace_partitions(raised, alerts.partitions_of(raised), **batch.notes)
 
     lines = sources.stream("ticket_line", pace.max_files)
     returns = live_lines(lines, config, "store_id", "ticket_ts").where(is_return())
