@@ -46,11 +46,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest of `SHARDS` shards of near equal bytes, in which equal texts stay together."""
+    """The manifest of `SHARDS` shards of near equal bytes, in which equal texts stay together.
+
+    A null text has no bytes, and so the checksum 0.
+    """
     records = read_table(spark, folder, "documents").select(
         "doc_id",
         record_size("text").alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         text_group("text").alias("group"),
     )
     return assign_shards(records, SHARDS, size="size", group="group", order="doc_id").select(
