@@ -65,7 +65,8 @@ def mark_leaks(
     `benchmark` has `item_id` and `text`. There is one leak per item found: its `item_id`, the
     fewest `edits` of any of its passages, and the code point range from `start` to `end` that holds
     them, to within the edit budget. The benchmark is indexed and broadcast in blocks of
-    `block_chars` characters plus at most one item. The documents are not shuffled.
+    `block_chars` characters plus at most one item, and no task holds two. Each block takes one pass
+    over the documents. With a single block nothing is shuffled.
 
     Null and empty texts, on either side, match nothing. Texts of any length are searched whole.
     Each row is judged alone, so ids may be null or repeat. Other columns pass through, except
@@ -78,12 +79,22 @@ def mark_leaks(
     last_block = items.agg(F.max(block)).first()[0] or 0
 
     alphabet = _alphabet()
-    found = []
-    for number in range(last_block + 1):
+
+    def leaks_of_block(number: int) -> Column:
         rows = items.where(block == number).select("item_id", "text").collect()
-        found.append(map_text("text", _PassageIndex(rows, rules, alphabet).leaks, _LEAKS))
-    marked = documents.withColumn("leaks", F.sort_array(F.concat(*found)))
-    return marked.withColumn("contaminated", F.size("leaks") > 0)
+        return map_text("text", _PassageIndex(rows, rules, alphabet).leaks, _LEAKS)
+
+    marked = documents.withColumn("leaks", leaks_of_block(last_block))
+    digest = F.sha2("text", 256)
+    for number in range(last_block):
+        hits = documents.select(digest.alias("digest"), leaks_of_block(number).alias("found"))
+        hits = materialize(hits.where(F.size("found") > 0).distinct())
+        marked = (
+            marked.join(hits, digest == hits["digest"], "left")
+            .withColumn("leaks", F.concat("leaks", F.coalesce(hits["found"], F.array())))
+            .drop(hits["digest"], hits["found"])
+        )
+    return marked.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 def _alphabet() -> np.ndarray:
