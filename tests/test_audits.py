@@ -40,7 +40,8 @@ def test_every_priced_line_has_a_yardstick(spark, tmp_path):
 
 
 def test_all_prices_of_a_billion_in_the_sample_are_reported(spark, large_sample):
-    huge = fetch(large_sample, f"SELECT ticket_id, line_no FROM {LIVE_LINES} WHERE unit_price > 1e9")
+    statement = f"SELECT ticket_id, line_no FROM {LIVE_LINES} WHERE unit_price > 1e9"
+    huge = fetch(large_sample, statement)
     found = values(mistyped_prices(spark, large_sample), "ticket_id", "line_no")
     assert huge and set(huge) <= set(found) and len(found) < 200
 

@@ -147,7 +147,8 @@ def test_a_stopped_roll_resumes_and_a_repeated_one_changes_nothing(spark, sample
 
     assert set(tmp_path.rglob("*")) == files
     assert_matches(log, maintenance_sql.REPORT_ROLL_FORWARD, sample)
-    for name, sql in {ROLLING_LEDGER: TICKET_LEDGER, ROLLING_COMPARISON: COMPARABLE_PERFORMANCE}.items():
+    stored = {ROLLING_LEDGER: TICKET_LEDGER, ROLLING_COMPARISON: COMPARABLE_PERFORMANCE}
+    for name, sql in stored.items():
         assert_matches(spark.table(name), maintenance_sql.as_loaded_on(RUN_DATES[-1], sql), sample)
 
 
@@ -160,10 +161,10 @@ def test_the_archive_holds_every_source_row_once_after_two_runs(spark, awkward,
     nested = nest_receipts(Sources.open(spark, awkward))
     receipts = Warehouse(spark, tmp_path).export("copy", nested, "json")
     taxes = F.concat(F.flatten("lines.taxes"), "loose_taxes")
-    parts = {"ticket_line": "lines", "line_tax": taxes, "tender": "tenders", "delivery": "deliveries"}
-    for name, entries in parts.items():
-        rows = receipts.select("ticket_id", F.inline(entries)).drop("taxes")
-        assert_matches(rows, f"SELECT {'DISTINCT' * (name == 'ticket_line')} * FROM {name}", awkward)
+    lines = receipts.select("ticket_id", F.inline("lines")).drop("taxes")
+    assert_matches(lines, "SELECT DISTINCT * FROM ticket_line", awkward)
+    for name, entries in {"line_tax": taxes, "tender": "tenders", "delivery": "deliveries"}.items():
+        assert_matches(receipts.select("ticket_id", F.inline(entries)), f"FROM {name}", awkward)
 
 
 def test_the_journal_posts_a_split_payment_once_and_must_balance(spark, tmp_path):

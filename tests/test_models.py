@@ -195,8 +195,9 @@ def test_recommendations_beat_the_best_sellers_on_later_baskets(spark, request,
 def test_recommendations_do_not_see_later_baskets(spark, sample):
     sources = Sources.from_folder(spark, sample)
     begun = sources.ticket_line.where("year(ticket_ts) < 2023").select("ticket_id")
-    past = sources.with_tables(ticket_line=sources.ticket_line.join(begun, "ticket_id", "left_semi"))
-    assert values(basket_recommendations(spark, past)) == values(basket_recommendations(spark, sample))
+    past = sources.ticket_line.join(begun, "ticket_id", "left_semi")
+    blind = basket_recommendations(spark, sources.with_tables(ticket_line=past))
+    assert values(blind) == values(basket_recommendations(spark, sources))
 
 
 def test_recommendations_for_two_giant_baskets_cost_linear_work(spark, tmp_path):

@@ -120,7 +120,7 @@ def test_keys_are_inserted_replaced_and_deleted_in_their_own_partitions(warehous
         return rows(*pairs).withColumn("tens", F.floor(F.col("key") / 10))
 
     table = warehouse.table("t", Layout(partition_by=("tens",)))
-    table.replace(filed((1, "a"), (11, "b"), (11, "bb"), (12, "c"), (20, "d"), (100, "e"), (None, "f")))
+    table.replace(filed(*zip([1, 11, 11, 12, 20, 100, None], "abbcdef")))
     before = set(table.read().inputFiles())
 
     exchange_rows(table, filed((11, ""), (20, ""), (30, "")), ["key"], filed((11, "g"), (30, "h")))

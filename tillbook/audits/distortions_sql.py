@@ -6,7 +6,8 @@ _BAND = """[prices[(len(prices) - 1) * twentieths // 20 + 1] FOR twentieths IN [
 
 MISTYPED_PRICES = f"""
 WITH priced AS (
-    SELECT *, [currency_id] AS currency, if(family_id = 3398 OR sku_code = 0, NULL, sku_id) AS article
+    SELECT *, [currency_id] AS currency,
+           if(family_id = 3398 OR sku_code = 0, NULL, sku_id) AS article
     FROM {LIVE_LINES} LEFT JOIN sku USING (sku_id) WHERE unit_price > 0),
 articles AS (
     SELECT DISTINCT ON (article, currency) article, currency,
@@ -15,7 +16,8 @@ articles AS (
     WHERE lines >= 3 ORDER BY lines DESC, unit_price),
 families AS (
     SELECT family_id, currency, {_BAND} AS of_family
-    FROM (SELECT family_id, currency, list_sort(list(unit_price)) AS prices FROM priced GROUP BY ALL)
+    FROM (SELECT family_id, currency, list_sort(list(unit_price)) AS prices
+          FROM priced GROUP BY ALL)
     WHERE len(prices) >= 40),
 currencies AS (
     SELECT currency, {_BAND} AS of_currency

@@ -11,7 +11,7 @@ from tillbook.functions.dates import day_of, year_start
 from tillbook.functions.measures import or_zero
 from tillbook.functions.predicates import is_nonzero, is_online, is_return, is_tagged
 from tillbook.operators.grid import expand
-from tillbook.operators.joins import join_summary, stack
+from tillbook.operators.joins import join_summary
 from tillbook.operators.lines import distinct_lines, live_lines, with_values
 from tillbook.sources import Source, Sources, materialize
 
@@ -87,8 +87,8 @@ def basket_recommendations(
     members = materialize(join_summary(_past_purchases(sources, config), families, ["model_no"]))
     models = materialize(members.groupBy("model_no", "family").agg(F.count("*").alias("baskets")))
 
-    in_family = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("sold"), "suggested"))
-    leaders = models.toDF("suggested", "other", "sold").withColumn("rank", in_family)
+    rank = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("sold"), "suggested"))
+    leaders = models.toDF("suggested", "other", "sold").withColumn("rank", rank)
     own = F.when(F.col("family") == F.col("other"), F.col("baskets")).otherwise(0)
     merit = F.col("affinity") * F.try_divide("sold", F.col("other_baskets") - own)
     best_first = Window.partitionBy("model_no").orderBy(merit.desc(), "suggested")

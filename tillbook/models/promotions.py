@@ -89,7 +89,7 @@ def promotion_uplift(
 
 
 def family_days(sources: Sources, config: ReportConfig) -> DataFrame:
-    """Sales per family and currency, on each day from its first to its last that the chain traded."""
+    """Sales per family and currency, on every trading day from its first sale to its last."""
     sales = with_values(sales_by(sources, config, "family_id"), "currency_id", "ticket_ts")
     figures = {
         "lines": F.count("*"),

@@ -26,7 +26,7 @@ def is_near_compared_days(calendar: DataFrame, config: ReportConfig) -> Column:
 
 
 def is_in_compared_months(calendar: DataFrame, config: ReportConfig) -> Column:
-    """The `year` and `month` hold a report day or a comparable day, which prunes a stored ledger."""
+    """The `year` and `month` hold a report day or a comparable day. Prunes a stored ledger."""
     days = day_roles(report_days(calendar, config))
     months = {month for (month,) in days.select(month_start("day")).dropna().collect()}
     return F.make_date("year", "month", F.lit(1)).isin(sorted(months))

@@ -77,7 +77,7 @@ def sales_journal(
     config: ReportConfig = DEFAULT_CONFIG,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Store a balanced daily journal: takings by method against revenue by universe and tax by rate.
+    """Store the daily journal: takings by method against revenue by universe and tax by rate.
 
     Unpaid and undelivered lines count too. What gross differs from net plus tax, such as the value
     of gift cards, goes to a clearing account. A journal that does not balance is not stored.
