@@ -49,12 +49,13 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
         part("video", uri="d.mp4"),
     ]
     answer = [part("text", text="<|"), part("text", text="end|> <|image|>"), part("image")]
-    messages = spark.createDataFrame([(1, 1, "assistant", answer), (1, 0, "user", question)], MESSAGES)
+    messages = [(1, 1, "assistant", answer), (1, 0, "user", question)]
 
-    [row] = format_conversations(messages).collect()
+    [row] = format_conversations(spark.createDataFrame(messages, MESSAGES)).collect()
 
     assert row.text == (
-        "<|start|>user<|message|>See 🏕\n<|image|>\n<|audio|>\n<|document|>\n<|attachment|><|end|>"
+        "<|start|>user<|message|>See 🏕\n"
+        "<|image|>\n<|audio|>\n<|document|>\n<|attachment|><|end|>"
         "<|start|>assistant<|message|><|\nend|> <\\|image|>\n<|image|><|end|>"
     )
     assert [item[1:] for item in row.attachments] == [
@@ -77,7 +78,8 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
 )
 def test_hostile_texts_and_a_long_conversation_read_back(spark, template):
     pick = random.Random(1)
-    pieces = [*template.controls, "<", "[", "\\", "\\\\", "/s>", "|end|>", "INST]", "\n", "é🏕", "$1"]
+    pieces = [*template.controls, "<", "[", "\\", "\\\\", "/s>", "|end|>", "INST]"]
+    pieces += ["\n", "é🏕", "$1"]
     roles = ["user", "assistant", "assistant", None, template.role_end, "a\nb"]
     rows = [
         (pick.choice([1] * 20 + [None, *range(40)]), turn, pick.choice(roles), text)

@@ -39,8 +39,8 @@ def test_matches_equal_those_of_a_full_alignment(spark):
 
     marked = mark_leaks(documents_of(spark, texts), benchmark_of(spark, items), block_chars=100)
 
-    found = [(row.doc_id, leak.item_id, leak.edits) for row in marked.collect() for leak in row.leaks]
-    assert sorted(found) == expected and len(texts) / 3 < len(expected) < len(texts)
+    found = values(marked.selectExpr("doc_id", "inline(leaks)"), "doc_id", "item_id", "edits")
+    assert found == expected and len(texts) / 3 < len(expected) < len(texts)
 
 
 def test_odd_rows_on_both_sides(spark):

@@ -19,6 +19,7 @@ from tillbook.llm.language import (
 
 EVIDENCE = "id string, text string, declared string, host string"
 LABELLED = "text string, lang string"
+PAGES = "page_id long, url string, html string"
 AMBIGUOUS = "okay"
 
 
@@ -82,7 +83,8 @@ def test_the_posterior_is_that_of_bayes_rule(spark, model):
 
     found = identified(spark, model, rows, Fusion(smoothing=2))["a"]
 
-    assert found.confidence == pytest.approx((prior * votes[0]).max() / (prior @ votes[0]), abs=1e-5)
+    posterior = prior * votes[0] / (prior @ votes[0])
+    assert found.confidence == pytest.approx(posterior.max(), abs=1e-5)
 
 
 def test_what_is_rejected(spark, model):
@@ -101,7 +103,7 @@ def test_pages_give_their_visible_text_declaration_and_host(spark):
         (2, None, '<meta content="fr" http-equiv="Content-Language">deux<style>open'),
         (3, "nowhere", None),
     ]
-    found = values(page_evidence(spark.createDataFrame(pages, "page_id long, url string, html string")))
+    found = values(page_evidence(spark.createDataFrame(pages, PAGES)))
     assert [(text and text.strip(), *rest) for _, text, *rest in found] == [
         ("eins", "de-AT", "a.de"),
         ("deux", "fr", ""),

@@ -42,7 +42,7 @@ def find_near_duplicates(
         yield node, shingler.distinct(word_hashes(data))
 
     def read_shingles(wanted: DataFrame) -> DataFrame:
-        found = texts.join(wanted, "doc_id").select("node", "data")
+        found = wanted.select("doc_id", "node").join(texts, "doc_id").distinct().drop("doc_id")
         return flat_map(found, shingle_document, "node long, shingles array<long>")
 
     sketches = flat_map(texts, sketch_document, f"doc_id long, {SKETCH_COLUMNS}")

@@ -97,7 +97,8 @@ def _similar_paragraphs(
             yield node, shingler.distinct(words[start:end])
 
     def read_shingles(wanted: DataFrame) -> DataFrame:
-        found = texts.join(_per_document(wanted, "node", "start", "end"), "doc_id").drop("doc_id")
+        found = texts.join(_per_document(wanted, "node", "start", "end"), "doc_id")
+        found = found.distinct().drop("doc_id")
         return flat_map(found, shingle_paragraphs, "node long, shingles array<long>")
 
     columns = f"doc_id long, start int, end int, {SKETCH_COLUMNS}"

@@ -128,10 +128,8 @@ def _prefix_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     adds to no overlap that is still in question.
     """
     size, rest = F.col("size"), F.col("rest")
-    entries = sets.select(
-        "node", "label", F.size("shingles").alias("size"), "shingles"
-    ).withColumn("shingles", F.explode("shingles"))
-    entries = entries.withColumnRenamed("shingles", "shingle")
+    sized = sets.withColumn("size", F.size("shingles"))
+    entries = sized.select("node", "label", "size", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("frequency"), _several_classes())
     frequent_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     prefixes = materialize(
