@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tillbook.catalog import job_modules
-from tillbook.sources.schemas import SCHEMAS
 
 
 @cache
@@ -22,12 +21,11 @@ def statements() -> dict[str, str]:
 
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process database in which each source of `folder` is a view."""
+    """An in-process database in which each table of `folder` is a view."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return database
 
 
