@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillbook.session import apply_job_settings
+
+# The JVM and Python each hold a few batches outside the heap, and texts fill any default batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # Only so many rows of a batch are Python objects at any time.
 _ROWS_AT_ONCE = 256
 
@@ -19,6 +23,7 @@ def utf8(text: Column | str) -> Column:
 
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that `function` yields for the values of each row. Cells may be numpy arrays."""
+    apply_job_settings(rows.sparkSession, _SMALL_BATCHES)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
