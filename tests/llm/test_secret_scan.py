@@ -39,19 +39,22 @@ def made_up_line(pick: random.Random) -> tuple:
 def findings(spark):
     pick = random.Random(1)
     rows = [made_up_line(pick) for _ in range(1500)]
-    rows += [(None, "a", "b", "c", True), ("unreviewed", None, None, None, None)]
+    rows += [(None, "a", "b", "c", True), ("unlabelled", None, None, None, None)]
     return spark.createDataFrame(rows, FINDINGS)
 
 
 @pytest.fixture(scope="module")
 def forest(findings):
-    return SecretForest.train(findings, WORDS, max_findings=1000)
+    return SecretForest.train(findings, WORDS, sample_size=1000)
 
 
 def test_held_out_secrets_are_kept_and_decoys_removed(spark, forest):
     pick = random.Random(2)
     lines = [made_up_line(pick) for _ in range(600)]
-    files = [(n, path, before + value + after) for n, (value, path, before, after, _) in enumerate(lines)]
+    files = [
+        (number, path, before + value + after)
+        for number, (value, path, before, after, _) in enumerate(lines)
+    ]
     secrets = {(n, len(line[2]), len(line[0])) for n, line in enumerate(lines) if line[4]}
 
     scanned = scan_secrets(spark.createDataFrame(files, FILES), forest)
@@ -63,8 +66,8 @@ def test_held_out_secrets_are_kept_and_decoys_removed(spark, forest):
 def test_candidates_stand_where_they_are_said_to(spark):
     wanted = ["s3cr3t!pw", "A" * 16, "QUJDREVGR0hJSktMTU5PUA==", f"{'a' * 16}.{'b' * 20}", "z" * 17]
     text = "🏕 pw='{}', {}\n({}) é {} see https://a.org x=short {}".format(*wanted)
-    found = values(find_candidates(spark.createDataFrame([(1, None, text)], FILES)), "start", "value")
-    assert found == [(text.index(value), value) for value in wanted]
+    found = find_candidates(spark.createDataFrame([(1, None, text)], FILES))
+    assert values(found, "start", "value") == [(text.index(value), value) for value in wanted]
 
 
 def test_odd_rows(spark, forest):
@@ -88,5 +91,5 @@ def test_empty_tables(spark, forest):
 
 
 def test_the_dictionary_holds_the_commonest_words(spark):
-    documents = documents_of(spark, ["Tent tent, a a a rope", None, "rope TENT pole mast", "x" * 11])
-    assert common_words(documents, 3) == ["tent", "rope", "mast"]
+    texts = ["Tent tent, a a a rope", None, "rope TENT pole mast", "x" * 11]
+    assert common_words(documents_of(spark, texts), 3) == ["tent", "rope", "mast"]

@@ -124,7 +124,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(documents, shingle_words=3, similarity=0.85)
 
 
-def document_secrets(documents: DataFrame, reviewed_findings: DataFrame) -> DataFrame:
+def document_secrets(documents: DataFrame, labelled_findings: DataFrame) -> DataFrame:
     """The secrets in all documents, whose `source` acts as their path."""
-    forest = SecretForest.train(reviewed_findings, common_words(documents))
+    forest = SecretForest.train(labelled_findings, common_words(documents))
     return scan_secrets(documents.withColumn("path", F.col("source")), forest)

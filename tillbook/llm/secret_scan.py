@@ -1,7 +1,7 @@
 """Finding credentials in text: a wide net of candidates, sifted by a random forest.
 
 Most long or assigned tokens are checksums, identifiers, placeholders or plain long words. The
-forest learns from reviewed findings to tell them from secrets. It is fitted with MLlib and then
+forest learns from labelled findings to tell them from secrets. It is fitted with MLlib and then
 written out as one SQL expression, so that the scan uses built-in functions only.
 """
 
@@ -41,15 +41,20 @@ def common_words(documents: DataFrame, size: int = 5_000) -> list[str]:
     """The `size` most frequent words of all texts, as a dictionary. Ties go by the alphabet."""
     pattern = rf"(?<![A-Za-z])[A-Za-z]{{{MIN_WORD},{MAX_WORD}}}+(?![A-Za-z])"
     words = documents.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("w"))
-    counts = words.groupBy(F.lower("w").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+    counts = materialize(words.groupBy(F.lower("w").alias("word")).agg(F.count("*").alias("uses")))
+    # Without a cut-off, every partition would send its own top words to one place.
+    ahead = F.sum("count").over(Window.orderBy(F.desc("uses"))) - F.col("count")
+    levels = counts.groupBy("uses").count().withColumn("ahead", ahead)
+    (cutoff,) = levels.where(F.col("ahead") < size).agg(F.min("uses")).first()
+    common = counts.where(F.col("uses") >= cutoff)
+    return [row.word for row in common.orderBy(F.desc("uses"), "word").take(size)]
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
     """Per candidate in a `text`: `doc_id`, `path`, `start`, `value`, text `before` and `after`.
 
-    `start` counts code points from 0. The context ends at the neighbouring candidates. Reviewers
-    add a column `is_secret` to such rows to train a `SecretForest`.
+    `start` counts code points from 0. The context ends at the neighbouring candidates. Label
+    such rows with a column `is_secret` to train a `SecretForest`.
     """
     found = documents.select(
         "doc_id", "path", "text", F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("match")
@@ -89,19 +94,20 @@ class SecretForest:
         cls,
         findings: DataFrame,
         dictionary: Sequence[str],
-        max_findings: int = 20_000,
+        sample_size: int = 20_000,
         trees: int = 24,
         depth: int = 7,
         seed: int = 0,
     ) -> "SecretForest":
         """Fit to `value`, `path`, `before`, `after` and the label `is_secret`.
 
-        A repeatable sample of at most `max_findings` distinct findings is used. Those without a
+        A repeatable sample of about `sample_size` distinct findings is used. Those without a
         value or a label are ignored. Without any, the forest removes no candidate.
         """
         columns = ["value", "path", "before", "after", "is_secret"]
-        usable = findings.select(columns).dropna(subset=["value", "is_secret"]).distinct()
-        sample = usable.orderBy(F.xxhash64(F.lit(seed), *columns), *columns).limit(max_findings)
+        usable = findings.select(columns).dropna(subset=["value", "is_secret"])
+        draw = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(max(usable.count(), 1)))
+        sample = usable.where(draw < sample_size).distinct()
         features = _features(dictionary)
         examples = materialize(
             sample.select(
@@ -195,7 +201,8 @@ def _covered_characters(dictionary: Sequence[str]) -> Column:
         f"""transform(
             regexp_extract_all(lower(value), '(?=([a-z]{{0,{MAX_WORD}}})).', 1),
             ahead -> if(length(ahead) < {MIN_WORD}, 0, array_max(transform(
-                sequence({MIN_WORD}, length(ahead)), n -> if(left(ahead, n) IN ({words}), n, 0)))))"""
+                sequence({MIN_WORD}, length(ahead)),
+                n -> if(left(ahead, n) IN ({words}), n, 0)))))"""
     )
 
     def state(left: Column, covered: Column) -> Column:
