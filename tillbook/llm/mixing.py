@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero
+from tillbook.llm.bisection import count_below
 from tillbook.llm.words import word_count
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.ordered import look_back, total
@@ -132,17 +133,18 @@ def _targets(sized: DataFrame, weights: DataFrame, plan: MixPlan) -> DataFrame:
 
 def _pieces(plan: MixPlan) -> Column:
     """Where a document's place in its source's stream overlaps each shard's run of blocks."""
-    ends = F.coalesce("shard_ends", F.array().cast("array<long>"))
+    ends, size = F.col("shard_ends"), F.col("size")
 
     def in_epoch(epoch: Column) -> Column:
         origin = F.col("offset") + epoch * F.col("source_size")
+        first, last = (count_below(ends, plan.shards, origin + words) for words in (1, size))
         return F.transform(
-            ends,
-            lambda end, shard: F.struct(
+            F.sequence(first, last),
+            lambda shard: F.struct(
                 epoch.alias("epoch"),
                 shard.alias("shard"),
                 F.greatest(F.get(ends, shard - 1) - origin, F.lit(0)).alias("start"),
-                F.least(end - origin, F.col("size")).alias("end"),
+                F.least(or_zero(F.get(ends, shard) - origin), size).alias("end"),
             ),
         )
 

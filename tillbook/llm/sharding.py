@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.bisection import count_below
 from tillbook.operators.ordered import look_back, total
 from tillbook.sources.scratch import materialize, short_lived_scratch
 
@@ -75,14 +76,7 @@ def _longs(values: Sequence[int]) -> Column:
 
 
 def _count_below(ascending: Sequence[int], value: Column) -> Column:
-    """How many of the given numbers are smaller than `value`, by bisection."""
-    numbers = _longs(ascending)
-    steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(numbers, found + step - 1) < value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return count_below(_longs(ascending), len(ascending), value)
 
 
 class _Borders:
