@@ -1,6 +1,7 @@
 """Near-duplicate components against the comparison of all pairs."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -73,21 +74,48 @@ def test_a_link_between_two_spokes_is_not_lost(spark):
     assert values(classes, "doc_id", "first_doc") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
-def test_a_large_family_takes_a_few_comparisons_per_member(spark, monkeypatch):
-    pick = random.Random(2)
-    original = prose(pick, 200)
-    texts = [reworded(pick, original, pick.choice([1, 2, 3, 8])) for _ in range(1500)] + [original]
-    compared, confirmed = [], similarity._confirmed
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The numbers of pairs that are compared on their full sets during a test."""
+    counts, confirmed = [], similarity._confirmed
 
     def count_and_confirm(candidates, *rest):
-        compared.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return confirmed(candidates, *rest)
 
     monkeypatch.setattr(similarity, "_confirmed", count_and_confirm)
+    return counts
+
+
+def test_a_large_family_takes_a_few_comparisons_per_member(spark, compared):
+    pick = random.Random(2)
+    original = prose(pick, 200)
+    texts = [reworded(pick, original, pick.choice([1, 2, 3, 8])) for _ in range(1500)] + [original]
     kept = find_near_duplicates(documents_of(spark, texts)).where("kept").count()
     assert 300 < kept < 450 and sum(compared) < 15 * len(texts)
 
 
+def test_a_family_just_under_the_threshold_is_not_expanded_into_pairs(spark, compared):
+    pick = random.Random(4)
+    absent = prose(pick, 400)
+    texts = [reworded(pick, absent, 7) for _ in range(800)]
+    expected = expected_rows(texts, 5, "0.8")
+
+    assert values(find_near_duplicates(documents_of(spark, texts))) == expected
+    assert not all(kept for *_, kept in expected)
+    assert sum(compared) < 15 * len(texts)
+
+
+def test_a_link_into_a_crowd_is_not_lost(spark):
+    crowd = [(node, 0, [*range(20), 100 + node]) for node in range(40)]
+    outsiders = [(50, 50, [*range(20), 107, *range(200, 205)]), (51, 51, [*range(10, 31)])]
+    sets = spark.createDataFrame(crowd + outsiders, "node long, label long, shingles array<long>")
+    pairs = set(map(tuple, similarity._prefix_candidates(sets, Fraction(4, 5)).collect()))
+    assert pairs == {(7, 50)}
+    pairs = set(map(tuple, similarity._prefix_candidates(sets, Fraction(7, 10)).collect()))
+    assert pairs == {(node, 50) for node in range(40)}
+
+
 @pytest.mark.parametrize("size", [10, 100, 3000])
 def test_densified_signatures_agree_as_often_as_the_sets_overlap(size):
     hasher, random_numbers = MinHasher(Banding(32, 4)), np.random.default_rng(size)

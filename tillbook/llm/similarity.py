@@ -5,8 +5,8 @@
 3. A star misses a link between two members that the hub does not reach. Where a bucket's members
    remain in different classes, an exact prefix filter finds the links that are left.
 
-Steps 1 and 2 are linear in the texts. Step 3 pairs only texts of different classes whose rarest
-shared shingles leave room for a link.
+Steps 1 and 2 are linear in the texts. Step 3 looks only at texts of different classes whose rarest
+shared shingles leave room for a link, and emits only the pairs whose parity bitmaps do so too.
 """
 
 from collections.abc import Callable
@@ -19,6 +19,10 @@ from tillbook.llm.components import connected_components
 from tillbook.operators.joins import join_summary
 from tillbook.sources.scratch import keeps_only_result, materialize
 
+_PARITY_WORDS = [f"word_{number}" for number in range(8)]
+# More members of one class than this, of one size and under one shingle, are matched as one.
+_CROWD = 16
+
 
 @keeps_only_result
 def similar_classes(
@@ -124,32 +128,69 @@ def _prefix_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair from different classes that can be similar (Xiao et al., WWW 2008).
 
     Shingles are ordered from rare to frequent. From the first one that two sets share, each has
-    only `rest` shingles left, which bounds their overlap. A shingle that stays within one class
-    adds to no overlap that is still in question.
+    only `rest` shingles left, which bounds their overlap. The bounds are conditions of the joins,
+    so a pair that fails one is never written or shuffled.
+    """
+    size, other_size, rest = F.col("size"), F.col("other_size"), F.col("rest")
+    prefixes = _prefixes(sets, threshold)
+    kind = ["shingle", "other_label", "other_size"]
+    smaller = prefixes.where(_links(rest, size, size, threshold))
+    smaller = smaller.toDF(*kind, "other", "other_rest", "other_parity")
+    in_reach = (
+        (F.col("label") != F.col("other_label"))
+        & (other_size <= size)
+        & _links(F.least(rest, "other_rest"), size, other_size, threshold)
+    )
+
+    # A crowd is matched by class and size first, so that its members never meet each other.
+    kinds = smaller.groupBy(*kind).agg(F.max("other_rest"), F.count("*"))
+    kinds = kinds.toDF(*kind, "other_rest", "members")
+    crowds = materialize(kinds.where(F.col("members") > _CROWD).drop("members"))
+    in_crowds = prefixes.join(crowds, "shingle").where(in_reach).drop("other_rest")
+    return (
+        prefixes.join(smaller.join(crowds, kind, "left_anti"), "shingle")
+        .unionByName(in_crowds.join(smaller, kind))
+        .where(in_reach & _links(_most_in_common(), size, other_size, threshold))
+        .select(F.least("node", "other"), F.greatest("node", "other"))
+    )
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rarest shingles of each set, one of which any similar set of another class must hold.
+
+    A shingle that stays within one class adds to no overlap that is still in question. Each of the
+    others counts towards `rest`, and flips one bit of the set's `parity`.
     """
-    size, rest = F.col("size"), F.col("rest")
     sized = sets.withColumn("size", F.size("shingles"))
     entries = sized.select("node", "label", "size", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("frequency"), _several_classes())
-    frequent_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
-    prefixes = materialize(
+
+    of_set = Window.partitionBy("node")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITY_WORDS)))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    parity = [
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).over(of_set).alias(name)
+        for number, name in enumerate(_PARITY_WORDS)
+    ]
+    return materialize(
         join_summary(entries, shared.where("several"), ["shingle"])
-        .withColumn("rest", F.row_number().over(frequent_first))
-        .where(_links(rest, size, rest, threshold))
-        .select("shingle", "label", "size", "node", "rest")
+        .select(
+            "shingle",
+            "label",
+            "size",
+            "node",
+            F.row_number().over(of_set.orderBy(F.desc("frequency"), "shingle")).alias("rest"),
+            F.struct(F.count("*").over(of_set).alias("flips"), *parity).alias("parity"),
+        )
+        .where(_links(F.col("rest"), F.col("size"), F.col("rest"), threshold))
     )
 
-    # The smaller set of a pair is matched by class and size first, so that the members of one
-    # large class are never paired with each other.
-    kind = ["shingle", "other_label", "other_size"]
-    smaller = prefixes.where(_links(rest, size, size, threshold)).toDF(*kind, "other", "other_rest")
-    kinds = smaller.groupBy(*kind).agg(F.max("other_rest").alias("other_rest"))
-    in_reach = _links(F.least(rest, "other_rest"), size, F.col("other_size"), threshold)
-    return (
-        prefixes.join(kinds, "shingle")
-        .where((F.col("label") != F.col("other_label")) & (F.col("other_size") <= size) & in_reach)
-        .drop("other_rest")
-        .join(smaller, kind)
-        .where(in_reach)
-        .select("node", "other")
-    )
+
+def _most_in_common() -> Column:
+    """A bound on a pair's overlap (Sandes, Teodoro and Melo, Information Systems 88, 2020).
+
+    Each bit in which `parity` and `other_parity` differ takes a shingle that only one set holds.
+    """
+    one, other = F.col("parity"), F.col("other_parity")
+    differing = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITY_WORDS)
+    return F.shiftright(one["flips"] + other["flips"] - differing, 1)
