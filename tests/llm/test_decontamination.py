@@ -1,10 +1,12 @@
 """The q-gram filter loses no match that a full alignment finds."""
 
 import random
+import tracemalloc
 
 from tests.builders import values
 from tests.llm import plain
 from tests.llm.prose import documents_of, prose, with_clashes
+from tillbook.llm import decontamination
 from tillbook.llm.decontamination import MatchRules, mark_leaks
 from tillbook.llm.jobs import benchmark_leaks, read_table
 
@@ -71,6 +73,21 @@ def test_odd_rows_on_both_sides(spark):
         assert item in marked_text and len(marked_text) <= len(item) + 20
 
 
+def test_a_phrase_that_all_items_share_and_a_text_repeats_takes_little_memory():
+    pick, opening = random.Random(4), "which of the following is "
+    items = [(number, opening + prose(pick, 15)) for number in range(2000)]
+    index = decontamination._PassageIndex(items, MatchRules(), decontamination._alphabet())
+    text = f"{opening * 300}{items[3][1]} {opening * 300}{items[1999][1]}"
+
+    tracemalloc.start()
+    leaks = index.leaks(text)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert sorted(item_id for item_id, *_ in leaks) == [3, 1999]
+    assert peak_bytes < 50e6
+
+
 def test_empty_tables(spark):
     texts = [prose(random.Random(3), 30)]
     assert mark_leaks(documents_of(spark, []), benchmark_of(spark, texts)).isEmpty()

@@ -20,8 +20,10 @@ from tillbook.sources import materialize
 
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int>>"
 _SPACE = ord(" ")
-# A long text is searched in overlapping slices, to bound the q-gram hits held at once.
+# To bound the q-gram hits held at once, a long text is searched in overlapping slices, and a slice
+# with more hits than this is matched against a part of the passages at a time.
 _SLICE_CHARS = 1 << 15
+_HITS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -131,11 +133,10 @@ class _PassageIndex:
         self._needed = self._lengths - rules.q + 1 - self._budgets * rules.q
         self._stride = int(self._budgets.max(initial=0)) + 1
 
-        # A place is a q-gram's index in the flattened passages.
+        # An entry is a q-gram in its upper half, and its place in the flattened passages below.
         places = np.flatnonzero(np.arange(rules.passage_chars) <= self._lengths[:, None] - rules.q)
         grams = _gram_hashes(self._passages.ravel(), rules.q)[places]
-        order = grams.argsort()
-        self._grams, self._places = grams[order], places[order]
+        self._entries = np.sort((grams.astype(np.int64) << 32) + places)
         self._sieve_shift = max(8, 27 - len(grams).bit_length())
         self._sieve = np.zeros(1 << (32 - self._sieve_shift), bool)
         self._sieve[grams >> self._sieve_shift] = True
@@ -168,26 +169,43 @@ class _PassageIndex:
 
     def _matches(self, codes: np.ndarray) -> Iterator[tuple]:
         """Each occurrence: the passage, its first and last character in `codes`, its edits."""
-        passages, diagonals = self._candidate_bands(codes)
-        if len(passages):
-            edits, starts = self._align(codes, passages, diagonals)
-            ends = np.clip([starts, starts + self._lengths[passages] - 1], 0, len(codes) - 1)
-            within = edits <= self._budgets[passages]
-            yield from zip(passages[within], *ends[:, within], edits[within].tolist())
-
-    def _candidate_bands(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band with enough shared q-grams."""
         grams = _gram_hashes(codes, self._rules.q)
         positions = np.flatnonzero(self._sieve.take(grams >> self._sieve_shift))
-        first = self._grams.searchsorted(grams[positions])
-        hits = self._grams.searchsorted(grams[positions], "right") - first
-        entries = np.arange(hits.sum()) + (first - hits.cumsum() + hits).repeat(hits)
-        passages, offsets = np.divmod(self._places[entries], self._rules.passage_chars)
-
+        keys = grams[positions].astype(np.int64) << 32
+        for hits in self._hits(keys, positions, 0, len(self._passages)):
+            passages, diagonals = self._candidate_bands(*hits, len(codes))
+            if len(passages):
+                edits, starts = self._align(codes, passages, diagonals)
+                ends = np.clip([starts, starts + self._lengths[passages] - 1], 0, len(codes) - 1)
+                within = edits <= self._budgets[passages]
+                yield from zip(passages[within], *ends[:, within], edits[within].tolist())
+
+    def _hits(
+        self, keys: np.ndarray, positions: np.ndarray, low: int, high: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passage and diagonal of each q-gram shared with the passages `low` up to `high`.
+
+        They come in portions of bounded size, and those of one passage always together.
+        """
+        width = self._rules.passage_chars
+        first = self._entries.searchsorted(keys + low * width)
+        hits = self._entries.searchsorted(keys + high * width) - first
+        if hits.sum() > _HITS_AT_ONCE and high - low > 1:
+            middle = (low + high) // 2
+            yield from self._hits(keys, positions, low, middle)
+            yield from self._hits(keys, positions, middle, high)
+        elif hits.any():
+            entries = np.arange(hits.sum()) + (first - hits.cumsum() + hits).repeat(hits)
+            passages, offsets = np.divmod(self._entries[entries] & 0xFFFFFFFF, width)
+            yield passages, positions.repeat(hits) - offsets
+
+    def _candidate_bands(
+        self, passages: np.ndarray, diagonals: np.ndarray, text_length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The passage and lowest diagonal of each band with enough of the given hits."""
         # A band is two strides wide and starts at every stride, so each hit lies in two.
         margin = self._rules.passage_chars + self._stride
-        per_passage = (len(codes) + margin) // self._stride + 1
-        diagonals = positions.repeat(hits) - offsets
+        per_passage = (text_length + margin) // self._stride + 1
         bands = passages * per_passage + (diagonals + margin) // self._stride
         bands, shared = np.unique(np.concatenate((bands, bands - 1)), return_counts=True)
         passages, bands = np.divmod(bands, per_passage)
