@@ -5,13 +5,15 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import brute_force
 from tests.builders import values
 from tests.llm.prose import with_clashes
 from tillbook.llm.jobs import SHARDS, document_shards, read_table
-from tillbook.llm.sharding import assign_shards
+from tillbook.llm.sharding import assign_shards, write_shards
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -60,8 +62,26 @@ def test_nulls_repeats_and_fewer_groups_than_shards(spark):
     assert found == [(0, 0, None), (0, 1, 1), (1, 0, 2), (1, 1, 2), (2, 0, 3)]
 
 
-def test_no_rows(spark):
-    assert sharded(spark, [], 3).isEmpty()
+def test_no_rows(spark, tmp_path):
+    placed = sharded(spark, [], 3)
+    assert placed.isEmpty()
+    assert write_shards(placed, f"{tmp_path}/shards").isEmpty()
+
+
+def test_the_listed_files_hold_every_row_in_slot_order(spark, tmp_path):
+    rows = [(n, n if n % 3 else None, 10) for n in range(300)] + [(None, 5, None)] * 2
+    placed, folder = sharded(spark, rows, 4), f"{tmp_path}/shards"
+
+    files = write_shards(placed, folder, rows_per_file=20).orderBy("shard", "first_slot").collect()
+
+    read = []
+    for file in files:
+        stored = pq.ParquetFile(file.file.removeprefix("file:")).read().to_pylist()
+        assert len(stored) == file.rows <= 20
+        read += [(file.shard, row["slot"], row["id"]) for row in stored]
+    assert read == values(placed, "shard", "slot", "id")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(placed, folder)
 
 
 def test_the_manifest_of_the_sample(spark, sample):

@@ -66,6 +66,23 @@ def assign_shards(
     return placed.withColumn("shard", shard).select("row.*", "shard", slot.alias("slot"))
 
 
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Write rows that have a `shard` and a `slot` as Parquet under `<path>/shard=<n>/`.
+
+    Each file holds a run of consecutive slots in order, so many tasks can write one large shard.
+    The result lists the files as read back: `shard`, `file`, `first_slot`, `rows` and `bytes`. An
+    empty shard has no folder, and no rows give no files. A `path` that exists is an error.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="shard")
+    stored = placed.sparkSession.read.schema(placed.select("slot", "shard").schema).parquet(path)
+    return stored.groupBy("shard", F.col("_metadata.file_path").alias("file")).agg(
+        F.min("slot").alias("first_slot"),
+        F.count("*").alias("rows"),
+        F.max("_metadata.file_size").alias("bytes"),
+    )
+
+
 def _other_columns(rows: DataFrame, *names: str) -> list[Column]:
     quoted = (name.replace("`", "``") for name in rows.columns if name.lower() not in names)
     return [F.col(f"`{name}`") for name in quoted]
