@@ -121,7 +121,8 @@ def test_frequent_pairs_are_exact(shopping, min_together):
 
 def test_neighbours_and_pagerank_are_exact(shopping):
     contents, members = shopping
-    ranked = baskets.neighbour_counts(members).join(basket_pagerank(members), "item", "full")
+    scores = basket_pagerank(members, task_items=340)
+    ranked = baskets.neighbour_counts(members).join(scores, "item", "full")
     found, expected = values(ranked), brute_force.pagerank(contents)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-9)
@@ -149,6 +150,14 @@ def test_two_giant_baskets_cost_linear_work_however_sparse_their_ids(spark):
     assert rows_shuffled(1_000_003) <= 1.1 * rows_shuffled(1) < 10 * 40_000
 
 
+def test_pagerank_shuffles_the_memberships_once_and_not_in_every_pass(spark):
+    sales = spark.range(60_000).selectExpr("id div 3 AS ticket", "int(sqrt(pmod(hash(id), 400)))")
+    members = baskets.memberships(sales.toDF("ticket", "model"), "ticket", "model")
+    with counted_work(spark) as work:
+        basket_pagerank(members, tolerance=1e-5)
+    assert work.rows_shuffled < 1.2 * members.count()
+
+
 def test_pagerank_keeps_only_the_table_of_its_last_pass(spark, shopping):
     before = set(shared_folder(spark).children("tillbook-scratch"))
     basket_pagerank(shopping[1], tolerance=1e-2)

@@ -1,7 +1,8 @@
 """PageRank of items, in the graph where two items are tied once for each basket they share.
 
 The graph is never built. What an item receives from its neighbours is the total of each of its
-baskets less its own part, which takes two joins that are linear in the memberships.
+baskets less its own part, which is linear in the memberships. These are partitioned by basket
+once, and then stay in place for as long as Spark finds the items few enough to broadcast.
 
 With W the ties, D their row sums and d the damping, the scores are D y for the y that solves
 (D - d W) y = (1 - d) / N. That matrix is symmetric and positive definite, so conjugate gradients
@@ -9,7 +10,10 @@ apply and need far fewer passes than power iteration. The variant of Chronopoulo
 takes one product and one aggregate per pass. All vectors stay in a table with a row per item.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_summary
@@ -17,13 +21,44 @@ from tillbook.sources.scratch import scratch_table
 
 
 def basket_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_passes: int = 200
+    members: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_passes: int = 200,
+    task_items: int = 10_000,
 ) -> DataFrame:
     """`item`, `strength` (its total ties) and `score`, for every item that has a neighbour.
 
-    Ends when each item's equation holds to within `tolerance` times its score.
+    Ends when each item's equation holds to within `tolerance` times its score. A basket of more
+    than `task_items` is not given to one task, but summed in parts.
     """
     shared = members.where(F.col("size") > 1)
+    giant = shared.where(F.col("size") > task_items).select("basket", "item")
+    ordinary = shared.where(F.col("size") <= task_items).select("basket", "item")
+    # The lineage stays, so a lost executor's part is rebuilt from the stored memberships.
+    ordinary = ordinary.repartition("basket").sortWithinPartitions("basket")
+    ordinary.persist(StorageLevel.DISK_ONLY).count()
+
+    def basket_totals(y: DataFrame) -> DataFrame:
+        in_place = F.sum("y").over(Window.partitionBy("basket")).alias("total")
+        in_parts = giant.join(y, "item").groupBy("basket").agg(F.sum("y").alias("total"))
+        of_giants = join_summary(giant, in_parts, ["basket"]).select("item", "total")
+        return ordinary.join(y, "item").select("item", in_place).union(of_giants)
+
+    try:
+        return _solve(shared, basket_totals, damping, tolerance, max_passes)
+    finally:
+        ordinary.unpersist()
+
+
+def _solve(
+    shared: DataFrame,
+    basket_totals: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+    max_passes: int,
+) -> DataFrame:
+    """`basket_totals` turns a `y` per item into each membership's `item` and basket `total`."""
     stored = scratch_table(
         shared.groupBy("item").agg(
             F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets")
@@ -54,7 +89,8 @@ def basket_pagerank(
 
     step, last_energy = 1.0, float("inf")
     for _ in range(max_passes):
-        state = _with_effect(state.withColumn("y", correction), shared, damping)
+        state = state.withColumn("y", correction)
+        state = _with_effect(state, basket_totals(state.select("item", "y")), damping)
         earlier, stored = stored, scratch_table(state)
         earlier.remove()
         state = stored.rows
@@ -76,14 +112,11 @@ def basket_pagerank(
     raise RuntimeError(f"PageRank did not reach {tolerance} in {max_passes} passes")
 
 
-def _with_effect(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+def _with_effect(state: DataFrame, totals: DataFrame, damping: float) -> DataFrame:
     """Set the column `effect` to (D - d W) y."""
-    sent = members.join(state.select("item", "y"), "item")
-    basket_totals = sent.groupBy("basket").agg(F.sum("y").alias("total"))
-    gathered = join_summary(members, basket_totals, ["basket"]).groupBy("item")
     received = F.col("total") - F.col("baskets") * F.col("y")
     return (
-        state.join(gathered.agg(F.sum("total").alias("total")), "item")
+        state.join(totals.groupBy("item").agg(F.sum("total").alias("total")), "item")
         .withColumn("effect", F.col("strength") * F.col("y") - damping * received)
         .drop("total", "y")
     )
