@@ -5,6 +5,7 @@ import pytest
 
 from tests.builders import values
 from tests.llm.prose import with_clashes
+from tests.work import counted_work
 from tillbook.llm.jobs import nearest_embeddings, read_table
 from tillbook.llm.neighbours import VantageForest
 
@@ -46,6 +47,19 @@ def test_relaxing_trades_recall_within_its_bound(cloud):
     assert all(found[3] <= 8 * true[3] for found, true in zip(hasty, exact, strict=True))
 
 
+def test_groves_save_shuffling_and_change_no_result(spark):
+    points = np.random.default_rng(2).normal(size=(200 * spark.sparkContext.defaultParallelism, 4))
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
+    forest = VantageForest.build(vectors, shard_values=100, leaf_size=4)
+    queries = vectors.where("vec_id % 4 = 0")
+
+    with counted_work(spark) as singly:
+        expected = values(forest.search(queries, k=1, grove_trees=1))
+    with counted_work(spark) as in_groves:
+        assert values(forest.search(queries, k=1)) == expected
+    assert in_groves.rows_shuffled < singly.rows_shuffled / 2
+
+
 def test_recall_on_the_sample(spark, large_sample):
     rows = values(read_table(spark, large_sample, "embeddings"), "vec_id", "embedding")
     exact = nearest(np.array([vector for _, vector in rows]), 100)

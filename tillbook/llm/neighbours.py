@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,31 +58,41 @@ class VantageForest:
         queries: DataFrame,
         k: int = 10,
         relaxation: float = 1.5,
-        block_values: int = 1 << 17,
+        block_values: int = 1 << 21,
+        grove_trees: int = 16,
     ) -> DataFrame:
         """Each query's `k` nearest vectors: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         `queries` has the same two columns as the indexed rows, and the same ones take no part.
-        They meet each shard in blocks of about `block_values` numbers. The score is the distance
-        in double precision, and ties go to the smaller id. A query never finds its own id, or
-        vectors of another length, and gets all candidates if there are fewer than `k`. Rows that
-        share an id are taken to be repeats and count once. Other columns are ignored, and an empty
-        side gives no rows.
+        The score is the distance in double precision, and ties go to the smaller id. A query never
+        finds its own id, or vectors of another length, and gets all candidates if there are fewer
+        than `k`. Rows that share an id are taken to be repeats and count once. Other columns are
+        ignored, and an empty side gives no rows.
+
+        A task takes a block of queries, of about `block_values` numbers, through a grove of up to
+        `grove_trees` trees and returns their best `k`. The trees are shuffled once per block and
+        the queries once per grove, so make both as large as memory allows. Neither changes a result.
         """
-        if relaxation < 1 or k < 1:
-            raise ValueError("k and the relaxation factor must be at least 1")
+        if min(relaxation, k, grove_trees) < 1:
+            raise ValueError("k, the relaxation factor and the trees of a grove must be at least 1")
 
-        def search_tree(tree: pa.Table, block: pa.Table) -> pa.Table:
+        def search_grove(grove: pa.Table, block: pa.Table) -> pa.Table:
             block = block.take(np.unique(block["id"].to_numpy(), return_index=True)[1])
-            return _Search(tree.sort_by("position"), block, k, relaxation).run()
+            nearest = _Nearest(len(block), k)
+            for shard in grove["shard"].unique():
+                tree = grove.filter(pc.equal(grove["shard"], shard)).sort_by("position")
+                in_tree = _Search(tree, block, k, relaxation).run()
+                nearest.offer(slice(None), in_tree.scores, in_tree.ids)
+            return nearest.as_table(block["id"].to_numpy())
 
         blocks = materialize(_deal(_usable(queries), block_values, "block"))
-        task = "dimensions", "shard", "block"
+        trees = _in_groves(self.rows, grove_trees)
+        task = "dimensions", "grove", "block"
         found = (
-            _once_for_each(self.rows, blocks, "block")
+            _once_for_each(trees, blocks, "block")
             .groupBy(*task)
-            .cogroup(_once_for_each(blocks, self.rows, "shard").groupBy(*task))
-            .applyInArrow(search_tree, "query_id long, vec_id long, score double")
+            .cogroup(_once_for_each(blocks, trees, "grove").groupBy(*task))
+            .applyInArrow(search_grove, "query_id long, vec_id long, score double")
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -108,6 +119,13 @@ def _deal(rows: DataFrame, values: int, part: str) -> DataFrame:
     return rows.join(counts, "dimensions").select("dimensions", number, "id", "vector")
 
 
+def _in_groves(trees: DataFrame, size: int) -> DataFrame:
+    """Deal the trees into groves of at most `size`, and into enough of them to use every core."""
+    last_shard = trees.agg(F.max("shard")).first()[0] or 0
+    groves = max(last_shard // size + 1, trees.sparkSession.sparkContext.defaultParallelism)
+    return trees.withColumn("grove", F.col("shard") % groves)
+
+
 def _once_for_each(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
     """Repeat `rows` for every part of `others` that holds vectors of the same length."""
     parts = materialize(others.groupBy("dimensions").agg(F.collect_set(part).alias(part)))
@@ -140,6 +158,27 @@ def _arrange(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray
     return order, np.where(vantages < 0, -1, order.argsort()[vantages]), radii
 
 
+class _Nearest:
+    """The best `k` neighbours so far for each query of a block, nearest first."""
+
+    def __init__(self, queries: int, k: int) -> None:
+        # NaN marks a free place. It sorts after every distance and prunes nothing.
+        self.scores = np.full((queries, k), np.nan)
+        self.ids = np.zeros((queries, k), np.int64)
+
+    def offer(self, queries: np.ndarray | slice, scores: np.ndarray, ids: np.ndarray) -> None:
+        scores = np.hstack((self.scores[queries], scores))
+        ids = np.hstack((self.ids[queries], ids))
+        best = np.lexsort((ids, scores))[:, : self.scores.shape[1]]
+        self.scores[queries] = np.take_along_axis(scores, best, axis=1)
+        self.ids[queries] = np.take_along_axis(ids, best, axis=1)
+
+    def as_table(self, query_ids: np.ndarray) -> pa.Table:
+        queries, places = np.nonzero(~np.isnan(self.scores))
+        found = self.ids[queries, places], self.scores[queries, places]
+        return pa.table([query_ids[queries], *found], names=["query_id", "vec_id", "score"])
+
+
 class _Search:
     """A block of queries on its way through one tree."""
 
@@ -148,18 +187,14 @@ class _Search:
         self._vantages, self._radii = tree["vantage"].to_numpy(), tree["radius"].to_numpy()
         self._queries, self._query_ids = _matrix(block), block["id"].to_numpy()
         self._relaxation = relaxation
-        # NaN marks a free place. It sorts after every distance and prunes nothing.
-        self._scores = np.full((len(block), k), np.nan)
-        self._found = np.zeros((len(block), k), np.int64)
+        self._nearest = _Nearest(len(block), k)
         self._home = np.full(len(block), -1)
 
-    def run(self) -> pa.Table:
+    def run(self) -> _Nearest:
         """Visit each query's own leaf first, for a tight bound, and then whatever that leaves."""
         for home_only in (True, False):
             self._visit(0, len(self._points), np.arange(len(self._queries)), home_only)
-        queries, places = np.nonzero(~np.isnan(self._scores))
-        found = self._found[queries, places], self._scores[queries, places]
-        return pa.table([self._query_ids[queries], *found], names=["query_id", "vec_id", "score"])
+        return self._nearest
 
     def _visit(self, low: int, high: int, active: np.ndarray, home_only: bool) -> None:
         if not len(active):
@@ -175,7 +210,7 @@ class _Search:
         inside = distances < radius
         gaps = (np.abs(distances - radius) - _ROUNDING * (distances + radius)) * self._relaxation
         for half, far in (((low, middle), ~inside), ((middle, high), inside)):
-            skipped = far if home_only else far & (gaps > self._scores[active, -1])
+            skipped = far if home_only else far & (gaps > self._nearest.scores[active, -1])
             self._visit(*half, active[~skipped], home_only)
 
     def _scan(self, leaf: slice, active: np.ndarray) -> None:
@@ -183,7 +218,7 @@ class _Search:
         points, ids, queries = self._points[leaf], self._ids[leaf], self._queries[active]
         norms = np.square(queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
         at_least = norms * (1 - _ROUNDING) - 2 * queries @ points.T
-        too_far = at_least > np.square(self._scores[active, -1:])
+        too_far = at_least > np.square(self._nearest.scores[active, -1:])
         close = ~too_far & (self._query_ids[active, None] != ids)
         hopeful = close.any(axis=1)
         active, queries, close = active[hopeful], queries[hopeful], close[hopeful]
@@ -191,8 +226,4 @@ class _Search:
         scores = np.full(close.shape, np.nan)
         for point in np.flatnonzero(close.any(axis=0)):
             scores[close[:, point], point] = _distances(queries[close[:, point]], points[point])
-        scores = np.hstack((self._scores[active], scores))
-        found = np.hstack((self._found[active], np.broadcast_to(ids, close.shape)))
-        best = np.lexsort((found, scores))[:, : self._scores.shape[1]]
-        self._scores[active] = np.take_along_axis(scores, best, axis=1)
-        self._found[active] = np.take_along_axis(found, best, axis=1)
+        self._nearest.offer(active, scores, np.broadcast_to(ids, close.shape))
