@@ -19,11 +19,13 @@ def shingle_set(words: list[str], width: int) -> set[tuple]:
 
 def first_of_component(sets: list[set], similarity: str) -> list[int]:
     """For each set, the lowest index that it reaches through similar ones."""
+    numbers, threshold = {}, Fraction(similarity)
+    sets = [{numbers.setdefault(shingle, len(numbers)) for shingle in one} for one in sets]
     links = [
         {a, b}
         for a, b in combinations(range(len(sets)), 2)
         if (shared := len(sets[a] & sets[b]))
-        and shared >= Fraction(similarity) * len(sets[a] | sets[b])
+        and shared >= threshold * (len(sets[a]) + len(sets[b]) - shared)
     ]
     first = {member: min(group) for group in merge_overlapping(links) for member in group}
     return [first.get(index, index) for index in range(len(sets))]

@@ -71,7 +71,7 @@ class VantageForest:
 
         A task takes a block of queries, of about `block_values` numbers, through a grove of up to
         `grove_trees` trees and returns their best `k`. The trees are shuffled once per block and
-        the queries once per grove, so make both as large as memory allows. Neither changes a result.
+        the queries once per grove, so make both as large as memory allows. Results stay the same.
         """
         if min(relaxation, k, grove_trees) < 1:
             raise ValueError("k, the relaxation factor and the trees of a grove must be at least 1")
