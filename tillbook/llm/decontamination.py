@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tasks import map_text
+from tillbook.operators.joins import stack
 from tillbook.operators.ordered import look_back, total
 from tillbook.sources import materialize
 
@@ -69,7 +70,7 @@ def mark_leaks(
     fewest `edits` of any of its passages, and the code point range from `start` to `end` that holds
     them, to within the edit budget. The benchmark is indexed and broadcast in blocks of
     `block_chars` characters plus at most one item, and no task holds two. Each block takes one pass
-    over the documents. With a single block nothing is shuffled.
+    over the documents, and all their hits are joined back at once. A single block needs no join.
 
     Null and empty texts, on either side, match nothing. Texts of any length are searched whole.
     Each row is judged alone, so ids may be null or repeat. Other columns pass through, except
@@ -81,17 +82,20 @@ def mark_leaks(
     block = F.floor(F.col("before") / block_chars)
     last_block = items.agg(F.max(block)).first()[0] or 0
 
-    alphabet = _alphabet()
+    alphabet, digest = _alphabet(), F.sha2("text", 256)
 
     def leaks_of_block(number: int) -> Column:
         rows = items.where(block == number).select("item_id", "text").collect()
         return map_text("text", _PassageIndex(rows, rules, alphabet).leaks, _LEAKS)
 
-    marked = documents.withColumn("leaks", leaks_of_block(last_block))
-    digest = F.sha2("text", 256)
-    for number in range(last_block):
+    def hits_of_block(number: int) -> DataFrame:
         hits = documents.select(digest.alias("digest"), leaks_of_block(number).alias("found"))
-        hits = materialize(hits.where(F.size("found") > 0).distinct())
+        return materialize(hits.select("digest", F.explode("found").alias("leak")).distinct())
+
+    marked = documents.withColumn("leaks", leaks_of_block(last_block))
+    if last_block:
+        hits = stack(map(hits_of_block, range(last_block))).groupBy("digest")
+        hits = materialize(hits.agg(F.collect_list("leak").alias("found")))
         marked = (
             marked.join(hits, digest == hits["digest"], "left")
             .withColumn("leaks", F.concat("leaks", F.coalesce(hits["found"], F.array())))
