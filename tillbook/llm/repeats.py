@@ -6,7 +6,6 @@ makes no two paragraphs similar. Every window of `min_words` words therefore cou
 too, with a single MinHash as its band, and has to match word for word.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 from tillbook.llm.minhash import SKETCH_COLUMNS, Banding, MinHasher
 from tillbook.llm.similarity import similar_classes
 from tillbook.llm.tasks import flat_map, utf8
-from tillbook.llm.words import WORD, Shingler, word_hashes
+from tillbook.llm.words import Shingler, true_runs, word_hashes, word_ranges
 from tillbook.operators.joins import join_summary
 from tillbook.sources.scratch import keeps_only_result, materialize
 
@@ -178,12 +177,11 @@ def _cut(
     if not (text and starts):
         yield doc_id, text, 0, 0, []
         return
-    words = list(re.finditer(WORD, text))
+    words = word_ranges(text)
     shared, removed = np.zeros((2, len(words)), bool)
     for start, end, is_later in zip(starts, ends, later):
         (removed if is_later else shared)[start:end] = True
-    runs = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
-    cuts = [(words[start].start(), words[end - 1].end()) for start, end in runs]
+    cuts = [(words.item(start, 0), words.item(end - 1, 1)) for start, end in true_runs(removed)]
     borders = [0, *(offset for cut in cuts for offset in cut), len(text)]
     kept = "".join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))
     yield doc_id, kept, np.count_nonzero(shared | removed), np.count_nonzero(removed), cuts

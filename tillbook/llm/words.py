@@ -19,6 +19,18 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def word_ranges(text: str) -> np.ndarray:
+    """A row per word: the code points at which it starts and before which it ends."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return true_runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
+
+
+def true_runs(flags: np.ndarray) -> np.ndarray:
+    """A row per run of true values: its start, and its end, which is excluded."""
+    padded = np.concatenate(([False], flags, [False]))
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+
+
 def odd_numbers(purpose: str, count: int) -> np.ndarray:
     """Pseudo-random odd 64-bit numbers, the same on every machine and in every run."""
     return np.array([xxh3_64_intdigest(f"{purpose} {n}".encode()) | 1 for n in range(count)], "u8")
