@@ -7,6 +7,7 @@ too, with a single MinHash as its band, and has to match word for word.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -19,7 +20,7 @@ from tillbook.llm.similarity import similar_classes
 from tillbook.llm.tasks import flat_map, utf8
 from tillbook.llm.words import Shingler, true_runs, word_hashes, word_ranges
 from tillbook.operators.joins import join_summary
-from tillbook.sources.scratch import keeps_only_result, materialize
+from tillbook.sources.scratch import keeps_only_result, materialize, scratch_table
 
 _RESULT = (
     "doc_id long, text string, shared_words long, removed_words long, "
@@ -27,6 +28,7 @@ _RESULT = (
 )
 _RUN_FIELDS = ("minhash", "content", "start", "end")
 _RUNS = "doc_id long, minhash array<long>, content array<long>, start array<int>, end array<int>"
+_SKETCHES = f"{_RUNS}, paragraphs array<struct<start int, end int, {SKETCH_COLUMNS}>>"
 
 
 def remove_repeated_passages(
@@ -54,9 +56,12 @@ def remove_repeated_passages(
     """
     given = documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
     texts = given.select("doc_id", utf8("text").alias("data"))
+    shingler = Shingler(shingle_words)
     hasher = MinHasher(Banding.tuned(similarity, recall, max_bins))
-    paragraphs = _similar_paragraphs(texts, min_words, Shingler(shingle_words), hasher, similarity)
-    spans = _spans(paragraphs).union(_repeated_windows(texts, min_words))
+    sketches = scratch_table(_sketches(texts, min_words, shingler, hasher))
+    paragraphs = _similar_paragraphs(texts, sketches.rows, shingler, similarity)
+    spans = _spans(paragraphs).union(_repeated_windows(texts, sketches.rows, min_words))
+    sketches.remove()
     found = given.join(_per_document(spans, "start", "end", "later"), "doc_id", "left")
     data = F.col("text").cast("binary")
     return flat_map(found.select("doc_id", data, "start", "end", "later"), _cut, _RESULT)
@@ -78,18 +83,28 @@ def _per_document(rows: DataFrame, *columns: str) -> DataFrame:
     return materialize(gathered.select("doc_id", *(f"all.{name}" for name in columns)))
 
 
+def _sketches(texts: DataFrame, min_words: int, shingler: Shingler, hasher: MinHasher) -> DataFrame:
+    """The stretches and the paragraph sketches of each text, from a single pass over its words."""
+    window_shingler = Shingler(min_words // 3 + 1)
+
+    def sketch_document(doc_id: int, data: bytes) -> Iterator[tuple]:
+        lines = [word_hashes(line) for line in data.splitlines() if line]
+        if sum(map(len, lines)) >= min_words:
+            paragraphs = [
+                (end - len(words), end, *hasher.sketch(shingler.distinct(words)))
+                for words, end in zip(lines, accumulate(map(len, lines)))
+                if len(words) >= min_words
+            ]
+            yield doc_id, *_stretches(np.concatenate(lines), min_words, window_shingler), paragraphs
+
+    return flat_map(texts, sketch_document, _SKETCHES)
+
+
 def _similar_paragraphs(
-    texts: DataFrame, min_words: int, shingler: Shingler, hasher: MinHasher, similarity: float
+    texts: DataFrame, sketches: DataFrame, shingler: Shingler, similarity: float
 ) -> DataFrame:
     """Each paragraph's word range, with the first and last document of its component."""
 
-    def sketch_paragraphs(doc_id: int, data: bytes) -> Iterator[tuple]:
-        end = 0
-        for words in map(word_hashes, data.splitlines()):
-            start, end = end, end + len(words)
-            if len(words) >= min_words:
-                yield doc_id, start, end, *hasher.sketch(shingler.distinct(words))
-
     def shingle_paragraphs(data: bytes, *paragraphs: list[int]) -> Iterator[tuple]:
         words = word_hashes(data)
         for node, start, end in zip(*paragraphs):
@@ -100,19 +115,19 @@ def _similar_paragraphs(
         found = found.distinct().drop("doc_id")
         return flat_map(found, shingle_paragraphs, "node long, shingles array<long>")
 
-    columns = f"doc_id long, start int, end int, {SKETCH_COLUMNS}"
-    return similar_classes(flat_map(texts, sketch_paragraphs, columns), read_shingles, similarity)
+    paragraphs = sketches.select("doc_id", F.inline("paragraphs"))
+    return similar_classes(paragraphs, read_shingles, similarity)
 
 
 @keeps_only_result
-def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     """The spans of all windows of `width` words that several documents hold.
 
     Neighbouring windows mostly have the same MinHash, and travel as one stretch. Equal stretches
     settle all their windows at once. Single windows are compared only where different stretches
     collide, which is at the edges of a shared passage.
     """
-    stretches = materialize(_stretches(texts, width))
+    stretches = _one_row_each(sketches)
     differ = (F.min("content") != F.max("content")).alias("differ")
     buckets = stretches.groupBy("minhash").agg(differ, *_holders()).where(_in_several_documents())
     buckets = materialize(buckets.select("minhash", "differ"))
@@ -136,23 +151,14 @@ def _one_row_each(runs: DataFrame) -> DataFrame:
     return runs.select("doc_id", F.inline(F.arrays_zip(*_RUN_FIELDS)))
 
 
-def _stretches(texts: DataFrame, width: int) -> DataFrame:
-    """The longest runs of windows that have their smallest shingle in common."""
-    shingle_words = width // 3 + 1
-    shingler = Shingler(shingle_words)
-
-    def find_stretches(doc_id: int, data: bytes) -> Iterator[tuple]:
-        words = word_hashes(data)
-        if len(words) >= width:
-            shingles = sliding_window_view(shingler.in_order(words), len(words) - width + 1)
-            minhashes = shingles.min(axis=0)
-            changes = np.flatnonzero(minhashes[1:] != minhashes[:-1]).tolist()
-            starts = [0, *(change + 1 for change in changes)]
-            ends = [*(change + width for change in changes), len(words)]
-            contents = [xxh3_64_intdigest(words[a:b].tobytes()) >> 1 for a, b in zip(starts, ends)]
-            yield doc_id, minhashes[starts], contents, starts, ends
-
-    return _one_row_each(flat_map(texts, find_stretches, _RUNS))
+def _stretches(words: np.ndarray, width: int, shingler: Shingler) -> tuple:
+    """The `_RUN_FIELDS` of the longest runs of windows that share their smallest shingle."""
+    minhashes = sliding_window_view(shingler.in_order(words), len(words) - width + 1).min(axis=0)
+    changes = np.flatnonzero(minhashes[1:] != minhashes[:-1]).tolist()
+    starts = [0, *(change + 1 for change in changes)]
+    ends = [*(change + width for change in changes), len(words)]
+    contents = [xxh3_64_intdigest(words[a:b].tobytes()) >> 1 for a, b in zip(starts, ends)]
+    return minhashes[starts], contents, starts, ends
 
 
 def _windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
