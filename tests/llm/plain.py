@@ -4,6 +4,8 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
 from tests.brute_force import merge_overlapping
 
 
@@ -31,11 +33,13 @@ def first_of_component(sets: list[set], similarity: str) -> list[int]:
     return [first.get(index, index) for index in range(len(sets))]
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The edit distance of a passage from the closest substring of a text."""
-    costs = [0] * (len(text) + 1)
-    for wanted in passage:
-        above, costs = costs, [costs[0] + 1]
-        for at, found in enumerate(text):
-            costs.append(min(above[at] + (wanted != found), above[at + 1] + 1, costs[at] + 1))
-    return min(costs)
+def fewest_edits(passage: str, text: str) -> list[int]:
+    """By length, the edit distance of each prefix of a passage from the closest part of a text."""
+    codes, across = np.array([*map(ord, text)]), np.arange(len(text) + 1)
+    costs, fewest = np.zeros_like(across), [0]
+    for wanted in map(ord, passage):
+        above, costs = costs, costs + 1
+        costs[1:] = np.minimum(costs[1:], above[:-1] + (codes != wanted))
+        costs = np.minimum.accumulate(costs - across) + across
+        fewest.append(int(costs.min()))
+    return fewest

@@ -1,6 +1,7 @@
 """The q-gram filter loses no match that a full alignment finds."""
 
 import random
+import re
 import tracemalloc
 
 from tests.builders import values
@@ -23,6 +24,21 @@ def misspelt(pick: random.Random, text: str, edits: int) -> str:
     return text
 
 
+def excerpts(item: str, count: int) -> list[str]:
+    words = item.split()
+    return [" ".join(words[at : at + count]) for at in range(len(words) - count + 1)]
+
+
+def edits_of_matches(item: str, text: str, rules: MatchRules) -> list[int]:
+    quotes = excerpts(item, rules.match_words)
+    found = [0 for quote in quotes if len(quote) >= rules.min_chars and quote in text]
+    shortest = min(len(item), rules.match_chars)
+    for start in range(len(item) - shortest + 1):
+        edits = plain.fewest_edits(item[start : start + rules.passage_chars], text)
+        found += [edits[n] for n in range(shortest, len(edits)) if edits[n] <= rules.edit_budget(n)]
+    return found
+
+
 def test_matches_equal_those_of_a_full_alignment(spark):
     pick, rules = random.Random(1), MatchRules()
     items = [prose(pick, count) for count in (6, 9, 14, 30)]
@@ -34,10 +50,8 @@ def test_matches_equal_those_of_a_full_alignment(spark):
     expected = []
     for doc, text in enumerate(texts):
         for number, item in enumerate(items):
-            passages = [item[part] for part in rules.passages(len(item))]
-            edits = min(plain.fewest_edits(passage, text) for passage in passages)
-            if edits <= rules.edit_budget(len(passages[0])):
-                expected.append((doc, number, edits))
+            if edits := edits_of_matches(item, text, rules):
+                expected.append((doc, number, min(edits)))
 
     marked = mark_leaks(documents_of(spark, texts), benchmark_of(spark, items), block_chars=100)
 
@@ -45,6 +59,32 @@ def test_matches_equal_those_of_a_full_alignment(spark):
     assert found == expected and len(texts) / 3 < len(expected) < len(texts)
 
 
+def test_excerpts_are_found_wherever_in_an_item_they_start(spark):
+    pick = random.Random(5)
+    item = f"{prose(pick, 40)} {' '.join(word[:4] for word in prose(pick, 20).split())}"
+    parts = [item[at : at + 80] for at in range(len(item) - 79)]
+    quotes = [*parts, *excerpts(item, 13), *excerpts(item, 16), *excerpts(item, 20)]
+    # Corrupted for the test, with as many edits as 80 and 120 characters allow.
+    quotes += [re.sub("(.{10}).", r"\1x", part, count=6) for part in parts]
+    quotes += [f"{item[at : at + 55]}{'x' * 9}{item[at + 64 : at + 120]}" for at in range(100)]
+    too_short = excerpts(item, 6)
+    texts = [f"{prose(pick, 9, 'de')} {q} {prose(pick, 9, 'de')}" for q in quotes + too_short]
+
+    marked = mark_leaks(documents_of(spark, texts), benchmark_of(spark, [item]))
+
+    assert values(marked.where("contaminated"), "doc_id") == [(n,) for n in range(len(quotes))]
+
+
+def test_matching_in_parts_loses_no_excerpt(monkeypatch):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 1)
+    pick = random.Random(6)
+    items = [(number, prose(pick, 100)) for number in range(12)]
+    index = decontamination._PassageIndex(items, MatchRules(), decontamination._alphabet())
+    for at in range(0, 560, 7):
+        leaks = index.leaks("".join(f" 0 {item[at : at + 80]} 0 " for _, item in items))
+        assert sorted((leak[0], leak[3]) for leak in leaks) == [(n, 0) for n in range(12)]
+
+
 def test_odd_rows_on_both_sides(spark):
     pick = random.Random(2)
     item, long_item, filler = prose(pick, 15, "fr"), prose(pick, 3000), prose(pick, 50_000, "de")

@@ -2,15 +2,18 @@
 
 If a passage of m characters occurs with at most k edits, then m - q + 1 - kq of its q-grams
 survive, on at most k + 1 neighbouring diagonals of the alignment matrix. Counting shared q-grams
-in overlapping bands of diagonals therefore loses no match, and only bands that reach this count
-need aligning (Rasmussen, Stoye and Myers, Journal of Computational Biology 13, 2006).
+in a window that slides along overlapping bands of diagonals therefore loses no match, wherever in
+an item it starts. Only regions that reach this count need aligning (Rasmussen, Stoye and Myers,
+Journal of Computational Biology 13, 2006).
 """
 
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +24,15 @@ from tillbook.sources import materialize
 
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int>>"
 _SPACE = ord(" ")
+# No character is compared as either of these.
+_PAST_TEXT, _PAST_ITEM = 0, 1
 # To bound the q-gram hits held at once, a long text is searched in overlapping slices, and a slice
-# with more hits than this is matched against a part of the passages at a time.
+# with more hits than this is matched in overlapping parts.
 _SLICE_CHARS = 1 << 15
-_HITS_AT_ONCE = 1 << 18
+_HITS_AT_ONCE = 1 << 17
+_ROWS_AT_ONCE = 1 << 15
+# A stock phrase can hold all the q-grams that a passage needs, but not all its shorter grams.
+_SHORT_GRAM = 4
 
 
 @dataclass(frozen=True)
@@ -32,30 +40,38 @@ class MatchRules:
     """What counts as a leak.
 
     Texts are compared in lower case, with each run of other characters than letters and digits
-    as one space. An item is cut into passages of `passage_chars` that overlap by half, so that a
-    part of it is found too. A passage may occur with `edit_rate` edits per character, but never
-    with so many that they could break all its q-grams. Items under `min_chars` would occur by
-    chance and are no evidence.
+    as one space. A passage is any part of an item with `match_chars` to `passage_chars` characters,
+    or the whole of a shorter item. It may occur with `edit_rate` edits per character, but never
+    with so many that they could break all its q-grams. Fewer characters count if they hold
+    `match_words` words and occur without an edit. Anything under `min_chars` would occur by chance
+    and is no evidence.
     """
 
     q: int = 10
     edit_rate: float = 0.08
     passage_chars: int = 120
     min_chars: int = 32
+    match_chars: int = 80
+    match_words: int = 13
 
     def __post_init__(self) -> None:
         if not 1 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("expected 1 < q <= min_chars <= passage_chars")
+        if self.match_words < 1:
+            raise ValueError("expected match_words >= 1")
 
     def edit_budget(self, length: int) -> int:
         return min(int(length * self.edit_rate), length // self.q - 1)
 
-    def passages(self, length: int) -> list[slice]:
-        if length < self.min_chars:
-            return []
-        last = max(length - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [slice(start, start + self.passage_chars) for start in starts]
+    def passage_lengths(self, item_length: int) -> range:
+        longest = min(item_length, self.passage_chars)
+        return range(max(min(longest, self.match_chars), self.min_chars), longest + 1)
+
+    def surviving_grams(self, item_length: int, width: int) -> int:
+        """How many grams of `width` characters every match in such an item leaves intact."""
+        lengths = self.passage_lengths(item_length)
+        intact = [length - self.edit_budget(length) * width for length in lengths]
+        return min([self.min_chars, *intact]) - width + 1
 
 
 def mark_leaks(
@@ -119,27 +135,45 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, in one array."""
+    return np.arange(sizes.sum()) + (starts - sizes.cumsum() + sizes).repeat(sizes)
+
+
 class _PassageIndex:
-    """The q-grams of one block of benchmark items."""
+    """The q-grams of one block of benchmark items.
+
+    The items lie end to end, and a place is an offset into them. A region is a row of four numbers:
+    an item, the places at which a part of it starts and ends, and the lowest diagonal of a band.
+    """
 
     def __init__(self, items: Iterable[tuple], rules: MatchRules, alphabet: np.ndarray) -> None:
         self._rules, self._alphabet = rules, alphabet
         holders: dict[bytes, set] = {}
         for item_id, text in items:
             codes, _ = self._normalize(text)
-            for passage in rules.passages(len(codes)):
-                holders.setdefault(codes[passage].tobytes(), set()).add(item_id)
+            if len(codes) >= rules.min_chars:
+                holders.setdefault(codes.tobytes(), set()).add(item_id)
         self._item_ids = list(holders.values())
-        padded = b"".join(passage.ljust(4 * rules.passage_chars, b"\0") for passage in holders)
-        self._passages = np.frombuffer(padded, np.uint32).reshape(-1, rules.passage_chars)
-        self._lengths = np.count_nonzero(self._passages, axis=1)
-        self._budgets = np.array([rules.edit_budget(length) for length in self._lengths], int)
-        self._needed = self._lengths - rules.q + 1 - self._budgets * rules.q
-        self._stride = int(self._budgets.max(initial=0)) + 1
-
-        # An entry is a q-gram in its upper half, and its place in the flattened passages below.
-        places = np.flatnonzero(np.arange(rules.passage_chars) <= self._lengths[:, None] - rules.q)
-        grams = _gram_hashes(self._passages.ravel(), rules.q)[places]
+        self._codes = np.frombuffer(b"".join(holders), np.uint32)
+        texts = [np.frombuffer(text, np.uint32) for text in holders]
+        self._borders = np.cumsum([0, *map(len, texts)])
+        self._verbatim = np.concatenate([np.empty(0, np.int32), *map(self._least_verbatim, texts)])
+
+        lengths = range(rules.passage_chars + 1)
+        longest = np.diff(self._borders).clip(max=rules.passage_chars)
+        self._shortest = np.array([rules.passage_lengths(n).start for n in lengths])[longest]
+        self._needed, self._needed_short = (
+            np.array([rules.surviving_grams(n, width) for n in lengths])[longest]
+            for width in (rules.q, _SHORT_GRAM)
+        )
+        self._fewest_needed = int(self._needed.min(initial=rules.min_chars))
+        self._budgets = np.array([rules.edit_budget(n) for n in lengths])
+        self._stride = int(self._budgets[longest].max(initial=0)) + 1
+
+        # An entry is a q-gram in its upper half, and its place below.
+        places = _ranges(self._borders[:-1], np.diff(self._borders) - rules.q + 1)
+        grams = _gram_hashes(self._codes, rules.q)[places]
         self._entries = np.sort((grams.astype(np.int64) << 32) + places)
         self._sieve_shift = max(8, 27 - len(grams).bit_length())
         self._sieve = np.zeros(1 << (32 - self._sieve_shift), bool)
@@ -151,9 +185,9 @@ class _PassageIndex:
         found: dict[int | None, list[tuple]] = {}
         for base in range(0, len(codes), _SLICE_CHARS):
             part = slice(base, base + _SLICE_CHARS + overlap)
-            for passage, first, last, edits in self._matches(codes[part]):
+            for item, first, last, edits in self._matches(codes[part]):
                 match = offsets[base + first], offsets[base + last] + 1, edits
-                for item_id in self._item_ids[passage]:
+                for item_id in self._item_ids[item]:
                     found.setdefault(item_id, []).append(match)
         by_field = {item_id: zip(*matches) for item_id, matches in found.items()}
         return [
@@ -171,64 +205,133 @@ class _PassageIndex:
             offsets = offsets[:-1]
         return codes.take(offsets), offsets
 
+    def _least_verbatim(self, item: np.ndarray) -> np.ndarray:
+        """From each offset of an item, how many characters without an edit make a match."""
+        rules = self._rules
+        shortest = rules.passage_lengths(len(item)).start
+        words = np.concatenate(([0], np.flatnonzero(item == _SPACE) + 1, [len(item) + 1]))
+        starts, ends = words[: -rules.match_words], words[rules.match_words :] - 1
+        least = np.full(len(item), shortest, np.int32)
+        least[starts] = np.clip(ends - starts, rules.min_chars, shortest)
+        return least
+
     def _matches(self, codes: np.ndarray) -> Iterator[tuple]:
-        """Each occurrence: the passage, its first and last character in `codes`, its edits."""
+        """Each occurrence: the item, its first and last character in `codes`, its edits."""
         grams = _gram_hashes(codes, self._rules.q)
         positions = np.flatnonzero(self._sieve.take(grams >> self._sieve_shift))
         keys = grams[positions].astype(np.int64) << 32
-        for hits in self._hits(keys, positions, 0, len(self._passages)):
-            passages, diagonals = self._candidate_bands(*hits, len(codes))
-            if len(passages):
-                edits, starts = self._align(codes, passages, diagonals)
-                ends = np.clip([starts, starts + self._lengths[passages] - 1], 0, len(codes) - 1)
-                within = edits <= self._budgets[passages]
-                yield from zip(passages[within], *ends[:, within], edits[within].tolist())
+        for hits in self._hits(keys, positions, 0, len(self._codes)):
+            for regions in self._candidate_regions(*hits):
+                regions = regions[self._has_enough_short_grams(codes, regions)]
+                if len(regions):
+                    yield from self._align(codes, regions)
 
     def _hits(
         self, keys: np.ndarray, positions: np.ndarray, low: int, high: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and diagonal of each q-gram shared with the passages `low` up to `high`.
+        """The place and diagonal of each q-gram shared with the places `low` up to `high`.
 
-        They come in portions of bounded size, and those of one passage always together.
+        They come in portions of bounded size, one of which holds all those of any one occurrence.
         """
-        width = self._rules.passage_chars
-        first = self._entries.searchsorted(keys + low * width)
-        hits = self._entries.searchsorted(keys + high * width) - first
-        if hits.sum() > _HITS_AT_ONCE and high - low > 1:
-            middle = (low + high) // 2
-            yield from self._hits(keys, positions, low, middle)
+        first = self._entries.searchsorted(keys + low)
+        hits = self._entries.searchsorted(keys + high) - first
+        count = hits.sum()
+        if count < self._fewest_needed:
+            return
+        overlap = self._rules.passage_chars + self._stride
+        if count <= _HITS_AT_ONCE or max(high - low, len(keys)) <= 3 * overlap:
+            places = self._entries[_ranges(first, hits)] & 0xFFFFFFFF
+            yield places, positions.repeat(hits) - places
+        elif high - low > len(keys):
+            middle = (low + high - overlap) // 2
+            keys, positions = keys[hits > 0], positions[hits > 0]
+            yield from self._hits(keys, positions, low, middle + overlap)
             yield from self._hits(keys, positions, middle, high)
-        elif hits.any():
-            entries = np.arange(hits.sum()) + (first - hits.cumsum() + hits).repeat(hits)
-            passages, offsets = np.divmod(self._entries[entries] & 0xFFFFFFFF, width)
-            yield passages, positions.repeat(hits) - offsets
-
-    def _candidate_bands(
-        self, passages: np.ndarray, diagonals: np.ndarray, text_length: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band with enough of the given hits."""
+        else:
+            middle = (len(keys) - overlap) // 2
+            for part in (slice(middle + overlap), slice(middle, None)):
+                yield from self._hits(keys[part], positions[part], low, high)
+
+    def _candidate_regions(self, places: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
+        """The regions around each window with enough of the given hits, in bounded portions."""
         # A band is two strides wide and starts at every stride, so each hit lies in two.
-        margin = self._rules.passage_chars + self._stride
-        per_passage = (text_length + margin) // self._stride + 1
-        bands = passages * per_passage + (diagonals + margin) // self._stride
-        bands, shared = np.unique(np.concatenate((bands, bands - 1)), return_counts=True)
-        passages, bands = np.divmod(bands, per_passage)
-        enough = shared >= self._needed[passages]
-        return passages[enough], bands[enough] * self._stride - margin
-
-    def _align(
-        self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each passage within its band, and the diagonal where it ends."""
-        across = np.arange(2 * self._stride)
-        padded = np.pad(codes, 1)
-        columns = diagonals[:, None] + across + 1
-        lengths = self._lengths[passages, None]
-        costs = np.zeros(columns.shape, int)
-        for row in range(lengths.max()):
-            differs = padded.take(columns + row, mode="clip") != self._passages[passages, row, None]
-            step = costs + differs
-            np.minimum(step[:, :-1], costs[:, 1:] + 1, out=step[:, :-1])
-            step = np.minimum.accumulate(step - across, axis=1) + across
-            costs = np.where(row < lengths, step, costs)
-        return costs.min(axis=1), diagonals + costs.argmin(axis=1)
+        hits = (diagonals // self._stride << 32) + places
+        hits = np.sort(np.concatenate((hits, hits - (1 << 32))))
+        width = self._rules.passage_chars
+        window = width - self._rules.q
+        ahead = hits[self._fewest_needed - 1 :]
+        dense = np.flatnonzero(ahead - hits[: len(ahead)] <= window)
+        if not len(dense):
+            return
+        seeds = hits[dense]
+        items = self._borders.searchsorted(seeds & 0xFFFFFFFF, "right") - 1
+        enough = hits.searchsorted(seeds + window, "right") - dense >= self._needed[items]
+        seeds, items = seeds[enough], items[enough]
+        if not len(seeds):
+            return
+
+        apart = (seeds[1:] - seeds[:-1] > width + window) | (items[1:] != items[:-1])
+        apart = np.concatenate(([True], apart, [True]))
+        firsts, lasts, items = seeds[apart[:-1]], seeds[apart[1:]], items[apart[1:]]
+        starts = np.maximum((firsts & 0xFFFFFFFF) - window, self._borders[items])
+        ends = np.minimum((lasts & 0xFFFFFFFF) + width, self._borders[items + 1])
+        regions = np.array([items, starts, ends, (firsts >> 32) * self._stride]).T
+        step = _ROWS_AT_ONCE // (ends - starts).max() + 1
+        for start in range(0, len(regions), step):
+            yield regions[start : start + step]
+
+    def _compare(self, codes: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where item and text agree, by diagonal and row; each row's place; each region's rows.
+
+        A region is followed by rows that agree nowhere, more than any alignment can cross.
+        """
+        _, starts, ends, diagonals = regions.T
+        across = 2 * self._stride
+        sizes = ends - starts + across + _SHORT_GRAM
+        places = _ranges(starts, sizes)
+        wanted = self._codes.take(places, mode="clip")
+        wanted[places >= ends.repeat(sizes)] = _PAST_ITEM
+        edge = np.full(across, _PAST_TEXT, np.uint32)
+        columns = places + (diagonals + across).repeat(sizes)
+        found = np.concatenate((edge, codes, edge)).take(columns, mode="clip")
+        found = sliding_window_view(np.concatenate((found, edge[1:])), len(wanted))
+        return np.equal(found, wanted, order="C"), places, sizes
+
+    def _has_enough_short_grams(self, codes: np.ndarray, regions: np.ndarray) -> np.ndarray:
+        agree, _, sizes = self._compare(codes, regions)
+        for _ in range(_SHORT_GRAM - 1):
+            agree = agree[:, :-1] & agree[:, 1:]
+        shared = np.add.reduceat(agree.any(axis=0), sizes.cumsum() - sizes, dtype=int)
+        return shared >= self._needed_short[regions[:, 0]]
+
+    def _align(self, codes: np.ndarray, regions: np.ndarray) -> Iterator[tuple]:
+        """The occurrences within the regions, aligned from every starting row at once.
+
+        `reach` is the row that so many edits lead to from each cell, when every edit is followed by
+        all the characters that agree (Landau and Vishkin, Journal of Algorithms 10, 1989).
+        """
+        agree, places, sizes = self._compare(codes, regions)
+        items, _, ends, diagonals = regions.repeat(sizes, axis=0).T
+        rows = np.arange(len(places), dtype=np.int32)
+        reach = np.minimum.accumulate(np.where(agree, rows[-1], rows)[:, ::-1], axis=1)[:, ::-1]
+        next_edit = reach + np.arange(len(agree))[:, None] * len(rows)
+        least, room = self._verbatim.take(places, mode="clip"), ends - places
+        for edits in range(self._stride):
+            lengths = np.minimum(reach.max(axis=0) - rows, room)
+            within = self._budgets.take(lengths, mode="clip") >= edits
+            found = np.flatnonzero((lengths >= least) & within)
+            if len(found):
+                starts = places[found] + diagonals[found] + reach[:, found].argmax(axis=0)
+                groups = np.flatnonzero(np.diff(items[found], prepend=-1))
+                firsts = np.minimum.reduceat(starts, groups)
+                lasts = np.maximum.reduceat(starts + lengths[found] - 1, groups)
+                spans = np.clip([firsts, lasts], 0, len(codes) - 1)
+                yield from zip(items[found[groups]], *spans, repeat(edits))
+            least, room[found] = self._shortest[items], 0
+            if (room < least).all():
+                return
+            edited = reach.copy()
+            np.maximum(edited[:, :-1], reach[:, 1:], out=edited[:, :-1])
+            np.maximum(edited[1:, :-1], reach[:-1, 1:], out=edited[1:, :-1])
+            np.maximum(edited[:-1], reach[1:], out=edited[:-1])
+            reach = edited.take(next_edit)
