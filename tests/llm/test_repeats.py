@@ -10,22 +10,38 @@ from tillbook.llm.jobs import documents_without_repeats, read_table
 from tillbook.llm.repeats import remove_repeated_passages
 
 
+def paragraph_positions(text: str | None) -> set[range]:
+    found = set()
+    for blank_parts in (True, False):
+        start = block = 0
+        for line in map(plain.words_of, re.split("\r\n|[\r\n]", text or "")):
+            found.add(range(start, start + len(line)))
+            if len(line) >= 50 or (blank_parts and not line):
+                if start - block >= 50:
+                    found.add(range(block, start))
+                block = start + len(line)
+            start += len(line)
+        if start - block >= 50:
+            found.add(range(block, start))
+    return found - {range(0)}
+
+
 def removed_positions(texts: list) -> list[set[int]]:
-    removed, first_holder, paragraphs = [set() for _ in texts], {}, []
+    repeated, first_holder, paragraphs = [set() for _ in texts], {}, []
     for doc, text in enumerate(texts):
-        words, start = plain.words_of(text), 0
+        words = plain.words_of(text)
         for at in range(len(words) - 49):
             if first_holder.setdefault(" ".join(words[at : at + 50]), doc) < doc:
-                removed[doc].update(range(at, at + 50))
-        for line in map(plain.words_of, re.split("[\r\n]", text or "")):
-            if len(line) >= 50:
-                paragraphs.append((doc, range(start, start + len(line)), line))
-            start += len(line)
+                repeated[doc].update(range(at, at + 50))
+        paragraphs += [(doc, at, words[at.start : at.stop]) for at in paragraph_positions(text)]
     sets = [plain.shingle_set(line, 5) for _, _, line in paragraphs]
     for (doc, positions, _), first in zip(paragraphs, plain.first_of_component(sets, "0.8")):
         if paragraphs[first][0] < doc:
-            removed[doc].update(positions)
-    return removed
+            repeated[doc].update(positions)
+    return [
+        {at + n for at in found if found.issuperset(range(at, at + 50)) for n in range(50)}
+        for found in repeated
+    ]
 
 
 def assert_cleaned(result, texts: list) -> list:
@@ -66,6 +82,38 @@ def test_edited_paragraphs_and_pasted_passages(spark):
     assert counts == [(len(texts[0].split()), 0), (89, 89), (50, 50), (0, 0), (0, 0), (0, 0)]
 
 
+def test_edited_passages_on_short_lines(spark):
+    pick = random.Random(3)
+    run, block, wrapped, too_short = (
+        [prose(pick, count) for count in counts]
+        for counts in ([22, 26, 2], [25, 48, 2, 21], [10] * 8, [22, 25, 2])
+    )
+
+    def edited(lines: list[str], number: int, at: int) -> list[str]:
+        words = lines[number].split()
+        words[at] = "anders"
+        return [*lines[:number], " ".join(words), *lines[number + 1 :]]
+
+    documents = [
+        [prose(pick, 30), *run, prose(pick, 30)],
+        [prose(pick, 30), *edited(run, 1, -1), prose(pick, 30)],
+        block,
+        ["\n\n".join(edited(block, 1, 20))],
+        [prose(pick, 30), "", *wrapped, "", prose(pick, 30)],
+        [prose(pick, 30), "", *edited(wrapped, 3, 5), "", prose(pick, 30)],
+        too_short,
+        [prose(pick, 30), *too_short, prose(pick, 30)],
+        [run[0], prose(pick, 30), block[1], prose(pick, 30), run[1]],
+        [prose(pick, 30), f"anders {too_short[0]}", *too_short[1:]],
+    ]
+    texts = ["\n".join(lines) for lines in documents]
+
+    rows = assert_cleaned(remove_repeated_passages(documents_of(spark, texts)), texts)
+
+    assert [row.removed_words for row in rows] == [0, 50, 0, 96, 0, 80, 0, 0, 0, 50]
+    assert [row.shared_words for row in rows] == [50, 50, 96, 96, 80, 80, 0, 0, 0, 50]
+
+
 def test_the_sample_corpus(spark, sample):
     folder = sample.with_name("sf0.001")
     texts = [text for _, text in values(read_table(spark, folder, "documents"), "doc_id", "text")]

@@ -1,13 +1,14 @@
 """Removing passages that repeat across documents, by MinHash banding of paragraphs.
 
 Paragraphs that share a band are verified by exact Jaccard similarity and clustered into
-components. A passage pasted into the middle of a paragraph, or spread over several short ones,
-makes no two paragraphs similar. Every window of `min_words` words therefore counts as a paragraph
-too, with a single MinHash as its band, and has to match word for word.
+components. The minimum length holds for a repeated passage, however many lines it lies on. A
+passage pasted into the middle of a paragraph makes no two paragraphs similar. Every window of
+`min_words` words therefore counts as a paragraph too, with a single MinHash as its band, and has to
+match word for word.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,7 +21,7 @@ from tillbook.llm.similarity import similar_classes
 from tillbook.llm.tasks import flat_map, utf8
 from tillbook.llm.words import Shingler, true_runs, word_hashes, word_ranges
 from tillbook.operators.joins import join_summary
-from tillbook.sources.scratch import keeps_only_result, materialize, scratch_table
+from tillbook.sources.scratch import ScratchTable, keeps_only_result, materialize, scratch_table
 
 _RESULT = (
     "doc_id long, text string, shared_words long, removed_words long, "
@@ -41,11 +42,15 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Per document: `doc_id`, and its `text` without what a document of smaller id also holds.
 
-    A paragraph is a line of at least `min_words` words. It goes if its component, under the
+    Every line is a paragraph. So are the lines under `min_words` words that stand together between
+    longer or blank ones, if they total that many. A paragraph repeats if its component, under the
     Jaccard `similarity` of `shingle_words`-word shingles, reaches into an earlier document. The
-    bands are tuned for `recall` at that threshold. Any `min_words` consecutive words go if an
+    bands are tuned for `recall` at that threshold. Any `min_words` consecutive words repeat if an
     earlier document has the same ones. Case of A-Z and kinds of white space do not matter.
 
+    Adjacent repeats go if they total `min_words` words, whichever earlier documents hold them. A
+    short line that repeats on its own, such as boilerplate, stays.
+
     `removed_spans` holds the cuts as code point ranges of the original, from 0 with the end
     excluded, and `removed_words` counts their words. `shared_words` also counts passages that
     stay because this document has them first. What repeats only within one document stays.
@@ -59,12 +64,15 @@ def remove_repeated_passages(
     shingler = Shingler(shingle_words)
     hasher = MinHasher(Banding.tuned(similarity, recall, max_bins))
     sketches = scratch_table(_sketches(texts, min_words, shingler, hasher))
-    paragraphs = _similar_paragraphs(texts, sketches.rows, shingler, similarity)
-    spans = _spans(paragraphs).union(_repeated_windows(texts, sketches.rows, min_words))
-    sketches.remove()
+    windows = _repeated_windows(texts, sketches.rows, min_words)
+    spans = _spans(_similar_paragraphs(texts, sketches, shingler, similarity)).union(windows)
     found = given.join(_per_document(spans, "start", "end", "later"), "doc_id", "left")
     data = F.col("text").cast("binary")
-    return flat_map(found.select("doc_id", data, "start", "end", "later"), _cut, _RESULT)
+
+    def cut(*row) -> Iterator[tuple]:
+        return _cut(*row, min_words)
+
+    return flat_map(found.select("doc_id", data, "start", "end", "later"), cut, _RESULT)
 
 
 def _spans(occurrences: DataFrame) -> DataFrame:
@@ -88,22 +96,39 @@ def _sketches(texts: DataFrame, min_words: int, shingler: Shingler, hasher: MinH
     window_shingler = Shingler(min_words // 3 + 1)
 
     def sketch_document(doc_id: int, data: bytes) -> Iterator[tuple]:
-        lines = [word_hashes(line) for line in data.splitlines() if line]
-        if sum(map(len, lines)) >= min_words:
-            paragraphs = [
-                (end - len(words), end, *hasher.sketch(shingler.distinct(words)))
-                for words, end in zip(lines, accumulate(map(len, lines)))
-                if len(words) >= min_words
-            ]
-            yield doc_id, *_stretches(np.concatenate(lines), min_words, window_shingler), paragraphs
+        lines = [word_hashes(line) for line in data.splitlines()]
+        if ranges := _paragraph_ranges([len(line) for line in lines], min_words):
+            words = np.concatenate(lines)
+            paragraphs = [(a, b, *hasher.sketch(shingler.distinct(words[a:b]))) for a, b in ranges]
+            yield doc_id, *_stretches(words, min_words, window_shingler), paragraphs
 
     return flat_map(texts, sketch_document, _SKETCHES)
 
 
+def _paragraph_ranges(line_words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """The word range of each line, and of each block of short lines with `min_words` in all.
+
+    One edit can take a short line under the threshold while its block stays similar. Blank lines
+    may part blocks or only space out their lines, so blocks are formed both ways.
+    """
+    lines = list(pairwise(accumulate(line_words, initial=0)))
+    filled = [(start, end) for start, end in lines if start < end]
+    ranges = set(filled)
+    for layout in (lines, filled):
+        for short, (*block,) in groupby(layout, lambda line: 0 < line[1] - line[0] < min_words):
+            start, end = block[0][0], block[-1][1]
+            if short and end - start >= min_words:
+                ranges.add((start, end))
+    return sorted(ranges)
+
+
 def _similar_paragraphs(
-    texts: DataFrame, sketches: DataFrame, shingler: Shingler, similarity: float
+    texts: DataFrame, sketches: ScratchTable, shingler: Shingler, similarity: float
 ) -> DataFrame:
-    """Each paragraph's word range, with the first and last document of its component."""
+    """Each paragraph's word range, with the first and last document of its component.
+
+    `sketches` is removed once its buckets are stored, to make room for shuffling the texts.
+    """
 
     def shingle_paragraphs(data: bytes, *paragraphs: list[int]) -> Iterator[tuple]:
         words = word_hashes(data)
@@ -111,11 +136,12 @@ def _similar_paragraphs(
             yield node, shingler.distinct(words[start:end])
 
     def read_shingles(wanted: DataFrame) -> DataFrame:
+        sketches.remove()
         found = texts.join(_per_document(wanted, "node", "start", "end"), "doc_id")
         found = found.distinct().drop("doc_id")
         return flat_map(found, shingle_paragraphs, "node long, shingles array<long>")
 
-    paragraphs = sketches.select("doc_id", F.inline("paragraphs"))
+    paragraphs = sketches.rows.select("doc_id", F.inline("paragraphs"))
     return similar_classes(paragraphs, read_shingles, similarity)
 
 
@@ -153,6 +179,8 @@ def _one_row_each(runs: DataFrame) -> DataFrame:
 
 def _stretches(words: np.ndarray, width: int, shingler: Shingler) -> tuple:
     """The `_RUN_FIELDS` of the longest runs of windows that share their smallest shingle."""
+    if len(words) < width:
+        return [], [], [], []
     minhashes = sliding_window_view(shingler.in_order(words), len(words) - width + 1).min(axis=0)
     changes = np.flatnonzero(minhashes[1:] != minhashes[:-1]).tolist()
     starts = [0, *(change + 1 for change in changes)]
@@ -177,7 +205,12 @@ def _windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
 
 
 def _cut(
-    doc_id: int, data: bytes | None, starts: list | None, ends: list | None, later: list | None
+    doc_id: int,
+    data: bytes | None,
+    starts: list | None,
+    ends: list | None,
+    later: list | None,
+    min_words: int,
 ) -> Iterator[tuple]:
     text = None if data is None else data.decode(errors="replace")
     if not (text and starts):
@@ -187,7 +220,11 @@ def _cut(
     shared, removed = np.zeros((2, len(words)), bool)
     for start, end, is_later in zip(starts, ends, later):
         (removed if is_later else shared)[start:end] = True
+    shared |= removed
+    for repeated in (shared, removed):
+        for start, end in true_runs(repeated):
+            repeated[start:end] = end - start >= min_words
     cuts = [(words.item(start, 0), words.item(end - 1, 1)) for start, end in true_runs(removed)]
     borders = [0, *(offset for cut in cuts for offset in cut), len(text)]
     kept = "".join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))
-    yield doc_id, kept, np.count_nonzero(shared | removed), np.count_nonzero(removed), cuts
+    yield doc_id, kept, np.count_nonzero(shared), np.count_nonzero(removed), cuts
