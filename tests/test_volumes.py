@@ -3,8 +3,10 @@
 import pytest
 
 from tests.builders import CASH, delivery, line, tax, tender, write_sources
+from tests.duck import assert_matches, statements
 from tests.work import counted_work
 from tillbook import Warehouse
+from tillbook.catalog import find_jobs
 from tillbook.maintenance.export import export_by_store
 
 TICKETS, LINES = 20, 1000
@@ -28,3 +30,22 @@ def test_an_export_by_store_needs_no_shuffle(spark, tmp_path):
     with counted_work(spark) as work:
         exported = export_by_store(display, Warehouse(spark, tmp_path), "export").collect()
     assert sorted(exported) == sorted(display.collect()) and work.rows_shuffled == 0
+
+
+def rows_shuffled(spark, name: str, sales, warehouse) -> int:
+    """Run a job and check its result."""
+    with counted_work(spark) as work:
+        result = find_jobs()[name](spark, sales, warehouse=str(warehouse))
+        assert assert_matches(result, statements()[name], sales)
+    return work.rows_shuffled
+
+
+@pytest.mark.parametrize(
+    ("name", "ledger"),
+    [
+        ("ledger_display", "ticket_ledger"),
+    ],
+)
+def test_only_split_payments_are_shuffled_to_be_merged(spark, sales, tmp_path, name, ledger):
+    find_jobs()[ledger](spark, sales, warehouse=str(tmp_path))
+    assert 0 < rows_shuffled(spark, name, sales, tmp_path) <= 2 * LINES / TICKETS

@@ -25,7 +25,10 @@ from tillbook.plans.lines import (
 from tillbook.sources import FACTS, LINE_KEY, Layout, Source, Sources
 
 LEDGER_SOURCES = (*FACTS, "sku", "store", "currency", "tender_type")
-LEDGER_BY_MONTH = Layout(partition_by=("year", "month"))
+
+# Marks the rows of tickets that were paid in several ways.
+SPLIT_PAYMENT = "is_split_payment"
+LEDGER_BY_MONTH = Layout(partition_by=("year", "month"), hidden=(SPLIT_PAYMENT,))
 
 LEDGER_COLUMNS = (
     "year", "month", "week", "ticket_id", "cashier_id", "country_code", "store_name",
@@ -40,13 +43,14 @@ POSTING_COLUMNS = ("channel", *PAYMENT_COLUMNS, "tax_rate")
 ITEM_GRAIN = ("ticket_id", *SALE_COLUMNS, *ITEM_COLUMNS, *POSTING_COLUMNS)
 
 
-def build_ledger(sources: Sources, config: ReportConfig) -> DataFrame:
-    """The ledger under the counting rules of `config.mode`."""
+def build_ledger(sources: Sources, config: ReportConfig, *marks: str) -> DataFrame:
+    """The ledger under the counting rules of `config.mode`. `marks` may add `SPLIT_PAYMENT`."""
     if config.is_corrected:
-        postings = corrected_postings(sources, config, *SALE_COLUMNS, *ITEM_COLUMNS, *MEASURES)
+        columns = (*SALE_COLUMNS, *ITEM_COLUMNS, *MEASURES, *marks)
+        postings = corrected_postings(sources, config, *columns)
     else:
-        postings = add_offline_echoes(collapsed_postings(sources, config))
-    return sum_postings(postings)
+        postings = add_offline_echoes(collapsed_postings(sources, config, *marks))
+    return sum_postings(postings, *marks)
 
 
 def line_combinations(sources: Sources, config: ReportConfig) -> DataFrame:
@@ -54,16 +58,18 @@ def line_combinations(sources: Sources, config: ReportConfig) -> DataFrame:
     sources.check(*LEDGER_SOURCES)
     # A broadcast would save this one shuffle by ticket, but cost each later grouping its own.
     lines = reported_lines(sources, config).hint("merge")
-    return attach_payments(attach_channels(lines, sources, config), sources)
+    combinations = attach_payments(attach_channels(lines, sources, config), sources)
+    payments = F.collect_set(F.struct(*PAYMENT_COLUMNS)).over(Window.partitionBy(*LINE_KEY))
+    return combinations.withColumn(SPLIT_PAYMENT, F.size(payments) > 1)
 
 
-def collapsed_postings(sources: Sources, config: ReportConfig) -> DataFrame:
+def collapsed_postings(sources: Sources, config: ReportConfig, *marks: str) -> DataFrame:
     """The as-written postings, in which identical lines of a ticket count once.
 
     `is_offline` tells whether any of the lines behind a posting was an offline sale.
     """
     combinations = line_combinations(sources, config)
-    return combinations.groupBy(*ITEM_GRAIN, *MEASURES).agg(
+    return combinations.groupBy(*ITEM_GRAIN, *MEASURES, *marks).agg(
         F.bool_or("is_offline").alias("is_offline")
     )
 
@@ -95,18 +101,27 @@ def corrected_postings(sources: Sources, config: ReportConfig, *columns: str) ->
     return distinct_lines(combinations, *POSTING_COLUMNS, *columns)
 
 
-def sum_postings(postings: DataFrame) -> DataFrame:
+def sum_postings(postings: DataFrame, *marks: str) -> DataFrame:
     """Add postings up to ledger rows. A measure that is null on all of them stays null."""
     totals = [as_measure(name, F.sum(name)).alias(name) for name in MEASURES]
-    return with_derived_keys(postings.groupBy(*ITEM_GRAIN).agg(*totals)).select(*LEDGER_COLUMNS)
+    sums = postings.groupBy(*ITEM_GRAIN, *marks).agg(*totals)
+    return with_derived_keys(sums).select(*LEDGER_COLUMNS, *marks)
 
 
 def without_payments(ledger: DataFrame, config: ReportConfig) -> DataFrame:
     """The ledger without its payment columns.
 
     A ticket paid in two ways is in the ledger twice. The as-written rules add the two copies up
-    and the corrected rules keep one.
+    and the corrected rules keep one. If the ledger marks such tickets by `SPLIT_PAYMENT`, only
+    their rows are shuffled.
     """
+    if SPLIT_PAYMENT not in ledger.columns:
+        return _merge_payments(ledger, config)
+    paid_one_way = ledger.where(~F.col(SPLIT_PAYMENT)).select(*DISPLAY_COLUMNS)
+    return paid_one_way.union(_merge_payments(ledger.where(SPLIT_PAYMENT), config))
+
+
+def _merge_payments(ledger: DataFrame, config: ReportConfig) -> DataFrame:
     if config.is_corrected:
         return ledger.select(*DISPLAY_COLUMNS).distinct()
     keys = [name for name in DISPLAY_COLUMNS if name not in MEASURES]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.measures import unit_total
 from tillbook.operators.joins import stack
-from tillbook.plans.ledger import LEDGER_BY_MONTH, build_display, build_ledger
+from tillbook.plans.ledger import LEDGER_BY_MONTH, SPLIT_PAYMENT, build_display, build_ledger
 from tillbook.plans.performance import (
     build_performance,
     build_preview,
@@ -58,6 +58,11 @@ class CashReport:
         """Read a stage's table, building it first unless it is there and up to date."""
         return self._tables[stage].publish() if self._is_current(stage) else self.rebuild(stage)
 
+    def marked_ledger(self) -> DataFrame:
+        """The `stored` ledger with its mark on the tickets that were paid in several ways."""
+        self.stored(LEDGER)
+        return self._tables[LEDGER].read(with_hidden=True)
+
     def run(self) -> DataFrame:
         """Check all nine sources, rebuild every stage, and describe what was stored."""
         self._sources.check()
@@ -68,9 +73,9 @@ class CashReport:
     def _compute(self, stage: str) -> DataFrame:
         sources, config = self._sources, self._config
         if stage == LEDGER:
-            return build_ledger(sources, config)
+            return build_ledger(sources, config, SPLIT_PAYMENT)
         if stage == DISPLAY:
-            return build_display(self.stored(LEDGER), config)
+            return build_display(self.marked_ledger(), config)
         calendar = sources.calendar
         if stage == SPINE:
             return build_spine(self.stored(LEDGER), calendar, config)

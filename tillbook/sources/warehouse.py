@@ -39,11 +39,14 @@ class Layout:
 
     Without `gather`, each task writes a file into every partition that it has rows for. That saves
     a shuffle of all rows, and suits wide rows in a few dozen partitions.
+
+    The `hidden` columns are stored, but only read on request.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     gather: bool = True
+    hidden: Sequence[str] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.gather:
@@ -172,11 +175,14 @@ class StoredTable:
         values = (F.col(name).cast("string") for name in self._layout.partition_by)
         return rows.select(*values).distinct().collect()
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[Partition] | None = None, with_hidden: bool = False
+    ) -> DataFrame:
         """The table as it is now, or some partitions of it. Later writes do not change the rows."""
         if not self.exists:
             raise FileNotFoundError(f"no table {self.name} in {self._folder.location}")
-        return self._scan(self._current.folders if partitions is None else self._within(partitions))
+        folders = self._current.folders if partitions is None else self._within(partitions)
+        return self._scan(folders, with_hidden)
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest write brought."""
@@ -262,8 +268,10 @@ class StoredTable:
         folders = self._current.folders
         return [name for name in folders if f"{name.partition('/')[2]}/".startswith(prefixes)]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._current.schema)
+    def _scan(self, folders: Sequence[str], with_hidden: bool = False) -> DataFrame:
+        stored = StructType.fromJson(self._current.schema)
+        left_out = () if with_hidden else self._layout.hidden
+        schema = StructType([column for column in stored if column.name not in left_out])
         if not folders:
             return self._spark.range(0).select(
                 *(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
