@@ -44,6 +44,7 @@ def rows_shuffled(spark, name: str, sales, warehouse) -> int:
     ("name", "ledger"),
     [
         ("ledger_display", "ticket_ledger"),
+        ("reaggregate", "ticket_ledger"),
     ],
 )
 def test_only_split_payments_are_shuffled_to_be_merged(spark, sales, tmp_path, name, ledger):

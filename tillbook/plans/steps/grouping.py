@@ -68,7 +68,7 @@ def reaggregate(
     warehouse: str | None = None,
 ) -> DataFrame:
     """The ledger summed over its payment columns: the display table before it is formatted."""
-    return without_payments(CashReport(spark, source, config, warehouse).stored(LEDGER), config)
+    return without_payments(CashReport(spark, source, config, warehouse).marked_ledger(), config)
 
 
 def distinct_stores(
