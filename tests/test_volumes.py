@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.builders import CASH, delivery, line, tax, tender, write_sources
+from tests.builders import CASH, delivery, line, tax, tender, values, write_sources
 from tests.duck import assert_matches, statements
 from tests.work import counted_work
-from tillbook import Warehouse
+from tillbook import ReportConfig, Sources, Warehouse
 from tillbook.catalog import find_jobs
 from tillbook.maintenance.export import export_by_store
+from tillbook.plans.ledger import build_ledger
 
 TICKETS, LINES = 20, 1000
 
@@ -50,3 +51,27 @@ def rows_shuffled(spark, name: str, sales, warehouse) -> int:
 def test_only_split_payments_are_shuffled_to_be_merged(spark, sales, tmp_path, name, ledger):
     find_jobs()[ledger](spark, sales, warehouse=str(tmp_path))
     assert 0 < rows_shuffled(spark, name, sales, tmp_path) <= 2 * LINES / TICKETS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cash_report_run",
+    ],
+)
+def test_the_lines_are_shuffled_once_for_a_ledger_by_month(spark, sales, tmp_path, name):
+    assert LINES <= rows_shuffled(spark, name, sales, tmp_path) < 1.5 * LINES
+
+
+def test_rates_reach_only_their_own_line(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        ticket_line=[line("t", number, rfid=str(number)) for number in (1, 1, 2, None)],
+        delivery=[delivery("t")],
+        tender=[tender("t")],
+        line_tax=[tax("t"), tax("t"), tax("t", tax_pct=None), tax("t", 3), tax("t", None)],
+    )
+    ledger = build_ledger(Sources.open(spark, folder), ReportConfig())
+    assert values(ledger, "rfid", "tax_rate", "qty") == [
+        ("1", " 20.00", 1), ("1", None, 1), ("2", None, 1), ("None", None, 1),
+    ]
