@@ -1,6 +1,7 @@
 """What the maintenance jobs leave in the warehouse, also after a stop or a second run."""
 
 import csv
+import gzip
 import json
 from dataclasses import replace
 from datetime import date, datetime
@@ -155,7 +156,8 @@ def test_a_stopped_roll_resumes_and_a_repeated_one_changes_nothing(spark, sample
 def test_the_archive_holds_every_source_row_once_after_two_runs(spark, awkward, tmp_path):
     for _ in range(2):
         tickets = values(receipt_archive(spark, awkward, str(tmp_path)), "ticket_id")
-    texts = b"".join(path.read_bytes() for path in tmp_path.glob("receipt_archive/**/*.json"))
+    files = tmp_path.glob("receipt_archive/**/*.json.gz")
+    texts = b"".join(gzip.decompress(path.read_bytes()) for path in files)
     assert sorted((json.loads(text)["ticket_id"],) for text in texts.splitlines()) == tickets
 
     nested = nest_receipts(Sources.open(spark, awkward))

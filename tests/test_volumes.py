@@ -8,6 +8,7 @@ from tests.work import counted_work
 from tillbook import ReportConfig, Sources, Warehouse
 from tillbook.catalog import find_jobs
 from tillbook.maintenance.export import export_by_store
+from tillbook.maintenance.receipts import receipt_archive
 from tillbook.plans.ledger import build_ledger
 
 TICKETS, LINES = 20, 1000
@@ -75,3 +76,12 @@ def test_rates_reach_only_their_own_line(spark, tmp_path):
     assert values(ledger, "rfid", "tax_rate", "qty") == [
         ("1", " 20.00", 1), ("1", None, 1), ("2", None, 1), ("None", None, 1),
     ]
+
+
+def test_the_archive_takes_a_fraction_of_its_text(spark, sales, tmp_path):
+    def archive(name: str, **options: str) -> tuple[list[tuple], int]:
+        receipts = values(receipt_archive(spark, sales, str(tmp_path / name), **options))
+        return receipts, sum(path.stat().st_size for path in (tmp_path / name).rglob("part-*"))
+
+    (receipts, size), (plain, plain_size) = archive("usual"), archive("plain", compression="none")
+    assert receipts == plain and 0 < size < plain_size / 5

@@ -64,11 +64,17 @@ def describe_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def receipt_archive(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+def receipt_archive(
+    spark: SparkSession, source: Source, warehouse: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Archive every ticket as one JSON document, and describe each receipt as read back.
 
     Tickets of any status or date are included, also those without lines. Every source column reads
     back unchanged. The folder `receipt_archive` then holds this archive and no earlier one.
+
+    JSON repeats every field name in every entry, so the files are compressed unless `compression`
+    is "none".
     """
     receipts = nest_receipts(Sources.open(spark, source))
-    return describe_receipts(Warehouse(spark, warehouse).export(ARCHIVE, receipts, "json"))
+    archive = Warehouse(spark, warehouse).export(ARCHIVE, receipts, "json", compression=compression)
+    return describe_receipts(archive)
