@@ -47,6 +47,7 @@ def rows_shuffled(spark, name: str, sales, warehouse) -> int:
     [
         ("ledger_display", "ticket_ledger"),
         ("reaggregate", "ticket_ledger"),
+        ("ledger_display_corrected", "ticket_ledger_corrected"),
     ],
 )
 def test_only_split_payments_are_shuffled_to_be_merged(spark, sales, tmp_path, name, ledger):
@@ -85,3 +86,14 @@ def test_the_archive_takes_a_fraction_of_its_text(spark, sales, tmp_path):
 
     (receipts, size), (plain, plain_size) = archive("usual"), archive("plain", compression="none")
     assert receipts == plain and 0 < size < plain_size / 5
+
+
+def test_tables_are_stored_with_zstd_unless_the_deployment_chooses(spark, tmp_path, set_conf):
+    def codecs() -> set[str]:
+        table = Warehouse(spark, tmp_path).table("numbers")
+        table.replace(spark.range(3))
+        return {name.split(".")[-2] for name in table.read().inputFiles()}
+
+    assert codecs() == {"zstd"}
+    set_conf({"spark.sql.parquet.compression.codec": "snappy"})
+    assert codecs() == {"snappy"}

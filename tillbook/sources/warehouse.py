@@ -237,7 +237,8 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write `rows`, and return the folder of each partition that they fell in."""
         base, write, columns = f"{self.name}/rows", self._new_write(), self._layout.partition_by
-        writer = self._layout.arrange(rows).write
+        codec = self._spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        writer = self._layout.arrange(rows).write.option("compression", codec)
         writer.parquet(self._folder / f"{base}/{write}", partitionBy=list(columns))
         return self._folder.find(base, "/".join([write, *(f"{name}=*" for name in columns)]))
 
