@@ -1,6 +1,7 @@
 """How much the jobs shuffle, write and give to one task. All sales here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import CASH, delivery, line, tax, tender, values, write_sources
 from tests.duck import assert_matches, statements
@@ -10,6 +11,7 @@ from tillbook.catalog import find_jobs
 from tillbook.maintenance.export import export_by_store
 from tillbook.maintenance.receipts import receipt_archive
 from tillbook.plans.ledger import build_ledger
+from tillbook.sources import FACTS
 
 TICKETS, LINES = 20, 1000
 
@@ -97,3 +99,19 @@ def test_tables_are_stored_with_zstd_unless_the_deployment_chooses(spark, tmp_pa
     assert codecs() == {"zstd"}
     set_conf({"spark.sql.parquet.compression.codec": "snappy"})
     assert codecs() == {"snappy"}
+
+
+@pytest.mark.parametrize("name", ["ledger_incremental_merge"])
+def test_the_lines_are_shuffled_twice_for_a_ledger_by_week(spark, sales, tmp_path, set_conf, name):
+    # Leaves only the small dimensions to be broadcast, as on large tables.
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plain = Sources.from_folder(spark, sales)
+    sources = Sources(
+        lambda table: plain.table(table) if table in FACTS else F.broadcast(plain.table(table)),
+        lambda table, options: plain.stream(table, int(options["maxFilesPerTrigger"])),
+    )
+    one_load = {"cutoffs": []} if name == "ledger_incremental_merge" else {}
+    with counted_work(spark) as work:
+        ledger = find_jobs()[name](spark, sources, warehouse=str(tmp_path), **one_load)
+    assert ledger.count() == LINES + LINES / TICKETS
+    assert 2 * LINES <= work.rows_shuffled < 2.5 * LINES
