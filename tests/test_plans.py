@@ -18,7 +18,7 @@ from tillbook.analytics.turnover_sql import PAYMENT_MIX
 from tillbook.config import DEFAULT_CONFIG
 from tillbook.plans.ledger import build_ledger
 from tillbook.plans.ledger_sql import TICKET_LEDGER
-from tillbook.plans.lines import scoped_lines
+from tillbook.plans.lines import resolved_lines, scoped_lines
 from tillbook.plans.performance import SPINE_ORDER, period_sums
 from tillbook.plans.report import reporting_spine, ticket_ledger
 from tillbook.plans.steps.grouping import sort_multi_key
@@ -101,6 +101,12 @@ def test_the_ledger_is_grouped_without_another_shuffle(spark, sample, set_conf,
     assert plan.count("ticket_line.parquet") == 1
 
 
+def test_a_best_sellers_lines_are_not_grouped_in_its_task(spark, awkward, set_conf):
+    set_conf(NO_BROADCAST)
+    above_join, below_join = plan_of(resolved_lines(spark, awkward)).split("SortMergeJoin")
+    assert "Aggregate" not in above_join and "Aggregate" in below_join
+
+
 def test_top_models_are_cut_before_their_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_models(spark, sample)))
 

@@ -115,3 +115,11 @@ def test_the_lines_are_shuffled_twice_for_a_ledger_by_week(spark, sales, tmp_pat
         ledger = find_jobs()[name](spark, sources, warehouse=str(tmp_path), **one_load)
     assert ledger.count() == LINES + LINES / TICKETS
     assert 2 * LINES <= work.rows_shuffled < 2.5 * LINES
+
+
+@pytest.mark.parametrize("name", ["resolved_lines"])
+def test_a_job_keeps_the_tasks_of_a_plain_session_small(spark, sales, name):
+    session = spark.newSession()
+    assert assert_matches(find_jobs()[name](session, sales), statements()[name], sales)
+    for setting in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        assert session.conf.get(f"spark.sql.{setting}") == "32m"

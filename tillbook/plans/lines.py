@@ -125,8 +125,10 @@ def resolved_lines(
 ) -> DataFrame:
     """Each line with a known SKU, under the code, label and figures that the item rules give it."""
     sources = Sources.open(spark, source)
-    lines = apply_item_rules(sources.ticket_line, sources.sku, config)
-    return distinct_lines(lines, "sku_id", *ITEM_COLUMNS, *MEASURES).drop("sku_id")
+    booked = (*MEASURES, *(f"{name}_initial" for name in MEASURES), "unit_price")
+    # After the join, one task would hold a best seller's every line, labels and all, to do this.
+    lines = distinct_lines(sources.ticket_line, "sku_id", "item_id", *booked)
+    return apply_item_rules(lines, sources.sku, config).select(*LINE_KEY, *ITEM_COLUMNS, *MEASURES)
 
 
 def line_tax_rates(

@@ -5,7 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These sizes count compressed bytes, and till rows are ten times that or more in a sort or a hash
+# table. Under Spark's defaults, a task that groups them outgrows a gigabyte and spills.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 JOB_SETTINGS = {
+    **TASK_SIZES,
     # Split a hot join key even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Split sooner than by default: a hot key's rows compress well, and multiply after the join.
