@@ -158,6 +158,15 @@ def test_pagerank_shuffles_the_memberships_once_and_not_in_every_pass(spark):
     assert work.rows_shuffled < 1.2 * members.count()
 
 
+def test_pagerank_leaves_small_baskets_in_place_without_a_broadcast(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sales = spark.range(60_000).selectExpr("id div 3 AS ticket", "int(sqrt(pmod(hash(id), 400)))")
+    members = baskets.memberships(sales.toDF("ticket", "model"), "ticket", "model")
+    with counted_work(spark) as work:
+        basket_pagerank(members, tolerance=1e-5)
+    assert work.rows_shuffled < 1.2 * members.count()
+
+
 def test_pagerank_keeps_only_the_table_of_its_last_pass(spark, shopping):
     before = set(shared_folder(spark).children("tillbook-scratch"))
     basket_pagerank(shopping[1], tolerance=1e-2)

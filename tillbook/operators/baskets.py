@@ -1,4 +1,4 @@
-"""Which items share baskets, computed exactly without listing the pairs of each basket.
+"""Which items share baskets, computed exactly without listing the pairs of large baskets.
 
 A basket of n items holds n(n-1)/2 pairs, so one very large ticket would outweigh all others
 together. Both operators here leave out each item's largest baskets when they look for partners,
@@ -15,6 +15,8 @@ from tillbook.sources import materialize
 
 # About this many items of one basket look for their partners under one join key.
 LANE_ITEMS = 256
+# Up to this size, listing a basket's pairs costs less than avoiding them.
+SMALL_BASKET = 16
 
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -70,7 +72,8 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     An item's largest basket, its home, counts by its size alone. Of its other baskets only what
     lies outside that home matters, which is worked out once for all items that share the two. The
     remainders are united as bitmaps of 64 items per word. For these the items are numbered without
-    gaps, home by home, so the work does not depend on their ids.
+    gaps, home by home, so the work does not depend on their ids. The items of a small basket
+    seldom share a home, so each takes the others as they are and removes its home at the end.
     """
     shared = members.where(F.col("size") > 1)
     largest = shared.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
@@ -79,21 +82,34 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     homes = materialize(look_back(homes, ["all"], ["home", "item"], number=total(F.lit(1))))
     placed = materialize(shared.join(homes.select("item", "home", "number"), "item"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("number", 64).cast("int"))
-    words = placed.groupBy("basket", "size", F.shiftright("number", 6).alias("word"))
-    bitmaps = materialize(words.agg(F.bit_or(bit).alias("bits")))
+    word = F.shiftright("number", 6).alias("word")
+    bitmaps = materialize(placed.groupBy("basket", "size", word).agg(F.bit_or(bit).alias("bits")))
 
-    away = placed.where(F.col("basket") != F.col("home"))
+    is_large, is_away = F.col("size") > SMALL_BASKET, F.col("basket") != F.col("home")
+    outside_home = F.col("bits").bitwiseAND(F.bitwise_not(or_zero("home_bits")))
+
+    def beyond_home(words: DataFrame, baskets: DataFrame) -> DataFrame:
+        at_home = baskets.select("basket", "word", "bits").toDF("home", "word", "home_bits")
+        joined = words.join(at_home, ["home", "word"], "left")
+        return joined.withColumn("bits", outside_home).where(F.col("bits") != 0)
+
+    away, large = placed.where(is_large & is_away), bitmaps.where(is_large)
     visits = away.select("basket", "size", F.col("home").alias("item")).distinct()
-    at_home = bitmaps.select("basket", "word", "bits").toDF("home", "word", "home_bits")
+    visited = _within_baskets(visits, large).withColumnRenamed("item", "home")
     remainders = materialize(
-        _within_baskets(visits, bitmaps)
-        .withColumnRenamed("item", "home")
-        .join(at_home, ["home", "word"], "left")
-        .withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(or_zero("home_bits"))))
-        .where(F.col("bits") != 0)
-        .select("basket", "size", "home", "word", "bits")
+        beyond_home(visited, large).select("basket", "size", "home", "word", "bits")
+    )
+    in_large = _within_baskets(away, remainders, "home").select("item", "home", "word", "bits")
+    in_small = (
+        placed.where(~is_large)
+        .groupBy("basket")
+        .agg(F.collect_list(F.struct("item", "home", F.col("number").alias("own"))).alias("all"))
+        .select("basket", F.inline("all"), F.col("all.own").alias("numbers"))
+        .where(is_away)
+        .select("item", "home", F.explode(F.array_remove("numbers", F.col("own"))).alias("number"))
+        .select("item", "home", word, bit.alias("bits"))
     )
-    met = _within_baskets(away, remainders, "home").groupBy("item", "word")
+    met = beyond_home(stack([in_large, in_small]), bitmaps).groupBy("item", "home", "word")
     counts = [
         homes.select("item", (F.col("home_size") - 1).alias("neighbours")),
         met.agg(F.bit_count(F.bit_or("bits")).alias("neighbours")),

@@ -1,8 +1,9 @@
 """PageRank of items, in the graph where two items are tied once for each basket they share.
 
-The graph is never built. What an item receives from its neighbours is the total of each of its
-baskets less its own part, which is linear in the memberships. These are partitioned by basket
-once, and then stay in place for as long as Spark finds the items few enough to broadcast.
+What an item receives from its neighbours is the total of each of its baskets less its own part,
+which is linear in the memberships. Small baskets are turned into ties, which are partitioned by
+item once and stay in place however many items there are. Larger baskets are never expanded. They
+are partitioned once too, and stay for as long as Spark finds the items few enough to broadcast.
 
 With W the ties, D their row sums and d the damping, the scores are D y for the y that solves
 (D - d W) y = (1 - d) / N. That matrix is symmetric and positive definite, so conjugate gradients
@@ -16,9 +17,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_summary
+from tillbook.functions.measures import unit_total
+from tillbook.operators.baskets import SMALL_BASKET
+from tillbook.operators.joins import join_summary, stack
 from tillbook.sources.scratch import scratch_table
 
+# In every pass each partition sends a sum per item, so partitions are as few as tasks can bear.
+# Memberships are sorted, while ties only stream through.
+TASK_MEMBERSHIPS = 2_000_000
+TASK_TIES = 20_000_000
+
 
 def basket_pagerank(
     members: DataFrame,
@@ -33,24 +41,56 @@ def basket_pagerank(
     than `task_items` is not given to one task, but summed in parts.
     """
     shared = members.where(F.col("size") > 1)
-    giant = shared.where(F.col("size") > task_items).select("basket", "item")
-    ordinary = shared.where(F.col("size") <= task_items).select("basket", "item")
-    # The lineage stays, so a lost executor's part is rebuilt from the stored memberships.
-    ordinary = ordinary.repartition("basket").sortWithinPartitions("basket")
-    ordinary.persist(StorageLevel.DISK_ONLY).count()
+    is_small, is_giant = F.col("size") <= min(SMALL_BASKET, task_items), F.col("size") > task_items
+    is_ordinary = ~is_small & ~is_giant
+    most_ties, ordinary_members = shared.agg(
+        unit_total(F.when(is_small, F.col("size"))), F.count_if(is_ordinary)
+    ).first()
+    cores = members.sparkSession.sparkContext.defaultParallelism
+
+    ties = _ties(shared.where(is_small)).repartition(max(cores, most_ties // TASK_TIES), "item")
+    giant = shared.where(is_giant).select("basket", "item")
+    ordinary = (
+        shared.where(is_ordinary)
+        .select("basket", "item")
+        .repartition(max(cores, ordinary_members // TASK_MEMBERSHIPS), "basket")
+        .sortWithinPartitions("basket")
+    )
 
     def basket_totals(y: DataFrame) -> DataFrame:
         in_place = F.sum("y").over(Window.partitionBy("basket")).alias("total")
         in_parts = giant.join(y, "item").groupBy("basket").agg(F.sum("y").alias("total"))
         of_giants = join_summary(giant, in_parts, ["basket"]).select("item", "total")
-        return ordinary.join(y, "item").select("item", in_place).union(of_giants)
+        of_small = ties.join(y.hint("shuffle_hash"), "item").select(
+            F.col("partner").alias("item"), (F.col("together") * F.col("y")).alias("total")
+        )
+        return stack([of_small, ordinary.join(y, "item").select("item", in_place), of_giants])
 
     try:
+        # The lineage stays, so a lost executor's part is rebuilt from the stored memberships.
+        for kept in (ties, ordinary):
+            kept.persist(StorageLevel.DISK_ONLY).count()
         return _solve(shared, basket_totals, damping, tolerance, max_passes)
     finally:
+        ties.unpersist()
         ordinary.unpersist()
 
 
+def _ties(members: DataFrame) -> DataFrame:
+    """How many baskets hold `item` and `partner` `together`. Each item is its own partner too."""
+    baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    pairs = (
+        baskets.select(F.explode("items").alias("low"), "items")
+        .select("low", F.explode("items").alias("high"))
+        .where(F.col("low") <= F.col("high"))
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("together"))
+    )
+    partner = F.when(F.col("item") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    both_ways = pairs.withColumn("item", F.explode(F.array_distinct(F.array("low", "high"))))
+    return both_ways.select("item", partner.alias("partner"), "together")
+
+
 def _solve(
     shared: DataFrame,
     basket_totals: Callable[[DataFrame], DataFrame],
