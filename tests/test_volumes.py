@@ -117,7 +117,7 @@ def test_the_lines_are_shuffled_twice_for_a_ledger_by_week(spark, sales, tmp_pat
     assert 2 * LINES <= work.rows_shuffled < 2.5 * LINES
 
 
-@pytest.mark.parametrize("name", ["resolved_lines", "stage_replace"])
+@pytest.mark.parametrize("name", ["resolved_lines", "stage_replace", "sales_rollup"])
 def test_a_job_keeps_the_tasks_of_a_plain_session_small(spark, sales, name):
     session = spark.newSession()
     assert assert_matches(find_jobs()[name](session, sales), statements()[name], sales)
