@@ -102,7 +102,7 @@ def test_tables_are_stored_with_zstd_unless_the_deployment_chooses(spark, tmp_pa
     assert codecs() == {"snappy"}
 
 
-@pytest.mark.parametrize("name", ["ledger_incremental_merge"])
+@pytest.mark.parametrize("name", ["ledger_incremental_merge", "stream_ticket_ledger"])
 def test_the_lines_are_shuffled_twice_for_a_ledger_by_week(spark, sales, tmp_path, set_conf, name):
     # Leaves only the small dimensions to be broadcast, as on large tables.
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -15,7 +15,8 @@ from tillbook.plans.ledger import LEDGER_SOURCES
 from tillbook.sources import FACTS, Layout, Source, Sources, Warehouse, materialize
 from tillbook.streaming.runner import CATCH_UP, Batch, Pace, consume
 
-FACTS_BY_ARRIVAL = Layout(partition_by=(WEEK, "fact"))
+# A feed's file holds one fact and rows that arrived together, so there is little to gather.
+FACTS_BY_ARRIVAL = Layout(partition_by=(WEEK, "fact"), gather=False)
 
 
 def stream_ticket_ledger(
