@@ -9,6 +9,7 @@ from tests.work import counted_work
 from tillbook import ReportConfig, Sources, Warehouse
 from tillbook.catalog import find_jobs
 from tillbook.maintenance.export import export_by_store
+from tillbook.maintenance.growing import _with_till
 from tillbook.maintenance.receipts import receipt_archive
 from tillbook.plans.ledger import build_ledger
 from tillbook.sources import FACTS
@@ -126,3 +127,13 @@ def test_a_job_keeps_the_tasks_of_a_plain_session_small(spark, sales, name):
     assert assert_matches(find_jobs()[name](session, sales), statements()[name], sales)
     for setting in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
         assert session.conf.get(f"spark.sql.{setting}") == "32m"
+
+
+def test_ticket_ids_are_split_without_a_pattern(spark):
+    expected = [
+        ("", "", 0), ("007", "", 7), ("7-440-1-012", "7-440-1-", 12), ("x1 ", "x1 ", 0),
+        ("é" + "9" * 20, "é99", 10**18 - 1),
+    ]
+    rows = _with_till(spark.createDataFrame([row[:1] for row in expected], "ticket_id string"))
+    assert values(rows) == expected
+    assert "regexp" not in rows._jdf.queryExecution().analyzed().toString()

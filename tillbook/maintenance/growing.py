@@ -116,7 +116,9 @@ class GrowingLedger:
 
 def _with_till(rows: DataFrame) -> DataFrame:
     """Split `ticket_id` into its final number, the `place`, and the `till` before that."""
-    serial = r"[0-9]{1,18}\z"
-    place = F.regexp_extract("ticket_id", serial, 0).try_cast("bigint")
-    till = F.regexp_replace("ticket_id", serial, "")
-    return rows.withColumns({"till": till, "place": F.coalesce(place, F.lit(0))})
+    # All fact rows pass here, and a pattern anchored at the end is slow. A long holds 18 digits.
+    before_digits = F.length(F.rtrim("ticket_id", F.lit("0123456789")))
+    rows = rows.withColumn("cut", F.greatest(before_digits, F.length("ticket_id") - 18))
+    place = F.substr("ticket_id", F.col("cut") + 1).try_cast("bigint")
+    parts = {"till": F.left("ticket_id", "cut"), "place": F.coalesce(place, F.lit(0))}
+    return rows.withColumns(parts).drop("cut")
