@@ -68,6 +68,7 @@ def test_only_split_payments_are_shuffled_to_be_merged(spark, sales, tmp_path, n
         "distinct_stores",
         "distinct_values",
         "union_tagged",
+        "join_cross",
     ],
 )
 def test_the_lines_are_shuffled_once_for_a_ledger_by_month(spark, sales, tmp_path, name):
