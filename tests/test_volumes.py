@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import CASH, delivery, line, tax, tender, values, write_sources
+from tests.builders import CASH, NOON, delivery, line, rows_of, tax, tender, values, write_sources
 from tests.duck import assert_matches, statements
 from tests.work import counted_work
 from tillbook import ReportConfig, Sources, Warehouse
@@ -27,6 +27,8 @@ def sales(tmp_path_factory):
         delivery=[delivery(ticket) for ticket in tickets],
         tender=[*map(tender, tickets), tender(tickets[0], CASH)],
         line_tax=[tax(ticket) for ticket in tickets],
+        # A single day, so that the report's grid is small beside the lines.
+        calendar=rows_of("calendar", (NOON.date(), NOON.date().replace(year=2022))),
     )
 
 
