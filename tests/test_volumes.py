@@ -124,7 +124,8 @@ def test_the_lines_are_shuffled_twice_for_a_ledger_by_week(spark, sales, tmp_pat
     with counted_work(spark) as work:
         ledger = find_jobs()[name](spark, sources, warehouse=str(tmp_path), **one_load)
     assert ledger.count() == LINES + LINES / TICKETS
-    assert 2 * LINES <= work.rows_shuffled < 2.5 * LINES
+    # The second regrouping, by week, goes through Parquet files and so does not count here.
+    assert LINES <= work.rows_shuffled < 1.25 * LINES
 
 
 @pytest.mark.parametrize("name", ["resolved_lines", "stage_replace", "sales_rollup"])

@@ -76,7 +76,7 @@ class GrowingLedger:
         config, notes = self._config, {**clock_notes(self._config), **notes}
         if not self.table.exists:
             self._record_ranges(arrivals)
-            self.table.replace(self._build(facts, config), **notes)
+            self.table.replace_in_bulk(self._build(facts, config), **notes)
             return
 
         with short_lived_scratch():

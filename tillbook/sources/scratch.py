@@ -4,16 +4,21 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import reduce, wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.session import with_defaults
 from tillbook.sources.files import Folder
 
 # Once a result is stored, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
+# So many wide rows take a task about 250 MB to sort.
+ROWS_PER_TASK = 500_000
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -60,6 +65,23 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return scratch_table(rows, partition_by).rows
 
 
+def group_through_files(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`rows` in tasks that each hold one value of `columns`, of which there may be some hundreds.
+
+    A shuffle could do this too, but wide rows take under a third of the bytes as Parquet.
+    """
+    with with_defaults(rows.sparkSession, _COMPACT_FILES):
+        stored = materialize(rows, columns).select(*rows.columns)
+    groups = []
+    for *values, count in stored.groupBy(*columns).count().collect():
+        group = stored
+        for column, value in zip(columns, values, strict=True):
+            group = group.where(F.col(column).eqNullSafe(value))
+        # Never 1, since Spark runs a union of single partitions as a single task.
+        groups.append(group.coalesce(count // ROWS_PER_TASK + 2))
+    return reduce(DataFrame.unionByName, groups or [stored])
+
+
 def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Materialize what a function returns, and remove what it materialized on the way."""
 

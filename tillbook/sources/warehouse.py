@@ -14,7 +14,7 @@ one writer at a time. Earlier versions stay readable until their owner removes t
 import json
 import os
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources import formats
 from tillbook.sources.files import Folder, TemporaryFolder
-from tillbook.sources.scratch import shared_folder
+from tillbook.sources.scratch import group_through_files, shared_folder, short_lived_scratch
 
 _SUPERSEDED_EXPORTS = "_superseded"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -198,6 +198,16 @@ class StoredTable:
         """Make `rows` the whole table, whether or not it exists."""
         self._commit([], self._write(rows), rows.schema, notes)
 
+    def replace_in_bulk(self, rows: DataFrame, **notes: Any) -> None:
+        """`replace` for a long history in nested partitions, which gets few files with no shuffle.
+
+        The rows are first filed by the outer partition columns, so a task writes few partitions.
+        """
+        with short_lived_scratch():
+            grouped = group_through_files(rows, self._layout.partition_by[:-1])
+            written = self._write(grouped, replace(self._layout, gather=False))
+        self._commit([], written, rows.schema, notes)
+
     def adopt(self, staging: TemporaryFolder, part: str, schema: StructType) -> None:
         """Make a part of this run's staging folder the whole table. An absent part is empty."""
         written = []
@@ -234,11 +244,11 @@ class StoredTable:
         """A folder name that sorts after those of earlier writes and no failed attempt holds."""
         return f"write={self.version + 1:010d}-{uuid4().hex[:8]}"
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, layout: Layout | None = None) -> list[str]:
         """Write `rows`, and return the folder of each partition that they fell in."""
         base, write, columns = f"{self.name}/rows", self._new_write(), self._layout.partition_by
         codec = self._spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
-        writer = self._layout.arrange(rows).write.option("compression", codec)
+        writer = (layout or self._layout).arrange(rows).write.option("compression", codec)
         writer.parquet(self._folder / f"{base}/{write}", partitionBy=list(columns))
         return self._folder.find(base, "/".join([write, *(f"{name}=*" for name in columns)]))
 
