@@ -6,6 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.files import stored_bytes
+
+# Unless told otherwise, Spark broadcasts a table of up to this size.
+BROADCAST_BYTES = 10 * 2**20
+
+
+def as_lookup(dimension: DataFrame, facts: DataFrame) -> DataFrame:
+    """Have a stored dimension that is too large to broadcast joined to the larger `facts` by hash.
+
+    A merge join sorts the facts, so one task holds all rows of a frequent key. This way they stream
+    past the task's share of the dimension, whose keys are unique and spread evenly.
+    """
+    suits = BROADCAST_BYTES < stored_bytes(dimension) <= stored_bytes(facts)
+    return dimension.hint("shuffle_hash") if suits else dimension
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -13,6 +13,7 @@ from tillbook.functions.dates import date_parts, sale_date
 from tillbook.functions.formatting import format_tax_rate
 from tillbook.functions.measures import MEASURES
 from tillbook.functions.tickets import channel, store_number
+from tillbook.operators.joins import as_lookup
 from tillbook.operators.lines import distinct_lines
 from tillbook.sources import LINE_KEY, Source, Sources
 
@@ -128,7 +129,8 @@ def resolved_lines(
     booked = (*MEASURES, *(f"{name}_initial" for name in MEASURES), "unit_price")
     # After the join, one task would hold a best seller's every line, labels and all, to do this.
     lines = distinct_lines(sources.ticket_line, "sku_id", "item_id", *booked)
-    return apply_item_rules(lines, sources.sku, config).select(*LINE_KEY, *ITEM_COLUMNS, *MEASURES)
+    sku = as_lookup(sources.sku, sources.ticket_line)
+    return apply_item_rules(lines, sku, config).select(*LINE_KEY, *ITEM_COLUMNS, *MEASURES)
 
 
 def line_tax_rates(

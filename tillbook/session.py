@@ -12,6 +12,13 @@ TASK_SIZES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
 }
 
+# Stored ticket lines for each shuffle partition. They are up to four times as large in a shuffle.
+BYTES_PER_PARTITION = 4 * 2**20
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Tells the library's own choice of the above from a deployment's.
+_FITTED_PARTITIONS = "spark.tillbook.fittedPartitions"
+
 JOB_SETTINGS = {
     **TASK_SIZES,
     # Split a hot join key even where the next aggregation then needs a shuffle of its own.
@@ -38,6 +45,27 @@ def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SE
             spark.conf.set(key, value)
 
 
+def partitions_for(size: int) -> int:
+    """How many partitions keep the tasks small that group `size` bytes of stored ticket lines."""
+    return size // BYTES_PER_PARTITION + 1
+
+
+def fit_partitions(spark: SparkSession, size: int) -> None:
+    """Start the session's shuffles with at least `partitions_for` that size.
+
+    Adaptive execution merges small partitions but does not split evenly large ones, so under a
+    fixed number each task grows with the input. A deployment's own initial number is left alone.
+    """
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if initial not in (None, spark.conf.get(_FITTED_PARTITIONS, None)):
+        return
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(partitions_for(size), usual)
+    if wanted > int(initial or usual):
+        for key in (_INITIAL_PARTITIONS, _FITTED_PARTITIONS):
+            spark.conf.set(key, str(wanted))
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in those of `settings` that the session lacks, for the length of a block."""

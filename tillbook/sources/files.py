@@ -1,10 +1,12 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
+from collections import defaultdict
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class TemporaryFolder(NamedTuple):
@@ -42,6 +44,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(str(status.getPath()).split("/")[-depth:]) for status in found)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -81,3 +87,15 @@ class Folder:
 
     def _path(self, name: str):
         return self._hadoop_path(self / name)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind `rows`. A folder that holds several of them counts whole."""
+    folders = defaultdict(list)
+    for file in [] if rows.isStreaming else rows.inputFiles():
+        folder, _, name = unquote(file).rpartition("/")
+        folders[folder].append(name)
+    return sum(
+        Folder(rows.sparkSession, folder).size(names[0] if len(names) == 1 else "")
+        for folder, names in folders.items()
+    )

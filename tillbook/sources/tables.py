@@ -7,7 +7,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.session import apply_job_settings
+from tillbook.session import apply_job_settings, fit_partitions
+from tillbook.sources.files import stored_bytes
 from tillbook.sources.schemas import FACTS, SCHEMAS, conform
 
 Reader = Callable[[str], DataFrame]
@@ -18,6 +19,18 @@ def _source(name: str) -> property:
     return property(lambda sources: sources.table(name), doc=f"The checked `{name}` table.")
 
 
+def _fitting(read: Reader) -> Reader:
+    """A reader that also fits the session's shuffles to the ticket lines, the largest source."""
+
+    def read_and_fit(name: str) -> DataFrame:
+        rows = read(name)
+        if name == "ticket_line":
+            fit_partitions(rows.sparkSession, stored_bytes(rows))
+        return rows
+
+    return read_and_fit
+
+
 class Sources:
     """The nine source tables, each opened and checked against its schema on first use."""
 
@@ -55,20 +68,20 @@ class Sources:
             pattern = root + "/{" + name + ".parquet}"
             return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
-        return cls(read, read_stream)
+        return cls(_fitting(read), read_stream)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:
         """Sources registered as `<database>.<table>` in the session's catalog."""
         return cls(
-            lambda name: spark.table(f"{database}.{name}"),
+            _fitting(lambda name: spark.table(f"{database}.{name}")),
             lambda name, options: spark.readStream.options(**options).table(f"{database}.{name}"),
         )
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> Self:
         """Sources given as DataFrames. A job needs only the tables that it reads."""
-        return cls(frames.__getitem__)
+        return cls(_fitting(frames.__getitem__))
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of one source."""
