@@ -6,6 +6,7 @@ from tests.builders import line, sku, write_sources
 from tests.duck import assert_matches, statements
 from tests.test_plans import plan_of
 from tillbook import Sources, session
+from tillbook.analytics.turnover import sales_rollup
 from tillbook.operators import joins
 from tillbook.plans.lines import resolved_lines
 from tillbook.plans.steps.staging import stage_replace
@@ -59,3 +60,9 @@ def test_lines_meet_many_articles_without_being_sorted(spark, sales, set_conf, m
     lines = resolved_lines(spark, sales)
     assert assert_matches(lines, statements()["resolved_lines"], sales)
     assert "ShuffledHashJoin" in plan_of(lines) and "Sort" not in plan_of(lines)
+
+
+def test_the_rollup_marks_tickets_in_more_tasks_as_the_lines_grow(spark, sales, wanted):
+    rollup = sales_rollup(spark.newSession(), sales)
+    assert assert_matches(rollup, statements()["sales_rollup"], sales)
+    assert f", {wanted}), REPARTITION_BY_NUM" in plan_of(rollup)

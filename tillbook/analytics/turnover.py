@@ -14,7 +14,9 @@ from tillbook.functions.tickets import channel
 from tillbook.operators.grid import for_each_value
 from tillbook.operators.joins import join_summary
 from tillbook.operators.lines import distinct_lines, live_lines
+from tillbook.session import partitions_for
 from tillbook.sources import LINE_KEY, Source, Sources
+from tillbook.sources.files import stored_bytes
 
 # The levels of the two hierarchies, each with the columns that it groups by.
 PLACE_LEVELS = {"all": (), "country": ("country_code",), "store": ("country_code", "store_id")}
@@ -50,7 +52,7 @@ def sales_rollup(
         # Leaves even the largest ticket only a row per store and family for the windows.
         .groupBy("ticket_id", *cell)
         .agg(*totals)
-        .repartition("ticket_id")
+        .transform(_spread_tickets, stored_bytes(sources.ticket_line))
         .withColumns(marks)
         .groupBy(*cell)
         .agg(*totals, *(F.count_if(name).alias(name) for name in marks))
@@ -63,6 +65,17 @@ def sales_rollup(
     return levels.groupBy(*group).agg(F.sum(tickets).alias("tickets"), *totals)
 
 
+def _spread_tickets(rows: DataFrame, source_bytes: int) -> DataFrame:
+    """Bring each ticket's rows together, in a number of tasks that follows the source's size.
+
+    The marks sort a task's rows three times, so Spark must not merge these tasks to its usual size.
+    """
+    if not source_bytes:
+        return rows.repartition("ticket_id")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(partitions_for(source_bytes), cores), "ticket_id")
+
+
 def _first_row_marks() -> dict[str, Column]:
     """For each pair of levels, whether a row is its ticket's first in its group."""
     products, marks = PRODUCT_LEVELS["family"], {}
