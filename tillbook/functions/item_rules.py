@@ -32,6 +32,13 @@ def uses_initial_values(config: ReportConfig) -> Column:
     return is_service(config) | is_placeholder(config)
 
 
+def item_class(config: ReportConfig) -> Column:
+    """The item id, with one stand-in for all that no rule names. The rules treat those alike."""
+    named = [*(item.item_id for item in config.service_items), *config.exempt_items]
+    stand_in = max(named, key=len, default="") + "*"
+    return F.when(is_known_and_not_in("item_id", named), stand_in).otherwise(F.col("item_id"))
+
+
 def item_number() -> Column:
     """The item id as a number, null if it is none."""
     return F.col("item_id").try_cast("bigint")

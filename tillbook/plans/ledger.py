@@ -18,11 +18,11 @@ from tillbook.plans.lines import (
     ITEM_COLUMNS,
     PAYMENT_COLUMNS,
     SALE_COLUMNS,
-    apply_item_rules,
     attach_channels,
     attach_payments,
     lines_in_scope,
     reported_rates,
+    resolve_items,
     with_derived_keys,
 )
 from tillbook.sources import FACTS, LINE_KEY, Layout, Source, Sources
@@ -63,7 +63,7 @@ def line_combinations(sources: Sources, config: ReportConfig) -> DataFrame:
     lines, and hand over their rates once they lie beside them.
     """
     sources.check(*LEDGER_SOURCES)
-    lines = apply_item_rules(lines_in_scope(sources, config), sources.sku, config)
+    lines = resolve_items(lines_in_scope(sources, config), sources.sku, config)
     line = F.struct(*SALE_COLUMNS, *ITEM_COLUMNS, *MEASURES, "is_offline").alias("line")
     taxes = with_values(reported_rates(sources.line_tax, config), "line_no")
     # A broadcast would save this one shuffle by ticket, but cost each later grouping its own.

@@ -46,7 +46,33 @@ def lines_in_scope(sources: Sources, config: ReportConfig) -> DataFrame:
 
 def apply_item_rules(lines: DataFrame, sku: DataFrame, config: ReportConfig) -> DataFrame:
     """Add `ITEM_COLUMNS` and exchange the booked measures for the reported ones."""
-    return lines.join(sku, "sku_id").withColumns(
+    return _under_item_rules(lines.join(sku, "sku_id"), config)
+
+
+def resolve_items(lines: DataFrame, sku: DataFrame, config: ReportConfig) -> DataFrame:
+    """`apply_item_rules` for callers that need neither `item_id` nor the initial measures after it.
+
+    Articles too many to broadcast have every line shuffled. So a line takes along its initial
+    measures only if they differ from the booked ones, and its item id only if a rule names it.
+    """
+    initials = {f"{name}_initial": name for name in MEASURES}
+    rung_up = F.struct(*(F.col(initial).alias(name) for initial, name in initials.items()))
+    narrow = lines.withColumns(
+        {
+            "item_id": item_rules.item_class(config),
+            "rung_up": F.when(~rung_up.eqNullSafe(F.struct(*MEASURES)), rung_up),
+        }
+    )
+    restored = {
+        initial: F.when(F.isnull("rung_up"), F.col(name)).otherwise(F.col("rung_up")[name])
+        for initial, name in initials.items()
+    }
+    joined = narrow.drop(*initials).join(sku, "sku_id").withColumns(restored)
+    return _under_item_rules(joined, config).drop("item_id", "rung_up", *initials)
+
+
+def _under_item_rules(joined: DataFrame, config: ReportConfig) -> DataFrame:
+    return joined.withColumns(
         {
             "item_code": item_rules.item_code(config),
             "model_label": item_rules.item_label(config),
