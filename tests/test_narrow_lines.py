@@ -17,6 +17,7 @@ LINES, ID_BYTES = 100, 4000
 
 LEDGER_JOBS = [
     "ticket_ledger",
+    "distinct_stores",
 ]
 
 
