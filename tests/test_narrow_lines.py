@@ -18,6 +18,7 @@ LINES, ID_BYTES = 100, 4000
 LEDGER_JOBS = [
     "ticket_ledger",
     "distinct_stores",
+    "distinct_values",
 ]
 
 
