@@ -19,6 +19,7 @@ LEDGER_JOBS = [
     "ticket_ledger",
     "distinct_stores",
     "distinct_values",
+    "union_tagged",
 ]
 
 
