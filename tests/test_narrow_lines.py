@@ -20,6 +20,7 @@ LEDGER_JOBS = [
     "distinct_stores",
     "distinct_values",
     "union_tagged",
+    "join_cross",
 ]
 
 
