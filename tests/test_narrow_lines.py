@@ -16,6 +16,7 @@ from tillbook.plans import lines
 LINES, ID_BYTES = 100, 4000
 
 LEDGER_JOBS = [
+    "ledger_backfill",
     "ticket_ledger",
     "distinct_stores",
     "distinct_values",
