@@ -4,6 +4,7 @@ from tests.builders import values
 from tests.work import counted_work
 from tillbook import Warehouse
 from tillbook.sources import Layout, scratch
+from tillbook.sources.files import Folder
 
 
 def history(spark, rows: int):
@@ -12,16 +13,16 @@ def history(spark, rows: int):
     return spark.range(0, rows, numPartitions=8).selectExpr(*columns)
 
 
-def test_a_bulk_write_gives_few_files_without_shuffling_the_rows(spark, tmp_path):
+def test_a_bulk_write_gives_few_files_without_shuffling_the_rows(spark, tmp_path, monkeypatch):
     table = Warehouse(spark, tmp_path).table("history", Layout(partition_by=("month", "week")))
-    shared = scratch.shared_folder(spark)
-    earlier_scratch = shared.children("tillbook-scratch")
+    shared = Folder(spark, str(tmp_path / "shared"))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: shared)
     with counted_work(spark) as work:
         table.replace_in_bulk(history(spark, 1200), load=1)
 
     assert values(table.read()) == values(history(spark, 1200)) and table.notes == {"load": 1}
     assert work.rows_shuffled <= 8 * 3 and len(table.read().inputFiles()) <= 2 * 12
-    assert shared.children("tillbook-scratch") == earlier_scratch
+    assert shared.exists("tillbook-scratch") and shared.children("tillbook-scratch") == []
 
     table.replace_in_bulk(history(spark, 0))
     assert table.read().isEmpty() and table.read().columns == ["id", "month", "week"]
