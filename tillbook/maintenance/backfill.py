@@ -11,6 +11,7 @@ from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.measures import unit_total
 from tillbook.functions.predicates import any_of, is_dated_between
 from tillbook.maintenance.growing import clock_notes, last_run_date
+from tillbook.operators.joins import join_null_safe
 from tillbook.plans.ledger import LEDGER_BY_MONTH, build_ledger
 from tillbook.sources import Source, Sources, Warehouse
 
@@ -71,13 +72,18 @@ class Backfill:
 
 def describe_months(ledger: DataFrame) -> DataFrame:
     """Rows, tickets, quantity and the span of dates of each month in a ledger."""
-    return ledger.groupBy("year", "month").agg(
+    months = ledger.groupBy("year", "month")
+    # Counted together with the totals, each ticket would carry its own through the shuffle.
+    tickets = months.agg(F.count_distinct("ticket_id").alias("tickets"))
+    totals = months.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("ticket_id").alias("tickets"),
         unit_total("qty").alias("qty"),
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
     )
+    return join_null_safe(totals, tickets, ["year", "month"]).select(
+        "year", "month", "row_count", "tickets", "qty", "first_date", "last_date"
+    )
 
 
 def ledger_backfill(

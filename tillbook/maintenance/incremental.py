@@ -58,7 +58,7 @@ def merge_load(warehouse: Warehouse, sources: Sources, load: Load, config: Repor
     """
 
     def with_last_load(facts: Sources, config: ReportConfig) -> DataFrame:
-        rows = build_ledger(facts, config)
+        rows = build_ledger(facts, config, by_ticket=bool(cutoffs))
         if not cutoffs:
             return rows.withColumn("last_load", F.lit(1))
         starts = F.lit(cutoffs).cast("array<timestamp_ntz>")

@@ -10,6 +10,13 @@ from tillbook.sources.files import stored_bytes
 
 # Unless told otherwise, Spark broadcasts a table of up to this size.
 BROADCAST_BYTES = 10 * 2**20
+# Rows in a hash table take about so many times their stored size.
+UNPACKING_FACTOR = 10
+
+
+def is_large_dimension(dimension: DataFrame, facts: DataFrame) -> bool:
+    """Once unpacked, a stored dimension exceeds a broadcast, yet it is small beside the `facts`."""
+    return BROADCAST_BYTES < UNPACKING_FACTOR * stored_bytes(dimension) <= stored_bytes(facts)
 
 
 def as_lookup(dimension: DataFrame, facts: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """The ledger: quantity and amounts per ticket, item, channel, payment and tax rate.
 
-Once the lines have met their articles, they are shuffled a single time, by ticket. That serves the
-channels, the payments, the taxes, the removal of repeats and the final sums alike. Should a ticket
-be too large for one task, adaptive execution splits it and adds the shuffles that this takes.
+A single shuffle of the lines, by ticket, serves the channels, the payments, the taxes, the removal
+of repeats and the final sums alike. Should a ticket be too large for one task, adaptive execution
+splits it and adds the shuffles that this takes.
+
+Few articles are broadcast to the lines beforehand. Many take a shuffle of their own, which comes
+last, so that their codes and labels travel in neither, and both carry packed rows. The steps before
+it are then given `ITEM_REFERENCE` as their `items`, the columns that tell one item from another.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,15 +18,19 @@ from tillbook.config import DEFAULT_CONFIG, INSTORE, ReportConfig
 from tillbook.functions.formatting import format_amount
 from tillbook.functions.measures import AMOUNTS, MEASURES, as_measure
 from tillbook.functions.tickets import store_number
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import is_large_dimension, stack
 from tillbook.operators.lines import distinct_lines, with_values
+from tillbook.operators.packing import pack, unpack
 from tillbook.plans.lines import (
     ITEM_COLUMNS,
+    ITEM_REFERENCE,
     PAYMENT_COLUMNS,
     SALE_COLUMNS,
     attach_channels,
     attach_payments,
+    label_items,
     lines_in_scope,
+    refer_to_items,
     reported_rates,
     resolve_items,
     with_derived_keys,
@@ -43,28 +53,53 @@ DISPLAY_COLUMNS = tuple(name for name in LEDGER_COLUMNS if name not in PAYMENT_C
 
 # A line is posted in full once for each combination of these.
 POSTING_COLUMNS = ("channel", *PAYMENT_COLUMNS, "tax_rate")
-ITEM_GRAIN = ("ticket_id", *SALE_COLUMNS, *ITEM_COLUMNS, *POSTING_COLUMNS)
 
 
-def build_ledger(sources: Sources, config: ReportConfig, *marks: str) -> DataFrame:
-    """The ledger under the counting rules of `config.mode`. `marks` may add `SPLIT_PAYMENT`."""
+def build_ledger(
+    sources: Sources, config: ReportConfig, *marks: str, by_ticket: bool = False
+) -> DataFrame:
+    """The ledger under the counting rules of `config.mode`. `marks` may add `SPLIT_PAYMENT`.
+
+    `by_ticket` leaves the rows partitioned by ticket, for a caller that joins on it next.
+    """
+    sources.check(*LEDGER_SOURCES)
+    labels_last = not by_ticket and is_large_dimension(sources.sku, sources.ticket_line)
+    items = ITEM_REFERENCE if labels_last else ITEM_COLUMNS
     if config.is_corrected:
-        columns = (*SALE_COLUMNS, *ITEM_COLUMNS, *MEASURES, *marks)
-        postings = corrected_postings(sources, config, *columns)
+        columns = (*SALE_COLUMNS, *items, *MEASURES, *marks)
+        postings = corrected_postings(sources, config, *columns, items=items)
     else:
-        postings = add_offline_echoes(collapsed_postings(sources, config, *marks))
-    return sum_postings(postings, *marks)
+        postings = add_offline_echoes(collapsed_postings(sources, config, *marks, items=items))
+    return sum_postings(postings, *marks, sku=sources.sku if labels_last else None)
+
 
+def _item_grain(items: Sequence[str]) -> tuple[str, ...]:
+    return ("ticket_id", *SALE_COLUMNS, *items, *POSTING_COLUMNS)
 
-def line_combinations(sources: Sources, config: ReportConfig) -> DataFrame:
+
+def line_combinations(
+    sources: Sources, config: ReportConfig, items: Sequence[str] = ITEM_COLUMNS
+) -> DataFrame:
     """Every reported line under each channel and payment of its ticket and each of its rates.
 
     A join to the taxes would shuffle the lines by line as well. So the tax rows travel among the
     lines, and hand over their rates once they lie beside them.
     """
     sources.check(*LEDGER_SOURCES)
-    lines = resolve_items(lines_in_scope(sources, config), sources.sku, config)
-    line = F.struct(*SALE_COLUMNS, *ITEM_COLUMNS, *MEASURES, "is_offline").alias("line")
+    in_scope, figures = lines_in_scope(sources, config), (*MEASURES, "is_offline")
+    if items != ITEM_REFERENCE:
+        lines = resolve_items(in_scope, sources.sku, config)
+        return _combine(lines, (*SALE_COLUMNS, *items, *figures), sources, config)
+    lines = refer_to_items(in_scope, sources.sku, config)
+    sale = lines.select(*SALE_COLUMNS, "sku_id", *figures).schema
+    packed = _combine(lines.withColumn("sale", pack(sale)), ("sale", "item"), sources, config)
+    return unpack(packed, "sale", sale)
+
+
+def _combine(
+    lines: DataFrame, columns: Sequence[str], sources: Sources, config: ReportConfig
+) -> DataFrame:
+    line = F.struct(*columns).alias("line")
     taxes = with_values(reported_rates(sources.line_tax, config), "line_no")
     # A broadcast would save this one shuffle by ticket, but cost each later grouping its own.
     rows = stack([lines.select(*LINE_KEY, line), taxes]).hint("merge")
@@ -89,13 +124,15 @@ def _without_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
 
 
-def collapsed_postings(sources: Sources, config: ReportConfig, *marks: str) -> DataFrame:
+def collapsed_postings(
+    sources: Sources, config: ReportConfig, *marks: str, items: Sequence[str] = ITEM_COLUMNS
+) -> DataFrame:
     """The as-written postings, in which identical lines of a ticket count once.
 
     `is_offline` tells whether any of the lines behind a posting was an offline sale.
     """
-    combinations = line_combinations(sources, config)
-    return combinations.groupBy(*ITEM_GRAIN, *MEASURES, *marks).agg(
+    combinations = line_combinations(sources, config, items)
+    return combinations.groupBy(*_item_grain(items), *MEASURES, *marks).agg(
         F.bool_or("is_offline").alias("is_offline")
     )
 
@@ -117,21 +154,28 @@ def add_offline_echoes(postings: DataFrame) -> DataFrame:
     )
 
 
-def corrected_postings(sources: Sources, config: ReportConfig, *columns: str) -> DataFrame:
+def corrected_postings(
+    sources: Sources, config: ReportConfig, *columns: str, items: Sequence[str] = ITEM_COLUMNS
+) -> DataFrame:
     """The corrected postings: every line counts, and an offline sale counts only in store.
 
     Returns the line's key, `POSTING_COLUMNS` and the requested `columns` of the line.
     """
     channel = F.when(F.col("is_offline"), INSTORE).otherwise(F.col("channel"))
-    combinations = line_combinations(sources, config).withColumn("channel", channel)
+    combinations = line_combinations(sources, config, items).withColumn("channel", channel)
     return distinct_lines(combinations, *POSTING_COLUMNS, *columns)
 
 
-def sum_postings(postings: DataFrame, *marks: str) -> DataFrame:
-    """Add postings up to ledger rows. A measure that is null on all of them stays null."""
+def sum_postings(postings: DataFrame, *marks: str, sku: DataFrame | None = None) -> DataFrame:
+    """Add postings up to ledger rows. A measure that is null on all of them stays null.
+
+    Postings that hold an `ITEM_REFERENCE` need the `sku` table that it refers to.
+    """
+    items = ITEM_COLUMNS if sku is None else ITEM_REFERENCE
     totals = [as_measure(name, F.sum(name)).alias(name) for name in MEASURES]
-    sums = postings.groupBy(*ITEM_GRAIN, *marks).agg(*totals)
-    return with_derived_keys(sums).select(*LEDGER_COLUMNS, *marks)
+    sums = postings.groupBy(*_item_grain(items), *marks).agg(*totals)
+    labelled = sums if sku is None else label_items(sums, sku)
+    return with_derived_keys(labelled).select(*LEDGER_COLUMNS, *marks)
 
 
 def without_payments(ledger: DataFrame, config: ReportConfig) -> DataFrame:

@@ -4,7 +4,7 @@ Deliveries, tenders and taxes are reduced to their distinct values before they m
 ticket with hundreds of delivery rows thus multiplies its lines by three at most.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
@@ -14,14 +14,17 @@ from tillbook.functions.formatting import format_tax_rate
 from tillbook.functions.measures import MEASURES
 from tillbook.functions.tickets import channel, store_number
 from tillbook.operators.joins import as_lookup
-from tillbook.operators.lines import distinct_lines
-from tillbook.sources import LINE_KEY, Source, Sources
+from tillbook.operators.lines import distinct_lines, with_values
+from tillbook.operators.packing import pack, unpack
+from tillbook.sources import LINE_KEY, Source, Sources, materialize
 
 SALE_COLUMNS = ("sale_date", "cashier_id", "country_code", "store_name", "currency_code", "rfid")
 ITEM_COLUMNS = (
     "item_code", "ean", "model_no", "model_label",
     "family_id", "family_label", "universe_no", "universe_label",
 )
+# Stands for `ITEM_COLUMNS`: either the article that has them, or else a struct of them.
+ITEM_REFERENCE = ("sku_id", "item")
 PAYMENT_COLUMNS = ("tender_group", "payment_method")
 
 
@@ -49,7 +52,9 @@ def apply_item_rules(lines: DataFrame, sku: DataFrame, config: ReportConfig) ->
     return _under_item_rules(lines.join(sku, "sku_id"), config)
 
 
-def resolve_items(lines: DataFrame, sku: DataFrame, config: ReportConfig) -> DataFrame:
+def resolve_items(
+    lines: DataFrame, sku: DataFrame, config: ReportConfig, how: str = "inner"
+) -> DataFrame:
     """`apply_item_rules` for callers that need neither `item_id` nor the initial measures after it.
 
     Articles too many to broadcast have every line shuffled. So a line takes along its initial
@@ -67,10 +72,58 @@ def resolve_items(lines: DataFrame, sku: DataFrame, config: ReportConfig) -> Dat
         initial: F.when(F.isnull("rung_up"), F.col(name)).otherwise(F.col("rung_up")[name])
         for initial, name in initials.items()
     }
-    joined = narrow.drop(*initials).join(sku, "sku_id").withColumns(restored)
+    joined = narrow.drop(*initials).join(sku, "sku_id", how).withColumns(restored)
     return _under_item_rules(joined, config).drop("item_id", "rung_up", *initials)
 
 
+def refer_to_items(lines: DataFrame, sku: DataFrame, config: ReportConfig) -> DataFrame:
+    """`resolve_items` with the narrow `ITEM_REFERENCE` in place of `ITEM_COLUMNS`.
+
+    Two lines get equal references exactly if their item columns are equal, so they can be compared
+    and summed before `label_items`. Until then, the lines of unknown articles stay.
+    """
+    special = materialize(_special_articles(lines, sku, config))
+    resolved = resolve_items(with_values(lines, "sku_id"), special, config, "left")
+    reference = {
+        "sku_id": F.when(F.isnull("is_special"), F.col("sku_id")),
+        "item": F.when(F.col("is_special"), F.struct(*ITEM_COLUMNS)),
+    }
+    return resolved.withColumns(reference).drop("is_special", *ITEM_COLUMNS)
+
+
+def _special_articles(lines: DataFrame, sku: DataFrame, config: ReportConfig) -> DataFrame:
+    """The articles that an item rule touches, or whose id does not stand for an item of its own."""
+    services = lines.where(item_rules.is_service(config)).groupBy("sku_id").count()
+    description = [name for name in sku.columns if name != "sku_id"]
+    reasons = [
+        F.isnotnull("service_lines"),
+        F.col("sku_code") == config.placeholder_sku,
+        item_rules.is_priced_per_unit(config),
+        F.col("model_label").isin([item.label for item in config.service_items]),
+        F.count("*").over(Window.partitionBy("sku_id")) > 1,
+        F.count("*").over(Window.partitionBy(*description)) > 1,
+    ]
+    return (
+        sku.join(services.withColumnRenamed("count", "service_lines"), "sku_id", "left")
+        .withColumn("is_special", predicates.any_of(reasons))
+        .where("is_special")
+        .drop("service_lines")
+    )
+
+
+def label_items(rows: DataFrame, sku: DataFrame) -> DataFrame:
+    """Exchange `ITEM_REFERENCE` for `ITEM_COLUMNS`. A row of an unknown article is dropped."""
+    articles = sku.withColumnRenamed("sku_code", "item_code")
+    articles = articles.select("sku_id", F.struct(*ITEM_COLUMNS).alias("article"))
+    others = rows.drop(*ITEM_REFERENCE).schema
+    narrow = rows.select(*ITEM_REFERENCE, pack(others).alias("others"))
+    # By hash, a best seller's rows stream past their article and are not sorted.
+    joined = narrow.join(articles.hint("shuffle_hash"), "sku_id", "left")
+    item = F.coalesce("item", "article")
+    labelled = joined.where(item.isNotNull()).withColumns({n: item[n] for n in ITEM_COLUMNS})
+    return unpack(labelled.drop(*ITEM_REFERENCE, "article"), "others", others)
+
+
 def _under_item_rules(joined: DataFrame, config: ReportConfig) -> DataFrame:
     return joined.withColumns(
         {
