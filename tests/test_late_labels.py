@@ -19,6 +19,7 @@ TICKETS, LABEL_BYTES = 200, 20_000
 LEDGER_JOBS = [
     "ledger_backfill",
     "ticket_ledger_corrected",
+    "distinct_stores",
 ]
 
 
