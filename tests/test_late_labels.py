@@ -20,6 +20,7 @@ LEDGER_JOBS = [
     "ledger_backfill",
     "ticket_ledger_corrected",
     "distinct_stores",
+    "union_tagged",
 ]
 
 
