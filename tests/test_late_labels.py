@@ -21,6 +21,7 @@ LEDGER_JOBS = [
     "ticket_ledger_corrected",
     "distinct_stores",
     "union_tagged",
+    "distinct_values",
 ]
 
 
