@@ -11,7 +11,7 @@ from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.measures import unit_total
 from tillbook.functions.predicates import any_of, is_dated_between
 from tillbook.maintenance.growing import clock_notes, last_run_date
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import stack
 from tillbook.plans.ledger import LEDGER_BY_MONTH, build_ledger
 from tillbook.sources import Source, Sources, Warehouse
 
@@ -81,9 +81,9 @@ def describe_months(ledger: DataFrame) -> DataFrame:
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
     )
-    return join_null_safe(totals, tickets, ["year", "month"]).select(
-        "year", "month", "row_count", "tickets", "qty", "first_date", "last_date"
-    )
+    figures = ("row_count", "tickets", "qty", "first_date", "last_date")
+    both = stack([totals, tickets]).groupBy("year", "month")
+    return both.agg(*(F.max(name).alias(name) for name in figures))
 
 
 def ledger_backfill(
