@@ -22,6 +22,7 @@ LEDGER_JOBS = [
     "distinct_stores",
     "union_tagged",
     "distinct_values",
+    "join_cross",
 ]
 
 
