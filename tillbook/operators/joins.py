@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.files import stored_bytes
+from tillbook.sources.scratch import materialize
 
 # Unless told otherwise, Spark broadcasts a table of up to this size.
 BROADCAST_BYTES = 10 * 2**20
 # Rows in a hash table take about so many times their stored size.
 UNPACKING_FACTOR = 10
 
+# A key with more than this share of the facts is joined in parts of about so many rows.
+FREQUENT_SHARE = 0.001
+ROWS_PER_PART = 100_000
+
 
 def is_large_dimension(dimension: DataFrame, facts: DataFrame) -> bool:
     """Once unpacked, a stored dimension exceeds a broadcast, yet it is small beside the `facts`."""
@@ -29,6 +34,32 @@ def as_lookup(dimension: DataFrame, facts: DataFrame) -> DataFrame:
     return dimension.hint("shuffle_hash") if suits else dimension
 
 
+def look_up_evenly(rows: DataFrame, dimension: DataFrame, key: str, facts: DataFrame) -> DataFrame:
+    """Left-join `dimension` by hash, with the rows of a frequent or null `key` in many tasks.
+
+    Adaptive execution goes by compressed bytes, and so overlooks millions of rows that are much
+    alike. Here the keys are counted in the `facts` that `rows` come from, and the dimension's row
+    is repeated for each part of its key. A task sends all its rows of a key to one part, where
+    they compress as well as before.
+    """
+    split = F.broadcast(_parts_of_frequent_keys(facts, key))
+    parts, task = F.coalesce("_parts", F.lit(1)), F.spark_partition_id()
+    own_part = F.when(F.isnull(key), task).otherwise(task % parts)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    left = rows.join(split, key, "left").withColumn("_part", own_part).drop("_parts")
+    right = dimension.join(split, key, "left").withColumn("_part", every_part).drop("_parts")
+    return left.join(right.hint("shuffle_hash"), [key, "_part"], "left").drop("_part")
+
+
+def _parts_of_frequent_keys(facts: DataFrame, key: str) -> DataFrame:
+    """At most `1 / FREQUENT_SHARE` keys, all frequent ones among them, with their `_parts`."""
+    keys = facts.select(key).where(F.isnotnull(key))
+    found = keys.freqItems([key], FREQUENT_SHARE).toDF(key).select(F.explode(key).alias(key))
+    parts = F.ceil(F.count("*") / ROWS_PER_PART).cast("int").alias("_parts")
+    # Stored, since the rarer keys among them vary by run, and both sides of a join must agree.
+    return materialize(keys.join(F.broadcast(found), key, "left_semi").groupBy(key).agg(parts))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

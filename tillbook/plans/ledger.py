@@ -70,7 +70,7 @@ def build_ledger(
         postings = corrected_postings(sources, config, *columns, items=items)
     else:
         postings = add_offline_echoes(collapsed_postings(sources, config, *marks, items=items))
-    return sum_postings(postings, *marks, sku=sources.sku if labels_last else None)
+    return sum_postings(postings, *marks, sources=sources if labels_last else None)
 
 
 def _item_grain(items: Sequence[str]) -> tuple[str, ...]:
@@ -166,15 +166,15 @@ def corrected_postings(
     return distinct_lines(combinations, *POSTING_COLUMNS, *columns)
 
 
-def sum_postings(postings: DataFrame, *marks: str, sku: DataFrame | None = None) -> DataFrame:
+def sum_postings(postings: DataFrame, *marks: str, sources: Sources | None = None) -> DataFrame:
     """Add postings up to ledger rows. A measure that is null on all of them stays null.
 
-    Postings that hold an `ITEM_REFERENCE` need the `sku` table that it refers to.
+    Postings that hold an `ITEM_REFERENCE` need the `sources` whose articles it refers to.
     """
-    items = ITEM_COLUMNS if sku is None else ITEM_REFERENCE
+    items = ITEM_COLUMNS if sources is None else ITEM_REFERENCE
     totals = [as_measure(name, F.sum(name)).alias(name) for name in MEASURES]
     sums = postings.groupBy(*_item_grain(items), *marks).agg(*totals)
-    labelled = sums if sku is None else label_items(sums, sku)
+    labelled = sums if sources is None else label_items(sums, sources)
     return with_derived_keys(labelled).select(*LEDGER_COLUMNS, *marks)
 
 

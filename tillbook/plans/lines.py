@@ -13,7 +13,7 @@ from tillbook.functions.dates import date_parts, sale_date
 from tillbook.functions.formatting import format_tax_rate
 from tillbook.functions.measures import MEASURES
 from tillbook.functions.tickets import channel, store_number
-from tillbook.operators.joins import as_lookup
+from tillbook.operators.joins import as_lookup, look_up_evenly
 from tillbook.operators.lines import distinct_lines, with_values
 from tillbook.operators.packing import pack, unpack
 from tillbook.sources import LINE_KEY, Source, Sources, materialize
@@ -111,14 +111,14 @@ def _special_articles(lines: DataFrame, sku: DataFrame, config: ReportConfig) ->
     )
 
 
-def label_items(rows: DataFrame, sku: DataFrame) -> DataFrame:
+def label_items(rows: DataFrame, sources: Sources) -> DataFrame:
     """Exchange `ITEM_REFERENCE` for `ITEM_COLUMNS`. A row of an unknown article is dropped."""
-    articles = sku.withColumnRenamed("sku_code", "item_code")
+    articles = sources.sku.withColumnRenamed("sku_code", "item_code")
     articles = articles.select("sku_id", F.struct(*ITEM_COLUMNS).alias("article"))
     others = rows.drop(*ITEM_REFERENCE).schema
     narrow = rows.select(*ITEM_REFERENCE, pack(others).alias("others"))
-    # By hash, a best seller's rows stream past their article and are not sorted.
-    joined = narrow.join(articles.hint("shuffle_hash"), "sku_id", "left")
+    # A task that got all of a best seller's rows would spill them when it sorts them by month.
+    joined = look_up_evenly(narrow, articles, "sku_id", sources.ticket_line)
     item = F.coalesce("item", "article")
     labelled = joined.where(item.isNotNull()).withColumns({n: item[n] for n in ITEM_COLUMNS})
     return unpack(labelled.drop(*ITEM_REFERENCE, "article"), "others", others)
