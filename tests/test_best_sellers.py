@@ -14,6 +14,7 @@ TICKETS = 400
 LEDGER_OF_JOB = {
     "ticket_ledger_corrected": "ticket_ledger_corrected",
     "distinct_stores": "ticket_ledger",
+    "union_tagged": "ticket_ledger",
 }
 
 
