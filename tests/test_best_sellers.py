@@ -15,6 +15,7 @@ LEDGER_OF_JOB = {
     "ticket_ledger_corrected": "ticket_ledger_corrected",
     "distinct_stores": "ticket_ledger",
     "union_tagged": "ticket_ledger",
+    "distinct_values": "ticket_ledger",
 }
 
 
