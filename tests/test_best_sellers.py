@@ -16,6 +16,7 @@ LEDGER_OF_JOB = {
     "distinct_stores": "ticket_ledger",
     "union_tagged": "ticket_ledger",
     "distinct_values": "ticket_ledger",
+    "join_cross": "ticket_ledger",
 }
 
 
